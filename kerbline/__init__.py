@@ -1,10 +1,13 @@
 """Motorsport timing and telemetry analytics on Spark: from service responses to lap comparisons."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few functions that run inside tasks travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """All models over one folder of raw tables, and the job that publishes them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from kerbline.plans.laps import fastest_laps
 from kerbline.plans.staging import STAGING_MODELS
 from kerbline.plans.telemetry import positioned_samples
 from kerbline.session import run_together
-from kerbline.sources.schemas import RAW_KEYS
+from kerbline.sources.schemas import RAW_KEYS, RAW_TABLES
 from kerbline.sources.tables import TableFolder
 
 # The two cars that the viewer compares unless told otherwise. The first one's lap draws the track.
@@ -20,65 +20,81 @@ COMPARED_DRIVERS = (81, 4)
 
 def telemetry_mart_name(driver: int) -> str:
     """Name of the table that holds one driver's positioned telemetry."""
-    return f"fct_telemetry_{driver}"
+    return f"fct_telemetry_{int(driver)}"
 
 
 def write_mart(warehouse: TableFolder, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a mart. Its files are sorted, so a lookup by session, driver and time skips most of each."""
+    """Replace a mart and make it available to SQL under its name.
+
+    Its files are sorted, so a lookup by session, driver and time skips most of each.
+    """
     lookup_order = [column for column in (*CAR, "time") if column in rows.columns]
-    return warehouse.replace(name, rows.sortWithinPartitions(*lookup_order))
+    stored = warehouse.replace(name, rows.sortWithinPartitions(*lookup_order))
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
-class Models:
-    """Lazy plans of the staging models and marts over the raw tables in `data_dir`."""
+class Models(Mapping[str, DataFrame]):
+    """The raw tables in `data_dir`, their staging models and the marts, by name.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    A model is planned when it is first asked for. Once a mart has been written, its name stands for the stored
+    table. There is one telemetry mart for each of `drivers`.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, drivers: Sequence[int] = COMPARED_DRIVERS):
         self.raw = TableFolder(spark, data_dir)
+        self.telemetry_marts = [telemetry_mart_name(driver) for driver in drivers]
+        self.marts = ["dim_sessions", "fct_fastest_lap", *self.telemetry_marts]
+        self.views = [model.view for model in STAGING_MODELS.values()]
+        self._planned: dict[str, DataFrame] = {}
+        self._plans: dict[str, Callable[[], DataFrame]] = {
+            **{table: partial(self.raw.read, table) for table in RAW_TABLES},
+            **{model.view: partial(self._stage, table) for table, model in STAGING_MODELS.items()},
+            "dim_sessions": lambda: self["stg_sessions"].drop("country_id", "time_loaded"),
+            "fct_fastest_lap": lambda: fastest_laps(self["stg_laps"], self["stg_sessions"], self["stg_stints"]),
+            **{telemetry_mart_name(driver): partial(self.telemetry, [driver]) for driver in drivers},
+        }
 
-    def staged(self, table: str) -> DataFrame:
-        """The staging model of a raw table, with all of its loads and repeats."""
-        return STAGING_MODELS[table].shape(self.raw.read(table))
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._planned:
+            self._planned[name] = self._plans[name]()
+        return self._planned[name]
 
-    def current(self, table: str) -> DataFrame:
-        """The staging model of a raw table, with only the latest version of each row."""
-        return STAGING_MODELS[table].shape(latest_per_key(self.raw.read(table), RAW_KEYS[table]))
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._plans)
 
-    def session_dimension(self) -> DataFrame:
-        """What the viewer filters and labels sessions by."""
-        return self.staged("sessions").drop("country_id", "time_loaded")
+    def __len__(self) -> int:
+        return len(self._plans)
 
-    def fastest_laps(self) -> DataFrame:
-        """Each driver's quickest practice or qualifying lap, with its tyres."""
-        return fastest_laps(self.staged("laps"), self.staged("sessions"), self.staged("stint"))
+    def current(self, table: str) -> DataFrame:
+        """The staging model of a raw table, with only the latest version of each row."""
+        return STAGING_MODELS[table].shape(latest_per_key(self[table], RAW_KEYS[table]))
 
     def telemetry(self, drivers: Sequence[int] | None = None) -> DataFrame:
-        """Moving samples at their track position."""
-        return positioned_samples(self.staged("car_telemetry"), self.staged("car_location"), drivers)
-
-    def marts(self, drivers: Sequence[int] = COMPARED_DRIVERS) -> dict[str, DataFrame]:
-        """All marts by table name, with one telemetry mart for each of `drivers`."""
-        return {
-            "dim_sessions": self.session_dimension(),
-            "fct_fastest_lap": self.fastest_laps(),
-            **{telemetry_mart_name(driver): self.telemetry([driver]) for driver in drivers},
-        }
-
-    def publish_view(self, table: str) -> DataFrame:
-        """Make a staging model available to SQL under its name, and return it."""
-        staged = self.staged(table)
-        staged.createOrReplaceTempView(STAGING_MODELS[table].view)
-        return staged
-
-    def build(self, warehouse: TableFolder, drivers: Sequence[int] = COMPARED_DRIVERS) -> dict[str, DataFrame]:
-        """Publish the staging models as views, then replace every mart; return them all by name."""
-        views = {model.view: self.publish_view(table) for table, model in STAGING_MODELS.items()}
-        return {**views, **publish_marts(warehouse, self.marts(drivers))}
-
-
-def publish_marts(warehouse: TableFolder, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write marts side by side, make the stored tables available to SQL, and return them by name."""
-    writes = [partial(write_mart, warehouse, name, rows) for name, rows in marts.items()]
-    stored = dict(zip(marts, run_together(warehouse.spark, writes)))
-    for name, rows in stored.items():
-        rows.createOrReplaceTempView(name)
-    return stored
+        """Moving samples at their track position, for the given drivers or all of them."""
+        return positioned_samples(self["stg_car_telemetry"], self["stg_car_location"], drivers)
+
+    def publish_view(self, name: str) -> DataFrame:
+        """Make a model available to SQL under its name, and return it."""
+        self[name].createOrReplaceTempView(name)
+        return self[name]
+
+    def write_marts(self, warehouse: TableFolder, names: Sequence[str]) -> list[DataFrame]:
+        """Replace the named marts, side by side, and return their stored rows."""
+        writes = [partial(write_mart, warehouse, name, self._plans[name]()) for name in names]
+        stored = run_together(warehouse.spark, writes)
+        self._planned.update(zip(names, stored))
+        return stored
+
+    def build(self, warehouse: TableFolder) -> None:
+        """Publish the staging models as views, then replace every mart."""
+        for name in self.views:
+            self.publish_view(name)
+        self.write_marts(warehouse, self.marts)
+
+    def use_marts_of(self, warehouse: TableFolder) -> None:
+        """Let the names of the marts stand for the tables that an earlier build wrote."""
+        self._planned.update({name: warehouse.read(name) for name in self.marts})
+
+    def _stage(self, table: str) -> DataFrame:
+        return STAGING_MODELS[table].shape(self[table])

@@ -10,60 +10,60 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.rows import stack
 from kerbline.plans import laps, telemetry
-from kerbline.plans.models import COMPARED_DRIVERS, Models, publish_marts, telemetry_mart_name, write_mart
+from kerbline.plans.models import COMPARED_DRIVERS, Models, write_mart
 from kerbline.sources.tables import TableFolder
 
 
 def stg_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish sessions with upper-case descriptions and a surrogate key per session and load."""
-    return Models(spark, data_dir).publish_view("sessions")
+    return Models(spark, data_dir).publish_view("stg_sessions")
 
 
 def stg_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish driver entries with upper-case names and a surrogate key per session, driver and load."""
-    return Models(spark, data_dir).publish_view("drivers")
+    return Models(spark, data_dir).publish_view("stg_drivers")
 
 
 def stg_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lap times, sector times and speed traps under standard names."""
-    return Models(spark, data_dir).publish_view("laps")
+    return Models(spark, data_dir).publish_view("stg_laps")
 
 
 def stg_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish tyre stints under standard names."""
-    return Models(spark, data_dir).publish_view("stint")
+    return Models(spark, data_dir).publish_view("stg_stints")
 
 
 def stg_session_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish official qualifying, sprint and race results under standard names."""
-    return Models(spark, data_dir).publish_view("session_result")
+    return Models(spark, data_dir).publish_view("stg_session_result")
 
 
 def stg_fp3_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish official third-practice results under standard names."""
-    return Models(spark, data_dir).publish_view("fp3_result")
+    return Models(spark, data_dir).publish_view("stg_fp3_result")
 
 
 def stg_car_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the control feed under standard names."""
-    return Models(spark, data_dir).publish_view("car_telemetry")
+    return Models(spark, data_dir).publish_view("stg_car_telemetry")
 
 
 def stg_car_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the position feed under standard names."""
-    return Models(spark, data_dir).publish_view("car_location")
+    return Models(spark, data_dir).publish_view("stg_car_location")
 
 
 def dim_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the session dimension, which has one row per session and load."""
     warehouse = TableFolder.for_output(spark, output_dir)
-    return write_mart(warehouse, "dim_sessions", Models(spark, data_dir).session_dimension())
+    return write_mart(warehouse, "dim_sessions", Models(spark, data_dir)["dim_sessions"])
 
 
 def fct_fastest_lap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the mart of each driver's quickest practice or qualifying lap, and serve it in time order."""
     warehouse = TableFolder.for_output(spark, output_dir)
-    mart = write_mart(warehouse, "fct_fastest_lap", Models(spark, data_dir).fastest_laps())
+    mart = write_mart(warehouse, "fct_fastest_lap", Models(spark, data_dir)["fct_fastest_lap"])
     return mart.orderBy(F.asc_nulls_last("time_start"))
 
 
@@ -79,30 +79,30 @@ def driver_telemetry_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drivers: Sequence[int] = COMPARED_DRIVERS
 ) -> DataFrame:
     """Rebuild one telemetry mart per compared driver, and read them back as one table."""
-    models = Models(spark, data_dir)
-    marts = {telemetry_mart_name(driver): models.telemetry([driver]) for driver in drivers}
-    return stack(publish_marts(TableFolder.for_output(spark, output_dir), marts).values())
+    models = Models(spark, data_dir, drivers)
+    return stack(models.write_marts(TableFolder.for_output(spark, output_dir), models.telemetry_marts))
 
 
 def build_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drivers: Sequence[int] = COMPARED_DRIVERS
 ) -> DataFrame:
     """Build the whole warehouse and count the rows that each published model holds per session."""
-    published = Models(spark, data_dir).build(TableFolder.for_output(spark, output_dir), drivers)
-    rows = stack(model.selectExpr(f"'{name}' AS model", "session_id") for name, model in published.items())
+    models = Models(spark, data_dir, drivers)
+    models.build(TableFolder.for_output(spark, output_dir))
+    rows = stack(models[name].selectExpr(f"'{name}' AS model", "session_id") for name in models.views + models.marts)
     return rows.groupBy("model", "session_id").agg(F.count("*").alias("row_count"))
 
 
 def rank_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each driver's laps in every practice and qualifying session, from the quickest."""
     models = Models(spark, data_dir)
-    return laps.ranked_laps(models.staged("laps"), models.staged("sessions"))
+    return laps.ranked_laps(models["stg_laps"], models["stg_sessions"])
 
 
 def lap_tyre_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the compound and age of the tyres on every lap run inside a stint."""
     models = Models(spark, data_dir)
-    return laps.laps_inside_stints(models.staged("laps"), models.staged("stint"))
+    return laps.laps_inside_stints(models["stg_laps"], models["stg_stints"])
 
 
 def fastest_lap_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ _RESULT_FLAGS = ("dnf AS is_dnf", "dns AS is_dns", "dsq AS is_dsq")
 SECTOR_TIMES = ("duration_sector_1", "duration_sector_2", "duration_sector_3")
 QUALIFYING_TIMES = ("duration_q1", "duration_q2", "duration_q3")
 
+# A result's quickest time in any part of qualifying. A time of zero or less is no time.
+BEST_QUALIFYING_TIME = "least(" + ", ".join(f"if({part} > 0, {part}, NULL)" for part in QUALIFYING_TIMES) + ")"
+
 
 def sessions(raw: DataFrame) -> DataFrame:
     """Sessions with upper-case descriptions and a surrogate key per session and load."""

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     file_system, path = _resolve(spark, location)

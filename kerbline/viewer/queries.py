@@ -18,22 +18,22 @@ def session_list(
     session_name: str = panels.DEFAULT_SESSION_NAME,
 ) -> DataFrame:
     """Fill the session menu: one season's sessions of one name, with their circuits, numbered by id."""
-    return panels.session_menu(Models(spark, data_dir).session_dimension(), year, session_name)
+    return panels.session_menu(Models(spark, data_dir)["dim_sessions"], year, session_name)
 
 
 def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every session with the circuit name from its latest load."""
-    return panels.circuit_labels(Models(spark, data_dir).staged("sessions"))
+    return panels.circuit_labels(Models(spark, data_dir)["stg_sessions"])
 
 
 def fastest_lap_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each driver's fastest lap began and ended."""
-    return traces.lap_timing(Models(spark, data_dir).fastest_laps()).select(*CAR, "time_start", "time_end")
+    return traces.lap_timing(Models(spark, data_dir)["fct_fastest_lap"]).select(*CAR, "time_start", "time_end")
 
 
 def fastest_lap_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every fastest lap for display: start as text, lap and sector times, and tyres."""
-    return panels.lap_metadata(Models(spark, data_dir).fastest_laps())
+    return panels.lap_metadata(Models(spark, data_dir)["fct_fastest_lap"])
 
 
 def fastest_lap_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def metric_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests for a lap panel with its seven headline values."""
     models = Models(spark, data_dir)
-    return requests.answer_laps(models.raw.read("viewer_requests"), models.fastest_laps())
+    return requests.answer_laps(models.raw.read("viewer_requests"), models["fct_fastest_lap"])
 
 
 def telemetry_for_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def trace(lap_samples: DataFrame) -> DataFrame:
 
 def trace_fastest_laps(models: Models) -> DataFrame:
     """Trace all fastest laps from the raw tables. Only samples inside those laps are matched to positions."""
-    in_lap = samples_in_lap(models.staged("car_telemetry").where(MOVING), models.fastest_laps())
-    return trace(with_position(in_lap, models.staged("car_location")))
+    in_lap = samples_in_lap(models["stg_car_telemetry"].where(MOVING), models["fct_fastest_lap"])
+    return trace(with_position(in_lap, models["stg_car_location"]))
 
 
 def sector_boundaries(traces: DataFrame) -> DataFrame:
