@@ -19,12 +19,12 @@ from kerbline.ingest.responses import ANY_JSON, RECORD_FIELDS, typed_records
 from kerbline.ingest.settings import DIMENSION_ENDPOINTS
 from kerbline.ingest.worklist import PARTITION, WEEK
 from kerbline.operators.joins import null_safe_join
-from kerbline.operators.rows import first_per_key, spread, stack
+from kerbline.operators.rows import first_per_key, stack, use_all_cores
 from kerbline.session import run_together
 from kerbline.sources import files
-from kerbline.sources.schemas import TIMESTAMP, Columns, ddl
+from kerbline.sources.schemas import TIMESTAMP, Columns
 from kerbline.sources.scratch import scratch_path
-from kerbline.sources.tables import TableFolder, no_rows
+from kerbline.sources.tables import TableFolder, no_rows, read_folders
 
 MARKER_NAME = "_SUCCESS"
 
@@ -60,13 +60,14 @@ class LandingStore:
         recorded = TableFolder(self.spark, self.root).read_or_empty("manifest", MANIFEST_COLUMNS)
         return first_per_key(recorded, ["prefix"], ["completed_at", "response_id"])
 
-    def write(self, answers: DataFrame, endpoints: Sequence[str], max_rows_per_file: int) -> None:
+    def write(self, answers: DataFrame, max_rows_per_file: int) -> None:
         """Replace whatever the partitions hold by the records of their answers.
 
         `answers` has one row per partition, with the `status` and `payload` of a response. One task parses a
         payload and writes its files, so records are never shuffled and only a partition's last file is short.
         """
-        writes = [partial(self._write, answers, endpoint, max_rows_per_file) for endpoint in endpoints]
+        folders = self._week_folders(answers)
+        writes = [partial(self._write, answers, endpoint, weeks, max_rows_per_file) for endpoint, weeks in folders.items()]
         run_together(self.spark, writes)
 
     def complete(self, partitions: DataFrame) -> None:
@@ -123,31 +124,32 @@ class LandingStore:
         root = files.full_uri(self.spark, self.root).replace("s3a://", "s3://", 1)
         self.markers().select("marker_key", "body").foreachPartition(partial(_put_markers, root))
 
-    def _write(self, answers: DataFrame, endpoint: str, max_rows_per_file: int) -> None:
-        levels = _levels(endpoint)
-        own = spread(answers.where(F.col("endpoint") == endpoint), "prefix")
+    def _write(self, answers: DataFrame, endpoint: str, weeks: Sequence[str], max_rows_per_file: int) -> None:
+        folder, levels = self._endpoint_root(endpoint), _levels(endpoint)
+        if len(weeks) == 1:
+            # A regular run opens a new week. Aimed at that folder, the write has nothing to replace.
+            folder, levels = weeks[0], [level for level in levels if level not in WEEK]
         fields = [f"fields.{name} AS {_landed_name(name, endpoint)}" for name in RECORD_FIELDS[endpoint]]
-        (
-            typed_records(own, endpoint, keep=levels)
-            .selectExpr(*fields, *levels)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file, compression="snappy")
-            .partitionBy(*levels)
-            .parquet(self._endpoint_root(endpoint))
-        )
+        records = typed_records(answers, endpoint, keep=levels).selectExpr(*fields, *levels)
+        write_partitions(records, folder, levels, maxRecordsPerFile=max_rows_per_file, compression="snappy")
 
-    def _scan(self, partitions: DataFrame) -> dict[str, DataFrame]:
-        """Everything in the weeks that the partitions belong to, by endpoint; no other folder is listed."""
+    def _week_folders(self, partitions: DataFrame) -> dict[str, list[str]]:
+        """The folders of the weeks that the partitions belong to, by endpoint."""
         folders: dict[str, list[str]] = {}
         for endpoint, year, week in partitions.select("endpoint", *WEEK).distinct().collect():
             folder = f"{self._endpoint_root(endpoint)}/year={year}/ingestion_week={week}"
             folders.setdefault(endpoint, []).append(folder)
+        return folders
+
+    def _scan(self, partitions: DataFrame) -> dict[str, DataFrame]:
+        """Everything in the weeks that the partitions belong to, by endpoint; no other folder is listed."""
+        folders = self._week_folders(partitions)
 
         def scan(endpoint: str) -> DataFrame:
-            reader = self.spark.read.schema(ddl(_landed_columns(endpoint)))
-            return reader.option("basePath", self._endpoint_root(endpoint)).parquet(*folders[endpoint])
+            return read_folders(self.spark, folders[endpoint], _landed_columns(endpoint), self._endpoint_root(endpoint))
 
-        return dict(zip(folders, run_together(self.spark, [partial(scan, endpoint) for endpoint in folders])))
+        with files.batched_listing(self.spark):
+            return dict(zip(folders, run_together(self.spark, [partial(scan, endpoint) for endpoint in folders])))
 
     def _endpoint_root(self, endpoint: str) -> str:
         return f"{self.root}/endpoint={endpoint}"
@@ -156,7 +158,7 @@ class LandingStore:
 def write_numbered_parts(responses: DataFrame, endpoint: str, folder: TableFolder, max_rows: int) -> DataFrame:
     """Store each good response of an endpoint in record order, as one file per `part_number`; read them back."""
     levels = ["response_id", "part_number"]
-    own = spread(responses.where(F.col("endpoint") == endpoint), "response_id")
+    own = use_all_cores(responses.where(F.col("endpoint") == endpoint), "response_id")
     parts = typed_records(own, endpoint, keep=["response_id"]).selectExpr(
         "record_index", "fields.*", "response_id", f"record_index DIV {max_rows} AS part_number"
     )

@@ -19,7 +19,7 @@ from kerbline.ingest.responses import classify, typed_records
 from kerbline.ingest.runs import ingest
 from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
 from kerbline.ingest.worklist import WEEK
-from kerbline.operators.rows import stack
+from kerbline.operators.rows import stack, use_all_cores
 from kerbline.plans.queries import fct_fastest_lap
 from kerbline.plans.staging import QUALIFYING_TIMES
 from kerbline.session import run_together
@@ -30,7 +30,7 @@ from kerbline.sources.tables import TableFolder
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every response as ok, empty or an error, and tell which errors make their run fail."""
-    outcomes = classify(_responses(spark, data_dir))
+    outcomes = classify(use_all_cores(_responses(spark, data_dir), "response_id"))
     return outcomes.select("response_id", "endpoint", "outcome", "reason", "record_count", "fails_run")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.json_text import array_elements, object_fields
 from kerbline.functions.timestamps import parse_utc
 from kerbline.ingest.settings import DIMENSION_ENDPOINTS
+from kerbline.operators.rows import use_all_cores
 from kerbline.sources.schemas import RAW_TABLES, TIMESTAMP, Columns, ddl
+from kerbline.sources.scratch import materialize
 
 # The raw table that an endpoint feeds. Results are missing here because they feed one of two.
 RAW_TABLE_OF = {
@@ -38,18 +40,27 @@ _OUTCOME = "CASE WHEN record_count > 0 THEN 'ok' WHEN record_count = 0 THEN 'emp
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Replace each payload by its `record_count`, `outcome` (ok, empty or error), `reason` and `fails_run`.
+    """Add each response's `record_count`, `outcome` (ok, empty or error), `reason` and `fails_run`.
 
     Only an error of a dimension endpoint fails a run: facts cannot be told apart without their dimensions.
     """
     count = F.when(F.expr(_ANSWERED), F.array_size(array_elements(F.col("payload")))).cast("bigint")
-    return responses.withColumn("record_count", count).drop("payload").withColumns({
+    return responses.withColumn("record_count", count).withColumns({
         "outcome": F.expr(_OUTCOME),
         "reason": F.expr(_REASON),
         "fails_run": F.col("record_count").isNull() & F.col("endpoint").isin(*DIMENSION_ENDPOINTS),
     })
 
 
+def validated(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+    """The classified responses of some endpoints, stored by endpoint.
+
+    This is the only pass over all payloads: planning then reads none, and each endpoint reads its own.
+    """
+    wanted = use_all_cores(responses.where(F.col("endpoint").isin(*endpoints)), "run_dt", "session_key")
+    return materialize(classify(wanted), "validated", partition_by=["endpoint"])
+
+
 def record_texts(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per element of every good response: the columns to keep, `record_index` and the `record` itself."""
     elements = F.posexplode(array_elements(F.col("payload"))).alias("record_index", "record")

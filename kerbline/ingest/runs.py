@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.timestamps import utc_literal
 from kerbline.ingest.landing import LandingStore
-from kerbline.ingest.responses import classify
-from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
+from kerbline.ingest.responses import validated
+from kerbline.ingest.settings import DEFAULT_SETTINGS, DIMENSION_ENDPOINTS, IngestSettings
 from kerbline.ingest.worklist import PARTITION, worklist
 from kerbline.operators.joins import null_safe_join
 from kerbline.operators.rows import first_per_key
@@ -50,19 +50,19 @@ def ingest(
     """
     if run_dt is not None:
         responses = responses.where(F.col("run_dt") == utc_literal(run_dt))
-    outcomes = materialize(classify(responses), "outcomes")
-    failed_calls = outcomes.where("outcome = 'error'").select("response_id", *CALL, "reason", "error", "fails_run")
+    responses = validated(responses, DIMENSION_ENDPOINTS + settings.fact_endpoints)
+    failed_calls = responses.where("outcome = 'error'").select("response_id", *CALL, "reason", "error", "fails_run")
     failed_runs = _report_failures(failed_calls)
 
     units = pending_units(responses, store, settings, complete_elsewhere)
     units = units.where(~F.col("run_dt").isin(*map(utc_literal, failed_runs)))
-    due = materialize(_first_good_answers(units, outcomes), "due")
+    due = materialize(_first_good_answers(units, responses), "due")
     landing = due.where("response_id IS NOT NULL")
 
-    answers = _with_payloads(landing, responses)
     for endpoints in filter(None, (settings.dimension_endpoints, settings.fact_endpoints)):
-        store.write(answers, endpoints, settings.max_rows_per_file)
-        store.complete(landing.where(F.col("endpoint").isin(*endpoints)))
+        partitions = landing.where(F.col("endpoint").isin(*endpoints))
+        store.write(_with_payloads(partitions, responses), settings.max_rows_per_file)
+        store.complete(partitions)
     pending = due.where("response_id IS NULL").select(*PARTITION, "prefix")
     return IngestReport(failed_runs, failed_calls, pending, landing.select(*PARTITION, "prefix"))
 
@@ -88,9 +88,9 @@ def _report_failures(failed_calls: DataFrame) -> list[datetime]:
     return [run_dt for run_dt, _, fatal in runs if fatal]
 
 
-def _first_good_answers(units: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _first_good_answers(units: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per partition, with the run and `response_id` that land it; the id is null if none does."""
-    good = outcomes.where("outcome = 'ok' AND endpoint != 'sessions'").select(*CALL, "response_id")
+    good = responses.where("outcome = 'ok' AND endpoint != 'sessions'").select(*CALL, "response_id")
     answered = null_safe_join(units, good, CALL, "left")
     answered = answered.withColumn("response_id", F.coalesce("listing_id", "response_id")).drop("listing_id")
     return first_per_key(answered, ["prefix"], [F.col("response_id").isNull(), "run_dt", "response_id"])

@@ -40,3 +40,9 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     The partition count is explicit, because adaptive execution would merge the small partitions again.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
+    """Deal a scan's rows out by `columns` if it has fewer splits than there are cores; large ones stay put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *columns)

@@ -9,14 +9,23 @@ from kerbline.functions.keys import CAR
 from kerbline.functions.timestamps import add_seconds, epoch_seconds
 from kerbline.operators.joins import interval_join
 from kerbline.operators.nearest import nearest_in_time
+from kerbline.sources.schemas import TIMESTAMP
 
 MOVING = "speed > 0"
+FULL_THROTTLE = "throttle = 100"
+ON_THE_BRAKES = "brake = 1"
 
 # The session is no part of the match, so a position filed under the wrong session is still found.
 FEED_MATCH = ("driver_number", "time")
 
 SECONDS_PER_BUCKET = 60
 
+MART_COLUMNS = {
+    **dict.fromkeys(("session_id", "meeting_id", "driver_number"), "bigint"),
+    "time": TIMESTAMP,
+    **dict.fromkeys(("speed", "throttle", "brake", "rpm", "n_gear", "drs", "x", "y"), "bigint"),
+}
+
 
 def with_position(samples: DataFrame, positions: DataFrame) -> DataFrame:
     """Add `x` and `y` from every position with the same car number and exactly the same time."""
@@ -28,8 +37,7 @@ def positioned_samples(controls: DataFrame, positions: DataFrame, drivers: Seque
     moving = controls.where(MOVING)
     if drivers is not None:
         moving = moving.where(F.col("driver_number").isin(*drivers))
-    readings = ("speed", "throttle", "brake", "rpm", "n_gear", "drs")
-    return with_position(moving, positions).selectExpr("session_id", "meeting_id", *FEED_MATCH, *readings, "x", "y")
+    return with_position(moving, positions).selectExpr(*MART_COLUMNS)
 
 
 def nearest_positions(controls: DataFrame, positions: DataFrame, tolerance_seconds: float = 0.5) -> DataFrame:

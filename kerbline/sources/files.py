@@ -1,9 +1,29 @@
 """Small metadata operations on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """While readers are opened, list folders with a task per core, unless the session sets its own limit.
+
+    By default Spark starts a task per folder, which takes far longer than listing a folder of a few files.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -11,6 +31,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order; none if the folder is missing."""
+    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
+
+
+def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of `names_in`, without fetching the others."""
+    entries = _matches(spark, folder, pattern)
+    return entries[-1].getPath().getName() if entries else None
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location with its scheme, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)
@@ -40,6 +71,11 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

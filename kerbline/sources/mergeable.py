@@ -1,0 +1,114 @@
+"""A Parquet table that batches can be merged into without rewriting all of it or ever showing half a merge.
+
+Plain Parquet has no MERGE, and overwriting a partition from its own rows loses them if the job dies between
+removing the old files and moving in the new. So a merge writes the shards it changes to a new folder, then
+publishes a small numbered file that names the current folder of every shard.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbline.sources import files
+from kerbline.sources.schemas import Columns
+from kerbline.sources.tables import read_folders
+
+# Shard numbers wrap around at this count, which bounds a table's bookkeeping whatever its size.
+MAX_SHARDS = 4096
+
+
+def by_day(column: str) -> str:
+    """Shard a feed by the day of its samples: a late load touches few days, and a long session spans many."""
+    return f"unix_date(date({column}))"
+
+
+def by_session_range(column: str, sessions_per_shard: int = 64) -> str:
+    """Shard by neighbouring session keys, which are issued in order and so tend to be loaded together."""
+    return f"{column} DIV {sessions_per_shard}"
+
+
+@dataclass(frozen=True)
+class MergeableTable:
+    """The table at `root`. Only one job may write to it at a time; readers keep the version they opened.
+
+    `shard_by` is SQL for a whole number that rows which replace or add to each other have in common.
+    """
+
+    spark: SparkSession
+    root: str
+    columns: Columns
+    shard_by: str
+
+    def exists(self) -> bool:
+        """Whether anything has been merged in yet."""
+        return self._head()["version"] > 0
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch with this id, or a later one, is already in."""
+        return batch_id <= self._head()["batch_id"]
+
+    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all shards or of the given ones."""
+        folders = self._head()["folders"]
+        wanted = folders if shards is None else [str(shard) for shard in shards if str(shard) in folders]
+        paths = [f"{self.root}/data/{folders[shard]}/shard={shard}" for shard in wanted]
+        return read_folders(self.spark, paths, self.columns)
+
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        """The shards that rows fall in."""
+        return [shard for (shard,) in rows.selectExpr(self._shard).distinct().collect()]
+
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> list[int]:
+        """Replace the shards that `batch` touches by `combine` of their rows and the batch's; return them.
+
+        Where merging twice would count twice, pass a rising `batch_id`: a batch that is already in is skipped.
+        """
+        if batch_id is not None and self.has_batch(batch_id):
+            return []
+        shards = self.shards_of(batch)
+        self.replace(shards, combine(self.read(shards).unionByName(batch, allowMissingColumns=True)), batch_id)
+        return shards
+
+    def replace(self, shards: Sequence[int], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make `rows` the whole content of the given shards, all at once."""
+        if not shards:
+            return
+        head, write_id = self._head(), str(uuid.uuid4())
+        folder = f"{self.root}/data/{write_id}"
+        sharded = rows.select(*self.columns, F.expr(self._shard).alias("shard"))
+        # Rebalancing gives a small shard one file and splits a large one among many tasks.
+        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+
+        replaced = {str(shard) for shard in shards}
+        written = [name.removeprefix("shard=") for name in files.names_in(self.spark, folder, "shard=*")]
+        if stray := set(written) - replaced:
+            raise ValueError(f"Rows fall in shards that were not being replaced: {sorted(stray)}")
+        kept = {shard: earlier for shard, earlier in head["folders"].items() if shard not in replaced}
+        version = {
+            "version": head["version"] + 1,
+            "batch_id": head["batch_id"] if batch_id is None else batch_id,
+            "folders": {**kept, **dict.fromkeys(written, write_id)},
+        }
+        files.publish_text(self.spark, f"{self.root}/versions/{version['version']:010d}.json", json.dumps(version))
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not read. A retention job may clear them while no merge runs."""
+        in_use = set(self._head()["folders"].values())
+        written = files.names_in(self.spark, f"{self.root}/data", "*")
+        return [f"{self.root}/data/{write_id}" for write_id in written if write_id not in in_use]
+
+    @property
+    def _shard(self) -> str:
+        return f"pmod(coalesce({self.shard_by}, 0), {MAX_SHARDS})"
+
+    def _head(self) -> dict:
+        newest = files.last_name_in(self.spark, f"{self.root}/versions", "*.json")
+        if newest is None:
+            return {"version": 0, "batch_id": -1, "folders": {}}
+        return json.loads(files.read_text(self.spark, f"{self.root}/versions/{newest}"))

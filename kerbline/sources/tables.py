@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,26 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())).limit(0)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], columns: Columns, base: str | None = None) -> DataFrame:
+    """Read Parquet folders with a known schema. Folder names such as `day=1` below `base` are columns too."""
+    if not paths:
+        return no_rows(spark, columns)
+    reader = spark.read.schema(ddl(columns)).options(**({"basePath": base} if base else {}))
+    with files.batched_listing(spark):
+        return reader.parquet(*paths).selectExpr(*columns)
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options: object) -> None:
+    """Replace the partitions that `rows` fall in and leave the others alone; safe to repeat.
+
+    Spark swaps partitions in one by one, outside the executors, so a folder that is new gets a plain write.
+    """
+    writer = rows.write.options(**options).partitionBy(*partition_by)
+    if files.exists(rows.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """Tables stored as `<root>/<name>.parquet`, each a single file or a folder of files."""
@@ -38,7 +59,7 @@ class TableFolder:
         columns = columns or INPUT_TABLES.get(name)
         if columns is None:
             return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(ddl(columns)).parquet(self.path(name)).selectExpr(*columns)
+        return read_folders(self.spark, [self.path(name)], columns)
 
     def read_or_empty(self, name: str, columns: Columns | None = None) -> DataFrame:
         """Read a table that has no rows until something is first written to it."""
@@ -59,10 +80,9 @@ class TableFolder:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that `rows` fall in and leave the others alone; safe to repeat."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        """Replace the partitions of a table that `rows` fall in."""
+        write_partitions(rows, self.path(name), partition_by)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        rows.write.mode("append").parquet(self.path(name))
+        """Add rows to a table. They get a folder of their own, so no crashed job's output is committed with them."""
+        rows.write.parquet(f"{self.path(name)}/addition={uuid.uuid4()}")
