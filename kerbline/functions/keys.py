@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One driver's car in one session, in the column names of the staging models.
+# One driver's car in one session, and one of its laps, in the column names of the staging models.
 CAR = ("session_id", "driver_number")
+LAP = (*CAR, "lap_number")
 
 
 def surrogate_key(*columns: str) -> Column:

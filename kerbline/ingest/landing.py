@@ -24,7 +24,7 @@ from kerbline.session import run_together
 from kerbline.sources import files
 from kerbline.sources.schemas import TIMESTAMP, Columns
 from kerbline.sources.scratch import scratch_path
-from kerbline.sources.tables import TableFolder, no_rows, read_folders
+from kerbline.sources.tables import TableFolder, no_rows, read_folders, write_partitions
 
 MARKER_NAME = "_SUCCESS"
 

@@ -1,29 +1,34 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
 from kerbline.sources.scratch import materialize
 
+MAX_EDGES_PER_TASK = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Turn undirected edges `(a, b)` into `(node, component)`, where a component is named by one of its nodes.
 
     Nodes without an edge to another node are left out. In each pass every node moves to whichever of itself
     and its neighbours has the lowest hash. A new hash per pass shrinks any graph, long chains too, by a
-    constant factor on average, so the number of passes is logarithmic and the edges never multiply.
+    constant factor on average, so the number of passes is logarithmic and the edges never multiply. Once a
+    count shows that few edges remain, a single task finishes them.
     """
     moves = []
     remaining = _without_loops(edges)
-    while not remaining.isEmpty():
+    while remaining.count() > max_edges_per_task:
         move = materialize(_lowest_neighbours(remaining, seed=len(moves)), "moves")
         moves.append(move)
         remaining = _without_loops(_follow(_follow(remaining, move, "a", "b"), move, "b", "a"))
 
-    if not moves:
-        return remaining.selectExpr("a AS node", "b AS component")
-    labels = moves.pop()
+    labels = remaining.repartition(1).mapInArrow(_finish, remaining.toDF("node", "component").schema)
     while moves:
         labels = _follow(moves.pop(), labels, "component", "node")
     return labels.select("node", "component")
@@ -44,3 +49,17 @@ def _follow(rows: DataFrame, move: DataFrame, column: str, other: str) -> DataFr
     targets = move.selectExpr(f"node AS {column}", "component AS _target")
     moved = lookup_join(rows, targets, [column], salt_by=[other], how="left", salts=2)
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label a small graph: hang each tree below the lowest tree that it touches, flatten the trees, and repeat."""
+    if not (batches := list(batches)):
+        return
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
+    a, b = ends.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(ends.dictionary))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "component"])

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from kerbline.functions.keys import all_present
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
+    """The first row of each key in the given order, or the first `count` rows.
 
-    Spark plans this as a group limit on both sides of the shuffle, so each task sends one row per key however
-    many copies it read.
+    Spark plans this as a group limit on both sides of the shuffle, so each task sends no more than that per key
+    however many copies it read.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "time_loaded") -> DataFrame:

@@ -26,6 +26,16 @@ def timed_sessions(sessions: DataFrame) -> DataFrame:
     return timed.select("session_id", "session_type")
 
 
+def session_circuits(sessions: DataFrame) -> DataFrame:
+    """The circuit of each session that names one."""
+    return sessions.where("circuit_id IS NOT NULL").select("session_id", "circuit_id")
+
+
+def clocked_laps(laps: DataFrame) -> DataFrame:
+    """The laps that can be placed in time: those with a start and a duration above zero."""
+    return laps.where("time_start IS NOT NULL AND lap_duration > 0")
+
+
 def ranked_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every lap of every timed session, numbered per driver from the quickest; untimed laps come last."""
     timed = lookup_join(

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.keys import CAR
+from kerbline.functions.keys import CAR, LAP
 from kerbline.functions.timestamps import add_seconds, epoch_seconds
 from kerbline.operators.joins import interval_join
 from kerbline.operators.nearest import nearest_in_time
+from kerbline.plans.laps import clocked_laps
 from kerbline.sources.schemas import TIMESTAMP
 
 MOVING = "speed > 0"
@@ -71,3 +72,8 @@ def samples_during(samples: DataFrame, spans: DataFrame) -> DataFrame:
         bucket_width=SECONDS_PER_BUCKET,
         axis=epoch_seconds,
     )
+
+
+def samples_by_lap(samples: DataFrame, laps: DataFrame) -> DataFrame:
+    """Each sample beside the number and timing of its lap; one taken on the line belongs to two laps."""
+    return samples_during(samples, with_lap_end(clocked_laps(laps).select(*LAP, "time_start", "lap_duration")))
