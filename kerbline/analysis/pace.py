@@ -23,7 +23,8 @@ _CHRONOLOGICAL = ("time_start", "lap_duration", *LAP)
 def ideal_laps(laps: DataFrame) -> DataFrame:
     """Each car's best lap beside the sum of its best sectors, which may come from laps that were not timed."""
     names = {"lap_duration": "best_lap", **{name: name.replace("duration", "best") for name in SECTOR_TIMES}}
-    best = laps.groupBy(*CAR).agg(*(F.expr(f"min({time}) FILTER (WHERE {time} > 0) AS {names[time]}") for time in names))
+    lowest = (F.expr(f"min({time}) FILTER (WHERE {time} > 0) AS {name}") for time, name in names.items())
+    best = laps.groupBy(*CAR).agg(*lowest)
     ideal = " + ".join(names[sector] for sector in SECTOR_TIMES)
     return best.where("best_lap IS NOT NULL").selectExpr(
         "*", f"round({ideal}, 3) AS ideal_lap", f"round(best_lap - ({ideal}), 3) AS time_lost"

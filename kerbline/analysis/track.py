@@ -1,7 +1,5 @@
 """Describe the track from positioned samples. Lengths are in the feed's unit, a tenth of a metre."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -71,7 +69,11 @@ def simplified_paths(traces: DataFrame, tolerance: float) -> DataFrame:
         .groupBy(*CAR)
         .agg(F.expr("sort_array(collect_list(struct(sample_idx, x, y))) AS path"))
     )
-    simplify = F.arrow_udf(partial(_simplify, tolerance), paths.schema["path"].dataType, F.ArrowUDFType.SCALAR)
+
+    @F.arrow_udf(paths.schema["path"].dataType)
+    def simplify(batch: pa.Array) -> pa.Array:
+        return _simplify(batch, tolerance)
+
     return paths.select(*CAR, F.inline(simplify("path")))
 
 
@@ -86,7 +88,7 @@ def _session_cells(telemetry: DataFrame, cell_size: int) -> DataFrame:
     )
 
 
-def _simplify(tolerance: float, paths: pa.ListArray) -> pa.ListArray:
+def _simplify(paths: pa.ListArray, tolerance: float) -> pa.ListArray:
     """Thin a batch of paths together: each pass keeps the farthest point of every stretch that is still too rough."""
     points, bounds = paths.flatten(), paths.offsets.to_numpy() - paths.offsets[0].as_py()
     position = points.field("x").to_numpy() + 1j * points.field("y").to_numpy()

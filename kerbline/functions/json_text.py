@@ -19,7 +19,7 @@ def array_elements(text: Column) -> Column:
         F.array(F.from_json(sealed, "array<array<string>>", _STRICT)),
         lambda outer: (F.size(outer) == 2) & (F.get(outer, 1) == F.array(seal)),
     )
-    return F.get(F.get(intact, 0), 0)
+    return _requoted(F.get(F.get(intact, 0), 0), text)
 
 
 def is_object(text: Column) -> Column:
@@ -36,3 +36,16 @@ def object_fields(text: Column, schema: str) -> Column:
 def number_at(text: Column, path: str) -> Column:
     """The number at a JSON path; null for any other value, a quoted number included."""
     return F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant")).try_cast("double")
+
+
+def _requoted(elements: Column, text: Column) -> Column:
+    """Spark strips the quotes off a string element, so one that spells out a record would pass for that record.
+
+    Such a string cannot be written without a backslash, which spares nearly all texts the second look.
+    """
+    values = F.from_json(text, "array<variant>")
+
+    def quoted(element: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(element)
+
+    return F.when(text.contains("\\") & values.isNotNull(), F.zip_with(elements, values, quoted)).otherwise(elements)

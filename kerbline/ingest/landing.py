@@ -6,25 +6,25 @@ therefore stop at any point: the next one finds the partition unlisted and write
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.functions.timestamps import iso_text
 from kerbline.ingest.responses import ANY_JSON, RECORD_FIELDS, typed_records
-from kerbline.ingest.settings import DIMENSION_ENDPOINTS
+from kerbline.ingest.settings import DIMENSION_ENDPOINTS, FACT_ENDPOINTS
 from kerbline.ingest.worklist import PARTITION, WEEK
-from kerbline.operators.joins import null_safe_join
-from kerbline.operators.rows import first_per_key, stack, use_all_cores
+from kerbline.operators.rows import first_per_key, use_all_cores
 from kerbline.session import run_together
 from kerbline.sources import files
 from kerbline.sources.schemas import TIMESTAMP, Columns
 from kerbline.sources.scratch import scratch_path
-from kerbline.sources.tables import TableFolder, no_rows, read_folders, write_partitions
+from kerbline.sources.tables import TableFolder, read_folders, write_partitions
 
 MARKER_NAME = "_SUCCESS"
 
@@ -60,50 +60,40 @@ class LandingStore:
         recorded = TableFolder(self.spark, self.root).read_or_empty("manifest", MANIFEST_COLUMNS)
         return first_per_key(recorded, ["prefix"], ["completed_at", "response_id"])
 
-    def write(self, answers: DataFrame, max_rows_per_file: int) -> None:
-        """Replace whatever the partitions hold by the records of their answers.
+    def land(self, partitions: DataFrame, answers: Callable[[str], DataFrame], max_rows_per_file: int) -> None:
+        """Replace whatever the partitions hold, dimensions before facts, and then record them as complete.
 
-        `answers` has one row per partition, with the `status` and `payload` of a response. One task parses a
-        payload and writes its files, so records are never shuffled and only a partition's last file is short.
+        `partitions` has one row each, with the `run_dt` and `response_id` that land it, and `answers` gives an
+        endpoint's rows with their `records`. One task parses a response and writes its files, so records are never
+        shuffled and only a partition's last file is short.
         """
-        folders = self._week_folders(answers)
-        writes = [partial(self._write, answers, endpoint, weeks, max_rows_per_file) for endpoint, weeks in folders.items()]
-        run_together(self.spark, writes)
+        folders = self._week_folders(partitions)
 
-    def complete(self, partitions: DataFrame) -> None:
-        """Enter written partitions in the manifest, with the numbers of files and rows found in their folders."""
-        found = self._scan(partitions)
-        if not found:
-            return
-        landed = stack(
-            rows.selectExpr(f"'{endpoint}' AS endpoint", *_levels(endpoint), "_metadata.file_name")
-            for endpoint, rows in found.items()
-        )
-        levels = [level for level in PARTITION if level in landed.columns]
-        counts = landed.groupBy(*levels).agg(
-            F.count_distinct("file_name").alias("part_count"), F.count("*").alias("record_count")
-        )
-        entries = partitions.selectExpr(
-            *PARTITION, "prefix", "response_id", "'complete' AS status", "run_dt AS completed_at"
-        )
-        counted = null_safe_join(entries, counts, levels).select(*MANIFEST_COLUMNS)
-        TableFolder(self.spark, self.root).append("manifest", counted)
+        def write(endpoint: str) -> None:
+            self._write(answers(endpoint), endpoint, folders[endpoint], max_rows_per_file)
+
+        for endpoints in (DIMENSION_ENDPOINTS, FACT_ENDPOINTS):
+            run_together(self.spark, [partial(write, endpoint) for endpoint in endpoints if endpoint in folders])
+        if folders:
+            self._complete(partitions, [week for weeks in folders.values() for week in weeks])
 
     def read(self, endpoints: Sequence[str], manifest: DataFrame | None = None) -> dict[str, DataFrame]:
         """The records of complete partitions by endpoint, with their `completed_at`; other files are ignored.
 
         A record's own field is called `record_<name>` where a folder level has its name. Pass some rows of the
-        manifest to read only those partitions.
+        manifest to read only those partitions; no other week is then listed.
         """
         wanted = (self.manifest() if manifest is None else manifest).where(F.col("endpoint").isin(*endpoints))
-        found = self._scan(wanted)
+        folders = self._week_folders(wanted)
 
         def completed(endpoint: str) -> DataFrame:
-            rows = found[endpoint] if endpoint in found else no_rows(self.spark, _landed_columns(endpoint))
+            paths = _session_folders(folders.get(endpoint, []))
+            rows = read_folders(self.spark, paths, _landed_columns(endpoint), self._endpoint_root(endpoint))
             listed = wanted.where(F.col("endpoint") == endpoint).select(*_levels(endpoint), "completed_at")
             return rows.join(listed, _levels(endpoint))
 
-        return {endpoint: completed(endpoint) for endpoint in endpoints}
+        with files.batched_listing(self.spark):
+            return dict(zip(endpoints, run_together(self.spark, [partial(completed, name) for name in endpoints])))
 
     def markers(self) -> DataFrame:
         """The manifest as one JSON marker per partition."""
@@ -133,6 +123,22 @@ class LandingStore:
         records = typed_records(answers, endpoint, keep=levels).selectExpr(*fields, *levels)
         write_partitions(records, folder, levels, maxRecordsPerFile=max_rows_per_file, compression="snappy")
 
+    def _complete(self, partitions: DataFrame, weeks: Sequence[str]) -> None:
+        """Enter written partitions in the manifest, with the numbers of files and rows found in their folders."""
+        reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+        with files.batched_listing(self.spark):
+            landed = reader.parquet(*_session_folders(weeks))
+        counts = (
+            landed.groupBy("_metadata.file_path")
+            .count()
+            .groupBy(F.regexp_extract("file_path", ".*/(endpoint=.*/)", 1).alias("prefix"))
+            .agg(F.count("*").alias("part_count"), F.sum("count").alias("record_count"))
+        )
+        entries = partitions.selectExpr(
+            *PARTITION, "prefix", "response_id", "'complete' AS status", "run_dt AS completed_at"
+        )
+        TableFolder(self.spark, self.root).append("manifest", entries.join(counts, "prefix").select(*MANIFEST_COLUMNS))
+
     def _week_folders(self, partitions: DataFrame) -> dict[str, list[str]]:
         """The folders of the weeks that the partitions belong to, by endpoint."""
         folders: dict[str, list[str]] = {}
@@ -141,16 +147,6 @@ class LandingStore:
             folders.setdefault(endpoint, []).append(folder)
         return folders
 
-    def _scan(self, partitions: DataFrame) -> dict[str, DataFrame]:
-        """Everything in the weeks that the partitions belong to, by endpoint; no other folder is listed."""
-        folders = self._week_folders(partitions)
-
-        def scan(endpoint: str) -> DataFrame:
-            return read_folders(self.spark, folders[endpoint], _landed_columns(endpoint), self._endpoint_root(endpoint))
-
-        with files.batched_listing(self.spark):
-            return dict(zip(folders, run_together(self.spark, [partial(scan, endpoint) for endpoint in folders])))
-
     def _endpoint_root(self, endpoint: str) -> str:
         return f"{self.root}/endpoint={endpoint}"
 
@@ -171,6 +167,11 @@ def _levels(endpoint: str) -> list[str]:
     return [*WEEK, "session_key"] if endpoint in DIMENSION_ENDPOINTS else [*WEEK, "session_key", "driver_number"]
 
 
+def _session_folders(weeks: Sequence[str]) -> list[str]:
+    """Given these patterns Spark lists all sessions in one job, and not in one job per week."""
+    return [f"{week}/session_key=*" for week in weeks]
+
+
 def _landed_name(field: str, endpoint: str) -> str:
     return f"record_{field}" if field in _levels(endpoint) else field
 

@@ -41,14 +41,14 @@ def load_raw_tables(store: LandingStore, raw: TableFolder) -> None:
 def split_results(results: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
     """Route landed results to their raw table: third practice has one time, and qualifying a list of three."""
     session = [*WEEK, "session_key"]
-    third_practice = sessions.where(F.upper("session_name") == THIRD_PRACTICE).select(*session)
+    third_practice = sessions.where(F.upper("session_name") == THIRD_PRACTICE).selectExpr(*session, "true AS practice")
+    # A result is a file of its own, so they are gathered once for both tables.
+    routed = materialize(results.join(third_practice, session, "left"), "results")
     duration = F.col("duration")
     parts = {name: number_at(duration, f"$[{place}]") for place, name in enumerate(QUALIFYING_TIMES)}
     return {
-        "session_result": results.join(third_practice, session, "left_anti").withColumns(parts).drop("duration"),
-        "fp3_result": results.join(third_practice, session, "left_semi").withColumn(
-            "duration", number_at(duration, "$")
-        ),
+        "session_result": routed.where("practice IS NULL").withColumns(parts).drop("duration"),
+        "fp3_result": routed.where("practice").withColumn("duration", number_at(duration, "$")),
     }
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.json_text import array_elements, object_fields
@@ -40,12 +40,12 @@ _OUTCOME = "CASE WHEN record_count > 0 THEN 'ok' WHEN record_count = 0 THEN 'emp
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add each response's `record_count`, `outcome` (ok, empty or error), `reason` and `fails_run`.
+    """Split each payload into `records`; add `record_count`, `outcome` (ok, empty or error), `reason` and `fails_run`.
 
     Only an error of a dimension endpoint fails a run: facts cannot be told apart without their dimensions.
     """
-    count = F.when(F.expr(_ANSWERED), F.array_size(array_elements(F.col("payload")))).cast("bigint")
-    return responses.withColumn("record_count", count).withColumns({
+    split = responses.withColumn("records", _records(responses)).drop("payload")
+    return split.withColumn("record_count", F.array_size("records").cast("bigint")).withColumns({
         "outcome": F.expr(_OUTCOME),
         "reason": F.expr(_REASON),
         "fails_run": F.col("record_count").isNull() & F.col("endpoint").isin(*DIMENSION_ENDPOINTS),
@@ -57,14 +57,13 @@ def validated(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
 
     This is the only pass over all payloads: planning then reads none, and each endpoint reads its own.
     """
-    wanted = use_all_cores(responses.where(F.col("endpoint").isin(*endpoints)), "run_dt", "session_key")
+    wanted = use_all_cores(responses.where(F.col("endpoint").isin(*endpoints)), "response_id")
     return materialize(classify(wanted), "validated", partition_by=["endpoint"])
 
 
 def record_texts(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per element of every good response: the columns to keep, `record_index` and the `record` itself."""
-    elements = F.posexplode(array_elements(F.col("payload"))).alias("record_index", "record")
-    return responses.where(_ANSWERED).select(*keep, elements)
+    return responses.select(*keep, F.posexplode(_records(responses)).alias("record_index", "record"))
 
 
 def read_fields(records: DataFrame, endpoint: str) -> DataFrame:
@@ -85,3 +84,10 @@ def typed_records(responses: DataFrame, endpoint: str, keep: Sequence[str]) -> D
     """The records of an endpoint's good responses: the columns to keep, `record_index` and the struct `fields`."""
     texts = record_texts(responses.where(F.col("endpoint") == endpoint), keep)
     return read_fields(texts, endpoint).drop("record")
+
+
+def _records(responses: DataFrame) -> Column:
+    """The texts of a response's records, null for an error. Classified responses already hold them."""
+    if "records" in responses.columns:
+        return F.col("records")
+    return F.when(F.expr(_ANSWERED), array_elements(F.col("payload")))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from kerbline.ingest.responses import validated
 from kerbline.ingest.settings import DEFAULT_SETTINGS, DIMENSION_ENDPOINTS, IngestSettings
 from kerbline.ingest.worklist import PARTITION, worklist
 from kerbline.operators.joins import null_safe_join
-from kerbline.operators.rows import first_per_key
+from kerbline.operators.rows import first_per_key, spread
 from kerbline.sources.scratch import materialize
 from kerbline.sources.service import CALL
 
@@ -58,11 +59,7 @@ def ingest(
     units = units.where(~F.col("run_dt").isin(*map(utc_literal, failed_runs)))
     due = materialize(_first_good_answers(units, responses), "due")
     landing = due.where("response_id IS NOT NULL")
-
-    for endpoints in filter(None, (settings.dimension_endpoints, settings.fact_endpoints)):
-        partitions = landing.where(F.col("endpoint").isin(*endpoints))
-        store.write(_with_payloads(partitions, responses), settings.max_rows_per_file)
-        store.complete(partitions)
+    store.land(landing, partial(_with_records, landing, responses), settings.max_rows_per_file)
     pending = due.where("response_id IS NULL").select(*PARTITION, "prefix")
     return IngestReport(failed_runs, failed_calls, pending, landing.select(*PARTITION, "prefix"))
 
@@ -96,10 +93,8 @@ def _first_good_answers(units: DataFrame, responses: DataFrame) -> DataFrame:
     return first_per_key(answered, ["prefix"], [F.col("response_id").isNull(), "run_dt", "response_id"])
 
 
-def _with_payloads(landing: DataFrame, responses: DataFrame) -> DataFrame:
-    """Attach the bodies last, so that planning never moves them. A listed record stands for a list of one."""
-    listed = landing.where("endpoint = 'sessions'").selectExpr(
-        *PARTITION, "prefix", "200 AS status", "'[' || listed_record || ']' AS payload"
-    )
-    bodies = responses.where("endpoint != 'sessions'").select("endpoint", "response_id", "status", "payload")
-    return listed.union(landing.join(bodies, ["endpoint", "response_id"]).select(*listed.columns))
+def _with_records(landing: DataFrame, responses: DataFrame, endpoint: str) -> DataFrame:
+    """Attach the records last, so that planning never moves them. A listed record stands for a list of one."""
+    if endpoint == "sessions":
+        return spread(landing.withColumn("records", F.array("listed_record")), "prefix")
+    return landing.join(responses.select("endpoint", "response_id", "records"), ["endpoint", "response_id"])

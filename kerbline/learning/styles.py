@@ -1,5 +1,7 @@
 """Group drivers' sessions into driving styles by k-means on their use of throttle and brake."""
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,12 +62,10 @@ def _mean(column: str) -> Column:
     return F.avg(F.col(column).cast("decimal(18,15)"))
 
 
-def _nearest(centres) -> Column:
+def _nearest(centres: Iterable[Sequence[float]]) -> Column:
     """The squared `distance` to the nearest centre, and that centre's `place` in the list."""
-    options = ", ".join(
-        f"struct(pow(throttle_diff - {float(x)!r}D, 2) + pow(brake_diff - {float(y)!r}D, 2) AS distance, {place} AS place)"
-        for place, (x, y) in enumerate(centres)
-    )
+    distances = (" + ".join(f"pow({axis} - {float(at)}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
+    options = ", ".join(f"struct({distance} AS distance, {place} AS place)" for place, distance in enumerate(distances))
     return F.expr(f"array_min(array({options}))")
 
 

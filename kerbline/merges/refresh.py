@@ -46,7 +46,7 @@ def refresh(mart: MergeableTable, inputs: Mapping[str, DataFrame], new_rows: Map
     touched = materialize(mentioned.where("session_id IS NOT NULL").distinct(), "touched")
     laps = lookup_join(inputs["stg_laps"], touched, ["session_id"], salt_by=["lap_number"], how="left_semi")
     recomputed = fastest_laps(laps, inputs["stg_sessions"], inputs["stg_stints"])
-    shards = mart.shards_of(touched)
+    shards = mart.shards_to_replace(touched)
     mart.replace(shards, mart.read(shards).join(touched, "session_id", "left_anti").unionByName(recomputed))
 
 

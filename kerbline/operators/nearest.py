@@ -1,12 +1,13 @@
 """Nearest-match joins. Each probe meets only the candidates on either side of it, never a whole group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.timestamps import seconds_interval, time_block
-from kerbline.operators.rows import first_per_key, stack
+from kerbline.functions.timestamps import epoch_seconds, seconds_interval
+from kerbline.operators.rows import first_per_key
 
 BLOCK_SECONDS = 600
 SHARE_BANDS = 16
@@ -17,28 +18,26 @@ def nearest_in_time(
 ) -> DataFrame:
     """Add to each probe the struct `nearest`: the candidate of its key closest in time, the later on a tie.
 
-    It is null if no candidate lies within the tolerance. Both inputs are sorted together, in blocks of time so
-    that a long series is shared among tasks; a candidate near the edge of a block also serves the next one.
+    It is null if no candidate lies within the tolerance. Neither input may have two rows with the same key and
+    time. The two are merged into one timeline, which is sorted in blocks so that a long series is shared among
+    tasks; a candidate near the edge of a block also serves the next one.
     """
-    moment, tolerance = F.col(time), seconds_interval(tolerance_seconds)
-    block_seconds = max(BLOCK_SECONDS, int(2 * tolerance_seconds) + 1)
-    reach = F.sequence(time_block(moment - tolerance, block_seconds), time_block(moment + tolerance, block_seconds))
+    instant, moment, tolerance = [*keys, time], F.col(time), seconds_interval(tolerance_seconds)
     candidate = F.struct(*(name for name in candidates.columns if name not in keys))
-    timeline = stack([
-        probes.withColumn("_block", time_block(moment, block_seconds)),
-        candidates.select(*keys, time, candidate.alias("_candidate"), F.explode(reach).alias("_block")),
-    ])
-
-    def last_seen(*order):
-        frame = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("_candidate", ignorenulls=True).over(frame)
+    timeline = probes.withColumn("_is_probe", F.lit(True)).join(
+        candidates.select(*instant, candidate.alias("_candidate")), instant, "full"
+    )
+    margin = math.ceil(tolerance_seconds)
+    width = max(BLOCK_SECONDS, 2 * margin)
+    blocks = f"explode(sequence((_second - {margin}) DIV {width}, (_second + {margin}) DIV {width})) AS _block"
+    placed = timeline.withColumn("_second", epoch_seconds(moment)).selectExpr("*", blocks)
 
-    # Looking ahead is done by looking back in reverse order: a frame that runs to the end is quadratic in Spark.
-    is_probe = F.col("_candidate").isNull()
-    flanked = timeline.withColumns({"_before": last_seen(moment, is_probe), "_after": last_seen(moment.desc())})
+    in_block = f"IGNORE NULLS OVER (PARTITION BY _block, {', '.join(keys)} ORDER BY {time})"
+    flanked = placed.selectExpr("*", f"lag(_candidate) {in_block} AS _before", f"lead(_candidate) {in_block} AS _after")
     since, until = moment - F.col("_before")[time], F.col("_after")[time] - moment
-    nearest = F.when(until <= F.least(since, tolerance), F.col("_after")).when(since <= tolerance, F.col("_before"))
-    return flanked.where(is_probe).select(*probes.columns, nearest.alias("nearest"))
+    nearby = F.when(until <= F.least(since, tolerance), F.col("_after")).when(since <= tolerance, F.col("_before"))
+    at_home = flanked.where(f"_is_probe AND _block = _second DIV {width}")
+    return at_home.select(*probes.columns, F.coalesce("_candidate", nearby).alias("nearest"))
 
 
 def nearest_by_share(

@@ -89,7 +89,8 @@ def _other_cells_in_reach(found: DataFrame, cuts: Sequence[DataFrame], wanted: i
 
     def descend(probes: DataFrame, level: DataFrame) -> DataFrame:
         far_gaps = "transform(gaps, (gap, place) -> if(place = axis, offset, gap))"
-        halves = f"stack(2, coalesce(near_cell, cell), gaps, far_cell, {far_gaps}) AS (cell, gaps)"
+        near, far = "coalesce(near_cell, cell) AS cell, gaps", f"far_cell AS cell, {far_gaps} AS gaps"
+        halves = f"inline(array(struct({near}), struct({far})))"
         both = _beside_cuts(probes, level).selectExpr("group", "vector", "own_cell", "reach", halves)
         return both.where("cell IS NOT NULL AND sqrt(aggregate(gaps, 0D, (sum, gap) -> sum + gap * gap)) <= reach")
 

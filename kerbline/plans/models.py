@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.keys import CAR
 from kerbline.operators.rows import latest_per_key
 from kerbline.plans.laps import fastest_laps
 from kerbline.plans.staging import STAGING_MODELS
@@ -26,10 +25,10 @@ def telemetry_mart_name(driver: int) -> str:
 def write_mart(warehouse: TableFolder, name: str, rows: DataFrame) -> DataFrame:
     """Replace a mart and make it available to SQL under its name.
 
-    Its files are sorted, so a lookup by session, driver and time skips most of each.
+    Files are sorted, so a lookup skips most of each. Samples are looked up by time, in which order the join
+    that placed them has already left them.
     """
-    lookup_order = [column for column in (*CAR, "time") if column in rows.columns]
-    stored = warehouse.replace(name, rows.sortWithinPartitions(*lookup_order))
+    stored = warehouse.replace(name, rows.sortWithinPartitions("time" if "time" in rows.columns else "session_id"))
     stored.createOrReplaceTempView(name)
     return stored
 

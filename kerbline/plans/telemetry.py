@@ -17,7 +17,7 @@ FULL_THROTTLE = "throttle = 100"
 ON_THE_BRAKES = "brake = 1"
 
 # The session is no part of the match, so a position filed under the wrong session is still found.
-FEED_MATCH = ("driver_number", "time")
+FEED_MATCH = ("time", "driver_number")
 
 SECONDS_PER_BUCKET = 60
 

@@ -114,15 +114,27 @@ def violating_rows(models: ModelRows, checks: Iterable[RowCheck], keep: Sequence
     return stack(scan(model, own) for model, own in _grouped(checks, lambda check: check.model).items())
 
 
-def repeated_keys(models: ModelRows, checks: Iterable[KeyCheck]) -> DataFrame:
-    """One row per check and repeated key, with its `row_count`. Columns of other checks' keys are null."""
+def repeated_keys(models: ModelRows, checks: Sequence[KeyCheck]) -> DataFrame:
+    """One row per check and repeated key, with its `row_count`. Columns of other checks' keys are null.
 
-    def find(check: KeyCheck) -> DataFrame:
-        shown = [F.min(column).alias(column) for column in check.shown]
-        groups = models[check.model].where(check.where).groupBy(*check.key)
-        return groups.agg(F.count("*").alias("row_count"), *shown).where("row_count > 1").selectExpr(*check.labels, "*")
-
-    return stack(map(find, checks))
+    All keys go through one shuffle, so the tasks are even however much the models differ in size.
+    """
+    keys = list(dict.fromkeys(column for check in checks for column in check.key))
+    shown = list(dict.fromkeys(column for check in checks for column in check.shown))
+    rows = stack(
+        models[check.model]
+        .where(check.where)
+        .selectExpr(f"{place} AS _check", *check.key, *(f"{column} AS _{column}" for column in check.shown))
+        for place, check in enumerate(checks)
+    )
+    values = {column: F.min(f"_{column}") for column in shown}
+    values |= {column: F.coalesce(column, values[column]) if column in shown else F.col(column) for column in keys}
+    counted = rows.groupBy("_check", *keys).agg(
+        F.count("*").alias("row_count"), F.struct(*(value.alias(name) for name, value in values.items())).alias("_key")
+    )
+    labels = ", ".join(f"struct({', '.join(check.labels)})" for check in checks)
+    repeated = counted.where("row_count > 1").withColumn("_check", F.expr(f"array({labels})[_check]"))
+    return repeated.select("_check.*", "_key.*", "row_count")
 
 
 def missing_parents(models: ModelRows, checks: Iterable[ParentCheck]) -> DataFrame:

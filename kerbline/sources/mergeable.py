@@ -7,19 +7,24 @@ publishes a small numbered file that names the current folder of every shard.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.sources import files
 from kerbline.sources.schemas import Columns
-from kerbline.sources.tables import read_folders
+from kerbline.sources.tables import no_rows, read_folders
 
 # Shard numbers wrap around at this count, which bounds a table's bookkeeping whatever its size.
 MAX_SHARDS = 4096
 
+# Neighbouring shards share a partition whose files are sorted by shard, so small shards make no small files.
+SHARDS_PER_PARTITION = 64
+
+# Some shards by number, or `None` for all of them.
+Shards = Sequence[int] | None
+
 
 def by_day(column: str) -> str:
     """Shard a feed by the day of its samples: a late load touches few days, and a long session spans many."""
@@ -51,64 +56,83 @@ class MergeableTable:
         """Whether the batch with this id, or a later one, is already in."""
         return batch_id <= self._head()["batch_id"]
 
-    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all shards or of the given ones."""
-        folders = self._head()["folders"]
-        wanted = folders if shards is None else [str(shard) for shard in shards if str(shard) in folders]
-        paths = [f"{self.root}/data/{folders[shard]}/shard={shard}" for shard in wanted]
-        return read_folders(self.spark, paths, self.columns)
-
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards that rows fall in."""
-        return [shard for (shard,) in rows.selectExpr(self._shard).distinct().collect()]
-
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> list[int]:
+    def read(self, shards: Shards = None) -> DataFrame:
+        """The current rows of the shards."""
+        folders, _ = _split(self._head()["folders"], shards)
+        if not folders:
+            return no_rows(self.spark, self.columns)
+        paths = {f"{self.root}/data/{name}/part={shard // SHARDS_PER_PARTITION}" for shard, name in folders.items()}
+        stored = read_folders(self.spark, sorted(paths), {**self.columns, "shard": "int", "version": "bigint"})
+        # A folder also holds shards that later versions have replaced. The first test lets Parquet skip pages.
+        current = (int(name.partition("-")[0]) * MAX_SHARDS + shard for shard, name in folders.items())
+        is_current = f"shard IN ({_listed(folders)}) AND version * {MAX_SHARDS} + shard IN ({_listed(current)})"
+        return stored.where(is_current).drop("shard", "version")
+
+    def shards_to_replace(self, rows: DataFrame) -> Shards:
+        """The shards that rows fall in. A first load replaces them all, which saves a pass over it."""
+        return [shard for (shard,) in rows.selectExpr(self._shard).distinct().collect()] if self.exists() else None
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> Shards:
         """Replace the shards that `batch` touches by `combine` of their rows and the batch's; return them.
 
         Where merging twice would count twice, pass a rising `batch_id`: a batch that is already in is skipped.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return []
-        shards = self.shards_of(batch)
+        shards = self.shards_to_replace(batch)
         self.replace(shards, combine(self.read(shards).unionByName(batch, allowMissingColumns=True)), batch_id)
         return shards
 
-    def replace(self, shards: Sequence[int], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the whole content of the given shards, all at once."""
-        if not shards:
-            return
-        head, write_id = self._head(), str(uuid.uuid4())
-        folder = f"{self.root}/data/{write_id}"
-        sharded = rows.select(*self.columns, F.expr(self._shard).alias("shard"))
-        # Rebalancing gives a small shard one file and splits a large one among many tasks.
-        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
-
-        replaced = {str(shard) for shard in shards}
-        written = [name.removeprefix("shard=") for name in files.names_in(self.spark, folder, "shard=*")]
-        if stray := set(written) - replaced:
-            raise ValueError(f"Rows fall in shards that were not being replaced: {sorted(stray)}")
-        kept = {shard: earlier for shard, earlier in head["folders"].items() if shard not in replaced}
-        version = {
-            "version": head["version"] + 1,
+    def replace(self, shards: Shards, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make `rows` the whole content of the shards, all at once."""
+        shard = self._shard
+        if shards is not None:
+            if not shards:
+                return
+            shard = f"if({shard} IN ({_listed(shards)}), {shard}, raise_error('A row is outside the replaced shards'))"
+        head = self._head()
+        version = head["version"] + 1
+        name = f"{version}-{uuid.uuid4().hex}"
+        placed = rows.selectExpr(
+            *self.columns, f"{shard} AS shard", f"{version}L AS version", f"shard DIV {SHARDS_PER_PARTITION} AS part"
+        )
+        # Rebalancing gives a small partition one file and splits a large one among many tasks.
+        in_order = placed.hint("rebalance", "part").sortWithinPartitions("part", "shard")
+        in_order.write.partitionBy("part").parquet(f"{self.root}/data/{name}")
+
+        parts = set(files.names_in(self.spark, f"{self.root}/data/{name}", "part=*"))
+        filled = (shard for shard in shards or range(MAX_SHARDS) if f"part={shard // SHARDS_PER_PARTITION}" in parts)
+        _, kept = _split(head["folders"], shards)
+        published = {
+            "version": version,
             "batch_id": head["batch_id"] if batch_id is None else batch_id,
-            "folders": {**kept, **dict.fromkeys(written, write_id)},
+            "folders": {**kept, **dict.fromkeys(filled, name)},
         }
-        files.publish_text(self.spark, f"{self.root}/versions/{version['version']:010d}.json", json.dumps(version))
+        files.publish_text(self.spark, f"{self.root}/versions/{version:010d}.json", json.dumps(published))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read. A retention job may clear them while no merge runs."""
         in_use = set(self._head()["folders"].values())
         written = files.names_in(self.spark, f"{self.root}/data", "*")
-        return [f"{self.root}/data/{write_id}" for write_id in written if write_id not in in_use]
+        return [f"{self.root}/data/{name}" for name in written if name not in in_use]
 
     @property
     def _shard(self) -> str:
-        return f"pmod(coalesce({self.shard_by}, 0), {MAX_SHARDS})"
+        return f"int(pmod(coalesce({self.shard_by}, 0), {MAX_SHARDS}))"
 
     def _head(self) -> dict:
         newest = files.last_name_in(self.spark, f"{self.root}/versions", "*.json")
         if newest is None:
             return {"version": 0, "batch_id": -1, "folders": {}}
-        return json.loads(files.read_text(self.spark, f"{self.root}/versions/{newest}"))
+        head = json.loads(files.read_text(self.spark, f"{self.root}/versions/{newest}"))
+        return {**head, "folders": {int(shard): name for shard, name in head["folders"].items()}}
+
+
+def _split(folders: dict[int, str], shards: Shards) -> tuple[dict[int, str], dict[int, str]]:
+    """The folders of the given shards, and those of the others."""
+    chosen = folders if shards is None else {shard: folders[shard] for shard in shards if shard in folders}
+    return chosen, {shard: name for shard, name in folders.items() if shard not in chosen}
+
+
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(map(str, numbers))

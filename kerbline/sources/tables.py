@@ -24,7 +24,8 @@ def read_folders(spark: SparkSession, paths: Sequence[str], columns: Columns, ba
         return no_rows(spark, columns)
     reader = spark.read.schema(ddl(columns)).options(**({"basePath": base} if base else {}))
     with files.batched_listing(spark):
-        return reader.parquet(*paths).selectExpr(*columns)
+        rows = reader.parquet(*paths)
+    return rows if rows.columns == list(columns) else rows.selectExpr(*columns)
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options: object) -> None:

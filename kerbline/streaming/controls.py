@@ -12,7 +12,7 @@ from kerbline.sources.mergeable import MergeableTable, by_day, by_session_range
 from kerbline.sources.schemas import TIMESTAMP
 from kerbline.streaming.job import StreamJob
 
-_CAR_COLUMNS = dict.fromkeys(CAR, "bigint")
+_CAR_TOTALS = dict.fromkeys((*CAR, "sample_count", "max_speed"), "bigint")
 _SPEED_TOTALS = ("sum(sample_count) AS sample_count", "max(max_speed) AS max_speed")
 
 
@@ -38,8 +38,8 @@ class SpeedWindows(StreamJob):
     @property
     def windows(self) -> MergeableTable:
         """The stored totals of every window."""
-        totals = {"sample_count": "bigint", "speed_sum": "double", "max_speed": "bigint", "full_throttle_count": "bigint"}
-        columns = {**_CAR_COLUMNS, "window_start": TIMESTAMP, "window_end": TIMESTAMP, **totals}
+        bounds = {"window_start": TIMESTAMP, "window_end": TIMESTAMP}
+        columns = {**_CAR_TOTALS, **bounds, "speed_sum": "double", "full_throttle_count": "bigint"}
         return self.stored(self.name, columns, by_day("window_start"))
 
     def changes(self) -> DataFrame:
@@ -68,7 +68,7 @@ class TrackRuns(StreamJob):
     @property
     def runs(self) -> MergeableTable:
         """The stored outings."""
-        columns = {**_CAR_COLUMNS, "start": TIMESTAMP, "end": TIMESTAMP, "sample_count": "bigint", "max_speed": "bigint"}
+        columns = {**_CAR_TOTALS, "start": TIMESTAMP, "end": TIMESTAMP}
         return self.stored(self.name, columns, by_session_range("session_id"))
 
     def changes(self) -> DataFrame:
@@ -77,13 +77,13 @@ class TrackRuns(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.runs.has_batch(batch_id):
             return
-        shards = self.runs.shards_of(batch)
+        shards = self.runs.shards_to_replace(batch)
         spells = activity_spans(batch, CAR, "time", self.max_pause_seconds, _SPEED_TOTALS)
         merged = merge_spans(self.runs.read(shards).unionByName(spells), CAR, self.max_pause_seconds, _SPEED_TOTALS)
         self.runs.replace(shards, merged, batch_id)
 
     def result(self) -> DataFrame:
-        return self.runs.read().withColumnsRenamed({"start": "run_start", "end": "run_end"})
+        return self.runs.read().selectExpr(*CAR, "start AS run_start", "end AS run_end", "sample_count", "max_speed")
 
 
 class QualityCounts(StreamJob):
@@ -112,9 +112,10 @@ class QualityCounts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         flags = [f"bigint(faults.{fault}) AS {counter}" for counter, fault in self.counters.items()]
-        judged = with_row_faults(batch, self.source.read("sessions")).selectExpr("time_loaded", "1L AS row_count", *flags)
+        judged = with_row_faults(batch, self.source.read("sessions"))
+        ones = judged.selectExpr("time_loaded", "1L AS row_count", *flags)
         sums = [F.sum(counter).alias(counter) for counter in ("row_count", *self.counters)]
-        self.counts.merge(judged, lambda counts: counts.groupBy("time_loaded").agg(*sums), batch_id)
+        self.counts.merge(ones, lambda counts: counts.groupBy("time_loaded").agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

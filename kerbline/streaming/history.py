@@ -4,30 +4,44 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from kerbline.sources import files
 from kerbline.sources.mergeable import MAX_SHARDS, by_day
 from kerbline.sources.tables import TableFolder, read_folders
 
 
 @dataclass(frozen=True)
 class FeedHistory:
-    """An append-only table of samples, which must have a `time`."""
+    """An append-only table of samples, which must have a `time`.
+
+    A partition holds `days_per_period` days, in files sorted by day. That number must never change for a table.
+    """
 
     folder: TableFolder
     name: str
+    days_per_period: int = 64
 
-    def record(self, batch: DataFrame, batch_id: int, order: Sequence[str] = ()) -> DataFrame:
-        """File a batch, in place of an earlier attempt at it, and return all rows of the days that it touches.
+    def record(self, batch: DataFrame, batch_id: int, order: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """File a batch, in place of an earlier attempt at it; return it, and the earlier rows of the same days.
 
-        Each row comes with the `batch_id` that brought it. Files are sorted by `order`.
+        Files are sorted by `order` first.
         """
-        filed = batch.withColumns({
-            "day": F.expr(f"pmod({by_day('time')}, {MAX_SHARDS})"),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-        })
-        layout = ["day", "batch_id"]
-        self.folder.replace_partitions(self.name, filed.hint("rebalance", "day").sortWithinPartitions(*layout, *order), layout)
-        root = self.folder.path(self.name)
-        days = [f"{root}/day={day}" for (day,) in filed.select("day").distinct().collect()]
-        return read_folders(self.folder.spark, days, dict(filed.dtypes), base=root).drop("day")
+        spark, root, layout = self.folder.spark, self.folder.path(self.name), ["period", "batch_id"]
+        filed = batch.selectExpr(
+            "*",
+            f"pmod({by_day('time')}, {MAX_SHARDS}) AS day",
+            f"day DIV {self.days_per_period} AS period",
+            f"{batch_id}L AS batch_id",
+        )
+        in_order = filed.hint("rebalance", "period").sortWithinPartitions(*layout, *order, "day")
+        self.folder.replace_partitions(self.name, in_order, layout)
+
+        def read(paths: list[str]) -> DataFrame:
+            return read_folders(spark, [f"{root}/{path}" for path in paths], dict(filed.dtypes), base=root)
+
+        own = f"period=*/batch_id={batch_id}"
+        new = read([own] if files.last_name_in(spark, root, own) else [])
+        days = [day for (day,) in new.select("day").distinct().collect()] if batch_id else []
+        nearby = read(sorted({f"period={day // self.days_per_period}" for day in days}))
+        earlier = nearby.where((nearby.batch_id < batch_id) & nearby.day.isin(days))
+        return new.drop("day", *layout), earlier.drop("day", *layout)

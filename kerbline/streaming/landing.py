@@ -35,10 +35,8 @@ class ResponseLanding(StreamJob):
         contested = first_per_key(offers, ["prefix"], ["run_dt", "response_id"]).join(held, "prefix", "left")
         winners = materialize(contested.where("held IS NULL OR struct(run_dt, response_id) < held"), "winners")
 
-        bodies = good.select("endpoint", "response_id", "status", "payload")
-        answers = winners.join(bodies, ["endpoint", "response_id"])
-        self.store.write(answers, DEFAULT_SETTINGS.max_rows_per_file)
-        self.store.complete(winners)
+        answers = winners.join(good.select("endpoint", "response_id", "records"), ["endpoint", "response_id"])
+        self.store.land(winners, lambda endpoint: answers, DEFAULT_SETTINGS.max_rows_per_file)
 
     def result(self) -> DataFrame:
         return self.store.manifest().select(*PARTITION, "response_id", "record_count", "completed_at")

@@ -10,7 +10,7 @@ from kerbline.merges.current import current_table, upsert
 from kerbline.operators.rows import first_per_key, stack
 from kerbline.operators.spans import BLOCK_SECONDS
 from kerbline.plans import staging
-from kerbline.plans.telemetry import FEED_MATCH, MART_COLUMNS, MOVING
+from kerbline.plans.telemetry import FEED_MATCH, MART_COLUMNS, MOVING, positioned_samples
 from kerbline.sources.mergeable import MergeableTable, by_session_range
 from kerbline.sources.schemas import TIMESTAMP
 from kerbline.streaming.history import FeedHistory
@@ -44,11 +44,13 @@ class FeedAlignment(StreamJob):
         return both.where(all_present(FEED_MATCH))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = FeedHistory(self.output, "feed_history").record(batch, batch_id, order=["is_control"])
-        positions = seen.where("NOT is_control").selectExpr(*FEED_MATCH, "x", "y", "batch_id AS position_batch_id")
-        pairs = seen.where("is_control").drop("x", "y").join(positions, list(FEED_MATCH))
-        dated = pairs.selectExpr(*MART_COLUMNS, "greatest(batch_id, position_batch_id) AS batch_id")
-        self.output.replace_partitions(self.name, dated.where(F.col("batch_id") == batch_id), ["batch_id"])
+        def matches(controls: DataFrame, positions: DataFrame) -> DataFrame:
+            return positioned_samples(controls.where("is_control").drop("x", "y"), positions.where("NOT is_control"))
+
+        # One side of each join is the batch, so Spark can broadcast a small batch and merely scan the history.
+        new, earlier = FeedHistory(self.output, "feed_history").record(batch, batch_id, order=["is_control"])
+        pairs = matches(new, new.union(earlier)).union(matches(earlier, new))
+        self.output.replace_partitions(self.name, pairs.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 
     def result(self) -> DataFrame:
         return self.output.read_or_empty(self.name, MART_COLUMNS)
@@ -80,23 +82,19 @@ class DistanceCovered(StreamJob):
 
     def changes(self) -> DataFrame:
         point = [*CAR, "time", "x", "y"]
-        return staging.car_location(self.follow("car_location")).select(*point).where(all_present(point))
+        points = staging.car_location(self.follow("car_location")).select(*point).where(all_present(point))
+        return points.withColumn("block", time_block(F.col("time"), BLOCK_SECONDS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        points = FeedHistory(self.output, "point_history").record(batch, batch_id).drop("batch_id").distinct()
-        single = points.withColumns({
-            "block": time_block(F.col("time"), BLOCK_SECONDS),
-            "point_count": F.lit(1),
-            "first_point": F.struct("time", "x", "y"),
-            "last_point": F.struct("time", "x", "y"),
-            "distance": F.lit(0.0),
-        })
+        leg = [*CAR, "block"]
+        new, earlier = FeedHistory(self.output, "point_history").record(batch, batch_id)
+        points = new.unionByName(earlier.join(new.select(*leg).distinct(), leg, "left_semi")).distinct()
+        ends = (f"struct(time, x, y) AS {end}_point" for end in ("first", "last"))
+        changed = _join_up(points.selectExpr(*leg, "1L AS point_count", *ends, "0D AS distance"), *leg)
         # Points are only ever added, so of two versions of a leg the fuller is the newer.
-        shards = self.legs.merge(
-            _join_up(single, *CAR, "block"), lambda legs: first_per_key(legs, [*CAR, "block"], [F.desc("point_count")])
-        )
-        paths = _join_up(self.legs.read(shards), *CAR)
-        self.totals.replace(shards, paths.selectExpr("*", "first_point.time AS first_time", "last_point.time AS last_time"))
+        shards = self.legs.merge(changed, lambda legs: first_per_key(legs, leg, [F.desc("point_count")]))
+        times = (f"{end}_point.time AS {end}_time" for end in ("first", "last"))
+        self.totals.replace(shards, _join_up(self.legs.read(shards), *CAR).selectExpr("*", *times))
 
     def result(self) -> DataFrame:
         return self.totals.read()

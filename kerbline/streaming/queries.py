@@ -10,6 +10,20 @@ from kerbline.streaming.landing import ResponseLanding
 from kerbline.streaming.positions import CurrentPositions, DistanceCovered, FeedAlignment
 from kerbline.streaming.timing import TimingBoard
 
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        ResponseLanding,
+        TimingBoard,
+        FeedAlignment,
+        CurrentPositions,
+        SpeedWindows,
+        TrackRuns,
+        DistanceCovered,
+        QualityCounts,
+    )
+}
+
 
 def stream_land_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the earliest good response of every weekly fact partition, and list what each partition holds."""

@@ -46,7 +46,7 @@ def trace(lap_samples: DataFrame) -> DataFrame:
     """
     lap = Window.partitionBy(*CAR)
     in_time = lap.orderBy(*ascending(*SAMPLE))
-    so_far = lap.orderBy("sample_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = lap_samples.withColumnRenamed("n_gear", "gear").withColumns({
         "sample_idx": F.row_number().over(in_time).cast("bigint") - 1,
         "seg_dist": step_length(F.lag(point()).over(in_time), point()),

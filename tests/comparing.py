@@ -1,6 +1,8 @@
 """Compare a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -43,3 +45,8 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def sql_for(query: Callable) -> str | None:
+    """The statement that lies beside a query, if SQL can state its result."""
+    return getattr(import_module(query.__module__.replace(".queries", ".sql")), query.__name__.upper(), None)
