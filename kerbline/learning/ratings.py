@@ -32,6 +32,7 @@ REMEMBERED_PASSES = 12
 RUNG_HEIGHT = 0.01
 
 _RATING = "person string, duels bigint, wins bigint, rating double"
+_UNSETTLED = f"The ratings did not settle within {MAX_PASSES} passes"
 
 
 def classified_entries(results: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -75,16 +76,18 @@ def _solve_league(entries: pd.DataFrame) -> pd.DataFrame:
     beat = ahead.to_numpy().T @ placed.to_numpy()
     np.fill_diagonal(beat, 0)
     met, margin = beat + beat.T, (beat - beat.T).sum(axis=1)
+    totals = {"duels": met.sum(axis=1).astype("int64"), "wins": beat.sum(axis=1).astype("int64")}
 
-    strength, step = np.zeros(len(met)), np.ones(len(met))
-    while np.abs(step).max() > 1e-7:
+    strength = np.zeros(len(met))
+    for _ in range(MAX_PASSES):
         edge, against_one = np.tanh((strength[:, None] - strength) / 2), np.tanh(strength / 2)
         links = met * (1 - edge**2) / 2
         slopes = np.diag(links.sum(axis=1) + 1 - against_one**2) - links
         step = np.linalg.solve(slopes, margin - (met * edge).sum(axis=1) - 2 * against_one)
         strength += step / max(1, np.abs(step).max())
-    totals = {"duels": met.sum(axis=1).astype("int64"), "wins": beat.sum(axis=1).astype("int64")}
-    return pd.DataFrame({"person": placed.columns, **totals, "rating": np.exp(strength)})
+        if np.abs(step).max() < TOLERANCE:
+            return pd.DataFrame({"person": placed.columns, **totals, "rating": np.exp(strength)})
+    raise RuntimeError(_UNSETTLED)
 
 
 def _rate_large_leagues(entries: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def _rate_large_leagues(entries: DataFrame) -> DataFrame:
         weights = _blend_weights(np.reshape(overlaps, (len(depth), len(depth))))
         blend = " + ".join(f"passes[{place}][0] * {weight!r}D" for place, weight in enumerate(weights))
         people = people.withColumn("strength", F.expr(f"least(greatest({blend}, strength - 2), strength + 2)"))
-    raise RuntimeError(f"The ratings did not settle within {MAX_PASSES} passes")
+    raise RuntimeError(_UNSETTLED)
 
 
 def _duel_totals(entries: DataFrame) -> DataFrame:

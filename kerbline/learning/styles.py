@@ -1,7 +1,5 @@
 """Group drivers' sessions into driving styles by k-means on their use of throttle and brake."""
 
-from collections.abc import Iterable, Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +16,17 @@ SETTLED_SHARE = 0.001
 
 _AXES = {"throttle_diff": "full_throttle_share", "brake_diff": "brake_share"}
 
+Centre = list[float]
+
 
 def style_points(lap_statistics: DataFrame) -> DataFrame:
     """Each car's mean use of throttle and brake, less that of its session, which cancels out circuit and weather."""
     cars = lap_statistics.groupBy(*CAR).agg(*(_mean(share).alias(share) for share in _AXES.values()))
     session = Window.partitionBy("session_id")
-    diffs = [(F.col(share) - _mean(share).over(session)).cast("double").alias(axis) for axis, share in _AXES.items()]
+    diffs = [
+        F.round(F.col(share) - _mean(share).over(session), 13).cast("double").alias(axis)
+        for axis, share in _AXES.items()
+    ]
     return cars.select(*CAR, *diffs, F.count("*").over(session).alias("_cars")).where("_cars >= 2").drop("_cars")
 
 
@@ -35,25 +38,31 @@ def cluster_styles(points: DataFrame, styles: int) -> DataFrame:
     """
     points = materialize(points, "style-points")
     centres = _starting_centres(points, styles)
-    if not len(centres):
+    if not centres:
         return points.withColumn("cluster", F.lit(None).cast("bigint"))
+    centres, means = _refined(points, centres, styles)
+    by_braking = sorted(means, key=lambda mean: mean[::-1])
+    numbers = F.lit([by_braking.index(mean) + 1 for mean in means])
+    return points.withColumn("cluster", numbers[_nearest(centres)["place"]].cast("bigint"))
+
+
+def _refined(points: DataFrame, centres: list[Centre], styles: int) -> tuple[list[Centre], list[Centre]]:
+    """Settled centres, each with points of its own, and the means of those points."""
+    mean = F.array(*(_mean(axis).cast("double") for axis in _AXES)).alias("mean")
     while True:
         nearest = _nearest(centres)
         farthest = F.max(F.struct(nearest["distance"], F.array(*_AXES))).alias("farthest")
-        mean = F.array(*(_mean(axis).cast("double") for axis in _AXES)).alias("mean")
         groups = points.groupBy(nearest["place"].alias("place")).agg(F.count("*").alias("size"), mean, farthest)
         clusters = sorted(groups.collect())
-        means = [cluster.mean for cluster in clusters]
+        centres, means = [centres[cluster.place] for cluster in clusters], [cluster.mean for cluster in clusters]
+
         distance, stray = max(cluster.farthest for cluster in clusters)
-        if len(clusters) < styles and distance > 0:
-            centres = [*means, stray]
+        if len(centres) < styles and distance > 0:
+            centres.append(stray)
             continue
-        filled = [centres[cluster.place] for cluster in clusters]
-        moved = points.where(_nearest(filled)["place"] != _nearest(means)["place"]).count()
+        moved = points.where(_nearest(centres)["place"] != _nearest(means)["place"]).count()
         if moved <= SETTLED_SHARE * sum(cluster.size for cluster in clusters):
-            by_braking = sorted(means, key=lambda mean: mean[::-1])
-            numbers = F.lit([by_braking.index(mean) + 1 for mean in means])
-            return points.withColumn("cluster", numbers[_nearest(filled)["place"]].cast("bigint"))
+            return centres, means
         centres = means
 
 
@@ -62,24 +71,24 @@ def _mean(column: str) -> Column:
     return F.avg(F.col(column).cast("decimal(18,15)"))
 
 
-def _nearest(centres: Iterable[Sequence[float]]) -> Column:
+def _nearest(centres: list[Centre]) -> Column:
     """The squared `distance` to the nearest centre, and that centre's `place` in the list."""
     distances = (" + ".join(f"pow({axis} - {float(at)}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
     options = ", ".join(f"struct({distance} AS distance, {place} AS place)" for place, distance in enumerate(distances))
     return F.expr(f"array_min(array({options}))")
 
 
-def _starting_centres(points: DataFrame, styles: int) -> np.ndarray:
+def _starting_centres(points: DataFrame, styles: int) -> list[Centre]:
     extent = points.select(F.max(F.greatest(*map(F.abs, _AXES)))).scalar()
     cell = F.array(*(F.floor(F.try_divide(axis, extent) * SUMMARY_CELLS) for axis in _AXES))
     cells = points.withColumn("cell", cell).groupBy("cell").agg(F.count("*"), *map(_mean, _AXES)).drop("cell")
     summary = np.array(sorted(cells.collect()), dtype=float).reshape(-1, 3)
     weights, places = summary[:, 0], summary[:, 1:]
     if len(places) <= styles:
-        return places
+        return places.tolist()
     random = np.random.default_rng(0)
     fits = [_weighted_fit(places, weights, styles, random) for _ in range(RESTARTS)]
-    return min(fits, key=lambda fit: fit[0])[1]
+    return min(fits, key=lambda fit: fit[0])[1].tolist()
 
 
 def _weighted_fit(

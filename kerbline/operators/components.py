@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +56,13 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label a small graph: hang each tree below the lowest tree that it touches, flatten the trees, and repeat."""
     if not (batches := list(batches)):
         return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
+    # Sorted, so that a retried task gives every component the same name again.
+    nodes = ends.unique().sort()
+    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "component"])
+    yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,17 +107,20 @@ def _search(probes: DataFrame, points: DataFrame, wanted: int) -> DataFrame:
 
 def _search_cells(wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A cell's points come first and have no reach. Only they are held, while any number of probes streams by."""
-    held, points = [], None
+    points = None
     for batch in batches:
         is_point = batch["reach"].is_null().to_numpy(zero_copy_only=False)
         for start, end in pairwise([0, *np.flatnonzero(np.diff(is_point)) + 1, len(batch)]):
+            run = batch[start:end]
             if is_point[start]:
-                held.append(batch[start:end])
-                continue
-            if held:
-                held, points = [], pa.concat_batches(held)
-            for block in range(start, end, PROBES_PER_BLOCK):
-                yield _closest(batch[block : min(block + PROBES_PER_BLOCK, end)], points, wanted)
+                points = _last_cell(run if points is None else pa.concat_batches([points, run]))
+            else:
+                for first in range(0, len(run), PROBES_PER_BLOCK):
+                    yield _closest(run.slice(first, PROBES_PER_BLOCK), points, wanted)
+
+
+def _last_cell(points: pa.RecordBatch) -> pa.RecordBatch:
+    return points.filter(pc.and_(*(pc.equal(points[name], points[name][-1]) for name in ("group", "cell"))))
 
 
 def _closest(probes: pa.RecordBatch, points: pa.RecordBatch, wanted: int) -> pa.RecordBatch:

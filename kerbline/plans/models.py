@@ -71,7 +71,8 @@ class Models(Mapping[str, DataFrame]):
 
     def telemetry(self, drivers: Sequence[int] | None = None) -> DataFrame:
         """Moving samples at their track position, for the given drivers or all of them."""
-        return positioned_samples(self["stg_car_telemetry"], self["stg_car_location"], drivers)
+        # Feeds compress so well that, going by their files, Spark would broadcast one of millions of rows.
+        return positioned_samples(self["stg_car_telemetry"], self["stg_car_location"].hint("merge"), drivers)
 
     def publish_view(self, name: str) -> DataFrame:
         """Make a model available to SQL under its name, and return it."""

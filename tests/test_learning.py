@@ -112,7 +112,13 @@ def test_styles_are_the_best_of_all_splits(spark):
 
 @pytest.mark.parametrize(
     "brakes, clusters",
-    [([], []), ([0.0, 0.0], [1, 1]), ([-0.5, 0.5, 0.5], [1, 2, 2]), ([0.3, 0.30001, 0.5], [1, 2, 3])],
+    [
+        ([], []),
+        ([0.0, 0.0], [1, 1]),
+        ([-0.5, 0.5, 0.5], [1, 2, 2]),
+        ([-1 / 3, 1 / 3], [1, 2]),
+        ([0.3, 0.30001, 0.5], [1, 2, 3]),
+    ],
 )
 def test_there_are_fewer_styles_only_with_fewer_distinct_points(spark, brakes, clusters):
     points = spark.createDataFrame([(0.0, brake) for brake in brakes], STYLE_POINT)

@@ -139,11 +139,18 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, random, max_edges_per_ta
     assert sorted([node for _, node in group] for _, group in groups) == sorted(map(sorted, (chain, star, ring)))
 
 
+def test_component_names_do_not_depend_on_row_order(spark):
+    edges = [(node, node + 1) for node in range(50)]
+    first, second = (spark.createDataFrame(rows, "a long, b long").coalesce(1) for rows in (edges, edges[::-1]))
+    assert rows_of(connected_components(first)) == rows_of(connected_components(second))
+
+
 @pytest.mark.parametrize("max_points_per_cell", [25, 1000])
 def test_nearest_neighbours_are_exact(spark, random, max_points_per_cell):
     vectors = [(hot_key(random), [float(random.randrange(9)), random.gauss(0, 3), 7.0]) for _ in range(250)]
     vectors += [(0, [1.0, 1.0, 1.0])] * 40 + [(8, [0.0, 0.0, 0.0])] + [(9, [0.0, 0.0, 1.0])] * 2
     vectors += [(7, [float(x), float(y), 0.0]) for x in range(7) for y in range(7)] + [(7, [1e6, 0.0, 0.0])]
+    vectors += [(-group, [4.0, 0.0, 7.0]) for group in range(1, 30)]
     rows = [(number, group, vector) for number, (group, vector) in enumerate(vectors)]
     expected = [
         (number, rank, other)
