@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.timestamps import iso_text, utc_literal
 from kerbline.ingest.landing import LandingStore
-from kerbline.ingest.responses import classify
+from kerbline.ingest.responses import BULKY_ROWS, classify
 from kerbline.ingest.runs import IngestReport, ingest, pending_units
 from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
 from kerbline.ingest.worklist import lookback_start
@@ -63,5 +63,5 @@ def _fetch(calls: DataFrame, service: TimingService, archive: TableFolder) -> Da
     answers = service.answer(null_safe_join(calls, stored.select(*CALL), CALL, "left_anti"))
     last_id = stored.agg(F.max("response_id")).first()[0] or 0
     response_id = (F.monotonically_increasing_id() + last_id + 1).alias("response_id")
-    archive.append(RESPONSE_TABLE, answers.select(response_id, *CALL, *ANSWER))
+    archive.append(RESPONSE_TABLE, answers.select(response_id, *CALL, *ANSWER), **BULKY_ROWS)
     return archive.read(RESPONSE_TABLE)

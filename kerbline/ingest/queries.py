@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.timestamps import utc_literal
-from kerbline.ingest import inventory, worklist
+from kerbline.ingest import inventory, monitoring, worklist
 from kerbline.ingest.fetching import fetch_units
 from kerbline.ingest.landing import LandingStore, write_numbered_parts
 from kerbline.ingest.raw_load import load_raw_tables, split_results, write_raw_tables
-from kerbline.ingest.responses import classify, typed_records
+from kerbline.ingest.responses import RECORD_FIELDS, classify, typed_records, validated
 from kerbline.ingest.runs import ingest
-from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
+from kerbline.ingest.settings import DEFAULT_SETTINGS, DIMENSION_ENDPOINTS, IngestSettings
 from kerbline.ingest.worklist import WEEK
 from kerbline.operators.rows import stack, use_all_cores
 from kerbline.plans.queries import fct_fastest_lap
@@ -63,6 +63,17 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.audit(_objects(spark, data_dir))
 
 
+def session_coverage(spark: SparkSession, data_dir: str, settings: IngestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Tell for every listed session whether some run takes care of it, and if none does, why."""
+    responses = validated(_responses(spark, data_dir), DIMENSION_ENDPOINTS)
+    return monitoring.session_coverage(responses, settings.lookback_days)
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields that the service has added, left out or sent in a form that cannot be read."""
+    return monitoring.schema_drift(validated(_responses(spark, data_dir), list(RECORD_FIELDS)))
+
+
 def fetch_responses(
     spark: SparkSession,
     data_dir: str,

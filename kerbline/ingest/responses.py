@@ -33,6 +33,10 @@ RECORD_FIELDS: dict[str, Columns] = {
     "session_result": {**RAW_TABLES["fp3_result"], "duration": ANY_JSON},
 }
 
+# Write options for rows that hold a whole response. Spark reads thousands of rows at once, but never beyond the
+# end of a row group, so small row groups keep a reader's memory small.
+BULKY_ROWS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+
 _ANSWERED = "status < 400"
 _REASON = f"""CASE WHEN status IS NULL THEN 'no_answer' WHEN NOT {_ANSWERED} THEN 'http_error'
                    WHEN record_count IS NULL THEN 'not_a_list' END"""
@@ -58,7 +62,7 @@ def validated(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
     This is the only pass over all payloads: planning then reads none, and each endpoint reads its own.
     """
     wanted = use_all_cores(responses.where(F.col("endpoint").isin(*endpoints)), "response_id")
-    return materialize(classify(wanted), "validated", partition_by=["endpoint"])
+    return materialize(classify(wanted), "validated", partition_by=["endpoint"], **BULKY_ROWS)
 
 
 def record_texts(responses: DataFrame, keep: Sequence[str]) -> DataFrame:

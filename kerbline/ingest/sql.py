@@ -45,14 +45,52 @@ FROM ({CLASSIFIED})"""
 
 JSON_RECORDS = f"SELECT response_id, record_index, {_fields('laps')} FROM ({_ELEMENTS}) WHERE endpoint = 'laps'"
 
-_RECENT = f"""
-SELECT * FROM (
+_LISTED = f"""
+SELECT *, date_start >= run_dt - INTERVAL 7 DAY AND date_end <= run_dt AS is_recent FROM (
     SELECT *, TRY_CAST(record ->> 'session_key' AS BIGINT) AS session_key, {_fields("sessions", "session_key")}
     FROM ({_ELEMENTS}) WHERE endpoint = 'sessions')
 WHERE (regexp_full_match(record ->> 'session_key', '[0-9]+') OR json_type(record, '$.session_key') = 'BIGINT')
-  AND session_key IS NOT NULL AND date_start >= run_dt - INTERVAL 7 DAY AND date_end <= run_dt
+  AND session_key IS NOT NULL"""
+
+_RECENT = f"""
+SELECT * FROM ({_LISTED}) WHERE is_recent
 QUALIFY row_number() OVER (PARTITION BY run_dt, session_key ORDER BY response_id, record_index) = 1"""
 
+SESSION_COVERAGE = f"""
+WITH judged AS (
+    SELECT session_key, run_dt,
+           CASE WHEN is_recent AND run_dt NOT IN (SELECT run_dt FROM ({CLASSIFIED}) WHERE fails_run) THEN 1
+                WHEN is_recent THEN 2 WHEN date_start IS NULL OR date_end IS NULL THEN 5
+                WHEN date_end <= run_dt THEN 3 ELSE 4 END AS grade
+    FROM ({_LISTED}))
+SELECT session_key, ['covered', 'run_failed', 'missed', 'not_ended', 'no_times'][min(grade)] AS coverage,
+       min(run_dt) FILTER (grade = 1) AS first_run
+FROM judged GROUP BY session_key"""
+
+_SHAPED_LIKE = {
+    **{name: name for name in ("sessions", "drivers", "laps")},
+    **{"car_data": "car_telemetry", "location": "car_location", "stints": "stint", "session_result": "fp3_result"},
+}
+
+
+def _drift(endpoint: str) -> str:
+    """One row per record of an endpoint and field that is at odds with its schema."""
+    fields = {name: kind for name, kind in RAW_TABLES[_SHAPED_LIKE[endpoint]].items() if name != "time_loaded"}
+    is_null = " ".join(f"WHEN '{name}' THEN {_value(name, kind)} IS NULL" for name, kind in fields.items())
+    return f"""
+    SELECT run_dt, endpoint, field,
+           CASE WHEN field NOT IN {tuple(fields)} THEN 'unknown' WHEN NOT json_exists(record, field) THEN 'missing'
+                WHEN json_type(record, field) != 'NULL' AND field != 'duration' AND CASE field {is_null} END
+                THEN 'unreadable' END AS finding
+    FROM (SELECT *, unnest(list_distinct(json_keys(record) || {list(fields)})) AS field
+          FROM elements WHERE endpoint = '{endpoint}')"""
+
+
+SCHEMA_DRIFT = f"""
+WITH elements AS MATERIALIZED ({_ELEMENTS})
+SELECT *, count(*) AS record_count FROM ({" UNION ALL ".join(map(_drift, _SHAPED_LIKE))})
+WHERE finding IS NOT NULL GROUP BY ALL"""
+
 RECENT_SESSIONS = f"SELECT run_dt, session_key, meeting_key, session_name, date_start, date_end FROM ({_RECENT})"
 
 _UNITS = f"""

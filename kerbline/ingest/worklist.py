@@ -19,20 +19,26 @@ def lookback_start(lookback_days: int) -> Column:
     return F.col("run_dt") - F.make_dt_interval(days=F.lit(lookback_days))
 
 
-def recent_sessions(responses: DataFrame, lookback_days: int) -> DataFrame:
-    """Per run, the first listed record of each session that began and ended within the look-back.
+def listed_sessions(responses: DataFrame) -> DataFrame:
+    """Every listed session record with a usable `session_key`, which may have been sent as a text of digits.
 
-    Besides `run_dt` and `session_key`, a row has the listing's `response_id`, and the `record` and its `fields`.
+    A row also has its `run_dt`, the listing's `response_id`, and the `record` with its `record_index` and `fields`.
     """
     listings = responses.where("endpoint = 'sessions'")
     listed = read_fields(record_texts(listings, ["run_dt", "response_id"]), "sessions")
     key_text = object_fields(F.col("record"), "session_key string")["session_key"]
     key = F.coalesce("fields.session_key", F.when(key_text.rlike(r"^\d+\z"), key_text.try_cast("bigint")))
-    recent = listed.withColumn("session_key", key).where(
-        F.col("session_key").isNotNull()
-        & (F.col("fields.date_start") >= lookback_start(lookback_days))
-        & (F.col("fields.date_end") <= F.col("run_dt"))
-    )
+    return listed.withColumn("session_key", key).where("session_key IS NOT NULL")
+
+
+def is_recent(lookback_days: int) -> Column:
+    """Whether a listed session began and ended within the look-back of its run."""
+    return (F.col("fields.date_start") >= lookback_start(lookback_days)) & F.expr("fields.date_end <= run_dt")
+
+
+def recent_sessions(responses: DataFrame, lookback_days: int) -> DataFrame:
+    """Per run, the first listed record of each session that is recent."""
+    recent = listed_sessions(responses).where(is_recent(lookback_days))
     return first_per_key(recent, ["run_dt", "session_key"], ["response_id", "record_index"]).drop("record_index")
 
 

@@ -73,6 +73,24 @@ def distinct_sample_counts(feeds: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(loaded: DataFrame, sessions: DataFrame) -> DataFrame:
+    """How long after its end a session first reached each `raw_table`, and how much came with later loads.
+
+    `sessions` holds the current version of each session.
+    """
+    loads = loaded.where(all_present(["session_id", "time_loaded"])).groupBy("raw_table", "session_id", "time_loaded")
+    arrivals = loads.count().groupBy("raw_table", "session_id").agg(
+        F.expr("count(*) AS load_count"),
+        F.expr("min(time_loaded) AS first_loaded"),
+        F.expr("max(time_loaded) AS last_loaded"),
+        F.expr("min_by(count, time_loaded) AS first_rows"),
+        F.expr("sum(count) - min_by(count, time_loaded) AS later_rows"),
+    )
+    ended = arrivals.join(sessions.select("session_id", "date_end"), "session_id", "left")
+    delay = seconds_between(F.col("date_end"), F.col("first_loaded")) / 3600
+    return ended.select(*arrivals.columns, delay.alias("delay_hours"))
+
+
 def official_time_check(results: DataFrame, laps: DataFrame) -> DataFrame:
     """Compare each official qualifying time with the best timed lap, given the current version of both."""
     official = results.selectExpr(*CAR, f"{BEST_QUALIFYING_TIME} AS official_time").where("official_time IS NOT NULL")

@@ -12,6 +12,7 @@ from kerbline.quality import diagnostics
 from kerbline.quality.checks import missing_parents, repeated_keys, run_checks, violating_rows
 from kerbline.quality.quarantine import split_samples
 from kerbline.quality.suite import cars_without_entry, declared_checks, unbacked_positions
+from kerbline.sources.schemas import RAW_TABLES
 from kerbline.sources.tables import TableFolder
 
 
@@ -111,6 +112,17 @@ def distinct_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.distinct_sample_counts(_both_feeds(Models(spark, data_dir)))
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fresh the raw tables are: when each session arrived, and for how long it kept changing."""
+    models = Models(spark, data_dir)
+    loaded = stack(
+        models[table].selectExpr(f"'{table}' AS raw_table", "session_key AS session_id", "time_loaded")
+        for table, columns in RAW_TABLES.items()
+        if "time_loaded" in columns
+    )
+    return diagnostics.load_delays(loaded, models.current("sessions"))
+
+
 def official_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile official qualifying times with timed laps, which reveals struck-out and missing laps."""
     models = Models(spark, data_dir)

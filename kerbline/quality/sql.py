@@ -201,6 +201,21 @@ SELECT feed, coalesce(strftime(date, '%Y-%m'), 'all') AS month, count(*) AS row_
        count(DISTINCT (session_id, driver_number, date)) AS distinct_samples
 FROM ({_FEEDS}) GROUP BY feed, ROLLUP (strftime(date, '%Y-%m'))"""
 
+_LOADED = _union(
+    f"SELECT '{table}' AS raw_table, session_key, time_loaded FROM {table}"
+    for table in ("sessions", "drivers", "laps", "stint", "session_result", "car_telemetry", "car_location")
+)
+
+LOAD_DELAYS = f"""
+WITH loaded AS (
+    SELECT *, min(time_loaded) OVER (PARTITION BY raw_table, session_key) AS first_loaded
+    FROM ({_LOADED}) WHERE session_key IS NOT NULL AND time_loaded IS NOT NULL)
+SELECT raw_table, session_key AS session_id, count(DISTINCT time_loaded) AS load_count, first_loaded,
+       max(time_loaded) AS last_loaded, count(*) FILTER (time_loaded = first_loaded) AS first_rows,
+       count(*) FILTER (time_loaded > first_loaded) AS later_rows,
+       (epoch_us(first_loaded) - epoch_us(date_end)) / 3.6e9 AS delay_hours
+FROM loaded LEFT JOIN (SELECT session_key, date_end FROM {latest("sessions")}) USING (session_key) GROUP BY ALL"""
+
 QUALIFYING_TIME = "list_min(list_filter([duration_q1, duration_q2, duration_q3], lambda part: part > 0))"
 
 OFFICIAL_TIME_CHECK = f"""

@@ -12,13 +12,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Compute `rows` once into a scratch table and read it back.
 
     This cuts the lineage like `checkpoint()`, but later steps keep column pruning and a true size estimate.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -84,6 +84,6 @@ class TableFolder:
         """Replace the partitions of a table that `rows` fall in."""
         write_partitions(rows, self.path(name), partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, **options: object) -> None:
         """Add rows to a table. They get a folder of their own, so no crashed job's output is committed with them."""
-        rows.write.parquet(f"{self.path(name)}/addition={uuid.uuid4()}")
+        rows.write.options(**options).parquet(f"{self.path(name)}/addition={uuid.uuid4()}")

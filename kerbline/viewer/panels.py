@@ -16,11 +16,15 @@ DEFAULT_SESSION_NAME = "QUALIFYING"
 HEADLINE = ("compound", "tyre_age", "starts_at", "lap_duration", *SECTOR_TIMES)
 
 
+def offered_sessions(sessions: DataFrame, year: int, session_name: str) -> DataFrame:
+    """A season's sessions of one name, whatever its case."""
+    return sessions.where((F.col("year") == year) & (F.col("session_name") == session_name.upper()))
+
+
 def session_menu(sessions: DataFrame, year: int, session_name: str) -> DataFrame:
-    """A season's sessions of one name, whatever its case, numbered in the order of their ids."""
-    chosen = sessions.where((F.col("year") == year) & (F.col("session_name") == session_name.upper()))
-    entry = ("session_id", "circuit_name")
-    return number_rows(chosen.select(*entry), [], ascending(*entry), "position").select("position", *entry)
+    """The offered sessions with their circuits, numbered in the order of their ids."""
+    entries = offered_sessions(sessions, year, session_name).select("session_id", "circuit_name")
+    return number_rows(entries, [], ascending(*entries.columns), "position").select("position", *entries.columns)
 
 
 def circuit_labels(sessions: DataFrame) -> DataFrame:

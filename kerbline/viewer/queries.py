@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.keys import CAR
 from kerbline.plans.models import COMPARED_DRIVERS, Models
 from kerbline.viewer import panels, requests, traces
+from kerbline.viewer.readiness import readiness
 
 OUTLINE_DRIVER = COMPARED_DRIVERS[0]
 
@@ -85,3 +86,17 @@ def position_at_point(spark: SparkSession, data_dir: str, outline_driver: int =
     models = Models(spark, data_dir)
     clicks = models.raw.read("viewer_requests")
     return requests.answer_points(clicks, traces.trace_fastest_laps(models), outline_driver)
+
+
+def comparison_readiness(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = panels.DEFAULT_SEASON,
+    session_name: str = panels.DEFAULT_SESSION_NAME,
+    drivers: Sequence[int] = COMPARED_DRIVERS,
+) -> DataFrame:
+    """Tell for each session of the menu and each compared driver whether their lap can be drawn, or why not."""
+    models = Models(spark, data_dir)
+    offered = panels.offered_sessions(models["dim_sessions"], year, session_name)
+    timing = traces.lap_timing(models["fct_fastest_lap"])
+    return readiness(offered, drivers, models["stg_laps"], timing, traces.trace_fastest_laps(models))

@@ -104,3 +104,14 @@ JOIN traces o ON o.session_id = r.session_key AND o.driver_number = 81 AND o.sam
 JOIN traces t ON t.session_id = r.session_key AND t.driver_number = r.driver_number
 WHERE kind = 'point' AND o.progress IS NOT NULL AND t.progress IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY abs(t.progress - o.progress), t.sample_idx) = 1"""
+
+COMPARISON_READINESS = f"""
+SELECT session_id, driver_number,
+       CASE WHEN distance > 0 THEN 'ready' WHEN distance = 0 THEN 'no_distance'
+            WHEN time_start <= time_end THEN 'no_samples' WHEN timing.session_id IS NOT NULL THEN 'no_lap_window'
+            WHEN lap_count > 0 THEN 'not_in_mart' ELSE 'no_laps' END AS state
+FROM (SELECT DISTINCT session_id, unnest([81, 4])::BIGINT AS driver_number FROM ({SESSION_LIST}))
+NATURAL LEFT JOIN (SELECT session_key AS session_id, driver_number, count(*) AS lap_count FROM laps GROUP BY ALL)
+NATURAL LEFT JOIN ({FASTEST_LAP_WINDOW}) timing
+NATURAL LEFT JOIN (SELECT session_id, driver_number, max(cum_dist) AS distance FROM ({TIMED_TRACES}) GROUP BY ALL)
+WHERE session_id IS NOT NULL"""

@@ -96,6 +96,31 @@ def test_a_recent_session_lies_wholly_in_the_look_back_and_has_a_key(spark, tabl
     assert rows_of(recent, "session_key", "session_name") == [(1, "Qualifying"), (5, "Qualifying")]
 
 
+def test_a_session_in_progress_falls_between_two_weekly_runs(spark, tables):
+    def listed(key, start_day, hours):
+        start = MONDAY + timedelta(days=start_day, hours=-1)
+        return session(key, date_start=start, date_end=hours and start + timedelta(hours=hours))
+
+    runs = [MONDAY + timedelta(weeks=week) for week in range(3)]
+    sessions = [listed(1, -1, 1), listed(2, 0, 2), listed(3, 10, 1), listed(4, 14, 2), listed(5, 1, None)]
+    answers = responses(*((run, "sessions", None, None, sessions) for run in runs), (runs[2], "drivers", 3, None, ""))
+    assert rows_of(queries.session_coverage(spark, tables(api_responses=answers))) == [
+        (1, "covered", MONDAY),
+        (2, "missed", None),
+        (3, "run_failed", None),
+        (4, "not_ended", None),
+        (5, "no_times", None),
+    ]
+
+
+def test_drift_names_added_dropped_and_retyped_fields(spark, tables):
+    usual = {"session_key": 5, "meeting_key": None, "driver_number": 81, "date": START, "x": 1, "y": 2}
+    records = [usual | {"z": 3}, usual, usual | {"z": "high", "heading": [90]}, usual | {"z": 1.5}]
+    drift = queries.schema_drift(spark, tables(api_responses=responses((MONDAY, "location", 5, 81, records))))
+    expected = [("heading", "unknown", 1), ("z", "missing", 1), ("z", "unreadable", 2)]
+    assert rows_of(drift, "field", "finding", "record_count") == expected
+
+
 def test_settings_refuse_an_unknown_dimension():
     with pytest.raises(ValueError, match="weather"):
         IngestSettings(dimension_endpoints=("sessions", "weather"))

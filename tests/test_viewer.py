@@ -86,6 +86,21 @@ def test_every_request_for_a_lap_panel_is_answered_once(spark, tables):
     assert rows_of(panels) == [(0, True, "HARD", 1, "02:30:00.000", 4.0, 1.5, 1.25, 1.25), (1, False, *[None] * 7)]
 
 
+def test_readiness_names_the_step_at_which_a_lap_is_lost(spark, tables):
+    rows = traced_laps({(1, 81): [(0, 0, 99), (5, 0, 99)], (1, 4): [(0, 0, 99)], (2, 81): []})
+    rows["sessions"] += [session(3), session(4, "Race")]
+    rows["laps"] += [lap(2, 4, 2, None), lap(3, 81, 1, 80.0), lap(4, 81, 2, 80.0)]
+    rows["stint"] += [stint(2, 4, 1, 3), stint(3, 81, 1, 3)]
+    assert rows_of(queries.comparison_readiness(spark, tables(**rows))) == [
+        (1, 4, "no_distance"),
+        (1, 81, "ready"),
+        (2, 4, "no_lap_window"),
+        (2, 81, "no_samples"),
+        (3, 4, "no_laps"),
+        (3, 81, "not_in_mart"),
+    ]
+
+
 def test_single_lookups_read_a_built_warehouse(spark, tables, tmp_path):
     warehouse = TableFolder(spark, str(tmp_path))
     Models(spark, tables(**ONE_LAP)).build(warehouse)
