@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.functions.timestamps import iso_text
+from kerbline.functions.timestamps import iso_text, iso_week
 from kerbline.ingest.responses import ANY_JSON, RECORD_FIELDS, typed_records
 from kerbline.ingest.settings import DIMENSION_ENDPOINTS, FACT_ENDPOINTS
 from kerbline.ingest.worklist import PARTITION, WEEK
@@ -55,9 +55,14 @@ class LandingStore:
         """The store at `root`, or an empty one in the shared scratch space if no root is given."""
         return cls(spark, root or scratch_path(spark, "landing"))
 
-    def manifest(self) -> DataFrame:
-        """One row per complete partition. If an earlier response arrived late and replaced one, its row counts."""
+    def manifest(self, runs: DataFrame | None = None) -> DataFrame:
+        """One row per complete partition; given rows with a `run_dt`, only from the week of the first run on.
+
+        If an earlier response arrived late and replaced a partition, its row counts.
+        """
         recorded = TableFolder(self.spark, self.root).read_or_empty("manifest", MANIFEST_COLUMNS)
+        if runs is not None:
+            recorded = recorded.where(F.col("ingestion_week") >= runs.select(iso_week(F.min("run_dt"))).scalar())
         return first_per_key(recorded, ["prefix"], ["completed_at", "response_id"])
 
     def land(self, partitions: DataFrame, answers: Callable[[str], DataFrame], max_rows_per_file: int) -> None:

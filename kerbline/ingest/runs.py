@@ -68,7 +68,7 @@ def pending_units(
     responses: DataFrame, store: LandingStore, settings: IngestSettings, complete_elsewhere: DataFrame | None = None
 ) -> DataFrame:
     """The work list of the runs in `responses`, less the partitions that are already complete."""
-    complete = store.manifest().select("prefix")
+    complete = store.manifest(responses).select("prefix")
     if complete_elsewhere is not None:
         complete = complete.union(complete_elsewhere.select("prefix"))
     return worklist(responses, settings).join(complete, "prefix", "left_anti")

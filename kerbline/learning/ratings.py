@@ -106,7 +106,7 @@ def _rate_large_leagues(entries: DataFrame) -> DataFrame:
             return people.where("duels > 0").selectExpr("person", "duels", "wins", "exp(strength) AS rating")
         weights = _blend_weights(np.reshape(overlaps, (len(depth), len(depth))))
         blend = " + ".join(f"passes[{place}][0] * {weight!r}D" for place, weight in enumerate(weights))
-        people = people.withColumn("strength", F.expr(f"least(greatest({blend}, strength - 2), strength + 2)"))
+        people = people.withColumn("strength", F.expr(f"least(greatest({blend}, strength - 1), strength + 1)"))
     raise RuntimeError(_UNSETTLED)
 
 
@@ -133,30 +133,39 @@ def _seats(entries: DataFrame) -> DataFrame:
     ])
 
 
-def _corrected(people: DataFrame, seats: DataFrame) -> DataFrame:
-    """One pass: put each person's corrected strength, and the size of the correction, at the head of `passes`.
+def _expected_margins(people: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each person's `expected_margin`, and the `duel_slope` with which it rises with their strength.
 
     A field is summarised as a ladder of strengths, whose length does not depend on how many take part.
     """
-    field = ["session_id", "field"]
+    field, rung = ["session_id", "field"], f"floor(strength / {RUNG_HEIGHT})"
     rated = lookup_join(seats, people.select("person", "strength"), ["person"], salt_by=field, salts=2)
     ladders = (
-        rated.groupBy(*field, F.floor(F.col("strength") / RUNG_HEIGHT))
-        .agg(F.expr("struct(avg(strength) AS rival, count(*) AS rivals) AS rung"))
+        rated.groupBy(*field, F.expr(f"{rung} AS rung"))
+        .agg(F.avg("strength").alias("rival"), F.count("*").alias("rivals"))
         .groupBy(*field)
-        .agg(F.collect_list("rung").alias("ladder"))
+        .agg(F.expr("collect_list(struct(rung, rival, rivals)) AS ladder"))
     )
-    edge = "tanh((strength - rung.rival) / 2)"
-    expected = (
+    return (
         lookup_join(rated, ladders, field, salt_by=["person"], salts=2)
+        .selectExpr("person", "sign", "strength", "inline(ladder)")
+        .selectExpr("*", "tanh((strength - rival) / 2) AS edge", f"rivals - int(rung = {rung}) AS others")
         .groupBy("person")
-        .agg(*(
-            F.expr(f"sum(sign * aggregate(ladder, 0D, (total, rung) -> total + rung.rivals * {term})) AS {name}")
-            for name, term in {"expected_margin": edge, "duel_slope": f"(1 - pow({edge}, 2)) / 2"}.items()
-        ))
+        .agg(
+            F.expr("sum(sign * rivals * edge) AS expected_margin"),
+            F.expr("sum(sign * others * (1 - edge * edge) / 2) AS duel_slope"),
+        )
     )
-    # However the duels are arranged, no strength is further off than the greatest surprise over its prior's slope.
-    return people.drop("slope", "error").join(expected, "person").selectExpr(
+
+
+def _corrected(people: DataFrame, seats: DataFrame) -> DataFrame:
+    """One pass: put each person's corrected strength, and the size of the correction, at the head of `passes`.
+
+    A whole league can drift together at no cost but that of the prior, so `error` measures a surprise against the
+    prior's slope alone. The two constants keep it and the correction finite for people who never lose or win.
+    """
+    this_pass = "array(strength + surprise / slope, surprise / slope)"
+    corrected = people.drop("slope", "error").join(_expected_margins(people, seats), "person").selectExpr(
         "person",
         "duels",
         "wins",
@@ -164,10 +173,10 @@ def _corrected(people: DataFrame, seats: DataFrame) -> DataFrame:
         "2 * wins - duels - expected_margin - 2 * tanh(strength / 2) AS surprise",
         "pow(cosh(strength / 2), -2) AS prior_slope",
         "duel_slope + prior_slope + 0.5 AS slope",
-        "abs(surprise) / prior_slope AS error",
-        f"slice(array_prepend(passes, array(strength + surprise / slope, surprise / slope)), 1, {REMEMBERED_PASSES})"
-        " AS passes",
-    ).drop("surprise", "prior_slope")
+        "abs(surprise) / greatest(prior_slope, 0.01) AS error",
+        f"slice(array_prepend(passes, {this_pass}), 1, {REMEMBERED_PASSES}) AS passes",
+    )
+    return corrected.drop("surprise", "prior_slope")
 
 
 def _blend_weights(overlaps: np.ndarray) -> list[float]:

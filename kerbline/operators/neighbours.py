@@ -19,7 +19,7 @@ from kerbline.operators.rows import first_per_key, spread, stack
 from kerbline.sources.scratch import materialize
 
 MAX_POINTS_PER_CELL = 4096
-PROBES_PER_BLOCK = 512
+PROBES_PER_BLOCK = 32
 
 _ANYWHERE = "double('infinity')"
 
@@ -115,8 +115,7 @@ def _search_cells(wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             if is_point[start]:
                 points = _last_cell(run if points is None else pa.concat_batches([points, run]))
             else:
-                for first in range(0, len(run), PROBES_PER_BLOCK):
-                    yield _closest(run.slice(first, PROBES_PER_BLOCK), points, wanted)
+                yield _closest(run, points, wanted)
 
 
 def _last_cell(points: pa.RecordBatch) -> pa.RecordBatch:
@@ -124,17 +123,27 @@ def _last_cell(points: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _closest(probes: pa.RecordBatch, points: pa.RecordBatch, wanted: int) -> pa.RecordBatch:
-    """A matrix product picks a short list, with a margin for its rounding, and the list is then measured exactly."""
     here, there = (rows["vector"].flatten().to_numpy().reshape(len(rows), -1) for rows in (probes, points))
-    near, far = here - there[0], there - there[0]
-    lengths = np.square(far).sum(axis=1)
-    scores = lengths - 2 * near @ far.T
-    last = min(wanted, len(points)) - 1
-    margin = 1e-12 * (lengths.max() + np.square(near).sum(axis=1))
-    probe, point = np.nonzero(scores <= (np.partition(scores, last, axis=1)[:, last] + margin)[:, None])
+    reach = probes["reach"].to_numpy()
+    probe, point = np.divmod(_short_list(here - there[0], there - there[0], reach, wanted), len(there))
     distance = np.sqrt(np.square(here[probe] - there[point]).cumsum(axis=1)[:, -1])
 
-    asked = probes.take(probe)
-    pairs = {name: asked[name] for name in ("group", "vector", "cell")}
+    pairs = {name: probes[name].take(probe) for name in ("group", "vector", "cell")}
     pairs |= {"distance": distance, "ids": points["ids"].take(point)}
-    return pa.record_batch(pairs).filter(distance <= asked["reach"].to_numpy())
+    return pa.record_batch(pairs).filter(distance <= reach[probe])
+
+
+def _short_list(probes: np.ndarray, points: np.ndarray, reach: np.ndarray, wanted: int) -> np.ndarray:
+    """The pairs worth measuring exactly, as flat indexes. A matrix product picks them, with a margin for rounding."""
+    probe_lengths, point_lengths = (np.square(vectors).sum(axis=1) for vectors in (probes, points))
+    margin, last = 1e-12 * (probe_lengths + point_lengths.max()), min(wanted, len(points)) - 1
+    limit, doubled, chosen = reach**2 - probe_lengths, -2 * points.T, []
+    for first in range(0, len(probes), PROBES_PER_BLOCK):
+        block = slice(first, first + PROBES_PER_BLOCK)
+        scores = probes[block] @ doubled
+        scores += point_lengths
+        is_close = scores <= (limit[block] + margin[block])[:, None]
+        if np.count_nonzero(is_close) > wanted * len(scores):
+            is_close &= scores <= (np.partition(scores, last, axis=1)[:, last] + margin[block])[:, None]
+        chosen.append(np.flatnonzero(is_close) + first * len(points))
+    return np.concatenate(chosen)

@@ -33,16 +33,21 @@ def fastest_lap_losses(laps: DataFrame, sessions: DataFrame, stints: DataFrame)
 
 def feed_match_rates(controls: DataFrame, positions: DataFrame) -> DataFrame:
     """Per car, how many moving samples find a position at exactly their time, and how many rows that makes."""
-    samples = controls.where(all_present(CAR))
-    totals = samples.groupBy(*CAR).agg(F.count("*").alias("samples"), F.expr(f"count_if({MOVING}) AS moving"))
-    matches = (
-        samples.where(MOVING)
-        .join(positions.groupBy(*FEED_MATCH).count(), list(FEED_MATCH))
+    # Both feeds are counted per instant first, so copies never meet each other.
+    instants = controls.where(all_present(CAR)).groupBy(*CAR, "time")
+    samples = instants.agg(F.count("*").alias("samples"), F.expr(f"count_if({MOVING}) AS moving"))
+    located = positions.groupBy(*FEED_MATCH).agg(F.count("*").alias("positions"))
+    return (
+        samples.join(located.hint("shuffle_hash"), list(FEED_MATCH), "left")
         .groupBy(*CAR)
-        .agg(F.count("*").alias("matched"), F.sum("count").alias("mart_rows"))
+        .agg(
+            F.expr("sum(samples) AS samples"),
+            F.expr("sum(moving) AS moving"),
+            F.expr("sum(if(positions IS NULL, 0, moving)) AS matched"),
+            F.expr("sum(moving * coalesce(positions, 0)) AS mart_rows"),
+        )
+        .withColumn("match_rate", F.try_divide("matched", "moving"))
     )
-    counted = totals.join(matches, list(CAR), "left").fillna(0, ["matched", "mart_rows"])
-    return counted.withColumn("match_rate", F.try_divide("matched", "moving"))
 
 
 def feed_gaps(feeds: DataFrame, min_gap_seconds: int) -> DataFrame:

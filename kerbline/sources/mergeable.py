@@ -63,10 +63,11 @@ class MergeableTable:
             return no_rows(self.spark, self.columns)
         paths = {f"{self.root}/data/{name}/part={shard // SHARDS_PER_PARTITION}" for shard, name in folders.items()}
         stored = read_folders(self.spark, sorted(paths), {**self.columns, "shard": "int", "version": "bigint"})
-        # A folder also holds shards that later versions have replaced. The first test lets Parquet skip pages.
+        if shards is not None:
+            stored = stored.where(f"shard IN ({_listed(folders)})")
+        # A folder also holds the shards that later versions have replaced.
         current = (int(name.partition("-")[0]) * MAX_SHARDS + shard for shard, name in folders.items())
-        is_current = f"shard IN ({_listed(folders)}) AND version * {MAX_SHARDS} + shard IN ({_listed(current)})"
-        return stored.where(is_current).drop("shard", "version")
+        return stored.where(f"version * {MAX_SHARDS} + shard IN ({_listed(current)})").drop("shard", "version")
 
     def shards_to_replace(self, rows: DataFrame) -> Shards:
         """The shards that rows fall in. A first load replaces them all, which saves a pass over it."""

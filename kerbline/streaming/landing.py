@@ -31,7 +31,7 @@ class ResponseLanding(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         good = validated(batch, FACT_ENDPOINTS).where("outcome = 'ok'")
         offers = with_partition(good).select(*PARTITION, "prefix", "run_dt", "response_id")
-        held = self.store.manifest().selectExpr("prefix", "struct(completed_at AS run_dt, response_id) AS held")
+        held = self.store.manifest(good).selectExpr("prefix", "struct(completed_at AS run_dt, response_id) AS held")
         contested = first_per_key(offers, ["prefix"], ["run_dt", "response_id"]).join(held, "prefix", "left")
         winners = materialize(contested.where("held IS NULL OR struct(run_dt, response_id) < held"), "winners")
 
