@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.timestamps import iso_text, utc_literal
 from kerbline.ingest.landing import LandingStore
 from kerbline.ingest.responses import BULKY_ROWS, classify
-from kerbline.ingest.runs import IngestReport, ingest, pending_units
+from kerbline.ingest.runs import IngestReport, ingest
 from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
-from kerbline.ingest.worklist import lookback_start
+from kerbline.ingest.worklist import lookback_start, worklist
 from kerbline.operators.joins import null_safe_join
 from kerbline.sources.service import ANSWER, CALL, TimingService
 from kerbline.sources.tables import TableFolder
@@ -39,7 +39,7 @@ def run_weekly(
     run_dt = run_dt or datetime.now(UTC)
     of_this_run = F.col("run_dt") == utc_literal(run_dt)
     listing = _fetch(_listing_call(archive, run_dt, settings.lookback_days), service, archive).where(of_this_run)
-    units = pending_units(listing, store, settings)
+    units = worklist(listing, settings).join(store.manifest(listing), "prefix", "left_anti")
 
     def fetch(endpoints: Sequence[str]) -> DataFrame:
         return fetch_units(units.where(F.col("endpoint").isin(*endpoints)), service, archive).where(of_this_run)

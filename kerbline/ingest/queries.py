@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.timestamps import utc_literal
 from kerbline.ingest import inventory, monitoring, worklist
 from kerbline.ingest.fetching import fetch_units
 from kerbline.ingest.landing import LandingStore, write_numbered_parts
@@ -130,8 +129,7 @@ def ingest_restart(
     responses, objects = _responses(spark, data_dir), _objects(spark, data_dir)
     store = LandingStore.for_output(spark, landing_dir)
     report = ingest(responses, store, settings, complete_elsewhere=inventory.marked_prefixes(objects))
-    units = worklist.worklist(responses, settings).where(~F.col("run_dt").isin(*map(utc_literal, report.failed_runs)))
-    return inventory.restart_actions(units, objects, store.manifest())
+    return inventory.restart_actions(report.units, objects, store.manifest())
 
 
 def completion_markers(

@@ -26,14 +26,15 @@ class IngestReport:
     """What an ingestion job did and could not do.
 
     `failed_runs` holds the times of runs that landed nothing because a dimension call failed, and
-    `failed_calls` every response that was an error. `pending` and `landed` split the partitions that were
-    due into those that are still waiting for a good response and those that this job completed.
+    `failed_calls` every response that was an error. `units` is the work list of the other runs. Of its
+    partitions, `landed` are those that this job completed, and `pending` those that still lack a good response.
     """
 
     failed_runs: list[datetime]
     failed_calls: DataFrame
-    pending: DataFrame
+    units: DataFrame
     landed: DataFrame
+    pending: DataFrame
 
 
 def ingest(
@@ -55,23 +56,16 @@ def ingest(
     failed_calls = responses.where("outcome = 'error'").select("response_id", *CALL, "reason", "error", "fails_run")
     failed_runs = _report_failures(failed_calls)
 
-    units = pending_units(responses, store, settings, complete_elsewhere)
-    units = units.where(~F.col("run_dt").isin(*map(utc_literal, failed_runs)))
-    due = materialize(_first_good_answers(units, responses), "due")
-    landing = due.where("response_id IS NOT NULL")
-    store.land(landing, partial(_with_records, landing, responses), settings.max_rows_per_file)
-    pending = due.where("response_id IS NULL").select(*PARTITION, "prefix")
-    return IngestReport(failed_runs, failed_calls, pending, landing.select(*PARTITION, "prefix"))
-
-
-def pending_units(
-    responses: DataFrame, store: LandingStore, settings: IngestSettings, complete_elsewhere: DataFrame | None = None
-) -> DataFrame:
-    """The work list of the runs in `responses`, less the partitions that are already complete."""
+    units = worklist(responses, settings).where(~F.col("run_dt").isin(*map(utc_literal, failed_runs)))
     complete = store.manifest(responses).select("prefix")
     if complete_elsewhere is not None:
         complete = complete.union(complete_elsewhere.select("prefix"))
-    return worklist(responses, settings).join(complete, "prefix", "left_anti")
+    due = materialize(_first_good_answers(units.join(complete, "prefix", "left_anti"), responses), "due")
+    landing, pending = due.where("response_id IS NOT NULL"), due.where("response_id IS NULL")
+
+    store.land(landing, partial(_with_records, landing, responses), settings.max_rows_per_file)
+    partitions = (rows.select(*PARTITION, "prefix") for rows in (units, landing, pending))
+    return IngestReport(failed_runs, failed_calls, *partitions)
 
 
 def _report_failures(failed_calls: DataFrame) -> list[datetime]:

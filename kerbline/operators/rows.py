@@ -35,14 +35,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions ahead of a step that costs far more than their size suggests.
+    """Deal rows out to all cores ahead of a step that costs far more than their size suggests.
 
     The partition count is explicit, because adaptive execution would merge the small partitions again.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
     """Deal a scan's rows out by `columns` if it has fewer splits than there are cores; large ones stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *columns)
+    return scan if scan.rdd.getNumPartitions() >= cores else spread(scan, *columns)

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.rows import stack
+from kerbline.session import run_together
+from kerbline.sources.scratch import materialize
 
 ModelRows = Mapping[str, DataFrame]
 
@@ -25,9 +28,9 @@ class Check:
     column_name: str
 
     @property
-    def labels(self) -> list[str]:
-        """SQL for the columns that name this check."""
-        return [f"{_literal(getattr(self, name))} AS {name}" for name in CHECK_ID]
+    def id(self) -> tuple[str, str, str]:
+        """The values of `CHECK_ID`."""
+        return self.model, self.check_name, self.column_name
 
 
 @dataclass(frozen=True)
@@ -97,90 +100,102 @@ def relationship(model: str, column: str, parent: str, parent_column: str | None
     return ParentCheck(model, "relationships", column, parent, parent_column or column)
 
 
-def violating_rows(models: ModelRows, checks: Iterable[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per failing row and check, with the `value` as text and the columns to keep.
+def violating_rows(models: ModelRows, checks: Sequence[RowCheck], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per failing row and check, with the `value` as text and the columns to keep."""
+    return _named(_violating_rows(models, dict(enumerate(checks)), keep), checks)
 
-    Each model is read once however many checks it has, and rows that pass them all go no further than the scan.
-    """
 
-    def scan(model: str, own: list[RowCheck]) -> DataFrame:
-        findings = ", ".join(
-            f"if({check.violated}, struct({', '.join(check.labels)}, string({check.column_name}) AS value), NULL)"
-            for check in own
-        )
-        failing = models[model].where(" OR ".join(f"({check.violated})" for check in own))
-        return failing.selectExpr(*keep, f"inline(array({findings}))").where("check_name IS NOT NULL")
+def repeated_keys(models: ModelRows, checks: Sequence[KeyCheck]) -> DataFrame:
+    """One row per check and repeated key, with its `row_count`. Columns of other checks' keys are null."""
+    return _named(_repeated_keys(models, dict(enumerate(checks))), checks)
 
-    return stack(scan(model, own) for model, own in _grouped(checks, lambda check: check.model).items())
 
+def missing_parents(models: ModelRows, checks: Sequence[ParentCheck]) -> DataFrame:
+    """One row per check and `value` that its parent lacks, with its `row_count`."""
+    return _named(_missing_parents(models, dict(enumerate(checks))), checks)
+
+
+def run_checks(models: ModelRows, checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its number of `failures` and whether it `passed`. No failure stops the others."""
+    if len({check.id for check in checks}) < len(checks):
+        raise ValueError("Two checks have the same model, name and column, so their failures would be mixed")
+
+    # Spark plans a query again after each of its stages, so the kinds run as separate, smaller queries.
+    spark, kinds = next(iter(models.values())).sparkSession, _grouped(dict(enumerate(checks)), type)
+    counted = run_together(spark, [partial(_count_failures, models, kind, own) for kind, own in kinds.items()])
+    declared = spark.range(0, len(checks), numPartitions=1).selectExpr("id AS _check", "0L AS failures")
+    totals = stack([*counted, declared]).groupBy("_check").agg(F.sum("failures").alias("failures"))
+    return _named(totals, checks).withColumn("passed", F.col("failures") == 0)
+
+
+def _count_failures(models: ModelRows, kind: type, checks: Mapping[int, Check]) -> DataFrame:
+    """A repeated key is one failure; otherwise every violating row is one."""
+    find = {RowCheck: _violating_rows, KeyCheck: _repeated_keys, ParentCheck: _missing_parents, Assertion: _asserted}
+    failures = F.sum("row_count") if kind is ParentCheck else F.count("*")
+    return materialize(find[kind](models, checks).groupBy("_check").agg(failures.alias("failures")), "failures")
 
-def repeated_keys(models: ModelRows, checks: Sequence[KeyCheck]) -> DataFrame:
-    """One row per check and repeated key, with its `row_count`. Columns of other checks' keys are null.
 
-    All keys go through one shuffle, so the tasks are even however much the models differ in size.
-    """
-    keys = list(dict.fromkeys(column for check in checks for column in check.key))
-    shown = list(dict.fromkeys(column for check in checks for column in check.shown))
+def _violating_rows(models: ModelRows, checks: Mapping[int, RowCheck], keep: Sequence[str] = ()) -> DataFrame:
+    """Each model is read once however many checks it has, and rows that pass them all go no further than the scan."""
+
+    def scan(model: str, own: Mapping[int, RowCheck]) -> DataFrame:
+        failed = ", ".join(f"if({check.violated}, {number}, NULL)" for number, check in own.items())
+        values = ", ".join(f"string({check.column_name})" for check in own.values())
+        failing = models[model].where(" OR ".join(f"({check.violated})" for check in own.values()))
+        return failing.selectExpr(*keep, f"array({failed}) AS _failed", f"array({values}) AS _values")
+
+    rows = stack(scan(model, own) for model, own in _grouped(checks, attrgetter("model")).items())
+    findings = rows.selectExpr("*", "posexplode_outer(_failed) AS (_place, _check)").where("_check IS NOT NULL")
+    return findings.selectExpr("_check", *keep, "_values[_place] AS value")
+
+
+def _repeated_keys(models: ModelRows, checks: Mapping[int, KeyCheck]) -> DataFrame:
+    """All keys go through one shuffle, so the tasks are even however much the models differ in size."""
+    keys = list(dict.fromkeys(column for check in checks.values() for column in check.key))
+    shown = list(dict.fromkeys(column for check in checks.values() for column in check.shown))
     rows = stack(
         models[check.model]
         .where(check.where)
-        .selectExpr(f"{place} AS _check", *check.key, *(f"{column} AS _{column}" for column in check.shown))
-        for place, check in enumerate(checks)
-    )
-    values = {column: F.min(f"_{column}") for column in shown}
-    values |= {column: F.coalesce(column, values[column]) if column in shown else F.col(column) for column in keys}
-    counted = rows.groupBy("_check", *keys).agg(
-        F.count("*").alias("row_count"), F.struct(*(value.alias(name) for name, value in values.items())).alias("_key")
+        .selectExpr(f"{number} AS _check", *check.key, *(f"{column} AS _{column}" for column in check.shown))
+        for number, check in checks.items()
     )
-    labels = ", ".join(f"struct({', '.join(check.labels)})" for check in checks)
-    repeated = counted.where("row_count > 1").withColumn("_check", F.expr(f"array({labels})[_check]"))
-    return repeated.select("_check.*", "_key.*", "row_count")
-
+    examples = (F.min(f"_{column}").alias(f"_{column}") for column in shown)
+    repeated = rows.groupBy("_check", *keys).agg(F.count("*").alias("row_count"), *examples).where("row_count > 1")
+    filled = {column: F.coalesce(column, f"_{column}") if column in keys else F.col(f"_{column}") for column in shown}
+    return repeated.withColumns(filled).select("_check", *dict.fromkeys(keys + shown), "row_count")
 
-def missing_parents(models: ModelRows, checks: Iterable[ParentCheck]) -> DataFrame:
-    """One row per check and `value` that its parent lacks, with its `row_count`.
 
-    Rows are counted per value before the join, so a value that most rows hold is looked up once.
-    """
+def _missing_parents(models: ModelRows, checks: Mapping[int, ParentCheck]) -> DataFrame:
+    """Rows are counted per value before the join, so a value that most rows hold is looked up once."""
 
-    def find(parent: str, parent_column: str, own: list[ParentCheck]) -> DataFrame:
-        values = stack(models[check.model].selectExpr(*check.labels, f"{check.column_name} AS value") for check in own)
-        counted = values.where("value IS NOT NULL").groupBy(*CHECK_ID, "value").agg(F.count("*").alias("row_count"))
-        return counted.join(models[parent].selectExpr(f"{parent_column} AS value").distinct(), "value", "left_anti")
-
-    by_parent = _grouped(checks, lambda check: (check.parent, check.parent_column))
-    return stack(find(*parent, own) for parent, own in by_parent.items())
+    def find(parent: str, parent_column: str, own: Mapping[int, ParentCheck]) -> DataFrame:
+        values = stack(
+            models[check.model].selectExpr(f"{number} AS _check", f"{check.column_name} AS value")
+            for number, check in own.items()
+        )
+        counted = values.where("value IS NOT NULL").groupBy("_check", "value").agg(F.count("*").alias("row_count"))
+        known = models[parent].selectExpr(f"{parent_column} AS value", "true AS _known").distinct()
+        # Spark would move an anti-join below the count, and repeat it for every model.
+        return counted.join(known, "value", "left").where("_known IS NULL").drop("_known")
 
+    return stack(find(*parent, own) for parent, own in _grouped(checks, attrgetter("parent", "parent_column")).items())
 
-def run_checks(models: ModelRows, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of `failures` and whether it `passed`. No failure stops the others."""
-    names = [tuple(getattr(check, name) for name in CHECK_ID) for check in checks]
-    if len(set(names)) < len(names):
-        raise ValueError("Two checks have the same model, name and column, so their failures would be mixed")
 
-    def asserted(models: ModelRows, own: list[Assertion]) -> DataFrame:
-        return stack(check.find(models).selectExpr(*check.labels) for check in own)
+def _asserted(models: ModelRows, checks: Mapping[int, Assertion]) -> DataFrame:
+    return stack(check.find(models).selectExpr(f"{number} AS _check") for number, check in checks.items())
 
-    finders = {
-        RowCheck: (violating_rows, "1L"),
-        KeyCheck: (repeated_keys, "1L"),
-        ParentCheck: (missing_parents, "row_count"),
-        Assertion: (asserted, "1L"),
-    }
-    found = []
-    for kind, own in _grouped(checks, type).items():
-        find, weight = finders[kind]
-        found.append(find(models, own).selectExpr(*CHECK_ID, f"{weight} AS failures"))
 
-    declared = found[0].sparkSession.createDataFrame(pa.table(list(map(list, zip(*names))), names=CHECK_ID))
-    totals = stack([*found, declared]).groupBy(*CHECK_ID).agg(F.expr("coalesce(sum(failures), 0) AS failures"))
-    return totals.withColumn("passed", F.col("failures") == 0)
+def _named(findings: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Findings carry only the number of their check, in `_check`; this puts its name in place of that."""
+    columns = (", ".join(map(_literal, values)) for values in zip(*(check.id for check in checks)))
+    names = (f"array({values})[int(_check)] AS {name}" for name, values in zip(CHECK_ID, columns))
+    return findings.selectExpr(*names, "* EXCEPT (_check)")
 
 
-def _grouped(checks: Iterable[Check], key: Callable) -> dict:
+def _grouped(checks: Mapping[int, Check], key: Callable) -> dict:
     groups: dict = {}
-    for check in checks:
-        groups.setdefault(key(check), []).append(check)
+    for number, check in checks.items():
+        groups.setdefault(key(check), {})[number] = check
     return groups
 
 

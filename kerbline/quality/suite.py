@@ -66,7 +66,7 @@ def unbacked_positions(models: ModelRows, drivers: Sequence[int]) -> DataFrame:
     sample = [*CAR, "time", "x", "y"]
     marts = stack(models[telemetry_mart_name(driver)].select(*sample) for driver in drivers)
     positions = models["stg_car_location"].where(F.col("driver_number").isin(*drivers))
-    return marts.join(positions, sample, "left_anti")
+    return marts.join(positions.hint("merge"), sample, "left_anti")
 
 
 def _source_checks() -> list[Check]:
