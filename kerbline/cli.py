@@ -39,10 +39,15 @@ def _ingest(options: Namespace) -> int:
     return 1 if report.failed_runs else 0
 
 
-def _load(options: Namespace) -> None:
+def _load(options: Namespace) -> int:
     """Load complete partitions into the raw tables."""
     spark = build_session()
-    load_raw_tables(LandingStore(spark, options.landing_dir), TableFolder(spark, options.raw_dir))
+    store = LandingStore(spark, options.landing_dir)
+    if store.manifest().isEmpty():
+        print(f"Nothing has been landed in {store.root}")
+        return 1
+    print(f"{load_raw_tables(store, TableFolder(spark, options.raw_dir)).count()} partitions loaded")
+    return 0
 
 
 def _build(options: Namespace) -> None:

@@ -173,8 +173,8 @@ def _levels(endpoint: str) -> list[str]:
 
 
 def _session_folders(weeks: Sequence[str]) -> list[str]:
-    """Given these patterns Spark lists all sessions in one job, and not in one job per week."""
-    return [f"{week}/session_key=*" for week in weeks]
+    """Paths to the weeks' sessions that Spark lists in a single job; given the weeks, it would start one for each."""
+    return [f"{week}/session_key=*" for week in weeks] if len(weeks) > 1 else list(weeks)
 
 
 def _landed_name(field: str, endpoint: str) -> str:

@@ -22,20 +22,23 @@ LEDGER_COLUMNS = {"prefix": "string", "response_id": "bigint"}
 THIRD_PRACTICE = "PRACTICE 3"
 
 
-def load_raw_tables(store: LandingStore, raw: TableFolder) -> None:
-    """Bring the raw tables up to date with the store.
+def load_raw_tables(store: LandingStore, raw: TableFolder) -> DataFrame:
+    """Bring the raw tables up to date with the store, and return the partitions that were new to them.
 
     Raw tables are partitioned by the week of landing. A week that has gained a partition is written again as a
     whole, and a ledger then notes its partitions, so neither a rerun nor a stop in between adds rows.
     """
-    manifest = store.manifest()
-    unloaded = manifest.join(raw.read_or_empty(LEDGER, LEDGER_COLUMNS), list(LEDGER_COLUMNS), "left_anti")
-    due = materialize(manifest.join(unloaded.select(*WEEK).distinct(), list(WEEK), "left_semi"), "due")
+    ledger = raw.read_or_empty(LEDGER, LEDGER_COLUMNS).withColumn("is_loaded", F.lit(True))
+    known = store.manifest().join(ledger, list(LEDGER_COLUMNS), "left")
+    grown_weeks = known.where("is_loaded IS NULL").select(*WEEK).distinct()
+    due = materialize(known.join(grown_weeks, list(WEEK), "left_semi"), "due")
 
     landed = store.read([*RAW_TABLE_OF, "session_result"], due)
     tables = {table: landed[endpoint] for endpoint, table in RAW_TABLE_OF.items()}
     write_raw_tables({**tables, **split_results(landed["session_result"], landed["sessions"])}, raw)
-    raw.append(LEDGER, unloaded.select(*LEDGER_COLUMNS))
+    new = due.where("is_loaded IS NULL").select(*LEDGER_COLUMNS)
+    raw.append(LEDGER, new)
+    return new
 
 
 def split_results(results: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:

@@ -70,13 +70,14 @@ def ingest(
 
 def _report_failures(failed_calls: DataFrame) -> list[datetime]:
     """Log one line per run that had errors, and return the runs that they make fail."""
-    runs = sorted(failed_calls.groupBy("run_dt").agg(F.count("*"), F.count_if("fails_run")).collect())
-    for run_dt, errors, fatal in runs:
+    example = F.expr("max_by(concat_ws(', ', endpoint, reason, error), fails_run)")
+    runs = sorted(failed_calls.groupBy("run_dt").agg(F.count("*"), F.count_if("fails_run"), example).collect())
+    for run_dt, errors, fatal, cause in runs:
         if fatal:
-            log.error("Run %s lands nothing: %d of its dimension calls failed", run_dt, fatal)
+            log.error("Run %s lands nothing: %d of its dimension calls failed (%s)", run_dt, fatal, cause)
         else:
-            log.warning("Run %s goes on past %d failed fact calls", run_dt, errors)
-    return [run_dt for run_dt, _, fatal in runs if fatal]
+            log.warning("Run %s goes on past %d failed fact calls (such as %s)", run_dt, errors, cause)
+    return [run_dt for run_dt, _, fatal, _ in runs if fatal]
 
 
 def _first_good_answers(units: DataFrame, responses: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
 
 
+def paths_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below a folder that match a glob pattern, which may span several levels."""
+    return [entry.getPath().toString() for entry in _matches(spark, folder, pattern)]
+
+
 def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of `names_in`, without fetching the others."""
     entries = _matches(spark, folder, pattern)

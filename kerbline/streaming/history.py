@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -36,12 +37,9 @@ class FeedHistory:
         in_order = filed.hint("rebalance", "period").sortWithinPartitions(*layout, *order, "day")
         self.folder.replace_partitions(self.name, in_order, layout)
 
-        def read(paths: list[str]) -> DataFrame:
-            return read_folders(spark, [f"{root}/{path}" for path in paths], dict(filed.dtypes), base=root)
-
-        own = f"period=*/batch_id={batch_id}"
-        new = read([own] if files.last_name_in(spark, root, own) else [])
+        read = partial(read_folders, spark, columns=dict(filed.dtypes), base=root)
+        new = read(files.paths_in(spark, root, f"period=*/batch_id={batch_id}"))
         days = [day for (day,) in new.select("day").distinct().collect()] if batch_id else []
-        nearby = read(sorted({f"period={day // self.days_per_period}" for day in days}))
+        nearby = read(sorted({f"{root}/period={day // self.days_per_period}" for day in days}))
         earlier = nearby.where((nearby.batch_id < batch_id) & nearby.day.isin(days))
         return new.drop("day", *layout), earlier.drop("day", *layout)
