@@ -1,42 +1,36 @@
 """Apply the staging checks to each row of the raw control feed, and set the faulty rows aside."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kerbline.functions.keys import all_present
 from kerbline.operators.joins import lookup_join
 from kerbline.quality.suite import READING_CHECKS
 from kerbline.sources.tables import TableFolder
 
 SAMPLE_VERSION = ("session_key", "driver_number", "date", "time_loaded")
 
-# The faults that a row can have, in the order in which they are reported.
-FAULTS = ("missing_key", "unknown_session", "duplicate", *(check.column_name for check in READING_CHECKS))
+# SQL for each fault, in the order in which they are reported. Two need a column from outside the row.
+FAULTS = {
+    "missing_key": " OR ".join(f"{column} IS NULL" for column in (*SAMPLE_VERSION, "meeting_key")),
+    "unknown_session": "session_key IS NOT NULL AND is_known IS NULL",
+    "duplicate": "copies > 1",
+    **{check.column_name: check.violated for check in READING_CHECKS},
+}
 
 
-def with_row_faults(samples: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the struct `faults`, with a flag for each fault that shows in a row alone. Works on streams too."""
-    known = sessions.selectExpr("session_key", "true AS _known").distinct()
-    looked_up = lookup_join(samples, known, ["session_key"], salt_by=["date"], how="left")
-    faults = F.struct(
-        (~all_present([*SAMPLE_VERSION, "meeting_key"])).alias("missing_key"),
-        F.expr("session_key IS NOT NULL AND _known IS NULL").alias("unknown_session"),
-        *(F.expr(f"({check.violated}) IS TRUE").alias(check.column_name) for check in READING_CHECKS),
-    )
-    return looked_up.select(*samples.columns, faults.alias("faults"))
+def known_sessions(sessions: DataFrame) -> DataFrame:
+    """One row per raw `session_key`, which marks the rows that it is joined to with `is_known`."""
+    return sessions.selectExpr("session_key", "true AS is_known").distinct()
 
 
 def with_reasons(samples: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add `reasons`: the row's faults joined by commas, empty for a sound row."""
     # Structs are equal when their nulls are, which is how duplicates are defined.
-    version = F.struct(*SAMPLE_VERSION)
-    repeated = samples.groupBy(*SAMPLE_VERSION).count().where("count > 1").select(version.alias("_version"), "count")
-    judged = with_row_faults(samples, sessions).withColumn("_version", version)
-    judged = judged.join(repeated, "_version", "left").withColumn(
-        "faults", F.col("faults").withField("duplicate", F.col("count").isNotNull())
-    )
-    reasons = ", ".join(f"if(faults.{fault}, '{fault}', NULL)" for fault in FAULTS)
-    return judged.selectExpr(*samples.columns, f"concat_ws(',', {reasons}) AS reasons")
+    version = f"struct({', '.join(SAMPLE_VERSION)}) AS version"
+    repeated = samples.groupBy(*SAMPLE_VERSION).count().where("count > 1").selectExpr(version, "count AS copies")
+    looked_up = lookup_join(samples, known_sessions(sessions), ["session_key"], salt_by=["date"], how="left")
+    counted = looked_up.selectExpr("*", version).join(repeated, "version", "left")
+    reasons = ", ".join(f"if({test}, '{fault}', NULL)" for fault, test in FAULTS.items())
+    return counted.selectExpr(*samples.columns, f"concat_ws(',', {reasons}) AS reasons")
 
 
 def split_samples(samples: DataFrame, sessions: DataFrame, output: TableFolder) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from kerbline.functions.keys import CAR, all_present
 from kerbline.operators.spans import activity_spans, merge_spans
 from kerbline.plans import staging
 from kerbline.plans.telemetry import FULL_THROTTLE, MOVING
-from kerbline.quality.quarantine import with_row_faults
+from kerbline.quality.quarantine import FAULTS, known_sessions
 from kerbline.sources.mergeable import MergeableTable, by_day, by_session_range
 from kerbline.sources.schemas import TIMESTAMP
 from kerbline.streaming.job import StreamJob
@@ -111,11 +111,20 @@ class QualityCounts(StreamJob):
         return self.follow("car_telemetry").drop("rpm", "drs")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        flags = [f"bigint(faults.{fault}) AS {counter}" for counter, fault in self.counters.items()]
-        judged = with_row_faults(batch, self.source.read("sessions"))
-        ones = judged.selectExpr("time_loaded", "1L AS row_count", *flags)
+        # Rows are counted per session first, so each session is looked up once and no row is shuffled.
+        in_row = (
+            F.expr(f"count_if({FAULTS[fault]}) AS {counter}")
+            for counter, fault in self.counters.items()
+            if fault != "unknown_session"
+        )
+        per_session = (
+            batch.groupBy("time_loaded", "session_key")
+            .agg(F.count("*").alias("row_count"), *in_row)
+            .join(known_sessions(self.source.read("sessions")), "session_key", "left")
+            .withColumn("unknown_session", F.expr(f"if({FAULTS['unknown_session']}, row_count, 0)"))
+        )
         sums = [F.sum(counter).alias(counter) for counter in ("row_count", *self.counters)]
-        self.counts.merge(ones, lambda counts: counts.groupBy("time_loaded").agg(*sums), batch_id)
+        self.counts.merge(per_session, lambda counts: counts.groupBy("time_loaded").agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,6 +1,5 @@
 """What a stream has delivered so far, filed by day so that a batch finds the rows it can affect."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +21,8 @@ class FeedHistory:
     name: str
     days_per_period: int = 64
 
-    def record(self, batch: DataFrame, batch_id: int, order: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """File a batch, in place of an earlier attempt at it; return it, and the earlier rows of the same days.
-
-        Files are sorted by `order` first.
-        """
+    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """File a batch, in place of an earlier attempt at it; return it, and the earlier rows of the same days."""
         spark, root, layout = self.folder.spark, self.folder.path(self.name), ["period", "batch_id"]
         filed = batch.selectExpr(
             "*",
@@ -34,8 +30,7 @@ class FeedHistory:
             f"day DIV {self.days_per_period} AS period",
             f"{batch_id}L AS batch_id",
         )
-        in_order = filed.hint("rebalance", "period").sortWithinPartitions(*layout, *order, "day")
-        self.folder.replace_partitions(self.name, in_order, layout)
+        self.folder.replace_partitions(self.name, filed.sortWithinPartitions(*layout, "day"), layout)
 
         read = partial(read_folders, spark, columns=dict(filed.dtypes), base=root)
         new = read(files.paths_in(spark, root, f"period=*/batch_id={batch_id}"))

@@ -48,7 +48,7 @@ class FeedAlignment(StreamJob):
             return positioned_samples(controls.where("is_control").drop("x", "y"), positions.where("NOT is_control"))
 
         # One side of each join is the batch, so Spark can broadcast a small batch and merely scan the history.
-        new, earlier = FeedHistory(self.output, "feed_history").record(batch, batch_id, order=["is_control"])
+        new, earlier = FeedHistory(self.output, "feed_history").record(batch, batch_id)
         pairs = matches(new, new.union(earlier)).union(matches(earlier, new))
         self.output.replace_partitions(self.name, pairs.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 

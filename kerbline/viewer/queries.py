@@ -72,7 +72,8 @@ def lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_for_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests for a span of time with the car's positioned samples, numbered in time order."""
     models = Models(spark, data_dir)
-    return requests.answer_windows(models.raw.read("viewer_requests"), models.telemetry())
+    windows = models.raw.read("viewer_requests")
+    return requests.answer_windows(windows, models["stg_car_telemetry"], models["stg_car_location"])
 
 
 def nearest_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from kerbline.functions.timestamps import parse_utc
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.nearest import nearest_by_share
 from kerbline.operators.numbering import number_rows
-from kerbline.plans.telemetry import samples_during
+from kerbline.plans.telemetry import MOVING, samples_during, with_position
 from kerbline.sources.scratch import materialize
 from kerbline.viewer.panels import HEADLINE, lap_headlines
 from kerbline.viewer.traces import SAMPLE, outline
@@ -21,13 +21,17 @@ def answer_laps(requests: DataFrame, fastest_laps: DataFrame) -> DataFrame:
     return answers.selectExpr("request_id", "found IS NOT NULL AS found", *HEADLINE)
 
 
-def answer_windows(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """The samples inside each request of kind `window`, numbered in time order. Bad bounds give no rows."""
+def answer_windows(requests: DataFrame, controls: DataFrame, positions: DataFrame) -> DataFrame:
+    """The moving samples inside each request of kind `window`, numbered in time order. Bad bounds give no rows.
+
+    Only the samples that were asked for are matched to their positions.
+    """
     windows = _of_kind(requests, "window", "time_from", "time_to").withColumns({
         "time_start": parse_utc(F.col("time_from")),
         "time_end": parse_utc(F.col("time_to")),
     })
-    inside = samples_during(telemetry.withColumnRenamed("n_gear", "gear"), windows)
+    asked_for = samples_during(controls.where(MOVING).withColumnRenamed("n_gear", "gear"), windows)
+    inside = with_position(asked_for, positions.hint("merge"))
     # Numbering reads its input twice, and the feeds behind it are far larger than the answers.
     answers = materialize(inside.select("request_id", "driver_number", *SAMPLE), "windows")
     numbered = number_rows(answers, ["request_id"], ascending(*SAMPLE), "position")
