@@ -11,6 +11,15 @@ LOOKUP_SALTS = 8
 BUCKETS_PER_INTERVAL = 64
 PAIR_TILE_SIDE = 64
 
+# Spark estimates sizes from compressed files. In memory, timing data is about this many times larger.
+DECOMPRESSION = 10
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows stay within the session's broadcast limit even once they are decompressed."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * DECOMPRESSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys in which null equals null. The key columns of the result are those of `left`."""
@@ -30,13 +39,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table with few rows per key, when a single key may hold most of the facts.
 
-    Facts are salted with a hash of `salt_by`, which a retried task computes the same way, and the lookup is
-    copied once per salt. That also gives both sides a shuffle of their own, without which adaptive execution
-    cannot split a partition that is still too large. Spark broadcasts the lookup if it measures it as small.
+    If either side is small enough to broadcast, there is no skew to fear. Otherwise facts are salted with a hash
+    of `salt_by`, which a retried task computes the same way, and the lookup is copied once per salt. That also
+    gives both sides a shuffle of their own, without which Spark cannot split a partition that is still too large.
     """
+    if fits_broadcast(facts) or fits_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
     salted = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(salt_by)}), {salts})"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
 def interval_join(
@@ -71,6 +82,8 @@ def interval_join(
         .withColumn("_level", F.explode_outer("_level"))
         .withColumn("_bucket", bucket(F.col(at)))
     )
+    if not fits_broadcast(intervals):
+        covering = covering.hint("shuffle_hash")
     joined = placed.join(covering, [*keys, "_level", "_bucket"])
     return joined.where(F.col(at).between(start, end)).drop("_level", "_bucket")
 

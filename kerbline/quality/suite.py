@@ -68,7 +68,7 @@ def unbacked_positions(models: ModelRows, drivers: Sequence[int]) -> DataFrame:
     marts = stack(models[telemetry_mart_name(driver)].select(*sample) for driver in drivers)
     positions = models["stg_car_location"].where(F.col("driver_number").isin(*drivers)).select(*sample).distinct()
     # Copies are alike in every column, so no salt tells them apart; Spark splits their partition instead.
-    return lookup_join(marts, positions.hint("shuffle_hash"), sample, salt_by=["time"], how="left_anti", salts=1)
+    return lookup_join(marts, positions, sample, salt_by=["time"], how="left_anti", salts=1)
 
 
 def _source_checks() -> list[Check]:

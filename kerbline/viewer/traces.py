@@ -1,8 +1,8 @@
 """Follow fastest laps sample by sample: distance covered, share of the lap, and sector.
 
 Samples are cut down to one lap per car before any window runs, so a window holds about a minute of driving
-however long the session was, and all windows share one shuffle. Both joins hash their far smaller side, so the
-feeds stream past without being sorted or broadcast.
+however long the session was, and all windows share one shuffle. Both joins hash their far smaller side, so
+large feeds stream past without being sorted.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,7 @@ def lap_timing(fastest_laps: DataFrame) -> DataFrame:
 
 def samples_in_lap(samples: DataFrame, fastest_laps: DataFrame) -> DataFrame:
     """The samples taken during their car's fastest lap, beside that lap's timing."""
-    timed = lookup_join(samples, lap_timing(fastest_laps).hint("shuffle_hash"), CAR, salt_by=["time"])
+    timed = lookup_join(samples, lap_timing(fastest_laps), CAR, salt_by=["time"])
     return timed.where("time BETWEEN time_start AND time_end")
 
 

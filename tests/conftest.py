@@ -34,3 +34,14 @@ def small_data_dir():
 def tables(tmp_path_factory):
     """Write the given rows, by table name, to a new folder; the other tables are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), rows)
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plan as for large tables: no broadcasts and no merging of partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

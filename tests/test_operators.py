@@ -34,7 +34,7 @@ def test_latest_row_wins_whole_and_incomplete_keys_are_left_out(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, random, how):
+def test_salting_does_not_change_a_join(spark, nothing_is_small, random, how):
     rows = [(hot_key(random), number) for number in range(60)] + [(None, None), (0, None)]
     facts = spark.createDataFrame(rows, "k long, n long")
     lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "k long, label string")

@@ -27,16 +27,6 @@ LAZY_QUERIES = [
 ]
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def plan(capsys, nothing_is_small):
     def explain(rows, mode="simple") -> str:
@@ -77,6 +67,13 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, nothing_is_small):
     assert max(size for _, size in sizes.collect()) < 4000
 
 
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, capsys):
+    facts = spark.range(10**9).selectExpr("id % 1000 AS key", "id")
+    for rows, is_broadcast in ((10**3, True), (10**6, False)):
+        lookup_join(facts, spark.range(rows).toDF("key"), ["key"], salt_by=["id"]).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
