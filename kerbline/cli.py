@@ -35,6 +35,8 @@ def _ingest(options: Namespace) -> int:
         report = run_weekly(service, archive, store, settings, options.run_time)
     else:
         report = ingest(archive.read(RESPONSE_TABLE), store, settings, options.run_time)
+    if options.markers:
+        store.write_markers(report.units)
     print(f"{report.landed.count()} partitions landed, {report.pending.count()} still pending")
     return 1 if report.failed_runs else 0
 
@@ -106,6 +108,7 @@ def _parser() -> ArgumentParser:
     weekly.add_argument("--run-time", type=datetime.fromisoformat, help="by default now, or all archived runs")
     weekly.add_argument("--lookback-days", type=int, default=DEFAULT_SETTINGS.lookback_days)
     weekly.add_argument("--drivers", type=int, nargs="+", default=DEFAULT_SETTINGS.drivers)
+    weekly.add_argument("--markers", action="store_true", help="also put a _SUCCESS file in each complete partition")
 
     add("load", _load, "--landing-dir", "--raw-dir")
     for name, command in (("build", _build), ("check", _check)):

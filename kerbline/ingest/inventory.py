@@ -1,4 +1,4 @@
-"""Judge a landing store by the listing of its objects, without opening any data file."""
+"""Assess a landing store by the listing of its objects, without opening any data file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -28,6 +28,9 @@ from kerbline.sources.tables import TableFolder, read_folders, write_partitions
 
 MARKER_NAME = "_SUCCESS"
 
+# Up to this many new partitions are looked at one by one; beyond it, listing their whole weeks is quicker.
+FEW_PARTITIONS = 100
+
 MANIFEST_COLUMNS = {
     "endpoint": "string",
     "year": "bigint",
@@ -100,9 +103,10 @@ class LandingStore:
         with files.batched_listing(self.spark):
             return dict(zip(endpoints, run_together(self.spark, [partial(completed, name) for name in endpoints])))
 
-    def markers(self) -> DataFrame:
-        """The manifest as one JSON marker per partition."""
-        dated = self.manifest().withColumn("completed_at", iso_text(F.col("completed_at")))
+    def markers(self, partitions: DataFrame | None = None) -> DataFrame:
+        """One JSON marker per complete partition, of the whole store or among those given by their `prefix`."""
+        listed = self.manifest() if partitions is None else self.manifest().join(partitions, "prefix", "left_semi")
+        dated = listed.withColumn("completed_at", iso_text(F.col("completed_at")))
         return dated.selectExpr(
             f"prefix || '{MARKER_NAME}' AS marker_key",
             "part_count",
@@ -111,13 +115,13 @@ class LandingStore:
             "to_json(struct(status, part_count, record_count, completed_at)) AS body",
         )
 
-    def write_markers(self) -> None:
-        """Put each complete partition's marker in its folder, for loaders that cannot read the manifest.
+    def write_markers(self, partitions: DataFrame | None = None) -> None:
+        """Put each of the `markers` in its partition's folder, for loaders that cannot read the manifest.
 
         Spark's writers cannot name a file, so the tasks store these through Arrow's file systems.
         """
         root = files.full_uri(self.spark, self.root).replace("s3a://", "s3://", 1)
-        self.markers().select("marker_key", "body").foreachPartition(partial(_put_markers, root))
+        self.markers(partitions).select("marker_key", "body").foreachPartition(partial(_put_markers, root))
 
     def _write(self, answers: DataFrame, endpoint: str, weeks: Sequence[str], max_rows_per_file: int) -> None:
         folder, levels = self._endpoint_root(endpoint), _levels(endpoint)
@@ -130,9 +134,10 @@ class LandingStore:
 
     def _complete(self, partitions: DataFrame, weeks: Sequence[str]) -> None:
         """Enter written partitions in the manifest, with the numbers of files and rows found in their folders."""
+        named = [f"{self.root}/{prefix}" for (prefix,) in partitions.select("prefix").take(FEW_PARTITIONS + 1)]
         reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
         with files.batched_listing(self.spark):
-            landed = reader.parquet(*_session_folders(weeks))
+            landed = reader.parquet(*(named if len(named) <= FEW_PARTITIONS else _session_folders(weeks)))
         counts = (
             landed.groupBy("_metadata.file_path")
             .count()

@@ -57,7 +57,7 @@ SELECT * FROM ({_LISTED}) WHERE is_recent
 QUALIFY row_number() OVER (PARTITION BY run_dt, session_key ORDER BY response_id, record_index) = 1"""
 
 SESSION_COVERAGE = f"""
-WITH judged AS (
+WITH graded AS (
     SELECT session_key, run_dt,
            CASE WHEN is_recent AND run_dt NOT IN (SELECT run_dt FROM ({CLASSIFIED}) WHERE fails_run) THEN 1
                 WHEN is_recent THEN 2 WHEN date_start IS NULL OR date_end IS NULL THEN 5
@@ -65,7 +65,7 @@ WITH judged AS (
     FROM ({_LISTED}))
 SELECT session_key, ['covered', 'run_failed', 'missed', 'not_ended', 'no_times'][min(grade)] AS coverage,
        min(run_dt) FILTER (grade = 1) AS first_run
-FROM judged GROUP BY session_key"""
+FROM graded GROUP BY session_key"""
 
 _SHAPED_LIKE = {
     **{name: name for name in ("sessions", "drivers", "laps")},

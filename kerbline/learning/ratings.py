@@ -11,12 +11,13 @@ Duels are never listed, as a session of n entries has n² of them.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.keys import CAR
 from kerbline.operators.components import connected_components
 from kerbline.operators.joins import lookup_join
+from kerbline.operators.numbering import number_rows
 from kerbline.operators.rows import spread, stack
 from kerbline.sources.scratch import materialize
 
@@ -111,22 +112,24 @@ def _rate_large_leagues(entries: DataFrame) -> DataFrame:
 
 
 def _duel_totals(entries: DataFrame) -> DataFrame:
-    """Count duels from ranks: the entries placed differently in a session, less those of the same person."""
+    """Count duels from places: the entries positioned differently in a session, less those of the same person."""
 
-    def tally(*group: str) -> tuple:
-        field = Window.partitionBy("session_id", *group).orderBy(F.desc("position"))
-        behind, level_or_behind = F.rank().over(field) - 1, F.count("*").over(field)
-        return behind, F.count("*").over(Window.partitionBy("session_id", *group)) - level_or_behind
+    def tally(group: list[str], sign: int) -> DataFrame:
+        numbered = number_rows(entries, group, [F.col("position")], "place")
+        ties = numbered.groupBy(*group, "position").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        sized = lookup_join(ties, entries.groupBy(*group).count(), group, salt_by=["position"], salts=2)
+        placed = lookup_join(entries, sized, [*group, "position"], salt_by=["person"], salts=2)
+        return placed.selectExpr("person", f"{sign} * (count - last) AS wins", f"{sign} * (first - 1) AS losses")
 
-    (behind, ahead), (own_behind, own_ahead) = tally(), tally("person")
-    counted = entries.select("person", (behind - own_behind).alias("wins"), (ahead - own_ahead).alias("losses"))
+    counted = tally(["session_id"], 1).union(tally(["session_id", "person"], -1))
     return counted.groupBy("person").agg(F.expr("sum(wins + losses) AS duels"), F.expr("sum(wins) AS wins"))
 
 
 def _seats(entries: DataFrame) -> DataFrame:
     """Each entry meets its whole session, with `sign` 1, less those who share its position, with `sign` -1."""
-    sharing = F.count("*").over(Window.partitionBy("session_id", "position"))
-    tied = entries.withColumn("sharing", sharing).where("sharing > 1")
+    place = ["session_id", "position"]
+    shared = entries.groupBy(*place).count().where("count > 1")
+    tied = lookup_join(entries, shared, place, salt_by=["person"], how="left_semi")
     return stack([
         entries.selectExpr("person", "session_id", "0L AS field", "1 AS sign"),
         tied.selectExpr("person", "session_id", "position AS field", "-1 AS sign"),

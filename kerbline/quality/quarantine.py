@@ -38,7 +38,8 @@ def split_samples(samples: DataFrame, sessions: DataFrame, output: TableFolder)
 
     The two are folders of one write, so they are committed together and always add up to the input.
     """
-    judged = with_reasons(samples, sessions).selectExpr("*", "if(reasons = '', 'accepted', 'quarantined') AS verdict")
-    stored = output.replace("screened_car_telemetry", judged, partition_by=["verdict"])
+    verdict = "if(reasons = '', 'accepted', 'quarantined') AS verdict"
+    screened = with_reasons(samples, sessions).selectExpr("*", verdict)
+    stored = output.replace("screened_car_telemetry", screened, partition_by=["verdict"])
     accepted = stored.where("verdict = 'accepted'").drop("verdict", "reasons")
     return accepted, stored.where("verdict = 'quarantined'").drop("verdict")

@@ -1,5 +1,7 @@
 """Every query that SQL can state must agree with that statement on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbline.catalog import all_queries
@@ -8,6 +10,19 @@ from tests.comparing import assert_matches_sql, sql_for
 STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side, since one query on small tables leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, STATED[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), sql_for(STATED[name]), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
