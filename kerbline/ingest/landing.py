@@ -28,6 +28,9 @@ from kerbline.sources.tables import TableFolder, read_folders, write_partitions
 
 MARKER_NAME = "_SUCCESS"
 
+# Files that the store wrote appear only once they are whole. What other writers left may be torn, and is not opened.
+OWN_FILES = "part-*.snappy.parquet"
+
 # Up to this many new partitions are looked at one by one; beyond it, listing their whole weeks is quicker.
 FEW_PARTITIONS = 100
 
@@ -96,7 +99,8 @@ class LandingStore:
 
         def completed(endpoint: str) -> DataFrame:
             paths = _session_folders(folders.get(endpoint, []))
-            rows = read_folders(self.spark, paths, _landed_columns(endpoint), self._endpoint_root(endpoint))
+            options = {"basePath": self._endpoint_root(endpoint), "pathGlobFilter": OWN_FILES}
+            rows = read_folders(self.spark, paths, _landed_columns(endpoint), **options)
             listed = wanted.where(F.col("endpoint") == endpoint).select(*_levels(endpoint), "completed_at")
             return rows.join(listed, _levels(endpoint))
 
@@ -135,7 +139,7 @@ class LandingStore:
     def _complete(self, partitions: DataFrame, weeks: Sequence[str]) -> None:
         """Enter written partitions in the manifest, with the numbers of files and rows found in their folders."""
         named = [f"{self.root}/{prefix}" for (prefix,) in partitions.select("prefix").take(FEW_PARTITIONS + 1)]
-        reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+        reader = self.spark.read.schema(StructType()).options(recursiveFileLookup=True, pathGlobFilter=OWN_FILES)
         with files.batched_listing(self.spark):
             landed = reader.parquet(*(named if len(named) <= FEW_PARTITIONS else _session_folders(weeks)))
         counts = (

@@ -18,11 +18,11 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())).limit(0)
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], columns: Columns, base: str | None = None) -> DataFrame:
-    """Read Parquet folders with a known schema. Folder names such as `day=1` below `base` are columns too."""
+def read_folders(spark: SparkSession, paths: Sequence[str], columns: Columns, **options: object) -> DataFrame:
+    """Read Parquet folders with a known schema. Folder names such as `day=1` below a `basePath` are columns too."""
     if not paths:
         return no_rows(spark, columns)
-    reader = spark.read.schema(ddl(columns)).options(**({"basePath": base} if base else {}))
+    reader = spark.read.schema(ddl(columns)).options(**options)
     with files.batched_listing(spark):
         rows = reader.parquet(*paths)
     return rows if rows.columns == list(columns) else rows.selectExpr(*columns)

@@ -32,7 +32,7 @@ class FeedHistory:
         )
         self.folder.replace_partitions(self.name, filed.sortWithinPartitions(*layout, "day"), layout)
 
-        read = partial(read_folders, spark, columns=dict(filed.dtypes), base=root)
+        read = partial(read_folders, spark, columns=dict(filed.dtypes), basePath=root)
         new = read(files.paths_in(spark, root, f"period=*/batch_id={batch_id}"))
         days = [day for (day,) in new.select("day").distinct().collect()] if batch_id else []
         nearby = read(sorted({f"{root}/period={day // self.days_per_period}" for day in days}))

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from kerbline.ingest import queries
+from kerbline.ingest import landing, queries
 from kerbline.ingest.fetching import run_weekly
 from kerbline.ingest.landing import LandingStore
 from kerbline.ingest.raw_load import load_raw_tables
@@ -189,6 +189,15 @@ def test_a_stop_before_the_manifest_hides_the_data_until_a_restart_replaces_it(s
     assert rows_of(store.manifest(), "driver_number", "part_count", "record_count") == [(1, 1, 1), (81, 1, 2)]
 
 
+def test_a_torn_file_that_another_writer_left_is_never_opened(store, recorded, nothing_is_small, monkeypatch):
+    torn = Path(store.root, LAPS_OF_81, "part-00000.parquet")
+    torn.parent.mkdir(parents=True)
+    torn.write_text("PAR1 and nothing more")
+    monkeypatch.setattr(landing, "FEW_PARTITIONS", 0)
+    ingest(recorded(listing(MONDAY), laps_answer(MONDAY, 1, 2)), store, LAPS_ONLY)
+    assert rows_of(store.read(["laps"])["laps"], "driver_number", "lap_number") == [(1, 0), (1, 1)]
+
+
 def test_loading_again_or_after_a_stop_adds_no_rows(spark, store, recorded, tmp_path, monkeypatch):
     raw = TableFolder(spark, str(tmp_path / "raw"))
     ingest(recorded(listing(MONDAY), laps_answer(MONDAY, 81, 2)), store, LAPS_ONLY)
