@@ -42,7 +42,8 @@ def slow_regions(telemetry: DataFrame, cell_size: int, slow_below: float) -> Dat
 
     onward = ", ".join(f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)" for dx, dy in _ONWARD_STEPS)
     reaching = cells.selectExpr("node AS a", "session_id", f"inline(array({onward}))")
-    regions = connected_components(reaching.join(cells.selectExpr("node AS b", *_CELL), list(_CELL)))
+    touching = reaching.join(cells.selectExpr("node AS b", *_CELL), list(_CELL))
+    regions = connected_components(touching, within=["session_id"])
     return (
         cells.join(regions, "node", "left")
         .groupBy("session_id", F.coalesce("component", "node"))

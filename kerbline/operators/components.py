@@ -1,11 +1,10 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local union and randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
@@ -14,27 +13,76 @@ from kerbline.sources.scratch import materialize
 MAX_EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK, within: Sequence[str] = ()
+) -> DataFrame:
     """Turn undirected edges `(a, b)` into `(node, component)`, where a component is named by one of its nodes.
 
-    Nodes without an edge to another node are left out. In each pass every node moves to whichever of itself
-    and its neighbours has the lowest hash. A new hash per pass shrinks any graph, long chains too, by a
-    constant factor on average, so the number of passes is logarithmic and the edges never multiply. Once a
-    count shows that few edges remain, a single task finishes them.
+    Nodes without an edge to another node are left out. Each task first joins up the edges that it holds, which
+    settles every component that lies in one task; `within` names columns whose edges should be brought together
+    for that. What remains is a graph of the pieces. In each further pass every node moves to whichever of itself
+    and its neighbours has the lowest hash. A new hash per pass shrinks any graph, long chains too, by a constant
+    factor on average, so the number of passes is logarithmic and the edges never multiply. Once a count shows
+    that few edges remain, a single task finishes them.
     """
-    moves = []
-    remaining = _without_loops(edges)
-    while remaining.count() > max_edges_per_task:
+    if within:
+        edges = edges.repartition(*within).sortWithinPartitions(*within)
+    pieces = _label_locally(edges.where("a != b").select("a", "b"), max_edges_per_task)
+    in_order = Window.partitionBy("node").orderBy("component")
+    ranked = pieces.withColumns({"lowest": F.first("component").over(in_order), "place": F.row_number().over(in_order)})
+    ranked = materialize(ranked, "pieces")
+
+    moves = [ranked.where("place = 1").select("node", "component")]
+    remaining = ranked.selectExpr("lowest AS a", "component AS b").where("a != b")
+    while (count := remaining.count()) > max_edges_per_task:
         move = materialize(_lowest_neighbours(remaining, seed=len(moves)), "moves")
         moves.append(move)
         remaining = _without_loops(_follow(_follow(remaining, move, "a", "b"), move, "b", "a"))
+    if count:
+        moves.append(materialize(_label_locally(remaining.repartition(1), max_edges_per_task), "moves"))
 
-    labels = remaining.repartition(1).mapInArrow(_finish, remaining.toDF("node", "component").schema)
+    labels = moves.pop()
     while moves:
         labels = _follow(moves.pop(), labels, "component", "node")
     return labels.select("node", "component")
 
 
+def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a graph that fits in memory, and for each the lowest node that it reaches.
+
+    Each tree is hung below the lowest tree that it touches, the trees are flattened, and this is repeated.
+    """
+    nodes, ends = np.unique(np.append(a, b), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
+def _label_locally(edges: DataFrame, max_edges: int) -> DataFrame:
+    """Label each partition on its own, about `max_edges` at a time, so that a node can get several labels."""
+
+    def label(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b = pa.Table.from_batches(held).columns
+        return pa.record_batch([pa.array(end, a.type) for end in star_edges(a.to_numpy(), b.to_numpy())], schema.names)
+
+    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= max_edges:
+                yield label(held)
+                held = []
+        if held:
+            yield label(held)
+
+    schema = edges.toDF("node", "component").schema
+    return edges.mapInArrow(label_partition, schema)
+
+
 def _without_loops(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
@@ -50,19 +98,3 @@ def _follow(rows: DataFrame, move: DataFrame, column: str, other: str) -> DataFr
     targets = move.selectExpr(f"node AS {column}", "component AS _target")
     moved = lookup_join(rows, targets, [column], salt_by=[other], how="left", salts=2)
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph: hang each tree below the lowest tree that it touches, flatten the trees, and repeat."""
-    if not (batches := list(batches)):
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-    # Sorted, so that a retried task gives every component the same name again.
-    nodes = ends.unique().sort()
-    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
