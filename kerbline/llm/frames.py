@@ -45,10 +45,10 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int, *by: Column | str) -> DataFrame:
-    """The `limit` rows with the lowest hash of `by`, in that order, however the rows are partitioned.
+    """The `limit` distinct rows with the lowest hash of `by`, in that order, however the rows are partitioned.
 
     A count sets a cut-off that lets slightly more than `limit` rows pass, so the final sort is small at any scale.
     """
     draw = uniform(*by)
     cutoff = (limit + 6 * math.sqrt(limit) + 10) / max(rows.select(draw).distinct().count(), 1)
-    return rows.where(draw < cutoff).orderBy(draw, *map(named, rows.columns)).limit(limit)
+    return rows.where(draw < cutoff).distinct().orderBy(draw, *map(named, rows.columns)).limit(limit)

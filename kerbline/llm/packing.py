@@ -97,7 +97,8 @@ def cut_pieces(
                 yield pieces_of(batch["doc_id"].slice(done, len(block)), block)
                 done += len(block)
 
-    texts = docs.select(named(id_column).alias("doc_id"), F.coalesce(named(text_column), F.lit("")).alias("text"))
+    text = F.make_valid_utf8(F.coalesce(named(text_column), F.lit("")))
+    texts = docs.select(named(id_column).alias("doc_id"), text.alias("text"))
     added = StructType.fromDDL("start bigint, length bigint, doc_tokens bigint, ids binary")
     schema = StructType([texts.schema["doc_id"], *added])
     return texts.mapInArrow(cut, schema)

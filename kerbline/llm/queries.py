@@ -3,17 +3,34 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.llm.chat_trees import build_prefix_trees, digest_conversations, read_turns
+from kerbline.llm.embedding_dedup import near_duplicate_vectors
+from kerbline.llm.html_extraction import extract_main_text, fit_extractor
+from kerbline.llm.language_id import fit_language_model, identify_languages
 from kerbline.llm.line_frequency import judge_documents
 from kerbline.llm.packing import cut_pieces, place_pieces, shards_for
 from kerbline.llm.rule_ensemble import RuleEnsemble, fit_quality_model, score_documents
+from kerbline.llm.sentence_pieces import compile_model, encode_documents
 from kerbline.llm.simhash import near_duplicate_groups
 from kerbline.llm.tokens import ByteLevelEncoder, tokenizer_file
+from kerbline.llm.url_filter import ALLOW, BLOCK, fit_url_model, judge_urls, label_urls
 from kerbline.sources.tables import TableFolder
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # The documents that a model never learns from: a remainder and a modulus for the CRC-32 of their id as text.
 QUALITY_FOLD = (0, 5)
+LANGUAGE_FOLD = (2, 4)
+
+# The crawl's URL rules: a host with a path prefix, and its verdict.
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def in_fold(remainder: int, modulus: int) -> Column:
@@ -50,3 +67,39 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     return near_duplicate_groups(TableFolder(spark, data_dir).read("documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(TableFolder(spark, data_dir).read("embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, from a model that never saw the held-out fold."""
+    docs = TableFolder(spark, data_dir).read("documents")
+    predicted = identify_languages(docs, fit_language_model(docs.where(~in_fold(*LANGUAGE_FOLD))))
+    return predicted.select("doc_id", in_fold(*LANGUAGE_FOLD).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed. The rules and a word list label the URLs from which the model learns."""
+    pages = TableFolder(spark, data_dir).read("pages")
+    return judge_urls(pages, URL_RULES, fit_url_model(label_urls(pages, URL_RULES)))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    transducer = compile_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_documents(TableFolder(spark, data_dir).read("documents"), transducer)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    pages = TableFolder(spark, data_dir).read("pages")
+    return extract_main_text(pages, fit_extractor(pages))
+
+
+def formatted_chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations as prefix trees, read each back from the tokens, and digest what was read."""
+    encoder = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_VOCABULARY, tokenizer_dir))
+    return digest_conversations(read_turns(build_prefix_trees(conversations, encoder), encoder))

@@ -2,17 +2,22 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from kerbline.llm.blocks import TextBlock
+from kerbline.llm.blocks import TextBlock, map_texts
+from kerbline.llm.frames import share
 
 TOKEN = np.dtype("<i4")
 WORDS_PER_GENERATION = 300_000
 WORDS_PER_CALL = 256
+TEXTS_PER_DECODE = 512
 LONGEST_REMEMBERED_WORD = 48
 
 
@@ -22,43 +27,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordwiseEncoder(ABC):
-    """A tokenizer none of whose tokens reaches from a word into the white space after it.
+    """A tokenizer that cuts a text into words wherever this cannot change its ids, and encodes those apart.
 
-    Such a text can be cut before that white space and its words encoded apart. Broadcast an encoder, and each
-    Python worker keeps its memory of recent words from task to task. That memory is bounded and changes no result.
+    Broadcast an encoder, and each Python worker keeps its memory of recent words from task to task. That memory is
+    bounded and changes no result.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, spellings: Sequence[bytes]) -> None:
+        self.spellings = pa.array(spellings, pa.large_binary())
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
+    @abstractmethod
+    def may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each byte but the first, whether a word may begin there."""
+
     @abstractmethod
     def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the offsets of each word's ids."""
 
     def encode(self, block: TextBlock) -> pa.ListArray:
         """The ids of each text."""
-        bounds = self.word_bounds(block)
+        is_bound = np.zeros(len(block.data) + 1, bool)
+        is_bound[1:-1] = self.may_cut(block.data)
+        is_bound[block.offsets] = True
+        bounds = np.flatnonzero(is_bound)
         words = block.cut(bounds).dictionary_encode()
         packed = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
         ids = TextBlock.of(packed.take(words.indices))
         offsets = ids.offsets[np.searchsorted(bounds, block.offsets)] // TOKEN.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.data.view(TOKEN))
 
-    def word_bounds(self, block: TextBlock) -> np.ndarray:
-        """Cut between texts, and before each space or line feed whose predecessor is surely no white space.
-
-        Beyond ASCII, all white space is a two-byte character that opens with C2 or a three-byte one with E1 to E3.
-        """
-        padded = np.append(np.zeros(3, np.uint8), block.data)
-        gaps = np.flatnonzero((block.data == 0x20) | (block.data == 0x0A))
-        last, second_last, third_last = padded[gaps + 2], padded[gaps + 1], padded[gaps]
-        is_bound = np.zeros(len(block.data) + 1, bool)
-        is_bound[gaps] = (
-            (last > 0x20) & (last < 0xC0) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-        )
-        is_bound[block.offsets] = True
-        return np.flatnonzero(is_bound)
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids."""
+        spelt = TextBlock.of(self.spellings.take(ids.flatten()))
+        offsets = ids.offsets.to_numpy()
+        return spelt.cut(spelt.offsets[offsets - offsets[0]])
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         """Each word's ids as bytes. A word is forgotten once two generations pass without it."""
@@ -86,7 +90,6 @@ class ByteLevelEncoder(WordwiseEncoder):
     """A byte-level BPE file of the `tokenizers` library. Special tokens spelt out in a text are ordinary text."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -96,17 +99,73 @@ class ByteLevelEncoder(WordwiseEncoder):
         if not plain or self.tokenizer.normalizer is not None or not all(token.special for token in added):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
+        # The vocabulary writes a visible Latin-1 byte as itself, and the other bytes in turn from U+0100 on.
+        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+        as_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
+        special = {token.content for token in added}
+        tokens = [self.tokenizer.id_to_token(number) or "" for number in range(self.tokenizer.get_vocab_size())]
+        super().__init__(
+            [token.encode() if token in special else token.translate(as_bytes).encode("latin-1") for token in tokens]
+        )
+
+    def may_cut(self, data: np.ndarray) -> np.ndarray:
+        """Cut before each space or line feed whose predecessor is surely no white space.
+
+        Beyond ASCII, all white space is a two-byte character that opens with C2 or a three-byte one with E1 to E3.
+        """
+        padded = np.append(np.zeros(2, np.uint8), data)
+        byte, last, second_last, third_last = data[1:], data[:-1], padded[1:-2], padded[:-3]
+        after_solid = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+        return after_solid & ((byte == 0x20) | (byte == 0x0A))
+
     def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # Pickling loses this setting, so it is made where the tokenizer runs.
         self.tokenizer.encode_special_tokens = True
         ids, lengths = [], [[0]]
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + WORDS_PER_CALL]]
+            some = [word.decode() for word in words[first : first + WORDS_PER_CALL]]
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
         return np.array(ids), np.concatenate(lengths).cumsum()
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of some ids."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+
+class TokenColumns:
+    """A broadcast encoder as column functions. Null reads as empty, and bytes that are no UTF-8 as U+FFFD."""
+
+    def __init__(self, spark: SparkSession, encoder: WordwiseEncoder):
+        self._shared, self._size = share(spark, encoder), len(encoder.spellings)
+
+    def encode(self, text: Column) -> Column:
+        """The ids of a text."""
+        shared = self._shared
+        return map_texts(F.make_valid_utf8(text), lambda block: shared.value.encode(block), "array<int>")
+
+    def encode_and_check(self, text: Column) -> Column:
+        """A struct of the `ids`, and whether decoding them makes a `round_trip`."""
+        shared = self._shared
+
+        def check(block: TextBlock) -> pa.Array:
+            ids = shared.value.encode(block)
+            same = pc.equal(shared.value.decode(ids), block.cut(block.offsets))
+            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        return map_texts(F.make_valid_utf8(text), check, "ids array<int>, round_trip boolean")
+
+    def decode(self, ids: Column) -> Column:
+        """The text of some ids; null ones and those outside the vocabulary add nothing."""
+        shared, size = self._shared, self._size
+
+        def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for first in range(0, len(batch), TEXTS_PER_DECODE):
+                    yield shared.value.decode(_known(batch.slice(first, TEXTS_PER_DECODE), size)).cast(pa.binary())
+
+        listed = F.coalesce(ids.try_cast("array<int>"), F.array().cast("array<int>"))
+        return F.make_valid_utf8(F.arrow_udf(spell, "binary")(listed).cast("string"))
+
+
+def _known(ids: pa.ListArray, size: int) -> pa.ListArray:
+    flat, offsets = ids.flatten().fill_null(-1).to_numpy(), ids.offsets.to_numpy()
+    kept = np.flatnonzero((flat >= 0) & (flat < size))
+    return pa.ListArray.from_arrays(np.searchsorted(kept, offsets - offsets[0]).astype(np.int32), flat[kept])
