@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.sources.schemas import INPUT_TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(pattern), hive_partitioning=False).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern), hive_partitioning=False).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
