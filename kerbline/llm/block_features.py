@@ -20,7 +20,7 @@ PRIOR_WEIGHTS = {
     "in_densest_container": 3.0,
     "in_article": 2.0,
     "outside_the_article": -3.5,
-    "in_furniture": -12.0,
+    "in_furniture": -16.0,
 }
 
 # Tags, and words in ids, classes and roles, that mark the parts of a page around its article.

@@ -65,7 +65,7 @@ class Page(HTMLParser):
         self._open = [self.elements[0]]
         self._open_by_tag: dict[str, list[int]] = {}
         self._parts: list[tuple[str, Element]] = []
-        self.feed(_OVERLONG_NUMBER.sub("�", html.removeprefix("﻿")))
+        self.feed(_OVERLONG_NUMBER.sub("\ufffd", html.removeprefix("\ufeff")))
         self.close()
         self._end_block()
 
@@ -98,10 +98,12 @@ class Page(HTMLParser):
         self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS or tag in UNSEEN_TAGS:
-            self._close((tag,))
-        elif self._innermost((tag,)) > self.elements[self._open[-1].holder].depth:
+        in_this_block = self._innermost((tag,)) > self.elements[self._open[-1].holder].depth
+        if in_this_block or tag in BLOCK_TAGS or tag in UNSEEN_TAGS:
             self._close((tag,))
+        # Browsers break the line at these two even if nothing of the kind is open.
+        if tag in ("p", "br") and not self._open[-1].unseen:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]

@@ -34,8 +34,8 @@ class Extractor:
     """The classifier's weights in the order of `PRIOR_WEIGHTS`, and the cost in nats of parting two neighbours."""
 
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
-    adjacency: float = 1.5
-    kinship: float = 0.75
+    adjacency: float = 2.0
+    kinship: float = 1.0
 
     def main_text(self, html: str) -> str:
         """The content blocks of a page, one per line."""
