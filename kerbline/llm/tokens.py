@@ -16,7 +16,6 @@ from kerbline.llm.frames import share
 
 TOKEN = np.dtype("<i4")
 WORDS_PER_GENERATION = 300_000
-WORDS_PER_CALL = 256
 TEXTS_PER_DECODE = 512
 LONGEST_REMEMBERED_WORD = 48
 
@@ -101,7 +100,8 @@ class ByteLevelEncoder(WordwiseEncoder):
 
         # The vocabulary writes a visible Latin-1 byte as itself, and the other bytes in turn from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-        as_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
+        self._alphabet = [0x100 + hidden.index(byte) if byte in hidden else byte for byte in range(256)]
+        as_bytes = {letter: byte for byte, letter in enumerate(self._alphabet)}
         special = {token.content for token in added}
         tokens = [self.tokenizer.id_to_token(number) or "" for number in range(self.tokenizer.get_vocab_size())]
         super().__init__(
@@ -109,25 +109,31 @@ class ByteLevelEncoder(WordwiseEncoder):
         )
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
-        """Cut before each space or line feed whose predecessor is surely no white space.
+        """Some of the places where the tokenizer's own pattern splits: after a word, and around a lone line feed.
 
         Beyond ASCII, all white space is a two-byte character that opens with C2 or a three-byte one with E1 to E3.
         """
         padded = np.append(np.zeros(2, np.uint8), data)
         byte, last, second_last, third_last = data[1:], data[:-1], padded[1:-2], padded[:-3]
         after_solid = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-        return after_solid & ((byte == 0x20) | (byte == 0x0A))
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        cuts = after_solid & ((byte == 0x20) | (byte == 0x0A)) | is_letter[:-1] & ~is_letter[1:] & (byte < 0x80)
+        cuts[1:] |= cuts[:-1] & (last[1:] == 0x0A) & is_letter[2:]
+        return cuts
 
     def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # Pickling loses this setting, so it is made where the tokenizer runs.
         self.tokenizer.encode_special_tokens = True
-        ids, lengths = [], [[0]]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + WORDS_PER_CALL]]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return np.array(ids), np.concatenate(lengths).cumsum()
+        merge, ids, offsets = self.tokenizer.model.tokenize, [], [0]
+        for word in words:
+            text = word.decode()
+            if text.removeprefix(" ").isalpha():
+                # The pattern leaves such a word whole, so it goes straight to the merges, at a third of the cost.
+                ids += [token.id for token in merge(word.decode("latin-1").translate(self._alphabet))]
+            else:
+                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return np.array(ids, TOKEN), np.array(offsets)
 
 
 class TokenColumns:
