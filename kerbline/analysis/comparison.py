@@ -12,6 +12,8 @@ from kerbline.functions.keys import CAR
 from kerbline.functions.timestamps import seconds_between
 from kerbline.operators.joins import pair_join
 from kerbline.operators.neighbours import nearest_neighbours
+from kerbline.operators.rows import first_per_key
+from kerbline.sources.scratch import materialize
 
 PROFILE_STRETCHES = 10
 
@@ -46,25 +48,24 @@ def mini_sector_leaders(traces: DataFrame, mini_sectors: int) -> DataFrame:
     """The two drivers with the highest mean speed in each equal stretch of a session's lap."""
     stretch = (lap_stretch(F.col("progress"), mini_sectors) + 1).alias("mini_sector")
     speeds = traces.where("progress IS NOT NULL").groupBy(*CAR, stretch).agg(F.avg("speed").alias("speed"))
-    field = Window.partitionBy("session_id", "mini_sector").orderBy(F.desc("speed"), "driver_number")
-    whole_field = field.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = speeds.select(
-        "session_id",
-        "mini_sector",
-        F.count("*").over(whole_field).alias("driver_count"),
-        F.col("driver_number").alias("leader"),
-        F.col("speed").alias("leader_speed"),
-        F.lead("driver_number").over(field).alias("runner_up"),
-        F.lead("speed").over(field).alias("runner_up_speed"),
-        F.row_number().over(field).alias("_place"),
+    speeds = materialize(speeds, "stretch-speeds")
+    field = ["session_id", "mini_sector"]
+    best_two = F.expr("sort_array(collect_list(struct(-speed, driver_number, speed))) AS best")
+    leaders = first_per_key(speeds, field, [F.desc("speed"), "driver_number"], count=2).groupBy(*field).agg(best_two)
+    return leaders.join(speeds.groupBy(*field).agg(F.count("speed").alias("driver_count")), field).selectExpr(
+        *field,
+        "driver_count",
+        "best[0].driver_number AS leader",
+        "best[0].speed AS leader_speed",
+        "get(best, 1).driver_number AS runner_up",
+        "get(best, 1).speed AS runner_up_speed",
     )
-    return ranked.where("_place = 1").drop("_place")
 
 
 def warp_distances(traces: DataFrame) -> DataFrame:
     """How far apart the speed traces of each two drivers of a session are, after dynamic time warping."""
     laps = traces.groupBy(*CAR).agg(F.expr("sort_array(collect_list(struct(sample_idx, speed))).speed AS speeds"))
-    return pair_join(laps, ["session_id"], "driver_number").select(
+    return pair_join(materialize(laps, "speeds"), ["session_id"], "driver_number").select(
         "session_id",
         F.col("a.driver_number").alias("driver_a"),
         F.col("b.driver_number").alias("driver_b"),

@@ -92,13 +92,18 @@ def record_progression(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def in_races(rows: DataFrame, sessions: DataFrame, salt_by: str) -> DataFrame:
+    """The rows that belong to a race or a sprint."""
+    races = sessions.where("session_type IN ('RACE', 'SPRINT')").select("session_id")
+    return lookup_join(rows, races, ["session_id"], salt_by=[salt_by], how="left_semi")
+
+
 def lap_chart(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """The running order and the gap to the leader at the end of every lap of each race and sprint.
 
     A lap without a usable time ends when the car's next lap starts.
     """
-    races = sessions.where("session_type IN ('RACE', 'SPRINT')").select("session_id")
-    raced = with_lap_end(lookup_join(laps, races, ["session_id"], salt_by=["lap_number"], how="left_semi"))
+    raced = with_lap_end(in_races(laps, sessions, "lap_number"))
     # Each lap reports its own end, and its start to the lap before, so no task has to sort a car's whole race.
     reports = raced.selectExpr(
         *CAR,

@@ -1,13 +1,15 @@
 """Entry points that analyse pace, driving and the track, from the raw tables in `data_dir`."""
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analysis import comparison, driving, pace, track
+from kerbline.analysis import comparison, driving, pace, stops, track, traffic
 from kerbline.plans.laps import valid_best_laps
 from kerbline.plans.models import COMPARED_DRIVERS, Models
-from kerbline.viewer.traces import trace_fastest_laps
+from kerbline.sources.tables import TableFolder
+from kerbline.viewer.sources import TraceScope, load_traces
 
 
 def ideal_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,18 @@ def race_lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.lap_chart(models.current("laps"), models.current("sessions"))
 
 
+def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every tyre change of each race and sprint, with the time it cost and the places before and after."""
+    models = Models(spark, data_dir)
+    return stops.pit_stops(models.current("laps"), models.current("stint"), models.current("sessions"))
+
+
+def laps_in_traffic(spark: SparkSession, data_dir: str, reach: int = 500, seconds: int = 3) -> DataFrame:
+    """Measure the share of each lap spent where another car had just been, by default within 50 metres and 3 s."""
+    models = Models(spark, data_dir)
+    return traffic.traffic_shares(models.current("car_location"), models.current("laps"), reach, seconds)
+
+
 def lap_telemetry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the control feed to speed, full-throttle share and brake share per timed lap."""
     models = Models(spark, data_dir)
@@ -68,29 +82,38 @@ def slow_corner_regions(spark: SparkSession, data_dir: str, cell_size: int = 500
     return track.slow_regions(Models(spark, data_dir).telemetry(), cell_size, slow_below)
 
 
-def simplified_outline(spark: SparkSession, data_dir: str, tolerance: float = 50) -> DataFrame:
+def simplified_outline(
+    spark: SparkSession, data_dir: str, tolerance: float = 50, **scope: Unpack[TraceScope]
+) -> DataFrame:
     """Thin the path of every fastest lap for drawing, by default to within five metres."""
-    return track.simplified_paths(trace_fastest_laps(Models(spark, data_dir)), tolerance)
+    return track.simplified_paths(load_traces(spark, data_dir, **scope), tolerance)
 
 
 def lap_time_delta(
-    spark: SparkSession, data_dir: str, drivers: Sequence[int] = COMPARED_DRIVERS, steps: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    drivers: Sequence[int] = COMPARED_DRIVERS,
+    steps: int = 100,
+    **scope: Unpack[TraceScope],
 ) -> DataFrame:
     """Show how the gap between two drivers' fastest laps builds up from the start line to the finish."""
-    return comparison.time_delta(trace_fastest_laps(Models(spark, data_dir)), drivers, steps)
+    return comparison.time_delta(load_traces(spark, data_dir, drivers, **scope), drivers, steps)
 
 
-def mini_sector_leaders(spark: SparkSession, data_dir: str, mini_sectors: int = 25) -> DataFrame:
+def mini_sector_leaders(
+    spark: SparkSession, data_dir: str, mini_sectors: int = 25, **scope: Unpack[TraceScope]
+) -> DataFrame:
     """Name the quickest driver and the runner-up through each short stretch of the lap, per session."""
-    return comparison.mini_sector_leaders(trace_fastest_laps(Models(spark, data_dir)), mini_sectors)
+    return comparison.mini_sector_leaders(load_traces(spark, data_dir, **scope), mini_sectors)
 
 
-def lap_warp_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lap_warp_distance(spark: SparkSession, data_dir: str, **scope: Unpack[TraceScope]) -> DataFrame:
     """Score how differently two drivers of a session drove their fastest laps, ignoring shifts in time."""
-    return comparison.warp_distances(trace_fastest_laps(Models(spark, data_dir)))
+    return comparison.warp_distances(load_traces(spark, data_dir, **scope))
 
 
-def similar_laps(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def similar_laps(spark: SparkSession, data_dir: str, count: int = 5, **scope: Unpack[TraceScope]) -> DataFrame:
     """Suggest, for every fastest lap, the laps at its circuit that were driven most like it."""
-    models = Models(spark, data_dir)
-    return comparison.similar_laps(trace_fastest_laps(models), models["stg_sessions"], count)
+    built = scope.get("warehouse_dir")
+    sessions = TableFolder(spark, built).read("dim_sessions") if built else Models(spark, data_dir)["dim_sessions"]
+    return comparison.similar_laps(load_traces(spark, data_dir, **scope), sessions, count)

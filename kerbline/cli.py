@@ -6,14 +6,19 @@ from datetime import datetime
 
 from kerbline.catalog import all_queries
 from kerbline.ingest.fetching import RESPONSE_TABLE, run_weekly
+from kerbline.ingest.inventory import audit
 from kerbline.ingest.landing import LandingStore
 from kerbline.ingest.raw_load import load_raw_tables
 from kerbline.ingest.runs import ingest
 from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
+from kerbline.ingest.takeover import take_over
+from kerbline.merges.current import current_table
+from kerbline.merges.refresh import refreshable_mart
 from kerbline.plans.models import COMPARED_DRIVERS, Models
 from kerbline.quality.checks import CHECK_ID, run_checks
 from kerbline.quality.suite import declared_checks
 from kerbline.session import build_session
+from kerbline.sources.schemas import RAW_KEYS
 from kerbline.sources.service import HttpService
 from kerbline.sources.tables import TableFolder
 from kerbline.streaming.queries import STREAM_JOBS
@@ -35,8 +40,6 @@ def _ingest(options: Namespace) -> int:
         report = run_weekly(service, archive, store, settings, options.run_time)
     else:
         report = ingest(archive.read(RESPONSE_TABLE), store, settings, options.run_time)
-    if options.markers:
-        store.write_markers(report.units)
     print(f"{report.landed.count()} partitions landed, {report.pending.count()} still pending")
     return 1 if report.failed_runs else 0
 
@@ -52,6 +55,21 @@ def _load(options: Namespace) -> int:
     return 0
 
 
+def _audit(options: Namespace) -> int:
+    """Check the files of every partition in a landing store against its marker."""
+    states = dict(audit(LandingStore(build_session(), options.landing_dir).objects()).groupBy("state").count().collect())
+    print(", ".join(f"{count} {state}" for state, count in sorted(states.items())) or "The store is empty")
+    return 0 if set(states) <= {"complete"} else 1
+
+
+def _adopt(options: Namespace) -> None:
+    """Take over another tool's landing store: land the archive's pending partitions, and load all marked ones."""
+    spark = build_session()
+    responses = TableFolder(spark, options.archive_dir).read_or_empty(RESPONSE_TABLE)
+    folders = take_over(LandingStore(spark, options.landing_dir), responses, TableFolder(spark, options.raw_dir))
+    print(", ".join(f"{count} {state}" for state, count in sorted(folders.groupBy("state").count().collect())))
+
+
 def _build(options: Namespace) -> None:
     """Rebuild the marts from the raw tables."""
     spark = build_session()
@@ -76,6 +94,15 @@ def _stream(options: Namespace) -> None:
     job.start(options.every).awaitTermination()
 
 
+def _compact(options: Namespace) -> None:
+    """Compact the tables that merges and streams append to; those jobs may keep running."""
+    spark = build_session()
+    output = TableFolder(spark, options.output_dir)
+    streamed = (table for job in STREAM_JOBS.values() for table in job(spark, output.root, output.root).tables())
+    for table in (*(current_table(output, name) for name in RAW_KEYS), refreshable_mart(output), *streamed):
+        table.compact()
+
+
 def _query(options: Namespace) -> None:
     """Run a query and show its first rows, or with --save-to store all of them in a new folder."""
     result = all_queries()[options.name](build_session(), options.data_dir)
@@ -108,9 +135,10 @@ def _parser() -> ArgumentParser:
     weekly.add_argument("--run-time", type=datetime.fromisoformat, help="by default now, or all archived runs")
     weekly.add_argument("--lookback-days", type=int, default=DEFAULT_SETTINGS.lookback_days)
     weekly.add_argument("--drivers", type=int, nargs="+", default=DEFAULT_SETTINGS.drivers)
-    weekly.add_argument("--markers", action="store_true", help="also put a _SUCCESS file in each complete partition")
 
     add("load", _load, "--landing-dir", "--raw-dir")
+    add("audit", _audit, "--landing-dir")
+    add("adopt", _adopt, "--archive-dir", "--landing-dir", "--raw-dir")
     for name, command in (("build", _build), ("check", _check)):
         marts = add(name, command, "--raw-dir", "--warehouse-dir")
         marts.add_argument("--drivers", type=int, nargs="+", default=COMPARED_DRIVERS)
@@ -118,6 +146,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "--data-dir", "--output-dir")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="an interval such as '1 minute'")
+    add("compact", _compact, "--output-dir")
 
     query = add("query", _query, "--data-dir")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -29,10 +29,18 @@ def is_object(text: Column) -> Column:
 
 
 def object_fields(text: Column, schema: str) -> Column:
-    """The fields of a JSON object as a struct; a field that is missing or of another type is null."""
+    """The fields of a JSON object as a struct; a field that is missing or of another type is null.
+
+    The exception is a `string` field, which takes the source of any value. Read it as `variant` and use `text_of`.
+    """
     return F.from_json(text, schema, _STRICT)
 
 
+def text_of(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other value."""
+    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+
+
 def number_at(text: Column, path: str) -> Column:
     """The number at a JSON path; null for any other value, a quoted number included."""
     return F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant")).try_cast("double")

@@ -16,11 +16,15 @@ from kerbline.ingest.runs import IngestReport, ingest
 from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
 from kerbline.ingest.worklist import lookback_start, worklist
 from kerbline.operators.joins import null_safe_join
+from kerbline.sources.scratch import materialize
 from kerbline.sources.service import ANSWER, CALL, TimingService
 from kerbline.sources.tables import TableFolder
 
 RESPONSE_TABLE = "api_responses"
 
+# Answers are committed in waves of about this many, so a stop or a lost task repeats few calls.
+CALLS_PER_WAVE = 5000
+
 
 def fetch_units(units: DataFrame, service: TimingService, archive: TableFolder) -> DataFrame:
     """Make the calls that the units need and the archive has no answer to; return the whole archive."""
@@ -39,7 +43,7 @@ def run_weekly(
     run_dt = run_dt or datetime.now(UTC)
     of_this_run = F.col("run_dt") == utc_literal(run_dt)
     listing = _fetch(_listing_call(archive, run_dt, settings.lookback_days), service, archive).where(of_this_run)
-    units = worklist(listing, settings).join(store.manifest(listing), "prefix", "left_anti")
+    units = materialize(worklist(listing, settings).where(~store.is_complete(F.col("prefix"))), "unmarked")
 
     def fetch(endpoints: Sequence[str]) -> DataFrame:
         return fetch_units(units.where(F.col("endpoint").isin(*endpoints)), service, archive).where(of_this_run)
@@ -60,8 +64,12 @@ def _listing_call(archive: TableFolder, run_dt: datetime, lookback_days: int) ->
 
 def _fetch(calls: DataFrame, service: TimingService, archive: TableFolder) -> DataFrame:
     stored = archive.read_or_empty(RESPONSE_TABLE)
-    answers = service.answer(null_safe_join(calls, stored.select(*CALL), CALL, "left_anti"))
+    unanswered = null_safe_join(calls, stored.select(*CALL), CALL, "left_anti")
+    waves = unanswered.count() // CALLS_PER_WAVE + 1
+    dealt = materialize(unanswered.withColumn("wave", F.pmod(F.xxhash64(*CALL), F.lit(waves))), "calls", ["wave"])
     last_id = stored.agg(F.max("response_id")).first()[0] or 0
-    response_id = (F.monotonically_increasing_id() + last_id + 1).alias("response_id")
-    archive.append(RESPONSE_TABLE, answers.select(response_id, *CALL, *ANSWER), **BULKY_ROWS)
+    for wave in range(waves):
+        answers = service.answer(dealt.where(F.col("wave") == wave))
+        response_id = (F.monotonically_increasing_id() * waves + wave + last_id + 1).alias("response_id")
+        archive.append(RESPONSE_TABLE, answers.select(response_id, *CALL, *ANSWER), **BULKY_ROWS)
     return archive.read(RESPONSE_TABLE)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.json_text import is_object, object_fields
-from kerbline.ingest.landing import MARKER_NAME
-
-DATA_FILE_NAME = r"^part-\d{5}\.parquet\z"
+from kerbline.ingest.store_files import DATA_FILE_NAME, MARKER_NAME
 
 _STATE = """CASE WHEN NOT has_marker THEN 'unfinished'
                  WHEN marker_parts IS NULL THEN 'bad_marker'
@@ -22,7 +20,7 @@ def folder_contents(objects: DataFrame) -> DataFrame:
         .withColumn("name", F.substring_index("object_key", "/", -1))
         .withColumns({
             "prefix": F.expr("left(object_key, length(object_key) - length(name))"),
-            "is_data": F.col("name").rlike(DATA_FILE_NAME),
+            "is_data": F.col("name").rlike(rf"^{DATA_FILE_NAME}\z"),
             "is_marker": F.col("name") == MARKER_NAME,
         })
         .withColumn("claim", F.when(F.col("is_marker") & is_object(F.col("body")), claim))
@@ -59,8 +57,17 @@ def unmarked_units(units: DataFrame, objects: DataFrame) -> DataFrame:
 def restart_actions(units: DataFrame, objects: DataFrame, manifest: DataFrame) -> DataFrame:
     """What became of each unit's partition, given the objects before a restart and the manifest after it."""
     before = folder_contents(objects).select("prefix", "has_marker")
-    after = manifest.select("prefix", "record_count", "part_count", "completed_at")
+    new = manifest.join(marked_prefixes(objects), "prefix", "left_anti")
+    after = new.select("prefix", "record_count", "part_count", "completed_at")
     action = """CASE WHEN has_marker THEN 'skipped' WHEN completed_at IS NULL THEN 'pending'
                      WHEN NOT has_marker THEN 'rewritten' ELSE 'written' END"""
     known = units.select("prefix").distinct().join(before, "prefix", "left").join(after, "prefix", "left")
     return known.selectExpr("prefix", f"{action} AS action", "record_count", "part_count", "completed_at")
+
+
+def takeover_states(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each folder with files, given the listings before and after a store was taken over."""
+    inherited = folder_contents(before).selectExpr("prefix", "has_marker AS was_marked")
+    state = """CASE WHEN was_marked THEN 'adopted' WHEN NOT has_marker THEN 'unfinished'
+                    WHEN NOT was_marked THEN 'rewritten' ELSE 'written' END"""
+    return folder_contents(after).join(inherited, "prefix", "left").selectExpr("prefix", f"{state} AS state")

@@ -1,168 +1,171 @@
-"""The landing store: one Parquet folder per partition, and a manifest of the partitions that are complete.
+"""The landing store: per partition a folder of numbered Parquet files, and a marker once they are all there.
 
-Data is always written first and the manifest last, and readers trust only what the manifest lists. A job can
-therefore stop at any point: the next one finds the partition unlisted and writes it again from scratch.
+A partition is complete exactly when it has its marker, whoever wrote it, and readers trust no other. A job can
+therefore stop at any point: the next one finds the partition unmarked and writes it again. Folders are probed,
+listed, written and read by tasks, so no list of files ever reaches one machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from kerbline.functions.timestamps import iso_text, iso_week
+from kerbline.functions.json_text import is_object, object_fields
+from kerbline.functions.timestamps import iso_text, parse_utc
 from kerbline.ingest.responses import ANY_JSON, RECORD_FIELDS, typed_records
 from kerbline.ingest.settings import DIMENSION_ENDPOINTS, FACT_ENDPOINTS
+from kerbline.ingest.store_files import MARKER_NAME, StoreFiles, as_json, conform
 from kerbline.ingest.worklist import PARTITION, WEEK
-from kerbline.operators.rows import first_per_key, use_all_cores
+from kerbline.operators.rows import spread, use_all_cores
 from kerbline.session import run_together
 from kerbline.sources import files
-from kerbline.sources.schemas import TIMESTAMP, Columns
-from kerbline.sources.scratch import scratch_path
-from kerbline.sources.tables import TableFolder, read_folders, write_partitions
+from kerbline.sources.schemas import INPUT_TABLES, TIMESTAMP, ddl
+from kerbline.sources.scratch import materialize, scratch_path
+from kerbline.sources.tables import TableFolder
 
-MARKER_NAME = "_SUCCESS"
+RECORDS_PER_TASK = 2_000_000
 
-# Files that the store wrote appear only once they are whole. What other writers left may be torn, and is not opened.
-OWN_FILES = "part-*.snappy.parquet"
-
-# Up to this many new partitions are looked at one by one; beyond it, listing their whole weeks is quicker.
-FEW_PARTITIONS = 100
-
-MANIFEST_COLUMNS = {
-    "endpoint": "string",
-    "year": "bigint",
-    "ingestion_week": "string",
-    "session_key": "bigint",
-    "driver_number": "bigint",
-    "prefix": "string",
-    "status": "string",
-    "part_count": "bigint",
-    "record_count": "bigint",
-    "completed_at": TIMESTAMP,
-    "response_id": "bigint",
-}
+_OBJECT = {name: kind for name, kind in INPUT_TABLES["landing_objects"].items() if name != "object_key"}
+_LEVEL_TYPES = dict(zip(PARTITION, ("string", "bigint", "string", "bigint", "bigint")))
+_PREFIX = r"^endpoint=(\w+)/year=(\d+)/ingestion_week=([^/]+)/session_key=(-?\d+)/(?:driver_number=(-?\d+)/)?\z"
+_MARKER_BODY = "status string, part_count bigint, record_count bigint, completed_at string"
 
 
 @dataclass(frozen=True)
 class LandingStore:
-    """Partitions lie at `<root>/<prefix>`. Only one job may write to a store at a time."""
+    """Partitions lie at `<root>/<prefix>`. Only one job may write to a store at a time.
+
+    Tasks reach the files through Arrow, which takes credentials from their environment and not from the session's
+    Hadoop settings. Where that is not enough, pass an Arrow `file_system`; `root` is then a path within it.
+    """
 
     spark: SparkSession
     root: str
+    file_system: fs.FileSystem | None = None
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> LandingStore:
         """The store at `root`, or an empty one in the shared scratch space if no root is given."""
         return cls(spark, root or scratch_path(spark, "landing"))
 
-    def manifest(self, runs: DataFrame | None = None) -> DataFrame:
-        """One row per complete partition; given rows with a `run_dt`, only from the week of the first run on.
+    @property
+    def files(self) -> StoreFiles:
+        """The store as a task sees it."""
+        if self.file_system is not None:
+            return StoreFiles(self.file_system, self.root)
+        return StoreFiles(*fs.FileSystem.from_uri(files.full_uri(self.spark, self.root).replace("s3a://", "s3://", 1)))
 
-        If an earlier response arrived late and replaced a partition, its row counts.
-        """
-        recorded = TableFolder(self.spark, self.root).read_or_empty("manifest", MANIFEST_COLUMNS)
-        if runs is not None:
-            recorded = recorded.where(F.col("ingestion_week") >= runs.select(iso_week(F.min("run_dt"))).scalar())
-        return first_per_key(recorded, ["prefix"], ["completed_at", "response_id"])
+    def objects(self) -> DataFrame:
+        """The listing of all files, with the rows of each data file and the body of each marker."""
+        listed = self._file_keys().withColumn("object", self._describe(F.col("object_key")))
+        return listed.where("object IS NOT NULL").select("object_key", "object.*")
 
-    def land(self, partitions: DataFrame, answers: Callable[[str], DataFrame], max_rows_per_file: int) -> None:
-        """Replace whatever the partitions hold, dimensions before facts, and then record them as complete.
+    def markers(self, partitions: DataFrame | None = None) -> DataFrame:
+        """The markers of the whole store, or of partitions given by their `prefix`, for which nothing is listed.
 
-        `partitions` has one row each, with the `run_dt` and `response_id` that land it, and `answers` gives an
-        endpoint's rows with their `records`. One task parses a response and writes its files, so records are never
-        shuffled and only a partition's last file is short.
+        What cannot be read from a marker's body is null.
         """
-        folders = self._week_folders(partitions)
+        if partitions is None:
+            keys = self._file_keys().where(F.col("object_key").endswith(f"/{MARKER_NAME}"))
+        else:
+            keys = partitions.selectExpr(f"prefix || '{MARKER_NAME}' AS object_key").distinct()
+        found = keys.withColumn("object", self._describe(F.col("object_key"))).where("object IS NOT NULL")
+        body = F.col("object.body")
+        said = found.withColumn("said", F.when(is_object(body), object_fields(body, _MARKER_BODY)))
+        shown = said.selectExpr("object_key AS marker_key", "said.*", "object.body", "object.modified_at AS marked_at")
+        return shown.withColumnRenamed("completed_at", "completed_at_text")
+
+    def manifest(self, partitions: DataFrame | None = None) -> DataFrame:
+        """One row per complete partition, of the whole store or among those given, as their `markers` stand now."""
+        prefix = F.expr(f"left(marker_key, length(marker_key) - {len(MARKER_NAME)})")
+        marked = self.markers(partitions).withColumn("prefix", prefix).where(F.col("prefix").rlike(_PREFIX))
+        levels = (
+            F.regexp_extract("prefix", _PREFIX, group).try_cast(kind).alias(level)
+            for group, (level, kind) in enumerate(_LEVEL_TYPES.items(), 1)
+        )
+        completed_at = parse_utc(F.col("completed_at_text")).alias("completed_at")
+        return marked.select(*levels, "prefix", "status", "part_count", "record_count", completed_at, "marked_at")
 
-        def write(endpoint: str) -> None:
-            self._write(answers(endpoint), endpoint, folders[endpoint], max_rows_per_file)
+    def is_complete(self, prefix: Column) -> Column:
+        """Whether a partition has its marker, whatever that says."""
+        return self._describe(F.concat(prefix, F.lit(MARKER_NAME))).isNotNull()
 
-        for endpoints in (DIMENSION_ENDPOINTS, FACT_ENDPOINTS):
-            run_together(self.spark, [partial(write, endpoint) for endpoint in endpoints if endpoint in folders])
-        if folders:
-            self._complete(partitions, [week for weeks in folders.values() for week in weeks])
+    def response_id(self, prefix: Column) -> Column:
+        """The response that a partition was landed from; null if another writer landed it."""
+        return _ask(self.files.response_id, prefix, "bigint")
 
-    def read(self, endpoints: Sequence[str], manifest: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The records of complete partitions by endpoint, with their `completed_at`; other files are ignored.
+    def land(
+        self, partitions: DataFrame, answers: Callable[[str], DataFrame], max_rows_per_file: int, supersede: bool = False
+    ) -> None:
+        """Write and mark partitions, dimensions before facts. Marked ones stay as they are, unless to `supersede`.
 
-        A record's own field is called `record_<name>` where a folder level has its name. Pass some rows of the
-        manifest to read only those partitions; no other week is then listed.
+        `partitions` has one row each, and `answers` gives an endpoint's rows with their `prefix`, `run_dt`,
+        `response_id` and `records`. One task parses a response and writes its files, so records are never shuffled.
         """
-        wanted = (self.manifest() if manifest is None else manifest).where(F.col("endpoint").isin(*endpoints))
-        folders = self._week_folders(wanted)
+        write_all = partial(_write_partitions, self.files, max_rows_per_file, supersede)
 
-        def completed(endpoint: str) -> DataFrame:
-            paths = _session_folders(folders.get(endpoint, []))
-            options = {"basePath": self._endpoint_root(endpoint), "pathGlobFilter": OWN_FILES}
-            rows = read_folders(self.spark, paths, _landed_columns(endpoint), **options)
-            listed = wanted.where(F.col("endpoint") == endpoint).select(*_levels(endpoint), "completed_at")
-            return rows.join(listed, _levels(endpoint))
-
-        with files.batched_listing(self.spark):
-            return dict(zip(endpoints, run_together(self.spark, [partial(completed, name) for name in endpoints])))
+        def write(endpoint: str) -> None:
+            dated = answers(endpoint).withColumn("completed_at", iso_text(F.col("run_dt")))
+            records = typed_records(dated, endpoint, keep=["prefix", "response_id", "completed_at"])
+            records.drop("record_index").mapInArrow(write_all, "prefix string").write.format("noop").mode("append").save()
 
-    def markers(self, partitions: DataFrame | None = None) -> DataFrame:
-        """One JSON marker per complete partition, of the whole store or among those given by their `prefix`."""
-        listed = self.manifest() if partitions is None else self.manifest().join(partitions, "prefix", "left_semi")
-        dated = listed.withColumn("completed_at", iso_text(F.col("completed_at")))
-        return dated.selectExpr(
-            f"prefix || '{MARKER_NAME}' AS marker_key",
-            "part_count",
-            "record_count",
-            "completed_at AS completed_at_text",
-            "to_json(struct(status, part_count, record_count, completed_at)) AS body",
-        )
+        due = {endpoint for (endpoint,) in partitions.select("endpoint").distinct().collect()}
+        for endpoints in (DIMENSION_ENDPOINTS, FACT_ENDPOINTS):
+            run_together(self.spark, [partial(write, endpoint) for endpoint in endpoints if endpoint in due])
 
-    def write_markers(self, partitions: DataFrame | None = None) -> None:
-        """Put each of the `markers` in its partition's folder, for loaders that cannot read the manifest.
+    def read(self, endpoints: Sequence[str], manifest: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The records of complete partitions in one schema per endpoint, with `completed_at` and their `object_key`.
 
-        Spark's writers cannot name a file, so the tasks store these through Arrow's file systems.
+        A record's own field is called `record_<name>` where a folder level has its name. Pass some stored rows of
+        the manifest to read only those partitions.
         """
-        root = files.full_uri(self.spark, self.root).replace("s3a://", "s3://", 1)
-        self.markers(partitions).select("marker_key", "body").foreachPartition(partial(_put_markers, root))
-
-    def _write(self, answers: DataFrame, endpoint: str, weeks: Sequence[str], max_rows_per_file: int) -> None:
-        folder, levels = self._endpoint_root(endpoint), _levels(endpoint)
-        if len(weeks) == 1:
-            # A regular run opens a new week. Aimed at that folder, the write has nothing to replace.
-            folder, levels = weeks[0], [level for level in levels if level not in WEEK]
-        fields = [f"fields.{name} AS {_landed_name(name, endpoint)}" for name in RECORD_FIELDS[endpoint]]
-        records = typed_records(answers, endpoint, keep=levels).selectExpr(*fields, *levels)
-        write_partitions(records, folder, levels, maxRecordsPerFile=max_rows_per_file, compression="snappy")
-
-    def _complete(self, partitions: DataFrame, weeks: Sequence[str]) -> None:
-        """Enter written partitions in the manifest, with the numbers of files and rows found in their folders."""
-        named = [f"{self.root}/{prefix}" for (prefix,) in partitions.select("prefix").take(FEW_PARTITIONS + 1)]
-        reader = self.spark.read.schema(StructType()).options(recursiveFileLookup=True, pathGlobFilter=OWN_FILES)
-        with files.batched_listing(self.spark):
-            landed = reader.parquet(*(named if len(named) <= FEW_PARTITIONS else _session_folders(weeks)))
-        counts = (
-            landed.groupBy("_metadata.file_path")
-            .count()
-            .groupBy(F.regexp_extract("file_path", ".*/(endpoint=.*/)", 1).alias("prefix"))
-            .agg(F.count("*").alias("part_count"), F.sum("count").alias("record_count"))
-        )
-        entries = partitions.selectExpr(
-            *PARTITION, "prefix", "response_id", "'complete' AS status", "run_dt AS completed_at"
-        )
-        TableFolder(self.spark, self.root).append("manifest", entries.join(counts, "prefix").select(*MANIFEST_COLUMNS))
-
-    def _week_folders(self, partitions: DataFrame) -> dict[str, list[str]]:
-        """The folders of the weeks that the partitions belong to, by endpoint."""
-        folders: dict[str, list[str]] = {}
-        for endpoint, year, week in partitions.select("endpoint", *WEEK).distinct().collect():
-            folder = f"{self._endpoint_root(endpoint)}/year={year}/ingestion_week={week}"
-            folders.setdefault(endpoint, []).append(folder)
-        return folders
-
-    def _endpoint_root(self, endpoint: str) -> str:
-        return f"{self.root}/endpoint={endpoint}"
+        wanted = materialize(self.manifest(), "manifest") if manifest is None else manifest
+        sizes = wanted.groupBy("endpoint").agg(F.count("*"), F.sum("record_count")).collect()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = {name: min(count, max(cores, (records or 0) // RECORDS_PER_TASK)) for name, count, records in sizes}
+        return {
+            name: self._records(wanted.where(F.col("endpoint") == name).repartition(tasks.get(name, 1), "prefix"), name)
+            for name in endpoints
+        }
+
+    def _records(self, partitions: DataFrame, endpoint: str) -> DataFrame:
+        """Other writers store times as text, so each time is also read as that and parsed here."""
+        fields, levels = RECORD_FIELDS[endpoint], _levels(endpoint)
+        times = [name for name, kind in fields.items() if kind == TIMESTAMP]
+        sources = {f"record_{name}" if name in levels else name: (name, kind) for name, kind in fields.items()}
+        sources |= {f"{name}_text": (name, "string") for name in times}
+        readers = {
+            column: partial(as_json, name=name) if kind == ANY_JSON else partial(conform, name=name, kind=_arrow(kind))
+            for column, (name, kind) in sources.items()
+        }
+        given = partitions.select("prefix", *levels, "completed_at")
+        columns = {column: "string" if kind == ANY_JSON else kind for column, (_, kind) in sources.items()}
+        columns |= {**dict(given.drop("prefix").dtypes), "object_key": "string"}
+        rows = given.mapInArrow(partial(_read_partitions, self.files, readers), ddl(columns))
+        parsed = {name: F.coalesce(name, parse_utc(F.col(f"{name}_text"))) for name in times}
+        return rows.withColumns(parsed).drop(*(f"{name}_text" for name in times))
+
+    def _file_keys(self) -> DataFrame:
+        """Walk down to the weeks, deal those out to find their sessions, and deal those out to find the files."""
+        walk = partial(_descend, self.files)
+        top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS object_key")
+        keys = top.mapInArrow(partial(walk, 1 + len(WEEK)), top.schema)
+        for levels in (1, float("inf")):
+            keys = spread(keys, "object_key").mapInArrow(partial(walk, levels), top.schema)
+        return keys
+
+    def _describe(self, key: Column) -> Column:
+        return _ask(self.files.describe, key, ddl(_OBJECT))
 
 
 def write_numbered_parts(responses: DataFrame, endpoint: str, folder: TableFolder, max_rows: int) -> DataFrame:
@@ -181,25 +184,58 @@ def _levels(endpoint: str) -> list[str]:
     return [*WEEK, "session_key"] if endpoint in DIMENSION_ENDPOINTS else [*WEEK, "session_key", "driver_number"]
 
 
-def _session_folders(weeks: Sequence[str]) -> list[str]:
-    """Paths to the weeks' sessions that Spark lists in a single job; given the weeks, it would start one for each."""
-    return [f"{week}/session_key=*" for week in weeks] if len(weeks) > 1 else list(weeks)
+def _arrow(kind: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(kind))
+
+
+def _ask(question: Callable[[str], object], key: Column, returns: str) -> Column:
+    """The store's answer for each key. The store can change, so the optimizer must not ask twice."""
+    kind = _arrow(returns)
 
+    def answer(keys: pa.Array) -> pa.Array:
+        return pa.array(map(question, keys.to_pylist()), kind)
 
-def _landed_name(field: str, endpoint: str) -> str:
-    return f"record_{field}" if field in _levels(endpoint) else field
+    return F.arrow_udf(answer, returns).asNondeterministic()(key)
 
 
-def _landed_columns(endpoint: str) -> Columns:
-    fields = {
-        _landed_name(name, endpoint): "string" if kind == ANY_JSON else kind
-        for name, kind in RECORD_FIELDS[endpoint].items()
-    }
-    return {**fields, **{level: MANIFEST_COLUMNS[level] for level in _levels(endpoint)}}
+def _descend(store: StoreFiles, levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        below = [found for key in batch["object_key"].to_pylist() for found in store.keys(key, levels)]
+        yield pa.record_batch([below], batch.schema)
 
 
-def _put_markers(root: str, markers: Iterable[Row]) -> None:
-    file_system, folder = fs.FileSystem.from_uri(root)
-    for key, body in markers:
-        with file_system.open_output_stream(f"{folder}/{key}") as marker:
-            marker.write(body.encode())
+def _read_partitions(
+    store: StoreFiles, readers: dict[str, Callable], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, prefix in enumerate(batch["prefix"].to_pylist()):
+            for key, records in store.records(prefix):
+                origin = {name: batch[name][row] for name in batch.column_names[1:]} | {"object_key": key}
+                columns = {name: read(records) for name, read in readers.items()}
+                yield pa.record_batch(columns | {name: pa.repeat(value, len(records)) for name, value in origin.items()})
+
+
+def _write_partitions(
+    store: StoreFiles, max_rows: int, supersede: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A partition's records arrive together and in order, so only one file's worth is ever held."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["prefix"]).run_ends.to_pylist()])
+    )
+    by_partition = groupby(runs, lambda run: [run[name][0].as_py() for name in ("prefix", "response_id", "completed_at")])
+    for (prefix, response_id, completed_at), own in by_partition:
+        records = (pa.Table.from_struct_array(run["fields"]) for run in own)
+        store.land(prefix, _in_parts(records, max_rows), response_id, completed_at, supersede)
+        yield pa.record_batch({"prefix": [prefix]})
+
+
+def _in_parts(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
+    held = None
+    for table in tables:
+        held = table if held is None else pa.concat_tables([held, table])
+        while len(held) > size:
+            yield held[:size]
+            held = held[size:]
+    yield held

@@ -17,12 +17,14 @@ from kerbline.ingest.raw_load import load_raw_tables, split_results, write_raw_t
 from kerbline.ingest.responses import RECORD_FIELDS, classify, typed_records, validated
 from kerbline.ingest.runs import ingest
 from kerbline.ingest.settings import DEFAULT_SETTINGS, DIMENSION_ENDPOINTS, IngestSettings
+from kerbline.ingest.store_files import DATA_FILE_NAME, MARKER_NAME
 from kerbline.ingest.worklist import WEEK
 from kerbline.operators.rows import stack, use_all_cores
 from kerbline.plans.queries import fct_fastest_lap
 from kerbline.plans.staging import QUALIFYING_TIMES
 from kerbline.session import run_together
 from kerbline.sources.schemas import RAW_TABLES
+from kerbline.sources.scratch import materialize
 from kerbline.sources.service import CALL, RecordedService, TimingService
 from kerbline.sources.tables import TableFolder
 
@@ -99,7 +101,7 @@ def incremental_ingest(
     run_dt: datetime | None = None,
 ) -> DataFrame:
     """Land the run at `run_dt`, or all runs, and return the manifest of complete partitions."""
-    return _landed(spark, data_dir, landing_dir, settings, run_dt).manifest().drop("response_id")
+    return _landed(spark, data_dir, landing_dir, settings, run_dt).manifest().drop("marked_at")
 
 
 def ingest_dimensions(
@@ -129,16 +131,33 @@ def ingest_restart(
     responses, objects = _responses(spark, data_dir), _objects(spark, data_dir)
     store = LandingStore.for_output(spark, landing_dir)
     report = ingest(responses, store, settings, complete_elsewhere=inventory.marked_prefixes(objects))
-    return inventory.restart_actions(report.units, objects, store.manifest())
+    return inventory.restart_actions(report.units, objects, store.manifest(report.units))
 
 
 def completion_markers(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None, settings: IngestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Land all runs, then put a JSON marker in the folder of every complete partition; return the markers."""
+    """Land all runs, and read back the JSON marker that each complete partition has in its folder."""
+    return _landed(spark, data_dir, landing_dir, settings).markers().drop("status", "marked_at")
+
+
+def ingest_marked_store(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, settings: IngestSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Land all runs, then list the store's data files and markers, each with the audited state of its partition."""
     store = _landed(spark, data_dir, landing_dir, settings)
-    store.write_markers()
-    return store.markers()
+    is_ours = F.col("object_key").rlike(rf"(^|/)({DATA_FILE_NAME}|{MARKER_NAME})\z")
+    objects = materialize(store.objects().where(is_ours), "objects")
+    manifest = materialize(store.manifest(inventory.marked_prefixes(objects)), "manifest")
+    feeds = stack(rows.select("object_key", "date") for rows in store.read(["car_data", "location"], manifest).values())
+    said = ("part_count", "record_count", "completed_at")
+    return (
+        objects.withColumn("prefix", F.regexp_extract("object_key", "^.*/", 0))
+        .join(feeds.groupBy("object_key").agg(F.min("date").alias("min_date")), "object_key", "left")
+        .join(manifest.selectExpr(f"prefix || '{MARKER_NAME}' AS object_key", *said), "object_key", "left")
+        .join(inventory.audit(objects), "prefix", "left")
+        .select("object_key", "row_count", "min_date", *said, "state")
+    )
 
 
 def bounded_parts(

@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from kerbline.functions.json_text import number_at
 from kerbline.ingest.landing import LandingStore
 from kerbline.ingest.responses import RAW_TABLE_OF
-from kerbline.ingest.worklist import WEEK
+from kerbline.ingest.settings import DIMENSION_ENDPOINTS
+from kerbline.ingest.worklist import PARTITION, WEEK, folder_prefix
+from kerbline.operators.rows import stack
 from kerbline.plans.staging import QUALIFYING_TIMES
 from kerbline.session import run_together
-from kerbline.sources.schemas import RAW_TABLES
+from kerbline.sources.schemas import RAW_TABLES, TIMESTAMP
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import TableFolder
 
 LEDGER = "loaded_partitions"
-LEDGER_COLUMNS = {"prefix": "string", "response_id": "bigint"}
+LEDGER_COLUMNS = {"prefix": "string", "marked_at": TIMESTAMP}
 
 THIRD_PRACTICE = "PRACTICE 3"
 
+# The reading of each feed whose sum shows that its values were loaded.
+_READINGS = {"car_telemetry": "speed", "car_location": "x"}
+
 
 def load_raw_tables(store: LandingStore, raw: TableFolder) -> DataFrame:
     """Bring the raw tables up to date with the store, and return the partitions that were new to them.
@@ -29,7 +34,7 @@ def load_raw_tables(store: LandingStore, raw: TableFolder) -> DataFrame:
     whole, and a ledger then notes its partitions, so neither a rerun nor a stop in between adds rows.
     """
     ledger = raw.read_or_empty(LEDGER, LEDGER_COLUMNS).withColumn("is_loaded", F.lit(True))
-    known = store.manifest().join(ledger, list(LEDGER_COLUMNS), "left")
+    known = materialize(store.manifest().join(ledger, list(LEDGER_COLUMNS), "left"), "manifest")
     grown_weeks = known.where("is_loaded IS NULL").select(*WEEK).distinct()
     due = materialize(known.join(grown_weeks, list(WEEK), "left_semi"), "due")
 
@@ -41,6 +46,25 @@ def load_raw_tables(store: LandingStore, raw: TableFolder) -> DataFrame:
     return new
 
 
+def loaded_partitions(raw: TableFolder) -> DataFrame:
+    """What the raw tables hold of each partition: its rows, and of a feed the first time and a sum of readings."""
+    endpoints = {table: endpoint for endpoint, table in RAW_TABLE_OF.items()}
+
+    def by_partition(table: str) -> DataFrame:
+        endpoint, reading = endpoints.get(table, "session_result"), _READINGS.get(table)
+        return raw.read(table, {**RAW_TABLES[table], "landing_week": "string"}).selectExpr(
+            f"'{endpoint}' AS endpoint",
+            *(f"split_part(landing_week, '_', {place}) AS {level}" for place, level in enumerate(WEEK, 1)),
+            "session_key",
+            *([] if endpoint in DIMENSION_ENDPOINTS else ["driver_number"]),
+            *(["date", f"{reading} AS reading"] if reading else []),
+        )
+
+    totals = ("count(*) AS loaded_rows", "min(date) AS min_date", "try_sum(reading) AS reading_sum")
+    counted = stack(map(by_partition, RAW_TABLES)).groupBy(*PARTITION).agg(*map(F.expr, totals))
+    return counted.withColumn("prefix", folder_prefix()).drop(*PARTITION)
+
+
 def split_results(results: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
     """Route landed results to their raw table: third practice has one time, and qualifying a list of three."""
     session = [*WEEK, "session_key"]

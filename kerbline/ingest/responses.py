@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.json_text import array_elements, object_fields
+from kerbline.functions.json_text import array_elements, object_fields, text_of
 from kerbline.functions.timestamps import parse_utc
 from kerbline.ingest.settings import DIMENSION_ENDPOINTS
-from kerbline.operators.rows import use_all_cores
+from kerbline.operators.joins import null_safe_join
+from kerbline.operators.rows import leaves_cores_idle, spread
 from kerbline.sources.schemas import RAW_TABLES, TIMESTAMP, Columns, ddl
 from kerbline.sources.scratch import materialize
+from kerbline.sources.service import CALL
 
 # The raw table that an endpoint feeds. Results are missing here because they feed one of two.
 RAW_TABLE_OF = {
@@ -56,12 +58,20 @@ def classify(responses: DataFrame) -> DataFrame:
     })
 
 
-def validated(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """The classified responses of some endpoints, stored by endpoint.
+def refusals(responses: DataFrame) -> DataFrame:
+    """The classified responses that their status alone shows to be errors; no payload is read."""
+    return classify(responses.where(f"({_ANSWERED}) IS NOT TRUE").withColumn("payload", F.lit(None).cast("string")))
 
-    This is the only pass over all payloads: planning then reads none, and each endpoint reads its own.
+
+def validated(responses: DataFrame, endpoints: Sequence[str], calls: DataFrame | None = None) -> DataFrame:
+    """The classified responses of some endpoints, or only those to some `calls`, stored by endpoint.
+
+    This is the only pass over their payloads: planning then reads none, and each endpoint reads its own.
     """
-    wanted = use_all_cores(responses.where(F.col("endpoint").isin(*endpoints)), "response_id")
+    scan = responses.where(F.col("endpoint").isin(*endpoints))
+    wanted = scan if calls is None else null_safe_join(scan, calls.select(*CALL), CALL, "left_semi")
+    if leaves_cores_idle(scan):
+        wanted = spread(wanted, "response_id")
     return materialize(classify(wanted), "validated", partition_by=["endpoint"], **BULKY_ROWS)
 
 
@@ -73,8 +83,8 @@ def record_texts(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
 def read_fields(records: DataFrame, endpoint: str) -> DataFrame:
     """Add the struct `fields`: the record read with its endpoint's schema. What cannot be read is null."""
     fields = RECORD_FIELDS[endpoint]
-    as_sent = {name: "string" if kind == TIMESTAMP else kind for name, kind in fields.items()}
-    readers = {TIMESTAMP: parse_utc, ANY_JSON: F.to_json}
+    as_sent = {name: {TIMESTAMP: "string", "string": ANY_JSON}.get(kind, kind) for name, kind in fields.items()}
+    readers = {TIMESTAMP: parse_utc, "string": text_of, ANY_JSON: F.to_json}
     typed = [
         readers[kind](F.col(f"fields.{name}")).alias(name) if kind in readers else f"fields.{name}"
         for name, kind in fields.items()

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.timestamps import utc_literal
 from kerbline.ingest.landing import LandingStore
-from kerbline.ingest.responses import validated
+from kerbline.ingest.responses import refusals, validated
 from kerbline.ingest.settings import DEFAULT_SETTINGS, DIMENSION_ENDPOINTS, IngestSettings
 from kerbline.ingest.worklist import PARTITION, worklist
 from kerbline.operators.joins import null_safe_join
 from kerbline.operators.rows import first_per_key, spread
+from kerbline.session import run_together
 from kerbline.sources.scratch import materialize
 from kerbline.sources.service import CALL
 
@@ -25,9 +26,10 @@ log = logging.getLogger(__name__)
 class IngestReport:
     """What an ingestion job did and could not do.
 
-    `failed_runs` holds the times of runs that landed nothing because a dimension call failed, and
-    `failed_calls` every response that was an error. `units` is the work list of the other runs. Of its
-    partitions, `landed` are those that this job completed, and `pending` those that still lack a good response.
+    `failed_runs` holds the times of runs that landed nothing because a dimension call failed. `failed_calls` holds
+    the responses that were errors; a fact's body is examined only if its partition was open. `units` is the work
+    list of the other runs. Of its partitions, `landed` are those that this job completed, and `pending` those that
+    still lack a good response.
     """
 
     failed_runs: list[datetime]
@@ -48,28 +50,33 @@ def ingest(
 
     Catching up gives the same store as running each in time order: a partition belongs to the earliest run that
     has a good response for it, so all runs can be settled in one pass. `complete_elsewhere` names the `prefix`
-    of partitions that count as complete although the manifest does not list them.
+    of partitions that count as complete although the store has no marker for them.
+
+    The work is planned from the dimensions and the markers, so only facts that are due are parsed.
     """
+    responses = responses.where(F.col("endpoint").isin(*DIMENSION_ENDPOINTS, *settings.fact_endpoints))
     if run_dt is not None:
         responses = responses.where(F.col("run_dt") == utc_literal(run_dt))
-    responses = validated(responses, DIMENSION_ENDPOINTS + settings.fact_endpoints)
-    failed_calls = responses.where("outcome = 'error'").select("response_id", *CALL, "reason", "error", "fails_run")
-    failed_runs = _report_failures(failed_calls)
-
-    units = worklist(responses, settings).where(~F.col("run_dt").isin(*map(utc_literal, failed_runs)))
-    complete = store.manifest(responses).select("prefix")
-    if complete_elsewhere is not None:
-        complete = complete.union(complete_elsewhere.select("prefix"))
-    due = materialize(_first_good_answers(units.join(complete, "prefix", "left_anti"), responses), "due")
+    dimensions = validated(responses, DIMENSION_ENDPOINTS)
+    failed_runs = sorted(run for (run,) in dimensions.where("fails_run").select("run_dt").distinct().collect())
+
+    units = worklist(dimensions, settings).where(~F.col("run_dt").isin(*map(utc_literal, failed_runs)))
+    unknown = units if complete_elsewhere is None else units.join(complete_elsewhere, "prefix", "left_anti")
+    unmarked = materialize(spread(unknown, "prefix").where(~store.is_complete(F.col("prefix"))), "unmarked")
+    answers = dimensions.unionByName(validated(responses, settings.fact_endpoints, unmarked))
+    due = materialize(_first_good_answers(unmarked, answers), "due")
     landing, pending = due.where("response_id IS NOT NULL"), due.where("response_id IS NULL")
 
-    store.land(landing, partial(_with_records, landing, responses), settings.max_rows_per_file)
+    errors = refusals(responses).unionByName(answers.where("reason = 'not_a_list'"))
+    failed_calls = errors.select("response_id", *CALL, "reason", "error", "fails_run")
+    land = partial(store.land, landing, partial(_with_records, landing, answers), settings.max_rows_per_file)
+    run_together(store.spark, [land, partial(_log_failures, failed_calls)])
     partitions = (rows.select(*PARTITION, "prefix") for rows in (units, landing, pending))
     return IngestReport(failed_runs, failed_calls, *partitions)
 
 
-def _report_failures(failed_calls: DataFrame) -> list[datetime]:
-    """Log one line per run that had errors, and return the runs that they make fail."""
+def _log_failures(failed_calls: DataFrame) -> None:
+    """One line per run that had errors."""
     example = F.expr("max_by(concat_ws(', ', endpoint, reason, error), fails_run)")
     runs = sorted(failed_calls.groupBy("run_dt").agg(F.count("*"), F.count_if("fails_run"), example).collect())
     for run_dt, errors, fatal, cause in runs:
@@ -77,7 +84,6 @@ def _report_failures(failed_calls: DataFrame) -> list[datetime]:
             log.error("Run %s lands nothing: %d of its dimension calls failed (%s)", run_dt, fatal, cause)
         else:
             log.warning("Run %s goes on past %d failed fact calls (such as %s)", run_dt, errors, cause)
-    return [run_dt for run_dt, _, fatal, _ in runs if fatal]
 
 
 def _first_good_answers(units: DataFrame, responses: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ _JSON_TYPES = {
     "bigint": "'BIGINT', 'UBIGINT'",
     "double": "'BIGINT', 'UBIGINT', 'DOUBLE'",
     "boolean": "'BOOLEAN'",
+    "string": "'VARCHAR'",
 }
 
 
@@ -16,7 +17,7 @@ def _value(path: str, kind: str, record: str = "record") -> str:
     text = f"({record} ->> '$.{path}')"
     if kind in _JSON_TYPES:
         return f"CASE WHEN json_type({record}, '$.{path}') IN ({_JSON_TYPES[kind]}) THEN TRY_CAST({text} AS {kind}) END"
-    return text if kind == "string" else to_utc(text)
+    return to_utc(text)
 
 
 def _fields(table: str, *without: str) -> str:
@@ -167,9 +168,12 @@ INCREMENTAL_INGEST = f"{_WITH_LANDED} SELECT * FROM manifest"
 
 INGEST_DIMENSIONS = f"""{_WITH_LANDED}
 SELECT year, ingestion_week, session_key, {_value("year", "bigint", "s.record")} AS session_year,
-       s.record ->> 'session_name' AS session_name, {_value("date_start", "time", "s.record")} AS date_start,
-       {_value("driver_number", "bigint", "d.record")} AS driver_number, d.record ->> 'full_name' AS full_name,
-       d.record ->> 'name_acronym' AS name_acronym, d.record ->> 'team_name' AS team_name
+       {_value("session_name", "string", "s.record")} AS session_name,
+       {_value("date_start", "time", "s.record")} AS date_start,
+       {_value("driver_number", "bigint", "d.record")} AS driver_number,
+       {_value("full_name", "string", "d.record")} AS full_name,
+       {_value("name_acronym", "string", "d.record")} AS name_acronym,
+       {_value("team_name", "string", "d.record")} AS team_name
 FROM (SELECT * FROM landed WHERE endpoint = 'sessions') s
 LEFT JOIN (SELECT * FROM landed WHERE endpoint = 'drivers') d USING (year, ingestion_week, session_key)"""
 
@@ -191,6 +195,23 @@ SELECT prefix || '_SUCCESS' AS marker_key, part_count, record_count,
                    'completed_at', completed_at_text)::VARCHAR AS body
 FROM manifest"""
 
+_FEED_DATE = f"CASE WHEN endpoint IN ('car_data', 'location') THEN {_value('date', 'time')} END"
+
+INGEST_MARKED_STORE = f"""{_WITH_LANDED}
+SELECT prefix || printf('part-%05d.parquet', place // 30000) AS object_key, count(*) AS row_count,
+       min({_FEED_DATE}) AS min_date, NULL::BIGINT AS part_count, NULL::BIGINT AS record_count,
+       NULL::TIMESTAMP AS completed_at, 'complete' AS state
+FROM (SELECT endpoint, prefix, unnest(landed) AS record, unnest(range(len(landed))) AS place FROM partitions)
+GROUP BY object_key
+UNION ALL SELECT prefix || '_SUCCESS', NULL, NULL, part_count, record_count, completed_at, 'complete' FROM manifest"""
+
+# What each complete partition gives the raw tables.
+LANDED_TOTALS = f"""{_WITH_LANDED}
+SELECT prefix, completed_at, count(*) AS loaded_rows, min({_FEED_DATE}) AS min_date,
+       sum(CASE endpoint WHEN 'car_data' THEN {_value("speed", "bigint")}
+                         WHEN 'location' THEN {_value("x", "bigint")} END)::BIGINT AS reading_sum
+FROM landed GROUP BY ALL"""
+
 BOUNDED_PARTS = f"""
 SELECT response_id, record_index // 30000 AS part_number, count(*) AS row_count,
        min({_value("date", "time")}) AS min_date, max({_value("date", "time")}) AS max_date

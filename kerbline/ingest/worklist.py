@@ -42,11 +42,16 @@ def recent_sessions(responses: DataFrame, lookback_days: int) -> DataFrame:
     return first_per_key(recent, ["run_dt", "session_key"], ["response_id", "record_index"]).drop("record_index")
 
 
+def folder_prefix() -> Column:
+    """The folder of the partition that a row's `PARTITION` columns name."""
+    levels = ", ".join(f"'{level}=' || {level} || '/'" for level in PARTITION)
+    return F.expr(f"concat_ws('', {levels})")
+
+
 def with_partition(units: DataFrame) -> DataFrame:
     """Add the `year` and `ingestion_week` of the run, not of the session, and the partition's folder `prefix`."""
-    levels = ", ".join(f"'{level}=' || {level} || '/'" for level in PARTITION)
     dated = units.withColumns({"year": F.year("run_dt").cast("bigint"), "ingestion_week": iso_week(F.col("run_dt"))})
-    return dated.withColumn("prefix", F.expr(f"concat_ws('', {levels})"))
+    return dated.withColumn("prefix", folder_prefix())
 
 
 def worklist(responses: DataFrame, settings: IngestSettings) -> DataFrame:

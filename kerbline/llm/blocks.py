@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class TextBlock:
@@ -67,6 +69,15 @@ class TextBlock:
         return np.diff(np.searchsorted(positions, self.offsets))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python one block at a time, unless the session sets its own limit.
+
+    By default a batch of texts reaches 64 MB, of which a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+
+
 def map_texts(text: Column | str, compute: Callable[[TextBlock], pa.Array], returns: str) -> Column:
     """A column of what `compute` gives for each text, with null read as the empty text."""
 
@@ -74,5 +85,6 @@ def map_texts(text: Column | str, compute: Callable[[TextBlock], pa.Array], retu
         for texts in batches:
             yield from map(compute, TextBlock.of(texts).split(BLOCK_BYTES))
 
+    limit_batch_bytes(SparkSession.active())
     # The result is deterministic. The mark only keeps the optimizer from repeating the work inside a filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.coalesce(text, F.lit("")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.llm.blocks import BLOCK_BYTES, TextBlock
+from kerbline.llm.blocks import BLOCK_BYTES, TextBlock, limit_batch_bytes
 from kerbline.llm.frames import named, share
 from kerbline.llm.tokens import TOKEN, WordwiseEncoder
 
@@ -76,6 +76,7 @@ def cut_pieces(
     little-endian 32-bit numbers. A null or empty text gives one piece, the end id. Rows with a null or repeated id
     each give their own pieces. Other columns are ignored, and an empty table gives no rows.
     """
+    limit_batch_bytes(docs.sparkSession)
     shared = share(docs.sparkSession, encoder)
 
     def pieces_of(doc_ids: pa.Array, block: TextBlock) -> pa.RecordBatch:

@@ -85,7 +85,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row per group: that with the lowest id, nulls last. Ties go by a hash of the text."""
     leaders = _with_leaders(docs, settings, id_column, text_column).where("key = leader").select("key").distinct()
-    rows = docs.select(row_key(named(id_column), named(text_column)).alias("key"), F.struct("*").alias("document"))
+    # With the stored key's exact type, the window and the join share one shuffle of the texts.
+    key = row_key(named(id_column), named(text_column)).cast(leaders.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
     rest = F.xxhash64(F.col("document").cast("string"))
     return first_per_key(rows, ["key"], [rest]).join(leaders, "key", "left_semi").select("document.*")
 

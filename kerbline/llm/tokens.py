@@ -15,9 +15,8 @@ from kerbline.llm.blocks import TextBlock, map_texts
 from kerbline.llm.frames import share
 
 TOKEN = np.dtype("<i4")
-WORDS_PER_GENERATION = 300_000
+REMEMBERED_BYTES = 3 << 20
 TEXTS_PER_DECODE = 512
-LONGEST_REMEMBERED_WORD = 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,8 +33,7 @@ class WordwiseEncoder(ABC):
 
     def __init__(self, spellings: Sequence[bytes]) -> None:
         self.spellings = pa.array(spellings, pa.large_binary())
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     @abstractmethod
     def may_cut(self, data: np.ndarray) -> np.ndarray:
@@ -52,8 +50,7 @@ class WordwiseEncoder(ABC):
         is_bound[block.offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = block.cut(bounds).dictionary_encode()
-        packed = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids = TextBlock.of(packed.take(words.indices))
+        ids = TextBlock.of(self._recall(words.dictionary).take(words.indices))
         offsets = ids.offsets[np.searchsorted(bounds, block.offsets)] // TOKEN.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.data.view(TOKEN))
 
@@ -63,25 +60,21 @@ class WordwiseEncoder(ABC):
         offsets = ids.offsets.to_numpy()
         return spelt.cut(spelt.offsets[offsets - offsets[0]])
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids as bytes. A word is forgotten once two generations pass without it."""
-        if len(self._recent) > WORDS_PER_GENERATION:
-            self._recent, self._older = {}, self._recent
-        recent, older, new = self._recent, self._older, []
-        for word in words:
-            if word not in recent:
-                if (ids := older.pop(word, None)) is None:
-                    new.append(word)
-                else:
-                    recent[word] = ids
-        if new:
-            ids, offsets = self.encode_words(new)
-            packed, bounds = ids.astype(TOKEN).tobytes(), (offsets * TOKEN.itemsize).tolist()
-            recent.update(zip(new, (packed[start:end] for start, end in zip(bounds, bounds[1:]))))
-        found = list(map(recent.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED_WORD:
-                del recent[word]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. They move to the front of the memory, and its oldest words drop out."""
+        wanted_at = pc.index_in(self._words, words)
+        source = np.full(len(words), -1)
+        source[wanted_at.drop_null()] = pc.indices_nonzero(wanted_at.is_valid())
+        new = np.flatnonzero(source < 0)
+        source[new] = len(self._ids) + np.arange(len(new))
+        ids, offsets = self.encode_words(words.take(new).to_pylist())
+        encoded = TextBlock(ids.astype(TOKEN).view(np.uint8), offsets * TOKEN.itemsize)
+        found = pa.concat_arrays([self._ids, encoded.cut(encoded.offsets)]).take(source)
+
+        all_words = pa.concat_arrays([words, self._words.filter(wanted_at.is_null())])
+        kept = np.searchsorted(TextBlock.of(all_words).offsets[1:], REMEMBERED_BYTES)
+        self._words = all_words[:kept]
+        self._ids = pa.concat_arrays([found, self._ids.filter(wanted_at.is_null())])[:kept]
         return found
 
 

@@ -9,26 +9,20 @@ from kerbline.functions.keys import all_present
 from kerbline.ingest.responses import typed_records
 from kerbline.operators.rows import first_per_key, latest_per_key
 from kerbline.plans.staging import SECTOR_TIMES
-from kerbline.sources.mergeable import MergeableTable, by_day, by_session_range
+from kerbline.sources.batch_log import BatchLog
 from kerbline.sources.schemas import RAW_KEYS, RAW_TABLES
 from kerbline.sources.tables import TableFolder
 
 LAP = RAW_KEYS["laps"]
 
 
-def current_table(output: TableFolder, table: str) -> MergeableTable:
-    """Where the current rows of a raw table are kept."""
-    shard_by = by_day("date") if "date" in RAW_KEYS[table] else by_session_range("session_key")
-    return MergeableTable(output.spark, f"{output.root}/current_{table}", RAW_TABLES[table], shard_by)
-
-
-def upsert(output: TableFolder, table: str, batch: DataFrame) -> None:
-    """Merge raw rows into a table's current rows: new keys are inserted, and known ones keep the newest load.
+def current_table(output: TableFolder, table: str) -> BatchLog:
+    """The current rows of a raw table. New keys are inserted, and known ones keep the newest load.
 
     Batches may come in any order and any number of times.
     """
-    keys = RAW_KEYS[table]
-    current_table(output, table).merge(batch.where(all_present(keys)), partial(latest_per_key, keys=keys))
+    keys, root = RAW_KEYS[table], f"{output.root}/current_{table}"
+    return BatchLog(output.spark, root, RAW_TABLES[table], keys, partial(latest_per_key, keys=keys))
 
 
 def merge_fetched_laps(laps: DataFrame, responses: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.timestamps import utc_literal
-from kerbline.merges.current import current_table, lap_time_changes, merge_fetched_laps, upsert
-from kerbline.merges.refresh import MART_INPUTS, mart_changes, refresh, refreshable_mart
+from kerbline.merges.current import current_table, lap_time_changes, merge_fetched_laps
+from kerbline.merges.refresh import MART_INPUTS, mart_changes, mart_rows, refresh, refreshable_mart
 from kerbline.plans.models import Models
 from kerbline.sources.tables import TableFolder
 
@@ -45,12 +45,12 @@ def refresh_fastest_laps(
     """Refresh the stored fastest-lap mart with the loads since `cutoff`, and report how each car's entry changed."""
     models, mart = Models(spark, data_dir), refreshable_mart(TableFolder.for_output(spark, output_dir))
     is_early = _loaded_before(cutoff)
-    if not mart.exists():
+    if mart.last_batch() < 0:
         early = {name: models[name].where(is_early) for name in MART_INPUTS}
         refresh(mart, early, new_rows=early)
-    before = mart.read()
+    before = mart_rows(mart)
     refresh(mart, models, new_rows={name: models[name].where(~is_early) for name in MART_INPUTS})
-    return mart_changes(before, mart.read())
+    return mart_changes(before, mart_rows(mart))
 
 
 def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def _loaded_before(cutoff: datetime) -> Column:
 def _backfill_and_upsert(source: TableFolder, table: str, output_dir: str | None, cutoff: datetime) -> DataFrame:
     rows, output = source.read(table), TableFolder.for_output(source.spark, output_dir)
     stored = current_table(output, table)
-    if not stored.exists():
-        upsert(output, table, rows.where(_loaded_before(cutoff)))
-    upsert(output, table, rows.where(~_loaded_before(cutoff)))
+    if stored.last_batch() < 0:
+        stored.append(rows.where(_loaded_before(cutoff)))
+    stored.append(rows.where(~_loaded_before(cutoff)))
     return stored.read()

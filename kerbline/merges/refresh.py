@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.keys import CAR
@@ -10,7 +10,7 @@ from kerbline.operators.joins import lookup_join
 from kerbline.operators.rows import stack
 from kerbline.plans.laps import fastest_laps
 from kerbline.plans.staging import SECTOR_TIMES
-from kerbline.sources.mergeable import MergeableTable, by_session_range
+from kerbline.sources.batch_log import BatchLog
 from kerbline.sources.schemas import TIMESTAMP
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import TableFolder
@@ -31,13 +31,23 @@ MART_COLUMNS = {
 }
 
 
-def refreshable_mart(output: TableFolder) -> MergeableTable:
-    """Where the refreshable fastest-lap mart is kept."""
-    root = f"{output.root}/current_fastest_laps"
-    return MergeableTable(output.spark, root, MART_COLUMNS, by_session_range("session_id"))
+def refreshable_mart(output: TableFolder) -> BatchLog:
+    """The versions of each session's rows. A version that has none holds one row without a car."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy("session_id").orderBy(F.desc("version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-def refresh(mart: MergeableTable, inputs: Mapping[str, DataFrame], new_rows: Mapping[str, DataFrame]) -> None:
+    columns = {**MART_COLUMNS, "version": "bigint"}
+    return BatchLog(output.spark, f"{output.root}/current_fastest_laps", columns, ["session_id"], newest)
+
+
+def mart_rows(mart: BatchLog) -> DataFrame:
+    """The mart as it stands."""
+    return mart.read().where("driver_number IS NOT NULL").drop("version")
+
+
+def refresh(mart: BatchLog, inputs: Mapping[str, DataFrame], new_rows: Mapping[str, DataFrame]) -> None:
     """Recompute from `inputs` every session that `new_rows` mention; both are given by staging model.
 
     A session's old rows go even if it has none now, as when a new best lap opens a stint.
@@ -45,9 +55,9 @@ def refresh(mart: MergeableTable, inputs: Mapping[str, DataFrame], new_rows: Map
     mentioned = stack(rows.select("session_id") for rows in new_rows.values())
     touched = materialize(mentioned.where("session_id IS NOT NULL").distinct(), "touched")
     laps = lookup_join(inputs["stg_laps"], touched, ["session_id"], salt_by=["lap_number"], how="left_semi")
-    recomputed = fastest_laps(laps, inputs["stg_sessions"], inputs["stg_stints"])
-    shards = mart.shards_to_replace(touched)
-    mart.replace(shards, mart.read(shards).join(touched, "session_id", "left_anti").unionByName(recomputed))
+    recomputed = touched.join(fastest_laps(laps, inputs["stg_sessions"], inputs["stg_stints"]), "session_id", "left")
+    version = mart.last_batch() + 1
+    mart.append(recomputed.withColumn("version", F.lit(version).cast("bigint")), version)
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

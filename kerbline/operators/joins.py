@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.rows import spread
@@ -15,10 +15,20 @@ PAIR_TILE_SIDE = 64
 DECOMPRESSION = 10
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session allows a broadcast; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows stay within the session's broadcast limit even once they are decompressed."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate * DECOMPRESSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate * DECOMPRESSION <= broadcast_limit(rows.sparkSession)
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Stored rows marked for a broadcast if they fit one, and otherwise for a join that can spill."""
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -82,8 +92,6 @@ def interval_join(
         .withColumn("_level", F.explode_outer("_level"))
         .withColumn("_bucket", bucket(F.col(at)))
     )
-    if not fits_broadcast(intervals):
-        covering = covering.hint("shuffle_hash")
     joined = placed.join(covering, [*keys, "_level", "_bucket"])
     return joined.where(F.col(at).between(start, end)).drop("_level", "_bucket")
 
@@ -92,17 +100,19 @@ def pair_join(rows: DataFrame, keys: Sequence[str], member: str, tile_side: int
     """One row per two members of a group, as structs `a` and `b` with the lower member in `a`.
 
     This is for reports whose rows are the pairs themselves: it forms no pair that is not returned. `rows` must
-    hold each member once. A large group is cut into square tiles that different tasks work on.
+    hold each member once. A hash deals a large group's members to strips of about `tile_side`, and each two strips
+    make a tile, so no task sees the whole group.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(member))
-    size = F.count("*").over(Window.partitionBy(*keys))
-    strips = rows.select(
+    strip_counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_side).alias("_strips"))
+    strips = lookup_join(rows, strip_counts, keys, salt_by=[member]).select(
         *keys,
         F.struct(*(name for name in rows.columns if name not in keys)).alias("_member"),
-        F.floor((place - 1) / tile_side).alias("_strip"),
-        F.floor((size - 1) / tile_side).alias("_last_strip"),
+        F.pmod(F.xxhash64(member), "_strips").alias("_strip"),
+        (F.col("_strips") - 1).alias("_last_strip"),
     )
     lower = strips.selectExpr(*keys, "_member AS a", "_strip AS _row", "explode(sequence(_strip, _last_strip)) AS _col")
     upper = strips.selectExpr(*keys, "_member AS b", "explode(sequence(0L, _strip)) AS _row", "_strip AS _col")
     tile = [*keys, "_row", "_col"]
-    return spread(lower, *tile).join(spread(upper, *tile), tile).where(f"a.{member} < b.{member}").drop("_row", "_col")
+    in_order = f"a.{member} < b.{member}"
+    met = spread(lower, *tile).join(spread(upper, *tile), tile).where(f"_row < _col OR {in_order}")
+    return met.selectExpr(*keys, f"if({in_order}, a, b) AS a", f"if({in_order}, b, a) AS b")

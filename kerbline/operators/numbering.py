@@ -21,16 +21,18 @@ def number_rows(
     """Add column `name`, which numbers the rows of each key from 1; without keys it numbers the whole table.
 
     A window sorts each group in one task, so it is used only after a count has shown that every group is small.
+    The rows are stored first, so that counting does not compute them twice.
     """
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > max_rows_per_window).isEmpty():
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
-    return _number_in_slices(rows, keys, order, name)
+    # The tag lets a cut fall between equal rows. Tags and slices are stored, so a retry cannot change them.
+    tagged = materialize(rows.withColumn("_tag", F.monotonically_increasing_id()), "tagged")
+    if not tagged.groupBy(*keys).count().where(F.col("count") > max_rows_per_window).isEmpty():
+        return _number_in_slices(tagged, keys, order, name)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return tagged.drop("_tag").withColumn(name, place.cast("bigint"))
 
 
-def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def _number_in_slices(tagged: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Cut the sorted rows into slices of equal size, number each, and add the sizes of the slices before."""
-    # The tag lets a cut fall between equal rows. Tags and slices are stored, so a retry cannot change them.
-    tagged = materialize(rows.withColumn("_tag", F.monotonically_increasing_id()), "tagged")
     ranges = tagged.repartitionByRange(*keys, *order, "_tag")
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()).drop("_tag"), "sliced")
 

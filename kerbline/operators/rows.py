@@ -42,7 +42,11 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has fewer splits than there are cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
-    """Deal a scan's rows out by `columns` if it has fewer splits than there are cores; large ones stay put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else spread(scan, *columns)
+    """Deal a scan's rows out by `columns` if it leaves cores idle; large ones stay put."""
+    return spread(scan, *columns) if leaves_cores_idle(scan) else scan

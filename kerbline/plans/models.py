@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.keys import CAR
 from kerbline.operators.rows import latest_per_key
 from kerbline.plans.laps import fastest_laps
 from kerbline.plans.staging import STAGING_MODELS
@@ -25,10 +26,13 @@ def telemetry_mart_name(driver: int) -> str:
 def write_mart(warehouse: TableFolder, name: str, rows: DataFrame) -> DataFrame:
     """Replace a mart and make it available to SQL under its name.
 
-    Files are sorted, so a lookup skips most of each. Samples are looked up by time, in which order the join
-    that placed them has already left them.
+    Samples are clustered by session, car and time, so one session lies in few files and a lookup skips the others.
     """
-    stored = warehouse.replace(name, rows.sortWithinPartitions("time" if "time" in rows.columns else "session_id"))
+    if "time" in rows.columns:
+        rows = rows.repartitionByRange(*CAR, "time").sortWithinPartitions(*CAR, "time")
+    elif "session_id" in rows.columns:
+        rows = rows.sortWithinPartitions("session_id")
+    stored = warehouse.replace(name, rows)
     stored.createOrReplaceTempView(name)
     return stored
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.rows import stack
-from kerbline.plans import laps, telemetry
+from kerbline.plans import laps, people, telemetry
 from kerbline.plans.models import COMPARED_DRIVERS, Models, write_mart
 from kerbline.sources.tables import TableFolder
 
@@ -60,6 +60,13 @@ def dim_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return write_mart(warehouse, "dim_sessions", Models(spark, data_dir)["dim_sessions"])
 
 
+def dim_driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the driver dimension, with a row for each spell that a person spent in one team and car."""
+    models = Models(spark, data_dir)
+    history = people.driver_history(models.current("drivers"), models.current("sessions"))
+    return write_mart(TableFolder.for_output(spark, output_dir), "dim_driver_history", history)
+
+
 def fct_fastest_lap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the mart of each driver's quickest practice or qualifying lap, and serve it in time order."""
     warehouse = TableFolder.for_output(spark, output_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.keys import CAR, LAP
 from kerbline.functions.timestamps import add_seconds, epoch_seconds
-from kerbline.operators.joins import interval_join
+from kerbline.operators.joins import broadcast_limit, interval_join
 from kerbline.operators.nearest import nearest_in_time
 from kerbline.plans.laps import clocked_laps
 from kerbline.sources.schemas import TIMESTAMP
@@ -21,6 +21,9 @@ FEED_MATCH = ("time", "driver_number")
 
 SECONDS_PER_BUCKET = 60
 
+# What a car number and a bucket take up in a broadcast table.
+BYTES_PER_BUCKET = 64
+
 MART_COLUMNS = {
     **dict.fromkeys(("session_id", "meeting_id", "driver_number"), "bigint"),
     "time": TIMESTAMP,
@@ -33,6 +36,22 @@ def with_position(samples: DataFrame, positions: DataFrame) -> DataFrame:
     return samples.join(positions.select(*FEED_MATCH, "x", "y"), list(FEED_MATCH))
 
 
+def positions_during(positions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The positions that samples within some stored spans could match, ready for a join that can spill.
+
+    If a count shows that the spans' buckets of time fit a broadcast, all other positions are dropped as they are
+    read. They are chosen by car number alone, like the match itself.
+    """
+    first, last = (F.floor(epoch_seconds(F.col(end)) / SECONDS_PER_BUCKET) for end in ("time_start", "time_end"))
+    spans = spans.where("time_start <= time_end")
+    (count,) = spans.agg(F.sum((last - first + 1).cast("double"))).first()
+    if (count or 0) * BYTES_PER_BUCKET <= broadcast_limit(spans.sparkSession):
+        buckets = spans.select("driver_number", F.explode(F.sequence(first, last)).alias("_bucket"))
+        placed = positions.withColumn("_bucket", F.floor(epoch_seconds(F.col("time")) / SECONDS_PER_BUCKET))
+        positions = placed.join(F.broadcast(buckets), ["driver_number", "_bucket"], "left_semi").drop("_bucket")
+    return positions.hint("merge")
+
+
 def positioned_samples(controls: DataFrame, positions: DataFrame, drivers: Sequence[int] | None = None) -> DataFrame:
     """The telemetry mart: moving samples at their track position, for the given drivers or all of them."""
     moving = controls.where(MOVING)

@@ -38,7 +38,7 @@ def feed_match_rates(controls: DataFrame, positions: DataFrame) -> DataFrame:
     samples = instants.agg(F.count("*").alias("samples"), F.expr(f"count_if({MOVING}) AS moving"))
     located = positions.groupBy(*FEED_MATCH).agg(F.count("*").alias("positions"))
     return (
-        samples.join(located.hint("shuffle_hash"), list(FEED_MATCH), "left")
+        samples.join(located.hint("merge"), list(FEED_MATCH), "left")
         .groupBy(*CAR)
         .agg(
             F.expr("sum(samples) AS samples"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.keys import CAR
-from kerbline.operators.joins import lookup_join
 from kerbline.operators.rows import stack
 from kerbline.plans.models import COMPARED_DRIVERS, telemetry_mart_name
 from kerbline.plans.staging import SECTOR_TIMES, STAGING_MODELS
@@ -66,9 +65,8 @@ def unbacked_positions(models: ModelRows, drivers: Sequence[int]) -> DataFrame:
     """Rows of the drivers' telemetry marts whose position is not in the position feed of their own session."""
     sample = [*CAR, "time", "x", "y"]
     marts = stack(models[telemetry_mart_name(driver)].select(*sample) for driver in drivers)
-    positions = models["stg_car_location"].where(F.col("driver_number").isin(*drivers)).select(*sample).distinct()
-    # Copies are alike in every column, so no salt tells them apart; Spark splits their partition instead.
-    return lookup_join(marts, positions, sample, salt_by=["time"], how="left_anti", salts=1)
+    positions = models["stg_car_location"].where(F.col("driver_number").isin(*drivers)).select(*sample)
+    return marts.join(positions.hint("merge"), sample, "left_anti")
 
 
 def _source_checks() -> list[Check]:

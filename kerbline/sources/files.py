@@ -1,6 +1,5 @@
 """Small metadata operations on any file system that the session can reach."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -41,41 +40,12 @@ def paths_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in _matches(spark, folder, pattern)]
 
 
-def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of `names_in`, without fetching the others."""
-    entries = _matches(spark, folder, pattern)
-    return entries[-1].getPath().getName() if entries else None
-
-
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location with its scheme, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small text file."""
-    file_system, path = _resolve(spark, location)
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file that readers see either whole or not at all. It must not exist yet."""
-    file_system, path = _resolve(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"{location} was written by another job")
-
-
 def _matches(spark: SparkSession, folder: str, pattern: str):
     file_system, path = _resolve(spark, f"{folder}/{pattern}")
     return file_system.globStatus(path) or []

@@ -8,9 +8,9 @@ from kerbline.operators.spans import activity_spans, merge_spans
 from kerbline.plans import staging
 from kerbline.plans.telemetry import FULL_THROTTLE, MOVING
 from kerbline.quality.quarantine import FAULTS, known_sessions
-from kerbline.sources.mergeable import MergeableTable, by_day, by_session_range
+from kerbline.sources.batch_log import BatchLog
 from kerbline.sources.schemas import TIMESTAMP
-from kerbline.streaming.job import StreamJob
+from kerbline.streaming.job import ReducingJob
 
 _CAR_TOTALS = dict.fromkeys((*CAR, "sample_count", "max_speed"), "bigint")
 _SPEED_TOTALS = ("sum(sample_count) AS sample_count", "max(max_speed) AS max_speed")
@@ -29,64 +29,54 @@ def _moving_samples(feed: DataFrame) -> DataFrame:
     )
 
 
-class SpeedWindows(StreamJob):
+class SpeedWindows(ReducingJob):
     """Keeps each car's speed and throttle use over sliding windows; a late sample is added to its old windows."""
 
     name = "speed_windows"
     length, slide = "60 seconds", "30 seconds"
 
     @property
-    def windows(self) -> MergeableTable:
-        """The stored totals of every window."""
+    def table(self) -> BatchLog:
         bounds = {"window_start": TIMESTAMP, "window_end": TIMESTAMP}
         columns = {**_CAR_TOTALS, **bounds, "speed_sum": "double", "full_throttle_count": "bigint"}
-        return self.stored(self.name, columns, by_day("window_start"))
+        sums = (*_SPEED_TOTALS, "sum(speed_sum) AS speed_sum", "sum(full_throttle_count) AS full_throttle_count")
+        window = [*CAR, *bounds]
+        return self.stored(self.name, columns, window, lambda totals: totals.groupBy(*window).agg(*map(F.expr, sums)))
 
     def changes(self) -> DataFrame:
         samples = _moving_samples(self.follow("car_telemetry"))
         placed = samples.withColumn("window", F.window("time", self.length, self.slide))
         return placed.selectExpr("* EXCEPT (time, window)", "window.start AS window_start", "window.end AS window_end")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(totals: DataFrame) -> DataFrame:
-            sums = (*_SPEED_TOTALS, "sum(speed_sum) AS speed_sum", "sum(full_throttle_count) AS full_throttle_count")
-            return totals.groupBy(*CAR, "window_start", "window_end").agg(*map(F.expr, sums))
-
-        self.windows.merge(batch, add_up, batch_id)
-
     def result(self) -> DataFrame:
         shown = ("sample_count", "speed_sum / sample_count AS mean_speed", "max_speed", "full_throttle_count")
-        return self.windows.read().selectExpr(*CAR, "window_start", "window_end", *shown)
+        return self.table.read().selectExpr(*CAR, "window_start", "window_end", *shown)
 
 
-class TrackRuns(StreamJob):
+class TrackRuns(ReducingJob):
     """Keeps each car's outings. New spells of movement are merged with stored ones, which they may join up."""
 
     name = "track_runs"
     max_pause_seconds = 60
 
     @property
-    def runs(self) -> MergeableTable:
-        """The stored outings."""
-        columns = {**_CAR_TOTALS, "start": TIMESTAMP, "end": TIMESTAMP}
-        return self.stored(self.name, columns, by_session_range("session_id"))
+    def table(self) -> BatchLog:
+        def join_up(spells: DataFrame) -> DataFrame:
+            return merge_spans(spells, CAR, self.max_pause_seconds, _SPEED_TOTALS)
+
+        return self.stored(self.name, {**_CAR_TOTALS, "start": TIMESTAMP, "end": TIMESTAMP}, [*CAR, "start"], join_up)
 
     def changes(self) -> DataFrame:
         return _moving_samples(self.follow("car_telemetry")).drop("speed_sum", "full_throttle_count")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.runs.has_batch(batch_id):
-            return
-        shards = self.runs.shards_to_replace(batch)
-        spells = activity_spans(batch, CAR, "time", self.max_pause_seconds, _SPEED_TOTALS)
-        merged = merge_spans(self.runs.read(shards).unionByName(spells), CAR, self.max_pause_seconds, _SPEED_TOTALS)
-        self.runs.replace(shards, merged, batch_id)
+        self.table.append(activity_spans(batch, CAR, "time", self.max_pause_seconds, _SPEED_TOTALS), batch_id)
 
     def result(self) -> DataFrame:
-        return self.runs.read().selectExpr(*CAR, "start AS run_start", "end AS run_end", "sample_count", "max_speed")
+        return self.table.read().selectExpr(*CAR, "start AS run_start", "end AS run_end", "sample_count", "max_speed")
 
 
-class QualityCounts(StreamJob):
+class QualityCounts(ReducingJob):
     """Keeps, for each load, how many of its rows break each staging check."""
 
     name = "quality_counts"
@@ -102,10 +92,13 @@ class QualityCounts(StreamJob):
     }
 
     @property
-    def counts(self) -> MergeableTable:
-        """The stored counts: one row per load, so a shard per year is plenty."""
-        columns = {"time_loaded": TIMESTAMP, **dict.fromkeys(("row_count", *self.counters), "bigint")}
-        return self.stored(self.name, columns, "year(time_loaded)")
+    def table(self) -> BatchLog:
+        counts = dict.fromkeys(("row_count", *self.counters), "bigint")
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("time_loaded").agg(*(F.sum(name).alias(name) for name in counts))
+
+        return self.stored(self.name, {"time_loaded": TIMESTAMP, **counts}, ["time_loaded"], add_up)
 
     def changes(self) -> DataFrame:
         return self.follow("car_telemetry").drop("rpm", "drs")
@@ -123,8 +116,4 @@ class QualityCounts(StreamJob):
             .join(known_sessions(self.source.read("sessions")), "session_key", "left")
             .withColumn("unknown_session", F.expr(f"if({FAULTS['unknown_session']}, row_count, 0)"))
         )
-        sums = [F.sum(counter).alias(counter) for counter in ("row_count", *self.counters)]
-        self.counts.merge(per_session, lambda counts: counts.groupBy("time_loaded").agg(*sums), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        self.table.append(per_session, batch_id)

@@ -1,40 +1,33 @@
-"""What a stream has delivered so far, filed by day so that a batch finds the rows it can affect."""
+"""Find the stored rows that a batch can affect, without reading the others."""
 
-from dataclasses import dataclass
-from functools import partial
+import operator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.sources import files
-from kerbline.sources.mergeable import MAX_SHARDS, by_day
-from kerbline.sources.tables import TableFolder, read_folders
+from kerbline.sources.batch_log import BatchLog
 
+MAX_RANGES = 64
 
-@dataclass(frozen=True)
-class FeedHistory:
-    """An append-only table of samples, which must have a `time`.
 
-    A partition holds `days_per_period` days, in files sorted by day. That number must never change for a table.
-    """
+def within_ranges_of(batch: DataFrame, column: str) -> Column:
+    """A filter that passes every value which a batch has in a column of whole numbers, and few others.
 
-    folder: TableFolder
-    name: str
-    days_per_period: int = 64
-
-    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """File a batch, in place of an earlier attempt at it; return it, and the earlier rows of the same days."""
-        spark, root, layout = self.folder.spark, self.folder.path(self.name), ["period", "batch_id"]
-        filed = batch.selectExpr(
-            "*",
-            f"pmod({by_day('time')}, {MAX_SHARDS}) AS day",
-            f"day DIV {self.days_per_period} AS period",
-            f"{batch_id}L AS batch_id",
-        )
-        self.folder.replace_partitions(self.name, filed.sortWithinPartitions(*layout, "day"), layout)
-
-        read = partial(read_folders, spark, columns=dict(filed.dtypes), basePath=root)
-        new = read(files.paths_in(spark, root, f"period=*/batch_id={batch_id}"))
-        days = [day for (day,) in new.select("day").distinct().collect()] if batch_id else []
-        nearby = read(sorted({f"{root}/period={day // self.days_per_period}" for day in days}))
-        earlier = nearby.where((nearby.batch_id < batch_id) & nearby.day.isin(days))
-        return new.drop("day", *layout), earlier.drop("day", *layout)
+    The span of the values is cut into equal parts, and each is narrowed to the values in it. So the filter is
+    short whatever the batch holds, a few late rows do not widen it, and Parquet can skip row groups by it.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    part = F.floor((F.col(column).cast("double") - low) / ((high - low) // MAX_RANGES + 1))
+    ranges = batch.groupBy(part).agg(F.min(column), F.max(column)).collect()
+    return reduce(operator.or_, (F.col(column).between(first, last) for _, first, last in ranges))
+
+
+def record(history: BatchLog, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to a history with columns `block` and `batch_id`; return it, and the earlier rows of its blocks."""
+    new = history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    is_nearby = within_ranges_of(new, "block") if batch_id else F.lit(False)
+    earlier = history.read().where(is_nearby & (F.col("batch_id") < batch_id))
+    return new.drop("batch_id"), earlier.drop("batch_id")

@@ -1,11 +1,12 @@
 """What all streaming jobs share: where they read and write, and how they are started and resumed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.sources.mergeable import MergeableTable
+from kerbline.sources.batch_log import BatchLog
 from kerbline.sources.schemas import Columns
 from kerbline.sources.tables import TableFolder
 
@@ -39,6 +40,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored so far."""
 
+    def tables(self) -> list[BatchLog]:
+        """The tables that the job appends to."""
+        return []
+
     def start(self, every: str | None = "1 minute") -> StreamingQuery:
         """Look for new files at the given interval; with none, work off those that are there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -61,6 +66,26 @@ class StreamJob(ABC):
         options = {"maxFilesPerTrigger": str(self.max_files_per_batch), "maxFileAge": "36500d"}
         return self.source.stream(table, options)
 
-    def stored(self, name: str, columns: Columns, shard_by: str) -> MergeableTable:
+    def stored(
+        self, name: str, columns: Columns, order: Sequence[str], resolve: Callable = BatchLog.resolve
+    ) -> BatchLog:
         """A table of this job in the output folder."""
-        return MergeableTable(self.spark, f"{self.output.root}/{name}", columns, shard_by)
+        return BatchLog(self.spark, f"{self.output.root}/{name}", columns, order, resolve)
+
+
+class ReducingJob(StreamJob):
+    """A job that appends each batch, reduced, to one table, whose readers finish the reduction."""
+
+    @property
+    @abstractmethod
+    def table(self) -> BatchLog:
+        """The stored table."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def tables(self) -> list[BatchLog]:
+        return [self.table]

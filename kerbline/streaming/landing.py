@@ -1,13 +1,16 @@
 """Land responses as they arrive, instead of once a week."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.ingest.landing import LandingStore
-from kerbline.ingest.responses import validated
+from kerbline.ingest.responses import classify
 from kerbline.ingest.settings import DEFAULT_SETTINGS, FACT_ENDPOINTS
 from kerbline.ingest.worklist import PARTITION, with_partition
-from kerbline.operators.rows import first_per_key
-from kerbline.sources.scratch import materialize
+from kerbline.operators.rows import first_per_key, use_all_cores
 from kerbline.streaming.job import StreamJob
 
 
@@ -15,7 +18,7 @@ class ResponseLanding(StreamJob):
     """Keeps the earliest good response of every fact partition in a landing store.
 
     A response that arrives late but was given earlier replaces the partition. If the job stops between the data
-    and the manifest, that response still beats the listed one when its batch is sent again.
+    and the marker, the partition is unmarked, and that response lands when its batch is sent again.
     """
 
     name = "landing"
@@ -29,14 +32,28 @@ class ResponseLanding(StreamJob):
         return self.follow("api_responses").where("session_key IS NOT NULL AND driver_number IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        good = validated(batch, FACT_ENDPOINTS).where("outcome = 'ok'")
-        offers = with_partition(good).select(*PARTITION, "prefix", "run_dt", "response_id")
-        held = self.store.manifest(good).selectExpr("prefix", "struct(completed_at AS run_dt, response_id) AS held")
+        facts = use_all_cores(batch.where(F.col("endpoint").isin(*FACT_ENDPOINTS)), "response_id")
+        with _cached(classify(facts)) as answers, _cached(self._winners(answers.where("outcome = 'ok'"))) as winners:
+            due = winners.join(answers.select("endpoint", "response_id", "records"), ["endpoint", "response_id"])
+            self.store.land(winners, lambda endpoint: due, DEFAULT_SETTINGS.max_rows_per_file, supersede=True)
+
+    def result(self) -> DataFrame:
+        return self._held().select(*PARTITION, "response_id", "record_count", "completed_at")
+
+    def _held(self, partitions: DataFrame | None = None) -> DataFrame:
+        return self.store.manifest(partitions).withColumn("response_id", self.store.response_id(F.col("prefix")))
+
+    def _winners(self, good: DataFrame) -> DataFrame:
+        offers = with_partition(good).select("endpoint", "prefix", "run_dt", "response_id")
+        held = self._held(offers).selectExpr("prefix", "struct(completed_at AS run_dt, response_id) AS held")
         contested = first_per_key(offers, ["prefix"], ["run_dt", "response_id"]).join(held, "prefix", "left")
-        winners = materialize(contested.where("held IS NULL OR struct(run_dt, response_id) < held"), "winners")
+        return contested.where("held IS NULL OR struct(run_dt, response_id) < held").drop("held")
 
-        answers = winners.join(good.select("endpoint", "response_id", "records"), ["endpoint", "response_id"])
-        self.store.land(winners, lambda endpoint: answers, DEFAULT_SETTINGS.max_rows_per_file)
 
-    def result(self) -> DataFrame:
-        return self.store.manifest().select(*PARTITION, "response_id", "record_count", "completed_at")
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a batch. A scratch table would be left behind at every trigger."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,55 +1,67 @@
 """Jobs that follow the live feed of car positions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geometry import step_length
 from kerbline.functions.keys import CAR, all_present
 from kerbline.functions.timestamps import time_block
-from kerbline.merges.current import current_table, upsert
+from kerbline.merges.current import current_table
+from kerbline.operators.joins import sized_for_join
 from kerbline.operators.rows import first_per_key, stack
 from kerbline.operators.spans import BLOCK_SECONDS
 from kerbline.plans import staging
 from kerbline.plans.telemetry import FEED_MATCH, MART_COLUMNS, MOVING, positioned_samples
-from kerbline.sources.mergeable import MergeableTable, by_session_range
-from kerbline.sources.schemas import TIMESTAMP
-from kerbline.streaming.history import FeedHistory
-from kerbline.streaming.job import StreamJob
+from kerbline.sources.batch_log import BatchLog
+from kerbline.sources.schemas import TIMESTAMP, Columns
+from kerbline.streaming.history import record, within_ranges_of
+from kerbline.streaming.job import ReducingJob, StreamJob
+
+_FILED = {"block": "bigint", "batch_id": "bigint"}
+_LEG = (*CAR, "block")
 
 
-class CurrentPositions(StreamJob):
+class CurrentPositions(ReducingJob):
     """Keeps one row per car and time: that of the newest load, whenever it arrives."""
 
     name = "current_positions"
 
+    @property
+    def table(self) -> BatchLog:
+        return current_table(self.output, "car_location")
+
     def changes(self) -> DataFrame:
         return self.follow("car_location")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.output, "car_location", batch)
-
-    def result(self) -> DataFrame:
-        return current_table(self.output, "car_location").read()
-
 
 class FeedAlignment(StreamJob):
     """Appends each moving sample at its position, in the batch that brings the later of the two rows."""
 
     name = "live_telemetry"
 
+    @property
+    def history(self) -> BatchLog:
+        """All rows of both feeds so far, in files sorted by block of time."""
+        return self.stored("feed_history", {**MART_COLUMNS, "is_control": "boolean", **_FILED}, ["block"])
+
+    def tables(self) -> list[BatchLog]:
+        return [self.history]
+
     def changes(self) -> DataFrame:
         controls = staging.car_telemetry(self.follow("car_telemetry")).where(MOVING).drop("time_loaded")
         positions = staging.car_location(self.follow("car_location")).select(*FEED_MATCH, "x", "y")
         both = stack([controls.withColumn("is_control", F.lit(True)), positions.withColumn("is_control", F.lit(False))])
-        return both.where(all_present(FEED_MATCH))
+        return both.where(all_present(FEED_MATCH)).withColumn("block", time_block(F.col("time"), BLOCK_SECONDS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def matches(controls: DataFrame, positions: DataFrame) -> DataFrame:
             return positioned_samples(controls.where("is_control").drop("x", "y"), positions.where("NOT is_control"))
 
-        # One side of each join is the batch, so Spark can broadcast a small batch and merely scan the history.
-        new, earlier = FeedHistory(self.output, "feed_history").record(batch, batch_id)
-        pairs = matches(new, new.union(earlier)).union(matches(earlier, new))
+        # One side of each join is the batch, so a small batch is broadcast and the history merely scanned.
+        new, earlier = record(self.history, batch, batch_id)
+        pairs = matches(sized_for_join(new), new.union(earlier)).union(matches(earlier, sized_for_join(new)))
         self.output.replace_partitions(self.name, pairs.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 
     def result(self) -> DataFrame:
@@ -66,19 +78,24 @@ class DistanceCovered(StreamJob):
     name = "distance_covered"
 
     @property
-    def legs(self) -> MergeableTable:
+    def history(self) -> BatchLog:
+        """All points so far, in files sorted by block of time."""
+        point = {**dict.fromkeys(CAR, "bigint"), "time": TIMESTAMP, "x": "bigint", "y": "bigint"}
+        return self.stored("point_history", {**point, **_FILED}, ["block"])
+
+    @property
+    def legs(self) -> BatchLog:
         """The stored legs, each with its first and last point."""
         point = f"struct<time: {TIMESTAMP}, x: bigint, y: bigint>"
-        ends = {"first_point": point, "last_point": point, "distance": "double"}
-        columns = {**dict.fromkeys((*CAR, "block", "point_count"), "bigint"), **ends}
-        return self.stored("path_legs", columns, by_session_range("session_id"))
+        return self._growing("path_legs", _LEG, {"first_point": point, "last_point": point})
 
     @property
-    def totals(self) -> MergeableTable:
-        """The stored totals, sharded like the legs."""
-        extent = {"first_time": TIMESTAMP, "last_time": TIMESTAMP, "distance": "double"}
-        columns = {**dict.fromkeys((*CAR, "point_count"), "bigint"), **extent}
-        return self.stored(self.name, columns, self.legs.shard_by)
+    def totals(self) -> BatchLog:
+        """The stored totals."""
+        return self._growing(self.name, CAR, {"first_time": TIMESTAMP, "last_time": TIMESTAMP})
+
+    def tables(self) -> list[BatchLog]:
+        return [self.history, self.legs, self.totals]
 
     def changes(self) -> DataFrame:
         point = [*CAR, "time", "x", "y"]
@@ -86,19 +103,25 @@ class DistanceCovered(StreamJob):
         return points.withColumn("block", time_block(F.col("time"), BLOCK_SECONDS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        leg = [*CAR, "block"]
-        new, earlier = FeedHistory(self.output, "point_history").record(batch, batch_id)
-        points = new.unionByName(earlier.join(new.select(*leg).distinct(), leg, "left_semi")).distinct()
+        new, earlier = record(self.history, batch, batch_id)
+        points = new.unionByName(earlier.join(new.select(*_LEG).distinct(), list(_LEG), "left_semi")).distinct()
         ends = (f"struct(time, x, y) AS {end}_point" for end in ("first", "last"))
-        changed = _join_up(points.selectExpr(*leg, "1L AS point_count", *ends, "0D AS distance"), *leg)
-        # Points are only ever added, so of two versions of a leg the fuller is the newer.
-        shards = self.legs.merge(changed, lambda legs: first_per_key(legs, leg, [F.desc("point_count")]))
+        single = points.selectExpr(*_LEG, "1L AS point_count", *ends, "0D AS distance")
+        legs = changed = self.legs.append(_join_up(single, *_LEG), batch_id)
+        if batch_id:
+            nearby = self.legs.read().where(within_ranges_of(changed, "session_id"))
+            legs = nearby.join(changed.select(*CAR).distinct(), list(CAR), "left_semi")
         times = (f"{end}_point.time AS {end}_time" for end in ("first", "last"))
-        self.totals.replace(shards, _join_up(self.legs.read(shards), *CAR).selectExpr("*", *times))
+        self.totals.append(_join_up(legs, *CAR).selectExpr("*", *times), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def _growing(self, name: str, keys: Sequence[str], ends: Columns) -> BatchLog:
+        """Points are only ever added, so of two versions of a row the fuller is the newer."""
+        columns = {**dict.fromkeys((*keys, "point_count"), "bigint"), **ends, "distance": "double"}
+        return self.stored(name, columns, keys, lambda rows: first_per_key(rows, keys, [F.desc("point_count")]))
+
 
 def _join_up(legs: DataFrame, *keys: str) -> DataFrame:
     """Join the legs of each key, in order, into one. Each leg is linked to the one before by a straight step."""

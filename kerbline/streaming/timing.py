@@ -7,8 +7,9 @@ from kerbline.functions.keys import CAR, all_present
 from kerbline.operators.rows import first_per_key
 from kerbline.plans import staging
 from kerbline.plans.laps import timed_sessions
-from kerbline.sources.mergeable import MergeableTable, by_session_range
-from kerbline.streaming.job import StreamJob
+from kerbline.sources.batch_log import BatchLog
+from kerbline.streaming.history import within_ranges_of
+from kerbline.streaming.job import ReducingJob
 
 BOARD_COLUMNS = {
     **dict.fromkeys((*CAR, "lap_number"), "bigint"),
@@ -18,15 +19,18 @@ BOARD_COLUMNS = {
 }
 
 
-class TimingBoard(StreamJob):
-    """Keeps each driver's best lap, position and gap in every practice and qualifying session."""
+class TimingBoard(ReducingJob):
+    """Keeps each driver's best lap, position and gap in every practice and qualifying session.
+
+    A batch ranks its own sessions again, and appends the lines of the board that this changes.
+    """
 
     name = "timing_board"
 
     @property
-    def board(self) -> MergeableTable:
-        """The stored board. A session lies in one shard, so a merge sees everyone whom it has to rank again."""
-        return self.stored(self.name, BOARD_COLUMNS, by_session_range("session_id"))
+    def table(self) -> BatchLog:
+        columns = {**BOARD_COLUMNS, "batch_id": "bigint"}
+        return self.stored(self.name, columns, CAR, lambda lines: first_per_key(lines, CAR, [F.desc("batch_id")]))
 
     def changes(self) -> DataFrame:
         laps = staging.laps(self.follow("laps")).where(all_present([*CAR, "lap_number"]))
@@ -34,10 +38,14 @@ class TimingBoard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         timed = timed_sessions(staging.sessions(self.source.read("sessions")))
-        self.board.merge(_best_per_car(batch).join(timed, "session_id", "left_semi"), _ranked)
+        laps, shown = _best_per_car(batch).join(timed, "session_id", "left_semi"), self.result()
+        if batch_id:
+            shown = shown.where(within_ranges_of(batch, "session_id"))
+        changed = _ranked(laps.unionByName(shown.select(*laps.columns))).subtract(shown)
+        self.table.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        return self.table.read().drop("batch_id")
 
 
 def _best_per_car(laps: DataFrame) -> DataFrame:

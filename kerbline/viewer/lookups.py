@@ -1,5 +1,6 @@
 """Single lookups against a built warehouse, for an application that shows one session at a time."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.keys import ascending
 from kerbline.functions.timestamps import utc_literal
-from kerbline.plans.models import telemetry_mart_name
-from kerbline.sources import files
+from kerbline.plans.models import COMPARED_DRIVERS
 from kerbline.sources.tables import TableFolder
 from kerbline.viewer import panels, traces
+from kerbline.viewer.comparisons import answer_comparisons
+from kerbline.viewer.sources import stored_samples
 
 
 class LapViewer:
@@ -45,14 +47,30 @@ class LapViewer:
     def trace(self, session_id: int, driver_number: int) -> DataFrame:
         """A driver's fastest lap sample by sample, in order."""
         samples, lap = self._samples(session_id, driver_number), self._fastest_lap(session_id, driver_number)
-        return traces.trace(traces.samples_in_lap(samples, lap)).select(*traces.TRACE).orderBy("sample_idx")
+        in_lap = traces.samples_in_lap(samples, traces.lap_timing(lap))
+        return traces.trace(in_lap).select(*traces.TRACE).orderBy("sample_idx")
+
+    def comparison(self, session_id: int, drivers: Sequence[int] = COMPARED_DRIVERS) -> DataFrame:
+        """Each driver's fastest lap with its readings and tyres, in order; no rows unless all of them have one."""
+        return self._answer("lap", session_id, None, drivers).drop("cursor_progress")
+
+    def click(self, session_id: int, point_index: int, drivers: Sequence[int] = COMPARED_DRIVERS) -> DataFrame:
+        """Each driver's readings at the share of the lap where a point of the first driver's outline lies."""
+        return self._answer("point", session_id, point_index, drivers)
+
+    def _answer(self, kind: str, session_id: int, point_index: int | None, drivers: Sequence[int]) -> DataFrame:
+        request = self.warehouse.spark.range(0, 1, 1, 1).toDF("request_id").withColumns({
+            "kind": F.lit(kind),
+            "session_key": F.lit(session_id).cast("bigint"),
+            "point_index": F.lit(point_index).cast("bigint"),
+        })
+        answers = answer_comparisons(self.warehouse, request, [session_id], drivers)
+        return answers.drop("request_id", "kind").orderBy("driver_number", "sample_idx")
 
     def _fastest_lap(self, session_id: int, driver_number: int) -> DataFrame:
         car = (F.col("session_id") == session_id) & (F.col("driver_number") == driver_number)
         return self.warehouse.read("fct_fastest_lap").where(car)
 
     def _samples(self, session_id: int, driver_number: int) -> DataFrame:
-        mart = telemetry_mart_name(driver_number)
-        if not files.exists(self.warehouse.spark, self.warehouse.path(mart)):
-            raise LookupError(f"The warehouse was built without a telemetry mart for car {driver_number}")
-        return self.warehouse.read(mart).where(F.col("session_id") == session_id)
+        car = (F.col("session_id") == session_id) & (F.col("driver_number") == driver_number)
+        return stored_samples(self.warehouse, [driver_number]).where(car)

@@ -1,13 +1,20 @@
-"""Entry points that compute the viewer's data for every session, from the tables in `data_dir`."""
+"""Entry points that compute the viewer's data for every session, from the tables in `data_dir`.
+
+Those that work on traces can read a built `warehouse_dir` instead, and keep to some `sessions`.
+"""
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.keys import CAR
 from kerbline.plans.models import COMPARED_DRIVERS, Models
+from kerbline.sources.tables import TableFolder
 from kerbline.viewer import panels, requests, traces
+from kerbline.viewer.comparisons import answer_comparisons
 from kerbline.viewer.readiness import readiness
+from kerbline.viewer.sources import TraceScope, load_traces
 
 OUTLINE_DRIVER = COMPARED_DRIVERS[0]
 
@@ -37,30 +44,34 @@ def fastest_lap_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.lap_metadata(Models(spark, data_dir)["fct_fastest_lap"])
 
 
-def fastest_lap_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_lap_trace(spark: SparkSession, data_dir: str, **scope: Unpack[TraceScope]) -> DataFrame:
     """Follow every fastest lap sample by sample, with distance covered, share of the lap and sector."""
-    return traces.trace_fastest_laps(Models(spark, data_dir)).select(*traces.TRACE)
+    return load_traces(spark, data_dir, **scope).select(*traces.TRACE)
 
 
-def sector_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_boundaries(spark: SparkSession, data_dir: str, **scope: Unpack[TraceScope]) -> DataFrame:
     """Locate the two sector lines of every fastest lap among its samples."""
-    return traces.sector_boundaries(traces.trace_fastest_laps(Models(spark, data_dir)))
+    return traces.sector_boundaries(load_traces(spark, data_dir, **scope))
 
 
-def track_outline(spark: SparkSession, data_dir: str, driver: int = OUTLINE_DRIVER) -> DataFrame:
+def track_outline(
+    spark: SparkSession, data_dir: str, driver: int = OUTLINE_DRIVER, **scope: Unpack[TraceScope]
+) -> DataFrame:
     """Draw the circuit of each session, in three sectors, from one driver's fastest lap."""
-    return traces.outline(traces.trace_fastest_laps(Models(spark, data_dir)), driver).drop("progress")
+    return traces.outline(load_traces(spark, data_dir, [driver], **scope), driver).drop("progress")
 
 
-def driver_comparison(spark: SparkSession, data_dir: str, drivers: Sequence[int] = COMPARED_DRIVERS) -> DataFrame:
+def driver_comparison(
+    spark: SparkSession, data_dir: str, drivers: Sequence[int] = COMPARED_DRIVERS, **scope: Unpack[TraceScope]
+) -> DataFrame:
     """Set two drivers' speed, throttle, gear and brake against lap progress, wherever both have a trace."""
-    both = traces.head_to_head(traces.trace_fastest_laps(Models(spark, data_dir)), drivers)
+    both = traces.head_to_head(load_traces(spark, data_dir, drivers, **scope), drivers)
     return traces.metric_series(both, against="progress")
 
 
-def metric_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_time_series(spark: SparkSession, data_dir: str, **scope: Unpack[TraceScope]) -> DataFrame:
     """Set speed, throttle, gear and brake against the clock for every fastest lap."""
-    return traces.metric_series(traces.trace_fastest_laps(Models(spark, data_dir)), against="time")
+    return traces.metric_series(load_traces(spark, data_dir, **scope), against="time")
 
 
 def lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +87,31 @@ def telemetry_for_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_windows(windows, models["stg_car_telemetry"], models["stg_car_location"])
 
 
-def nearest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_progress(spark: SparkSession, data_dir: str, **scope: Unpack[TraceScope]) -> DataFrame:
     """Answer the requests for a share of a lap with the fastest-lap sample closest to it."""
-    models = Models(spark, data_dir)
-    return requests.answer_progress(models.raw.read("viewer_requests"), traces.trace_fastest_laps(models))
+    asked = TableFolder(spark, data_dir).read("viewer_requests").where("kind = 'progress'")
+    return requests.answer_progress(asked, load_traces(spark, data_dir, requests=asked, **scope))
 
 
-def position_at_point(spark: SparkSession, data_dir: str, outline_driver: int = OUTLINE_DRIVER) -> DataFrame:
+def position_at_point(
+    spark: SparkSession, data_dir: str, outline_driver: int = OUTLINE_DRIVER, **scope: Unpack[TraceScope]
+) -> DataFrame:
     """Answer clicks on the track map with the requested car's position at that share of its lap."""
-    models = Models(spark, data_dir)
-    clicks = models.raw.read("viewer_requests")
-    return requests.answer_points(clicks, traces.trace_fastest_laps(models), outline_driver)
+    clicks = TableFolder(spark, data_dir).read("viewer_requests").where("kind = 'point'")
+    return requests.answer_points(clicks, load_traces(spark, data_dir, requests=clicks, **scope), outline_driver)
+
+
+def serve_comparisons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sessions: Sequence[int] | None = None,
+    drivers: Sequence[int] = COMPARED_DRIVERS,
+) -> DataFrame:
+    """Build the marts, then answer from them alone each request to open a comparison or to click on its track."""
+    models, warehouse = Models(spark, data_dir, drivers), TableFolder.for_output(spark, output_dir)
+    models.write_marts(warehouse, ["fct_fastest_lap", *models.telemetry_marts])
+    return answer_comparisons(warehouse, models.raw.read("viewer_requests"), sessions, drivers)
 
 
 def comparison_readiness(
@@ -100,4 +125,4 @@ def comparison_readiness(
     models = Models(spark, data_dir)
     offered = panels.offered_sessions(models["dim_sessions"], year, session_name)
     timing = traces.lap_timing(models["fct_fastest_lap"])
-    return readiness(offered, drivers, models["stg_laps"], timing, traces.trace_fastest_laps(models))
+    return readiness(offered, drivers, models["stg_laps"], timing, load_traces(spark, data_dir, drivers))

@@ -8,7 +8,7 @@ from kerbline.functions.timestamps import parse_utc
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.nearest import nearest_by_share
 from kerbline.operators.numbering import number_rows
-from kerbline.plans.telemetry import MOVING, samples_during, with_position
+from kerbline.plans.telemetry import MOVING, positions_during, samples_during, with_position
 from kerbline.sources.scratch import materialize
 from kerbline.viewer.panels import HEADLINE, lap_headlines
 from kerbline.viewer.traces import SAMPLE, outline
@@ -30,10 +30,10 @@ def answer_windows(requests: DataFrame, controls: DataFrame, positions: DataFram
         "time_start": parse_utc(F.col("time_from")),
         "time_end": parse_utc(F.col("time_to")),
     })
+    windows = materialize(windows.where(all_present(CAR)).drop("time_from", "time_to"), "windows")
     asked_for = samples_during(controls.where(MOVING).withColumnRenamed("n_gear", "gear"), windows)
-    inside = with_position(asked_for, positions.hint("merge"))
-    # Numbering reads its input twice, and the feeds behind it are far larger than the answers.
-    answers = materialize(inside.select("request_id", "driver_number", *SAMPLE), "windows")
+    inside = with_position(asked_for, positions_during(positions, windows))
+    answers = inside.select("request_id", "driver_number", *SAMPLE)
     numbered = number_rows(answers, ["request_id"], ascending(*SAMPLE), "position")
     return numbered.select("request_id", "position", "driver_number", *SAMPLE)
 

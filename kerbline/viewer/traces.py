@@ -1,8 +1,7 @@
 """Follow fastest laps sample by sample: distance covered, share of the lap, and sector.
 
 Samples are cut down to one lap per car before any window runs, so a window holds about a minute of driving
-however long the session was, and all windows share one shuffle. Both joins hash their far smaller side, so
-large feeds stream past without being sorted.
+however long the session was, and all windows share one shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,8 +13,7 @@ from kerbline.functions.geometry import point, step_length
 from kerbline.functions.keys import CAR, ascending
 from kerbline.functions.timestamps import add_seconds
 from kerbline.operators.joins import lookup_join
-from kerbline.plans.models import Models
-from kerbline.plans.telemetry import MOVING, with_lap_end, with_position
+from kerbline.plans.telemetry import with_lap_end
 
 # What the viewer shows of a sample. Samples that share a time are ordered by the other columns.
 SAMPLE = ("time", "x", "y", "speed", "rpm", "gear", "throttle", "brake")
@@ -33,9 +31,9 @@ def lap_timing(fastest_laps: DataFrame) -> DataFrame:
     )
 
 
-def samples_in_lap(samples: DataFrame, fastest_laps: DataFrame) -> DataFrame:
-    """The samples taken during their car's fastest lap, beside that lap's timing."""
-    timed = lookup_join(samples, lap_timing(fastest_laps), CAR, salt_by=["time"])
+def samples_in_lap(samples: DataFrame, timing: DataFrame) -> DataFrame:
+    """The samples taken during their car's fastest lap, beside that lap's row of `lap_timing`."""
+    timed = lookup_join(samples, timing, CAR, salt_by=["time"])
     return timed.where("time BETWEEN time_start AND time_end")
 
 
@@ -64,12 +62,6 @@ def trace(lap_samples: DataFrame) -> DataFrame:
     })
 
 
-def trace_fastest_laps(models: Models) -> DataFrame:
-    """Trace all fastest laps from the raw tables. Only samples inside those laps are matched to positions."""
-    in_lap = samples_in_lap(models["stg_car_telemetry"].where(MOVING), models["fct_fastest_lap"])
-    return trace(with_position(in_lap.hint("shuffle_hash"), models["stg_car_location"]))
-
-
 def sector_boundaries(traces: DataFrame) -> DataFrame:
     """The sample nearest in time to each of a lap's two sector lines."""
     lines = traces.selectExpr(

@@ -30,7 +30,7 @@ def sequence_sizes(pieces: list, capacity: int) -> list[int]:
 
 
 def test_cutting_into_words_changes_no_id(encoder, random, monkeypatch):
-    monkeypatch.setattr(tokens, "WORDS_PER_GENERATION", 300)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 30_000)
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", "\r", "'s", "'", "ll", "1", ".", "中", "😀", "<|endoftext|>"]
     parts += ["\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00"]
     for _ in range(10):

@@ -25,16 +25,17 @@ def test_archived_responses_reach_a_checked_warehouse(tables, tmp_path, capsys):
         )
     )
     landing, raw, warehouse = ([f"--{name}-dir", str(tmp_path / name)] for name in ("landing", "raw", "warehouse"))
-    run = ["--drivers", "81", "--run-time", str(RUN), "--markers"]
+    run = ["--drivers", "81", "--run-time", str(RUN)]
     assert cli.main(["ingest", "--archive-dir", archive, *landing, *run]) == 0
     assert len(list(tmp_path.glob("landing/*/*/*/session_key=5/**/_SUCCESS"))) == 6
+    assert cli.main(["audit", *landing]) == 0
     assert cli.main(["load", *landing, *raw]) == 0
     assert cli.main(["build", *raw, *warehouse]) == 0
     assert cli.main(["check", *raw, *warehouse]) == 0
     assert cli.main(["query", "fastest_lap_trace", "--data-dir", raw[1], "--save-to", str(tmp_path / "trace")]) == 0
 
     printed = capsys.readouterr().out.splitlines()
-    assert printed == ["6 partitions landed, 1 still pending", "6 partitions loaded", "164 of 164 checks passed"]
+    assert printed == ["6 partitions landed, 1 still pending", "6 complete", "6 partitions loaded", "164 of 164 checks passed"]
     assert pq.read_table(tmp_path / "trace")["cum_dist"].to_pylist() == [0, 5]
 
 

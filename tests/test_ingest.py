@@ -7,15 +7,20 @@ from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
-from kerbline.ingest import landing, queries
+from kerbline.ingest import fetching, queries, runs
 from kerbline.ingest.fetching import run_weekly
+from kerbline.ingest.inventory import audit
 from kerbline.ingest.landing import LandingStore
 from kerbline.ingest.raw_load import load_raw_tables
 from kerbline.ingest.runs import ingest
 from kerbline.ingest.settings import IngestSettings
+from kerbline.ingest.store_files import StoreFiles
+from kerbline.ingest.takeover import take_over
 from kerbline.sources.service import HttpService
 from kerbline.sources.tables import TableFolder
 from tests.building import START, at, control, driver, lap, responses, rows_of, session
@@ -130,14 +135,14 @@ def test_files_are_bounded_and_a_repeated_run_touches_none(store, recorded):
     answers = recorded(listing(MONDAY), laps_answer(MONDAY, 81, 7), laps_answer(MONDAY, 81, 2))
     ingest(answers, store, LAPS_ONLY)
     written = files_in(f"{store.root}/{LAPS_OF_81}")
-    assert list(written.values()) == [3, 3, 1]
+    assert {path.name: rows for path, rows in written.items()} == {f"part-0000{n}.parquet": (3, 3, 1)[n] for n in range(3)}
+    assert [number for path in written for number in pq.ParquetFile(path).read()["lap_number"].to_pylist()] == [*range(7)]
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in written} == {"SNAPPY"}
 
     assert ingest(answers, store, LAPS_ONLY).landed.isEmpty()
     assert files_in(f"{store.root}/endpoint=laps") == written
     assert rows_of(store.manifest(), "prefix", "part_count", "record_count") == [(LAPS_OF_81, 3, 7)]
 
-    store.write_markers()
     marker = json.loads(Path(store.root, LAPS_OF_81, "_SUCCESS").read_text())
     counts = {"part_count": 3, "record_count": 7}
     assert marker == {"status": "complete", **counts, "completed_at": "2025-03-10T20:00:00+00:00"}
@@ -173,29 +178,105 @@ def test_catching_up_equals_running_one_by_one(spark, store, recorded, tmp_path)
         assert rows_of(partitions.count()) == expected
 
 
-def test_a_stop_before_the_manifest_hides_the_data_until_a_restart_replaces_it(store, recorded, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def test_a_stop_before_the_marker_hides_the_data_until_a_restart_replaces_it(store, recorded, monkeypatch):
+    put = StoreFiles.put
+
+    def stop_at_the_marker(files, key, content):
+        if key.endswith("_SUCCESS"):
+            raise InterruptedError
+        put(files, key, content)
 
     ingest(recorded(listing(MONDAY), laps_answer(MONDAY, 1, 1)), store, LAPS_ONLY)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(TableFolder, "append", stop)
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="InterruptedError"):
+        patch.setattr(StoreFiles, "put", stop_at_the_marker)
         ingest(recorded(listing(MONDAY), laps_answer(MONDAY, 81, 7)), store, LAPS_ONLY)
     assert len(files_in(f"{store.root}/{LAPS_OF_81}")) == 3
     assert rows_of(store.read(["laps"])["laps"], "driver_number") == [(1,)]
 
     ingest(recorded(listing(TUESDAY), laps_answer(TUESDAY, 81, 2)), store, LAPS_ONLY)
     assert list(files_in(f"{store.root}/{LAPS_OF_81}").values()) == [2]
+    assert len(list(Path(store.root, "_set_aside", LAPS_OF_81).iterdir())) == 2
     assert rows_of(store.manifest(), "driver_number", "part_count", "record_count") == [(1, 1, 1), (81, 1, 2)]
+    assert rows_of(audit(store.objects()), "state") == [("complete",)] * 2
 
 
-def test_a_torn_file_that_another_writer_left_is_never_opened(store, recorded, nothing_is_small, monkeypatch):
+def test_a_torn_file_that_another_writer_left_is_never_read(store, recorded, nothing_is_small):
     torn = Path(store.root, LAPS_OF_81, "part-00000.parquet")
     torn.parent.mkdir(parents=True)
     torn.write_text("PAR1 and nothing more")
-    monkeypatch.setattr(landing, "FEW_PARTITIONS", 0)
     ingest(recorded(listing(MONDAY), laps_answer(MONDAY, 1, 2)), store, LAPS_ONLY)
     assert rows_of(store.read(["laps"])["laps"], "driver_number", "lap_number") == [(1, 0), (1, 1)]
+    assert rows_of(audit(store.objects()), "state") == [("complete",), ("unfinished",)]
+
+
+def test_another_writers_marked_partition_stays_byte_for_byte_and_loads_once(spark, store, tables, tmp_path):
+    folder = Path(store.root, LAPS_OF_81)
+    folder.mkdir(parents=True)
+    as_text = {"lap_number": [1.0, None, 2.5], "date_start": ["2025-03-09T04:30:00+02:00", "soon", None]}
+    as_typed = {"lap_number": [4], "date_start": [at(60)], "lap_duration": [90], "st_speed": ["fast"], "new": [1]}
+    for number, columns in enumerate((as_text, as_typed)):
+        pq.write_table(pa.table(columns), folder / f"part-0000{number}.parquet")
+    (folder / "_SUCCESS").write_text('{"part_count": 2, "record_count": 4, "completed_at": "2025-03-09T20:00:00Z"}')
+    before = {path: path.read_bytes() for path in folder.iterdir()}
+
+    answers = responses(listing(MONDAY), laps_answer(MONDAY, 81, 1), laps_answer(MONDAY, 1, 1))
+    data_dir = tables(api_responses=answers, landing_objects=[{"object_key": f"{LAPS_OF_81}_SUCCESS"}])
+    restart = queries.ingest_restart(spark, data_dir, store.root, LAPS_ONLY)
+    assert rows_of(restart, "action", "record_count") == [("skipped", None), ("written", 1)]
+    queries.incremental_ingest(spark, data_dir, store.root, LAPS_ONLY)
+    raw = TableFolder(spark, str(tmp_path / "raw"))
+    load_raw_tables(store, raw)
+    folders = take_over(store, TableFolder(spark, data_dir).read("api_responses"), raw, LAPS_ONLY)
+
+    assert {path: path.read_bytes() for path in folder.iterdir()} == before
+    assert rows_of(folders, "state", "completed_at", "loaded_rows") == [("adopted", SUNDAY, 4), ("adopted", MONDAY, 1)]
+    assert rows_of(raw.read("laps").where("driver_number = 81"), "lap_number", "date_start", "lap_duration", "st_speed") == [
+        (1, START, None, None),
+        (4, at(60), 90.0, None),
+        *[(None, None, None, None)] * 2,
+    ]
+
+
+def test_a_rerun_parses_only_the_facts_of_open_partitions_and_still_reports_failures(store, recorded, monkeypatch):
+    answers = recorded(listing(MONDAY), laps_answer(MONDAY, 81, 2), (MONDAY, "laps", 5, 1, "[{"), (MONDAY, "laps", 5, 81, "", 500))
+    ingest(answers, store, LAPS_ONLY)
+    stored, validated = [], runs.validated
+    monkeypatch.setattr(runs, "validated", lambda *given: stored.append(validated(*given)) or stored[-1])
+    report = ingest(answers, store, LAPS_ONLY)
+    assert [rows_of(rows, "endpoint", "driver_number") for rows in stored] == [[("sessions", None)], [("laps", 1)]]
+    assert rows_of(report.failed_calls, "driver_number", "reason") == [(1, "not_a_list"), (81, "http_error")]
+
+
+def test_only_json_strings_land_in_text_fields(spark, tables):
+    entry = driver(5, 81, {"first": "A"}, team_name=[1, 2], name_acronym='"{}')
+    folder = tables(api_responses=responses(listing(MONDAY), (MONDAY, "drivers", 5, None, [entry, driver(5, 4, 7)])))
+    assert rows_of(queries.ingest_dimensions(spark, folder)) == [
+        (2025, "2025-W11", 5, 2025, "Qualifying", START, 4, None, "ADA", "Kerb Racing"),
+        (2025, "2025-W11", 5, 2025, "Qualifying", START, 81, None, '"{}', None),
+    ]
+    drift = queries.schema_drift(spark, folder).where("finding = 'unreadable'")
+    assert rows_of(drift, "field", "record_count") == [("full_name", 2), ("team_name", 1)]
+
+
+def test_units_take_the_calendar_year_and_iso_week_of_the_run_and_are_pending_without_a_marker(spark, tables):
+    run = datetime(2024, 12, 30, 6)
+    week = "year=2024/ingestion_week=2025-W01/session_key=5/"
+    marked, torn, untouched = (f"endpoint={kind}/{week}{car}" for kind, car in (("laps", "driver_number=1/"), ("laps", "driver_number=81/"), ("sessions", "")))
+    names = [f"{marked}_SUCCESS", f"{torn}part-00000.parquet", f"{torn}part-00001.parquet.tmp", f"{torn}x/_SUCCESS"]
+    folder = tables(
+        api_responses=responses((run, "sessions", None, None, [session(5, date_start=run, date_end=run)] * 2)),
+        landing_objects=[{"object_key": name} for name in names],
+    )
+    settings = IngestSettings(dimension_endpoints=("sessions",), fact_endpoints=("laps",))
+    units = rows_of(queries.ingest_worklist(spark, folder, settings), "prefix", "driver_number")
+    assert units == [(marked, 1), (torn, 81), (untouched, None)]
+    pending = queries.pending_partitions(spark, folder, settings)
+    assert rows_of(pending, "prefix", "leftover_files") == [(torn, 1), (untouched, 0)]
+    assert rows_of(queries.ingest_restart(spark, folder, settings=settings)) == [
+        (marked, "skipped", None, None, None),
+        (torn, "pending", None, None, None),
+        (untouched, "written", 1, 1, run),
+    ]
 
 
 def test_loading_again_or_after_a_stop_adds_no_rows(spark, store, recorded, tmp_path, monkeypatch):
@@ -245,7 +326,8 @@ def test_audit_tells_the_four_states_apart(spark, tables):
     assert rows_of(audit, "prefix", "state") == [(f"{state}/", state) for state in sorted((*bodies, "unfinished"))]
 
 
-def test_a_live_run_makes_each_call_once_and_survives_failed_ones(spark, store, tmp_path):
+def test_a_live_run_makes_each_call_once_and_survives_failed_ones(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetching, "CALLS_PER_WAVE", 3)
     log = tmp_path / "calls.txt"
     bodies = {
         "sessions?date_start>=2025-03-03T20:00:00+00:00&date_end<=2025-03-10T20:00:00+00:00": [session(5)],
