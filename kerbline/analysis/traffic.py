@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.keys import CAR, LAP
 from kerbline.functions.timestamps import seconds_interval, time_block
-from kerbline.plans.telemetry import samples_by_lap
+from kerbline.plans.telemetry import LOCATED, samples_by_lap
 from kerbline.sources.scratch import materialize
 
 # A cell of the search grid is this many times the reach, so that most samples lie within reach of few cells.
@@ -18,7 +18,7 @@ def traffic_shares(positions: DataFrame, laps: DataFrame, reach: int, seconds: i
     Both inputs hold current rows. Samples meet only within a cell of a grid over time and the track, so neither a
     long session nor a large field brings many of them together.
     """
-    located = positions.where("x IS NOT NULL AND y IS NOT NULL AND (x != 0 OR y != 0)").select(*CAR, "time", "x", "y")
+    located = positions.where(LOCATED).select(*CAR, "time", "x", "y")
     on_laps = samples_by_lap(located, laps).selectExpr(*LAP, "time", "double(x) AS x", "double(y) AS y")
     samples = materialize(on_laps, "lap-positions")
 

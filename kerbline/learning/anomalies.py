@@ -6,42 +6,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geometry import lap_stretch, point, step_length
-from kerbline.functions.keys import CAR, LAP, all_present
+from kerbline.functions.keys import CAR, LAP
 from kerbline.functions.timestamps import seconds_between
 from kerbline.operators.joins import lookup_join
-from kerbline.plans.laps import session_circuits
-from kerbline.plans.telemetry import samples_by_lap
+from kerbline.plans.laps import clocked_laps, session_circuits
+from kerbline.plans.telemetry import LOCATED, samples_by_lap
 from kerbline.quality.suite import READING_CHECKS
 
 PROFILE_STRETCHES = 8
 
-# A circuit with fewer measured laps than this has no normal to depart from.
-MIN_LAPS_PER_CIRCUIT = 10
+# In a circuit's profile, that of all circuits together weighs as much as this many of its own laps.
+POOLED_LAPS = 2
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_SPAN = 1.349
 
 
 class Measure(NamedTuple):
-    """What an unusual value points to, and the spread below which differences are only noise."""
+    """What an unusual value points to, the spread below which differences are noise, and whether circuits differ."""
 
     cause: str
     least_spread: float
+    by_circuit: bool = True
 
 
 MEASURES = {
     "mean_speed": Measure("pace", 5.0),
     **{f"relative_speed_{place + 1}": Measure("traffic_or_mistake", 0.04) for place in range(PROFILE_STRETCHES)},
-    "samples_per_second": Measure("feed_outage", 0.03),
-    "faulty_share": Measure("sensor_fault", 0.02),
-    "path_length": Measure("position_fault", 1000.0),
+    "path_length": Measure("position_fault", 2000.0),
+    "samples_per_second": Measure("feed_outage", 0.03, by_circuit=False),
+    "positions_per_second": Measure("position_fault", 0.025, by_circuit=False),
+    "faulty_share": Measure("sensor_fault", 0.01, by_circuit=False),
 }
 
 
 def measure_laps(controls: DataFrame, positions: DataFrame, laps: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per timed lap with control samples: its circuit and `MEASURES`. All inputs hold current rows.
+    """One row per timed lap of a car that has a feed: its circuit and `MEASURES`. All inputs hold current rows.
 
-    Speed in each stretch is taken relative to the lap's mean, so a lap that is evenly slow keeps a normal shape.
+    A lap that lacks a feed which its car has elsewhere in the session gets a rate of 0. Speed in each stretch is
+    taken relative to the lap's mean, so a lap that is evenly slow keeps a normal shape.
     """
     elapsed_share = seconds_between(F.col("time_start"), F.col("time")) / F.col("lap_duration")
     faulty = " OR ".join(f"({check.violated})" for check in READING_CHECKS)
@@ -56,37 +59,48 @@ def measure_laps(controls: DataFrame, positions: DataFrame, laps: DataFrame, ses
         .agg(
             F.expr("avg(speed) AS mean_speed"),
             *map(F.expr, shape),
-            F.expr("count(*) / max(lap_duration) AS samples_per_second"),
+            F.expr("count(*) AS samples"),
             F.expr(f"count_if({faulty}) / count(*) AS faulty_share"),
         )
     )
     step = step_length(F.lag(point()).over(Window.partitionBy(*LAP).orderBy("time")), point())
-    path = samples_by_lap(positions.where(all_present(["x", "y"])).select(*CAR, "time", "x", "y"), laps)
-    covered = path.withColumn("step", step).groupBy(*LAP).agg(F.sum("step").alias("path_length"))
-    measured = driven.join(covered, list(LAP), "left")
-    return lookup_join(measured, session_circuits(sessions), ["session_id"], salt_by=["lap_number"])
+    path = samples_by_lap(positions.where(LOCATED).select(*CAR, "time", "x", "y"), laps).withColumn("step", step)
+    covered = path.groupBy(*LAP).agg(F.sum("step").alias("path_length"), F.count("*").alias("positions"))
+
+    feeds = {"samples": controls, "positions": positions}
+    cars = [rows.select(*CAR).distinct().withColumn(f"has_{name}", F.lit(True)) for name, rows in feeds.items()]
+    fed = cars[0].join(cars[1], list(CAR), "full")
+    timed = lookup_join(clocked_laps(laps).select(*LAP, "lap_duration"), fed, CAR, salt_by=["lap_number"])
+    rates = {f"{name}_per_second": F.expr(f"if(has_{name}, zeroifnull({name}) / lap_duration, NULL)") for name in feeds}
+    measured = timed.join(driven, list(LAP), "left").join(covered, list(LAP), "left").withColumns(rates)
+    placed = lookup_join(measured, session_circuits(sessions), ["session_id"], salt_by=["lap_number"], how="left")
+    return placed.select(*LAP, "circuit_id", *MEASURES)
 
 
 def normal_profiles(measured: DataFrame) -> DataFrame:
-    """The `normal` value and `spread` of each measure at each circuit. Quartiles keep odd laps from shifting them."""
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles")
-    return (
-        _by_measure(measured)
-        .groupBy("circuit_id", "measure", "least_spread")
-        .agg(quartiles, F.count("*").alias("lap_count"))
-        .where(f"lap_count >= {MIN_LAPS_PER_CIRCUIT}")
-        .selectExpr(
-            "circuit_id",
-            "measure",
-            "quartiles[1] AS normal",
-            f"greatest((quartiles[2] - quartiles[0]) / {QUARTILE_SPAN}, least_spread) AS spread",
-        )
+    """The `normal` value and `spread` of each measure at each circuit. Quartiles keep odd laps from shifting them.
+
+    Every circuit's profile is blended with that of all laps, the more so the fewer it has of its own. The spread
+    widens by as much as this shifts the normal, so no lap is flagged only because its circuit is unlike the others.
+    Laps at unknown circuits share one profile.
+    """
+    values, quartiles = _by_measure(measured), F.percentile_approx("value", [0.25, 0.5, 0.75])
+    own = values.groupBy("profile", "measure", "least_spread").agg(quartiles.alias("own"), F.count("*").alias("laps"))
+    pooled = values.groupBy("measure").agg(quartiles.alias("pooled"))
+    width = f"((1 - pull) * (own[2] - own[0]) + pull * (pooled[2] - pooled[0])) / {QUARTILE_SPAN}"
+    blended = own.join(F.broadcast(pooled), "measure").selectExpr(
+        "profile",
+        f"{POOLED_LAPS} / (laps + {POOLED_LAPS}) AS pull",
+        "pull * (pooled[1] - own[1]) AS shift",
+        "own[1] + shift AS normal",
+        f"greatest({width} + abs(shift), least_spread) AS spread",
     )
+    return blended.select("profile", "normal", "spread")
 
 
 def unusual_laps(measured: DataFrame, profiles: DataFrame, min_score: float) -> DataFrame:
     """The laps with a measure more than `min_score` spreads from normal, each with its most unusual measure."""
-    compared = lookup_join(_by_measure(measured), profiles, ["circuit_id", "measure"], salt_by=LAP)
+    compared = lookup_join(_by_measure(measured), profiles, ["profile"], salt_by=LAP)
     scored = compared.withColumn("score", F.expr("abs(value - normal) / spread")).where(F.col("score") > min_score)
     worst = F.expr("max(struct(score, cause, measure, value, normal)) AS worst")
     flagged = scored.groupBy(*LAP, "circuit_id").agg(worst, F.count("*").alias("unusual_measures"))
@@ -94,6 +108,7 @@ def unusual_laps(measured: DataFrame, profiles: DataFrame, min_score: float) ->
 
 
 def _by_measure(measured: DataFrame) -> DataFrame:
-    rows = ", ".join(f"'{name}', '{cause}', {spread}D, {name}" for name, (cause, spread) in MEASURES.items())
-    stacked = f"stack({len(MEASURES)}, {rows}) AS (measure, cause, least_spread, value)"
-    return measured.selectExpr(*LAP, "circuit_id", stacked).where("value IS NOT NULL")
+    rows = ", ".join(f"'{name}', '{cause}', {least}D, {local}, {name}" for name, (cause, least, local) in MEASURES.items())
+    stacked = f"stack({len(MEASURES)}, {rows}) AS (measure, cause, least_spread, by_circuit, value)"
+    values = measured.selectExpr(*LAP, "circuit_id", stacked).where("value IS NOT NULL")
+    return values.withColumn("profile", F.expr("struct(measure, if(by_circuit, circuit_id, NULL) AS circuit_id)"))

@@ -22,8 +22,8 @@ def predicted_times(practice: DataFrame, qualifying: DataFrame, sessions: DataFr
     paced = practice.withColumn("pace", pace).join(qualifying, list(ENTRANT)).join(seasons, "meeting_id")
     entrants = materialize(paced, "entrants")
 
-    # Bounded and rounded, the ratio takes few enough values for an exact median of any number of rows.
-    ratio = "median(round(least(greatest(qualifying_time / pace, 0.1D), 10D), 4))"
+    # A median holds one count per distinct value. Six digits are finer than the timing, and keep those few.
+    ratio = "exp(median(round(ln(qualifying_time / pace), 6)))"
     learned = entrants.where(F.col("season") < first_season).selectExpr(ratio).scalar()
     predicted = F.coalesce(F.col("pace") * learned, "practice_time").alias("predicted_time")
     later = entrants.where(F.col("season") >= first_season)

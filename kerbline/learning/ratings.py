@@ -9,6 +9,8 @@ which a duel is expected to yield `tanh` of half the difference in strength.
 Duels are never listed, as a session of n entries has n² of them.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,21 +21,20 @@ from kerbline.operators.components import connected_components
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.rows import spread, stack
+from kerbline.session import run_together
 from kerbline.sources.scratch import materialize
 
-# A league is solved within one task if its people times its entries stay below this.
-MAX_LEAGUE_CELLS = 2_000_000
-
 # The relative error that a rating may be left with.
-TOLERANCE = 0.002
+TOLERANCE = 0.004
 MAX_PASSES = 300
 REMEMBERED_PASSES = 12
 
-# Opponents whose strengths agree to within this are treated as equally strong.
-RUNG_HEIGHT = 0.01
+# One task works out a league's first guess if its people times its entries stay below this.
+MAX_LEAGUE_CELLS = 2_000_000
 
-_RATING = "person string, duels bigint, wins bigint, rating double"
-_UNSETTLED = f"The ratings did not settle within {MAX_PASSES} passes"
+# Terms below exp(-NEGLIGIBLE) are lost in double precision, and a sum over duels can be off by this much per duel.
+NEGLIGIBLE = 34
+ROUNDING_PER_DUEL = 1e-12
 
 
 def classified_entries(results: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -45,39 +46,57 @@ def classified_entries(results: DataFrame, drivers: DataFrame) -> DataFrame:
 def rate(entries: DataFrame, max_league_cells: int = MAX_LEAGUE_CELLS) -> DataFrame:
     """The `duels`, `wins` and `rating` of everyone who has had a duel.
 
-    People linked by shared sessions form a league, and leagues do not affect each other. Those that a count
-    shows to be small are solved side by side, each in one task. The others are fitted by the whole cluster.
+    Each pass corrects everyone's strength at once and blends it with recent passes (Anderson acceleration), until
+    all ratings are proven to lie within the tolerance. `max_league_cells` affects only how many passes that takes.
     """
     entries = materialize(entries, "entries")
+    seats, totals, guesses = run_together(
+        entries.sparkSession,
+        [lambda: _seats(entries), lambda: _duel_totals(entries), lambda: _close_guesses(entries, max_league_cells)],
+    )
+    people = totals.join(guesses, "person", "left").selectExpr(
+        *totals.columns,
+        "coalesce(strength, ln((wins + 1) / (duels - wins + 1))) AS strength",
+        "CAST(array() AS array<array<double>>) AS passes",
+    )
+    people = materialize(people, "people")
+    widest_gap = "coalesce(max(strength) - min(strength), 0)"
+    (gap,) = people.selectExpr(widest_gap).first()
+
+    for number in range(1, MAX_PASSES + 1):
+        # No strength has moved by more than 1 since the gap was measured.
+        people = materialize(_corrected(people, seats, gap + 2), "people")
+        depth = range(min(number, REMEMBERED_PASSES))
+        products = ", ".join(f"sum(slope * passes[{i}][1] * passes[{j}][1])" for i in depth for j in depth)
+        unsettled, gap, overlaps = people.selectExpr("count_if(NOT settled)", widest_gap, f"array({products})").first()
+        if not unsettled:
+            return people.where("duels > 0").selectExpr("person", "duels", "wins", "exp(strength) AS rating")
+        weights = _blend_weights(np.reshape(overlaps, (len(depth), len(depth))))
+        blend = " + ".join(f"passes[{place}][0] * {weight!r}D" for place, weight in enumerate(weights))
+        people = people.withColumn("strength", F.expr(f"least(greatest({blend}, strength - 1), strength + 1)"))
+    raise RuntimeError(f"The ratings did not settle within {MAX_PASSES} passes")
+
+
+def _close_guesses(entries: DataFrame, max_cells: int) -> DataFrame:
+    """A `strength` to start from for those whose league, the people linked by shared sessions, fits one task."""
     hosts = entries.groupBy("session_id").agg(F.min("person").alias("b"))
     met = lookup_join(entries, hosts, ["session_id"], salt_by=["person"], salts=2).withColumnRenamed("person", "a")
     leagues = connected_components(met).toDF("person", "league")
-    entries = materialize(lookup_join(entries, leagues, ["person"], salt_by=["session_id"], salts=2), "leagues")
+    placed = materialize(lookup_join(entries, leagues, ["person"], salt_by=["session_id"], salts=2), "leagues")
 
     cells = F.count_distinct("person").cast("double") * F.count("*")
-    large = entries.groupBy("league").agg(cells.alias("cells")).where(F.col("cells") > max_league_cells)
-    if large.isEmpty():
-        return _rate_small_leagues(entries)
-    large = materialize(large.select("league"), "large-leagues")
-    in_small, in_large = (
-        lookup_join(entries, large, ["league"], salt_by=["session_id", "person"], how=how)
-        for how in ("left_anti", "left_semi")
-    )
-    return _rate_small_leagues(in_small).unionByName(_rate_large_leagues(in_large))
-
-
-def _rate_small_leagues(entries: DataFrame) -> DataFrame:
-    return spread(entries, "league").groupBy("league").applyInPandas(_solve_league, _RATING).where("duels > 0")
+    small = placed.groupBy("league").agg(cells.alias("cells")).where(F.col("cells") <= max_cells)
+    in_small = lookup_join(placed, small, ["league"], salt_by=["session_id", "person"], how="left_semi")
+    return spread(in_small, "league").groupBy("league").applyInPandas(_guess_league, "person string, strength double")
 
 
-def _solve_league(entries: pd.DataFrame) -> pd.DataFrame:
+def _guess_league(entries: pd.DataFrame) -> pd.DataFrame:
     """Newton's method on the table of how often each person beat each other one."""
     placed = entries.groupby(["session_id", "position", "person"]).size().unstack(fill_value=0).astype(float)
     ahead = placed.groupby("session_id").cumsum() - placed
     beat = ahead.to_numpy().T @ placed.to_numpy()
     np.fill_diagonal(beat, 0)
     met, margin = beat + beat.T, (beat - beat.T).sum(axis=1)
-    totals = {"duels": met.sum(axis=1).astype("int64"), "wins": beat.sum(axis=1).astype("int64")}
 
     strength = np.zeros(len(met))
     for _ in range(MAX_PASSES):
@@ -86,29 +105,9 @@ def _solve_league(entries: pd.DataFrame) -> pd.DataFrame:
         slopes = np.diag(links.sum(axis=1) + 1 - against_one**2) - links
         step = np.linalg.solve(slopes, margin - (met * edge).sum(axis=1) - 2 * against_one)
         strength += step / max(1, np.abs(step).max())
-        if np.abs(step).max() < TOLERANCE:
-            return pd.DataFrame({"person": placed.columns, **totals, "rating": np.exp(strength)})
-    raise RuntimeError(_UNSETTLED)
-
-
-def _rate_large_leagues(entries: DataFrame) -> DataFrame:
-    """Correct everyone's strength at once, pass after pass, blending recent passes (Anderson acceleration)."""
-    seats = materialize(_seats(entries), "seats")
-    people = _duel_totals(entries).selectExpr(
-        "*", "ln((wins + 1) / (duels - wins + 1)) AS strength", "CAST(array() AS array<array<double>>) AS passes"
-    )
-    people = materialize(people, "people")
-    for number in range(1, MAX_PASSES + 1):
-        people = materialize(_corrected(people, seats), "people")
-        depth = range(min(number, REMEMBERED_PASSES))
-        products = ", ".join(f"sum(slope * passes[{i}][1] * passes[{j}][1])" for i in depth for j in depth)
-        error, overlaps = people.selectExpr("max(error)", f"array({products})").first()
-        if error < TOLERANCE:
-            return people.where("duels > 0").selectExpr("person", "duels", "wins", "exp(strength) AS rating")
-        weights = _blend_weights(np.reshape(overlaps, (len(depth), len(depth))))
-        blend = " + ".join(f"passes[{place}][0] * {weight!r}D" for place, weight in enumerate(weights))
-        people = people.withColumn("strength", F.expr(f"least(greatest({blend}, strength - 1), strength + 1)"))
-    raise RuntimeError(_UNSETTLED)
+        if np.allclose(step, 0):
+            break
+    return pd.DataFrame({"person": placed.columns, "strength": strength})
 
 
 def _duel_totals(entries: DataFrame) -> DataFrame:
@@ -130,56 +129,67 @@ def _seats(entries: DataFrame) -> DataFrame:
     place = ["session_id", "position"]
     shared = entries.groupBy(*place).count().where("count > 1")
     tied = lookup_join(entries, shared, place, salt_by=["person"], how="left_semi")
-    return stack([
+    seats = stack([
         entries.selectExpr("person", "session_id", "0L AS field", "1 AS sign"),
         tied.selectExpr("person", "session_id", "position AS field", "-1 AS sign"),
     ])
+    return materialize(seats, "seats")
 
 
-def _expected_margins(people: DataFrame, seats: DataFrame) -> DataFrame:
+def _expected_margins(people: DataFrame, seats: DataFrame, widest_gap: float) -> DataFrame:
     """Each person's `expected_margin`, and the `duel_slope` with which it rises with their strength.
 
-    A field is summarised as a ladder of strengths, whose length does not depend on how many take part.
+    tanh(d / 2) is the integral of 2 sin(w d) / sinh(pi w) over w > 0, which some dozens of frequencies give to
+    double precision. The sine of a difference splits into factors of each side, so a field of any size is
+    described in full by one sum of sines and one of cosines per frequency.
     """
-    field, rung = ["session_id", "field"], f"floor(strength / {RUNG_HEIGHT})"
+    step, field = 2 * math.pi / (widest_gap + NEGLIGIBLE), ["session_id", "field"]
+    frequencies = np.arange(step / 2, NEGLIGIBLE / math.pi, step).tolist()
+    sine, cosine = "sin(frequency * strength)", "cos(frequency * strength)"
     rated = lookup_join(seats, people.select("person", "strength"), ["person"], salt_by=field, salts=2)
-    ladders = (
-        rated.groupBy(*field, F.expr(f"{rung} AS rung"))
-        .agg(F.avg("strength").alias("rival"), F.count("*").alias("rivals"))
+    weight = 2 * step / F.sinh(math.pi * F.col("frequency"))
+    spectra = (
+        rated.withColumn("frequency", F.explode(F.lit(frequencies)))
+        .groupBy(*field, "frequency")
+        .agg((weight * F.sum(F.expr(sine))).alias("sines"), (weight * F.sum(F.expr(cosine))).alias("cosines"))
         .groupBy(*field)
-        .agg(F.expr("collect_list(struct(rung, rival, rivals)) AS ladder"))
+        .agg(F.expr("collect_list(struct(frequency, sines, cosines)) AS spectrum"))
     )
     return (
-        lookup_join(rated, ladders, field, salt_by=["person"], salts=2)
-        .selectExpr("person", "sign", "strength", "inline(ladder)")
-        .selectExpr("*", "tanh((strength - rival) / 2) AS edge", f"rivals - int(rung = {rung}) AS others")
+        lookup_join(rated, spectra, field, salt_by=["person"], salts=2)
+        .selectExpr("person", "sign", "strength", "inline(spectrum)")
         .groupBy("person")
         .agg(
-            F.expr("sum(sign * rivals * edge) AS expected_margin"),
-            F.expr("sum(sign * others * (1 - edge * edge) / 2) AS duel_slope"),
+            F.expr(f"sum(sign * ({sine} * cosines - {cosine} * sines)) AS expected_margin"),
+            F.expr(f"sum(sign * frequency * ({cosine} * cosines + {sine} * sines)) AS field_slope"),
+            F.sum(F.col("sign") * F.col("frequency") * weight).alias("own_slope"),
         )
+        .selectExpr("person", "expected_margin", "field_slope - own_slope AS duel_slope")
     )
 
 
-def _corrected(people: DataFrame, seats: DataFrame) -> DataFrame:
+def _corrected(people: DataFrame, seats: DataFrame, widest_gap: float) -> DataFrame:
     """One pass: put each person's corrected strength, and the size of the correction, at the head of `passes`.
 
-    A whole league can drift together at no cost but that of the prior, so `error` measures a surprise against the
-    prior's slope alone. The two constants keep it and the correction finite for people who never lose or win.
+    Moving all strengths alike changes no duel, only the prior. A person is `settled` if raising all by the tolerance
+    would overrate them and lowering all would underrate them. Since a stronger rival never raises anyone's expected
+    margin, the solution lies between those two shifts once that holds for everyone.
     """
     this_pass = "array(strength + surprise / slope, surprise / slope)"
-    corrected = people.drop("slope", "error").join(_expected_margins(people, seats), "person").selectExpr(
+    lowest, highest = (f"2 * tanh((strength {way} {TOLERANCE}) / 2) {way} duels * {ROUNDING_PER_DUEL}" for way in "-+")
+    corrected = people.drop("slope").join(_expected_margins(people, seats, widest_gap), "person").selectExpr(
         "person",
         "duels",
         "wins",
         "strength",
-        "2 * wins - duels - expected_margin - 2 * tanh(strength / 2) AS surprise",
-        "pow(cosh(strength / 2), -2) AS prior_slope",
-        "duel_slope + prior_slope + 0.5 AS slope",
-        "abs(surprise) / greatest(prior_slope, 0.01) AS error",
+        "2 * wins - duels - expected_margin AS unexplained",
+        f"unexplained BETWEEN {lowest} AND {highest} AS settled",
+        "unexplained - 2 * tanh(strength / 2) AS surprise",
+        # The half keeps the correction finite for people who never lose or never win.
+        "duel_slope + pow(cosh(strength / 2), -2) + 0.5 AS slope",
         f"slice(array_prepend(passes, {this_pass}), 1, {REMEMBERED_PASSES}) AS passes",
     )
-    return corrected.drop("surprise", "prior_slope")
+    return corrected.drop("unexplained", "surprise")
 
 
 def _blend_weights(overlaps: np.ndarray) -> list[float]:

@@ -16,6 +16,9 @@ MOVING = "speed > 0"
 FULL_THROTTLE = "throttle = 100"
 ON_THE_BRAKES = "brake = 1"
 
+# The feed reports the origin when it has lost a car.
+LOCATED = "x IS NOT NULL AND y IS NOT NULL AND (x != 0 OR y != 0)"
+
 # The session is no part of the match, so a position filed under the wrong session is still found.
 FEED_MATCH = ("time", "driver_number")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kerbline.learning import queries, sql
-from kerbline.learning.ratings import rate
+from kerbline.learning.ratings import MAX_LEAGUE_CELLS, TOLERANCE, rate
 from kerbline.learning.styles import cluster_styles
 from tests.building import control, lap, position, result, rows_of, session, stint
 from tests.comparing import assert_matches_sql, run_sql
@@ -44,6 +44,34 @@ def test_small_and_large_leagues_are_rated_alike(spark, max_league_cells):
     assert_ratings_fit(rate(table, max_league_cells), duels)
 
 
+def test_a_league_too_large_for_one_task_is_rated_within_the_tolerance(spark):
+    random, people = np.random.default_rng(5), 500
+    skill, beat, entries = random.normal(size=people), np.zeros((people, people)), []
+    for key, size in enumerate([people, *[12] * 300]):
+        field = random.choice(people, size, replace=False)
+        order = field[np.argsort(-skill[field] - random.gumbel(size=size))]
+        beat[np.ix_(order, order)] += np.triu(np.ones((size, size)), 1)
+        entries += [(key, f"P{person:03d}", place) for place, person in enumerate(order, 1)]
+    assert people * len(entries) > MAX_LEAGUE_CELLS
+
+    met, rating = beat + beat.T, np.ones(people)
+    for _ in range(30):
+        chance, against_one = rating[:, None] / (rating[:, None] + rating), rating / (rating + 1)
+        links = met * chance * (1 - chance)
+        slopes = np.diag(links.sum(axis=1) + 2 * against_one * (1 - against_one)) - links
+        rating *= np.exp(np.linalg.solve(slopes, (beat - met * chance).sum(axis=1) + 1 - 2 * against_one))
+    rated = rate(spark.createDataFrame(entries, "session_id long, person string, position long"))
+    assert [value for _, value in rows_of(rated, "person", "rating")] == pytest.approx(rating, rel=TOLERANCE)
+
+
+def test_ratings_settle_when_everyone_always_finishes_in_the_same_order(spark):
+    entries = [(key, f"P{place:02d}", place) for key in range(300) for place in range(1, 21)]
+    rated = rate(spark.createDataFrame(entries, "session_id long, person string, position long"))
+    wins, rating = np.array(rows_of(rated, "wins", "rating")).T
+    expected = 2 * rating / (rating + 1) + 300 * ((rating[:, None] / (rating[:, None] + rating)).sum(axis=1) - 0.5)
+    assert expected == pytest.approx(wins + 1)
+
+
 def test_tyre_wear_is_fitted_within_stints_and_without_slow_laps(spark, tables):
     laps = [lap(1, car, n, base + 0.25 * n + 30 * (n == 4)) for car, base in ((4, 80), (81, 95)) for n in range(1, 13)]
     stints = [stint(1, 4, 1, 7), stint(1, 81, 5, 12, compound="soft"), stint(1, 4, 8, 10, stint_number=2)]
@@ -125,21 +153,54 @@ def test_there_are_fewer_styles_only_with_fewer_distinct_points(spark, brakes, c
     assert rows_of(cluster_styles(points, 3), "brake_diff", "cluster") == list(zip(brakes, clusters))
 
 
-def test_planted_faults_are_flagged_with_their_cause_and_sound_laps_are_not(spark, tables):
-    random, controls, positions = Random(4), [], []
-    causes = {1: "pace", 2: "traffic_or_mistake", 3: "feed_outage", 4: "sensor_fault", 5: "position_fault"}
-    for car, second in product(range(30), range(80)):
-        cause, angle, midway = causes.get(car), second * math.tau / 80, 30 <= second < 40
+def drive(random, session_key, car, cause=None, start=0) -> tuple[list, list]:
+    """The controls and positions of an 80-second lap, with a fault of the given cause."""
+    controls, positions = [], []
+    for second in range(80):
+        angle, midway, moment = second * math.tau / 80, 30 <= second < 40, (session_key, car, start + second)
         speed = 200 + 60 * math.sin(3 * angle) + random.gauss(0, 4)
         speed *= 0.6 if cause == "pace" or (cause == "traffic_or_mistake" and midway) else 1
         radius = 0 if cause == "position_fault" and midway else 7000
         if cause != "feed_outage" or second % 3 == 0:
-            controls.append(control(1, car, second, int(speed), n_gear=47 if cause == "sensor_fault" and midway else 5))
-        positions.append(position(1, car, second, int(radius * math.cos(angle)), int(radius * math.sin(angle))))
+            controls.append(control(*moment, int(speed), n_gear=47 if cause == "sensor_fault" and midway else 5))
+        positions.append(position(*moment, int(radius * math.cos(angle)), int(radius * math.sin(angle))))
+    return controls, positions
+
+
+def feeds_of(driven) -> dict[str, list]:
+    controls, positions = (sum(feed, []) for feed in zip(*driven))
+    return {"car_telemetry": controls, "car_location": positions}
+
+
+def test_planted_faults_are_flagged_with_their_cause_and_sound_laps_are_not(spark, tables):
+    random = Random(4)
+    causes = {1: "pace", 2: "traffic_or_mistake", 3: "feed_outage", 4: "sensor_fault", 5: "position_fault"}
+    driven = [drive(random, 1, car, causes.get(car)) for car in range(29)]
+    never_located = drive(random, 1, 29)[0] * 2 + [control(None, 1, 0)], []
+    laps = [lap(1, car, 1, 80.0) for car in range(31)] + [lap(1, 6, 2, None)]
+    folder = tables(sessions=[session(1)], laps=laps, **feeds_of([*driven, never_located]))
+    assert rows_of(queries.anomalous_laps(spark, folder), "driver_number", "cause") == list(causes.items())
+
+
+def test_faults_are_flagged_however_few_laps_a_circuit_has_but_a_slow_circuit_is_not(spark, tables):
+    random = Random(4)
+    cars = [(1, car, None) for car in range(30)] + [(2, car, "pace") for car in range(3)]
+    cars += [(3, car, {0: "sensor_fault", 1: "traffic_or_mistake"}.get(car)) for car in range(9)]
+    cars += [(4, 0, "feed_outage"), (5, 0, "sensor_fault")]
     folder = tables(
-        sessions=[session(1), session(2, circuit_key=8)],
-        laps=[lap(1, car, 1, 80.0) for car in range(31)] + [lap(1, 6, 2, None), lap(2, 1, 1, 80.0)],
-        car_telemetry=controls + controls[-200:] + [control(2, 1, 0, speed=0), control(None, 1, 0)],
-        car_location=positions[:-80],
+        sessions=[session(key, circuit_key=key) for key in (1, 2, 3, 4)],
+        laps=[lap(key, car, 1, 80.0) for key, car, _ in cars],
+        **feeds_of(drive(random, *car) for car in cars),
     )
-    assert rows_of(queries.anomalous_laps(spark, folder), "driver_number", "cause") == list(causes.items())
+    flagged = rows_of(queries.anomalous_laps(spark, folder), "session_id", "driver_number", "cause")
+    assert flagged == [car for car in cars if car[2] not in (None, "pace")]
+
+
+def test_a_lap_whose_feed_vanishes_between_two_good_ones_is_flagged(spark, tables):
+    random = Random(4)
+    driven = {(car, number): drive(random, 1, car, start=100 * number) for car in (4, 81) for number in (1, 2, 3)}
+    driven[4, 2][0].clear()
+    driven[81, 2][1].clear()
+    laps = [lap(1, car, number, 80.0, start=100 * number) for car, number in driven]
+    flagged = queries.anomalous_laps(spark, tables(sessions=[session(1)], laps=laps, **feeds_of(driven.values())))
+    assert rows_of(flagged, "driver_number", "lap_number", "cause") == [(4, 2, "feed_outage"), (81, 2, "position_fault")]
