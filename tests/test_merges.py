@@ -1,9 +1,11 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.merges import queries
-from kerbline.merges.current import current_table, merge_fetched_laps, upsert
-from kerbline.sources import files
-from kerbline.sources.mergeable import MAX_SHARDS, MergeableTable
+from kerbline.merges.current import current_table, merge_fetched_laps
+from kerbline.sources.batch_log import BATCHES_PER_GROUP, BatchLog
 from kerbline.sources.tables import TableFolder
 from tests.building import LOADED, RELOADED, control, lap, responses, rows_of, session, stint
 
@@ -12,45 +14,48 @@ DAY = 86_400
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return MergeableTable(spark, str(tmp_path), {"key": "bigint", "total": "bigint"}, "key")
+    def add_up(rows):
+        return rows.groupBy("key").sum("total").toDF("key", "total")
+
+    return BatchLog(spark, str(tmp_path), {"key": "bigint", "total": "bigint"}, ["key"], add_up)
 
 
 def add(totals, rows, batch_id=None):
-    batch = totals.spark.createDataFrame(rows, "key long, total long")
-    return totals.merge(batch, lambda both: both.groupBy("key").sum("total").toDF("key", "total"), batch_id)
+    return totals.append(totals.spark.createDataFrame(rows, "key long, total long"), batch_id)
+
 
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
-def test_a_merge_rewrites_only_its_shards_and_open_readers_keep_their_version(totals):
+
+def test_a_batch_writes_only_its_own_rows_and_open_readers_keep_their_version(totals):
     add(totals, [(1, 1), (2, 1), (500, 1), (None, 1)])
     before = totals.read()
-    assert add(totals, [(2, 10), (2 + MAX_SHARDS, 5)]) == [2]
-    assert rows_of(totals.read()) == [(1, 1), (2, 11), (500, 1), (2 + MAX_SHARDS, 5), (None, 1)]
+    add(totals, [(2, 4), (2, 6)])
+    assert stored_rows(totals.root) == 5
+    assert rows_of(totals.read()) == [(1, 1), (2, 11), (500, 1), (None, 1)]
     assert rows_of(before) == [(1, 1), (2, 1), (500, 1), (None, 1)]
 
 
-def test_a_stopped_merge_shows_nothing_and_counts_once_when_repeated(totals, monkeypatch):
+def test_a_stopped_merge_shows_nothing_and_counts_once_when_repeated(totals):
     add(totals, [(1, 1)], batch_id=0)
-    with monkeypatch.context() as patch:
-        patch.setattr(files, "publish_text", lambda *_: None)
-        add(totals, [(1, 10)], batch_id=1)
+    add(totals, [(1, 10)], batch_id=1)
+    Path(totals.root, "batches/0/1/_SUCCESS").unlink()
     assert rows_of(totals.read()) == [(1, 1)]
-    assert len(totals.unused_folders()) == 1
     for _ in range(2):
         add(totals, [(1, 10)], batch_id=1)
         assert rows_of(totals.read()) == [(1, 11)]
 
 
-def test_rows_outside_the_replaced_shards_are_refused(spark, totals):
-    with pytest.raises(Exception, match="outside the replaced shards"):
-        totals.replace([1], spark.createDataFrame([(2, 1)], "key long, total long"))
-    assert not totals.exists()
-
-
-def test_a_version_cannot_be_published_twice(spark, tmp_path):
-    files.publish_text(spark, str(tmp_path / "1.json"), "first")
-    with pytest.raises(FileExistsError):
-        files.publish_text(spark, str(tmp_path / "1.json"), "second")
-    assert files.read_text(spark, str(tmp_path / "1.json")) == "first"
+def test_compaction_changes_no_result_and_a_batch_that_it_covers_still_counts_once(totals):
+    add(totals, [(1, 1), (2, 1)], batch_id=0)
+    add(totals, [(1, 10)], batch_id=BATCHES_PER_GROUP)
+    totals.compact()
+    assert all("/snapshots/" in path for path in totals.read().inputFiles())
+    assert totals.unused_folders() == [f"{totals.root}/batches/0/0"]
+    add(totals, [(1, 10)], batch_id=BATCHES_PER_GROUP)
+    add(totals, [(2, 5)])
+    assert rows_of(totals.read()) == [(1, 11), (2, 6)]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
@@ -58,10 +63,10 @@ def test_upserts_end_the_same_in_any_order(spark, tables, tmp_path, order):
     first = [control(1, 4, 0, 100), control(1, 4, DAY, 110), control(1, 4, 90 * DAY, 120), control(None, 4, 0, 130)]
     revised = [control(1, 4, 0, None, time_loaded=RELOADED), control(1, 4, DAY, 300, time_loaded=None)]
     batches = [first, [*revised, control(1, 4, 1, 140)]]
-    output = TableFolder(spark, str(tmp_path))
+    stored = current_table(TableFolder(spark, str(tmp_path)), "car_telemetry")
     for place in order:
-        upsert(output, "car_telemetry", TableFolder(spark, tables(car_telemetry=batches[place])).read("car_telemetry"))
-    assert rows_of(current_table(output, "car_telemetry").read(), "speed") == [(110,), (120,), (140,), (None,)]
+        stored.append(TableFolder(spark, tables(car_telemetry=batches[place])).read("car_telemetry"))
+    assert rows_of(stored.read(), "speed") == [(110,), (120,), (140,), (None,)]
 
 
 def test_fetched_laps_win_a_tie_and_merging_them_again_changes_nothing(spark, tables):
@@ -87,3 +92,18 @@ def test_a_refresh_inserts_updates_and_deletes_and_then_rests(spark, tables, tmp
     assert first == [(1, "unchanged"), (2, "updated"), (3, "deleted"), (4, "inserted")]
     second = rows_of(queries.refresh_fastest_laps(spark, folder, str(tmp_path)), "session_id", "change")
     assert second == [(1, "unchanged"), (2, "unchanged"), (4, "unchanged")]
+
+
+def test_a_reload_reports_each_time_that_it_changes_fills_in_or_withdraws(spark, tables):
+    laps = [
+        *(lap(1, 4, 1, time, sectors=(None, None, 30.0)) for time in (89.0, 90.0)),
+        lap(1, 4, 1, 90.5, sectors=(None, 29.0, None), time_loaded=RELOADED),
+        lap(1, 4, 1, 70.0, time_loaded=None),
+        *(lap(1, 4, 2, 91.0, time_loaded=load) for load in (LOADED, RELOADED)),
+        lap(1, 4, 3, 92.0, time_loaded=RELOADED),
+    ]
+    assert rows_of(queries.reload_changes(spark, tables(laps=laps))) == [
+        (1, 4, 1, RELOADED, "duration_sector_2", LOADED, None, 29.0),
+        (1, 4, 1, RELOADED, "duration_sector_3", LOADED, 30.0, None),
+        (1, 4, 1, RELOADED, "lap_duration", LOADED, 90.0, 90.5),
+    ]
