@@ -2,25 +2,28 @@
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 
-from kerbline.llm.html_blocks import Element, Page
+from kerbline.llm.html_blocks import Block, Element, Page
 
 # The features of a block, each with the log-odds for main text that it has before any training.
 PRIOR_WEIGHTS = {
-    "constant": -3.0,
+    "constant": -5.0,
     "log_words": 0.6,
     "link_share": -5.0,
     "ends_a_sentence": 0.5,
     "is_paragraph": 0.5,
-    "is_headline": 1.5,
-    "repeats_the_title": 1.0,
+    "is_headline": 2.0,
     "reads_like_a_notice": -2.0,
-    "in_densest_container": 3.0,
-    "in_article": 2.0,
-    "outside_the_article": -3.5,
-    "in_furniture": -16.0,
+    "in_the_story": 5.5,
+    "in_a_record": -5.0,
+    "is_a_call_to_action": -12.0,
+    "in_article": 4.5,
+    "outside_the_article": -5.0,
+    "in_furniture": -20.0,
 }
 
 # Tags, and words in ids, classes and roles, that mark the parts of a page around its article.
@@ -33,38 +36,53 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BOX_TAGS = frozenset("article div li section".split())
 
 # Longer blocks are no likelier to be main text than those of this many words.
 LONG_BLOCK_WORDS = 60
+# A block of more characters than this is prose, however it ends.
+LONGEST_BYLINE = 120
 # How much of a container's text counts for the container around it.
 CONTAINER_DECAY = 0.6
+# How much the text of a comment or teaser counts for its container.
+RECORD_WEIGHT = 0.25
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|advertisement")
 
 
-def block_features(page: Page) -> np.ndarray:
-    """One row per block, with a column for each of `PRIOR_WEIGHTS`."""
-    plain = [len(block.text) * (1 - block.link_share) for block in page.blocks]
-    furniture = _furniture(page, plain)
+def block_features(page: Page, read_markup: bool = True) -> np.ndarray:
+    """One row per block, with a column for each of `PRIOR_WEIGHTS`.
+
+    Without `read_markup`, the page is seen as if no tag or name said which part is the article or furniture.
+    """
+    plain, unmarked = [len(block.text) * (1 - block.link_share) for block in page.blocks], [False] * len(page.elements)
+    furniture = _furniture(page, plain) if read_markup else unmarked
     prose = [0.0 if furniture[block.element] else size for block, size in zip(page.blocks, plain)]
-    article, densest = _article(page, prose), _densest_container(page, prose)
-    has_article = any(article)
+    article = _article(page, prose) if read_markup else unmarked
+    has_article, headline, records = any(article), _headline(page, furniture), _records(page)
+    story, holders, kinds = _story(page, prose, headline, records), page.holders(), Counter()
+    for holder, size in zip(holders, prose):
+        kinds[holder.tag, holder.names] += size * story[holder.number]
+    usual_kind = max(kinds, key=kinds.get, default=None)
 
     rows = []
-    for block in page.blocks:
-        tag, words = page.elements[page.elements[block.element].holder].tag, block.text.count(" ") + 1
+    for place, (block, holder) in enumerate(zip(page.blocks, holders)):
+        words = block.text.count(" ") + 1
+        is_insert = holder.tag == "div" and holder.names != "" and (holder.tag, holder.names) != usual_kind
         features = {
             "constant": 1,
             # Scripts without spaces have few long words, so characters count too.
             "log_words": math.log1p(min(max(words, len(block.text) / 8), LONG_BLOCK_WORDS)),
             "link_share": block.link_share,
-            "ends_a_sentence": block.text[-1] in '.!?"”。',
-            "is_paragraph": tag in PARAGRAPH_TAGS,
-            "is_headline": tag == "h1",
-            "repeats_the_title": 2 * len(block.text) >= len(page.title) and block.text in page.title,
+            "ends_a_sentence": _ends_a_sentence(block),
+            "is_paragraph": holder.tag in PARAGRAPH_TAGS,
+            "is_headline": place == headline,
             "reads_like_a_notice": words < LONG_BLOCK_WORDS and bool(_NOTICE.search(block.text.lower())),
-            "in_densest_container": densest[block.element],
+            "in_the_story": story[block.element],
+            "in_a_record": records[block.element],
+            "is_a_call_to_action": is_insert and block.ends_with_link,
             "in_article": article[block.element],
             "outside_the_article": has_article and not article[block.element],
             "in_furniture": furniture[block.element],
@@ -73,6 +91,10 @@ def block_features(page: Page) -> np.ndarray:
     return np.array(rows, np.float64).reshape(len(rows), len(PRIOR_WEIGHTS))
 
 
+def _ends_a_sentence(block: Block) -> bool:
+    return block.text[-1] in '.!?"”。'
+
+
 def _furniture(page: Page, plain: list[float]) -> list[bool]:
     """Which elements lie in a menu, sidebar or the like.
 
@@ -113,6 +135,61 @@ def _article(page: Page, prose: list[float]) -> list[bool]:
     return _inherited(page, marked)
 
 
+def _headline(page: Page, furniture: list[bool]) -> int | None:
+    """The first block that most looks like the headline, by its tag and by making up much of the page's title."""
+
+    def rank(block: Block, holder: Element) -> int:
+        is_title = 3 * len(block.text) >= len(page.title) and block.text in page.title
+        is_logo = block.link_share > 0.5 and not (is_title and block.text.count(" ") >= 2)
+        return 0 if is_logo or furniture[block.element] else {"h1": 3, "h2": 2}.get(holder.tag, 0) + 2 * is_title
+
+    ranks = list(map(rank, page.blocks, page.holders()))
+    return ranks.index(max(ranks)) if any(ranks) else None
+
+
+def _records(page: Page) -> list[bool]:
+    """Which elements lie in a comment, a teaser or the like: one of several like boxes that open with a name or link."""
+    first = [len(page.blocks)] * len(page.elements)
+    for place in reversed(range(len(page.blocks))):
+        first[page.blocks[place].element] = place
+    for element in page.elements[:0:-1]:
+        first[element.parent] = min(first[element.parent], first[element.number])
+    blocks, holders = _totals(page, ((block.element, 1) for block in page.blocks)), page.holders()
+
+    def kind(element: Element) -> tuple | None:
+        if element.tag not in BOX_TAGS or blocks[element.number] < 2:
+            return None
+        opening, holder = page.blocks[first[element.number]], holders[first[element.number]]
+        is_label = opening.link_share > 0.5 or not (holder.tag in HEADING_TAGS or _ends_a_sentence(opening))
+        return (element.parent, element.tag, element.names, holder.tag, holder.names) if is_label else None
+
+    kinds = list(map(kind, page.elements))
+    counts = Counter(filter(None, kinds))
+    return _inherited(page, [counts[own] > 1 for own in kinds])
+
+
+def _story(page: Page, prose: list[float], headline: int | None, records: list[bool]) -> list[bool]:
+    """Which elements the layout alone puts in the article.
+
+    That is the box in which the headline meets its first sentence. Where that box has no second sentence, it may be
+    just the head of the article, so the next box belongs to it as well if that is mostly sentences.
+    """
+    opening = _opening(page, prose, headline)
+    if opening is None:
+        weights = [size * RECORD_WEIGHT ** records[block.element] for block, size in zip(page.blocks, prose)]
+        return _densest_container(page, weights)
+
+    def is_sentence(block: Block, size: float) -> bool:
+        return size > 0 and _ends_a_sentence(block) and not records[block.element]
+
+    blocks = _totals(page, ((block.element, 1) for block in page.blocks))
+    sentences = _totals(page, zip((block.element for block in page.blocks), map(is_sentence, page.blocks, prose)))
+    later = (e.number for e in page.elements[opening + 1 :] if e.parent == page.elements[opening].parent)
+    body = next((number for number in later if blocks[number] > 1), opening)
+    has_body = sentences[opening] <= 1 and sentences[body] > blocks[body] / 2
+    return _inherited(page, [number == opening or (has_body and number == body) for number in range(len(blocks))])
+
+
 def _densest_container(page: Page, prose: list[float]) -> list[bool]:
     """Which elements lie in the one that has the most prose closest below it, among those with several blocks."""
     blocks = _totals(page, ((block.element, 1) for block in page.blocks))
@@ -126,7 +203,21 @@ def _densest_container(page: Page, prose: list[float]) -> list[bool]:
     return _inherited(page, [best[0] > 0 and element.number == best[1] for element in page.elements])
 
 
-def _totals(page: Page, amounts) -> list[float]:
+def _opening(page: Page, prose: list[float], headline: int | None) -> int | None:
+    """The smallest element that holds the headline and the first sentence or long block after it."""
+    if headline is None:
+        return None
+    for block, size in zip(page.blocks[headline + 1 :], prose[headline + 1 :]):
+        if size > LONGEST_BYLINE or (size > 0 and _ends_a_sentence(block)):
+            # Elements are numbered in page order, so this is the first ancestor that began before the headline ended.
+            number = block.element
+            while number > page.blocks[headline].element:
+                number = page.elements[number].parent
+            return number
+    return None
+
+
+def _totals(page: Page, amounts: Iterable[tuple[int, float]]) -> list[float]:
     """Sum `(element, amount)` pairs over each element's subtree."""
     totals = [0.0] * len(page.elements)
     for number, amount in amounts:

@@ -51,6 +51,7 @@ class Block:
 
     text: str
     link_share: float
+    ends_with_link: bool
     element: int
 
 
@@ -69,6 +70,10 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
 
+    def holders(self) -> list[Element]:
+        """The block-level element around each block."""
+        return [self.elements[self.elements[block.element].holder] for block in self.blocks]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
         if tag in IMPLIED_ENDS:
@@ -83,6 +88,7 @@ class Page(HTMLParser):
 
         given, number = dict(attrs), len(self.elements)
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
+        hidden |= bool(_INVISIBLE_STYLE.search(given.get("style") or ""))
         element = Element(
             number,
             tag,
@@ -90,7 +96,7 @@ class Page(HTMLParser):
             parent=above.number,
             holder=number if is_block else above.holder,
             depth=above.depth + 1,
-            unseen=above.unseen or hidden or tag in UNSEEN_TAGS or bool(_INVISIBLE_STYLE.search(given.get("style") or "")),
+            unseen=above.unseen or hidden or tag in UNSEEN_TAGS,
             linked=above.linked or (tag == "a" and "href" in given),
         )
         self.elements.append(element)
@@ -136,4 +142,4 @@ class Page(HTMLParser):
             linked = sum(size for size, element in sizes if element.linked)
             first = sizes[0][1]
             holder = first.number if all(element is first for _, element in sizes) else first.holder
-            self.blocks.append(Block(text, linked / sum(size for size, _ in sizes), holder))
+            self.blocks.append(Block(text, linked / sum(size for size, _ in sizes), sizes[-1][1].linked, holder))

@@ -47,7 +47,7 @@ class Extractor:
 
     def _smoothness(self, page: Page) -> Iterator[tuple[int, int, float]]:
         """Tie each block to the one before it, and across any insert to its last sibling of the same kind."""
-        holders = [page.elements[page.elements[block.element].holder] for block in page.blocks]
+        holders = page.holders()
         last_of_kind: dict[tuple, int] = {}
         for place, holder in enumerate(holders):
             if place:
@@ -74,20 +74,24 @@ def fit_extractor(
     """Fit the classifier on at most `max_training_blocks` blocks of about `training_pages` pages, chosen by hash.
 
     A block is content if it is a line of `main_text_column`. Without that column, pages that mark their article
-    label themselves, and what they teach carries over to those that do not. A Gaussian prior holds the weights
-    near `PRIOR_WEIGHTS`, which is what they remain if no block has a label.
+    label themselves. Each page is shown once more with its markup unread, so that what it teaches carries over to
+    pages that mark nothing. A Gaussian prior holds the weights near `PRIOR_WEIGHTS`, which is what they remain if no
+    block has a label.
     """
     names = list(PRIOR_WEIGHTS)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             page = Page(row["html"])
-            features = dict(zip(names, block_features(page).T))
+            marked, unmarked = (dict(zip(names, block_features(page, read).T)) for read in (True, False))
             if main_text_column:
                 lines = set(row["wanted"].split("\n"))
-                yield pa.record_batch({**features, "label": np.array([b.text in lines for b in page.blocks], float)})
-            elif features["in_article"].any():
-                yield pa.record_batch({**features, "label": features["in_article"] * (1 - features["in_furniture"])})
+                label = np.array([block.text in lines for block in page.blocks], float)
+            elif marked["in_article"].any():
+                label = marked["in_article"] * (1 - marked["in_furniture"])
+            else:
+                continue
+            yield from (pa.record_batch({**features, "label": label}) for features in (marked, unmarked))
 
     wanted = named(main_text_column) if main_text_column else F.lit("")
     given = pages.select(named(html_column).alias("html"), wanted.alias("wanted")).dropna()

@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -12,6 +13,7 @@ from kerbline.llm.html_extraction import Extractor, extract_main_text, fit_extra
 from kerbline.llm.min_cut import source_side
 from tests.building import rows_of
 from tests.llm.inventing import prose, sample_rows, with_clashing_columns
+from tests.llm.sites import STYLES, InventedPage
 
 # All pages in this file are made up for the tests.
 PAGE = "page_id bigint, url string, html string"
@@ -29,6 +31,8 @@ LAYOUTS = {
         <div class="post">{STORY}</div><div id="sidebar"><p>See also.</p></div></div><div class="footer">© us</div>""",
     "nameless": f"""<div><ul>{MENU}</ul></div><div>We use cookies to count visits.</div><div>{STORY}</div>
         <div><div>Buy now and save</div></div><div>© us. All rights reserved.</div>""",
+    "in two boxes": f"""<div><div><h1>Flood</h1><p>{FIRST}</p></div><div><p>Yes.</p><p>{SECOND}</p></div></div>
+        <div><div><b>Ann</b><p>{OTHER}</p></div><div><b>Bo</b><p>{OTHER}</p></div></div>""",
     "tables": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td><a href=x>Imprint</a> of this site</table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div></form>",
     "interrupted": f"""<article><header><h1>Flood</h1></header><p>{FIRST}<div class="ad-slot">{OTHER}</div>
@@ -82,7 +86,8 @@ def test_blocks_of_untidy_markup(markup, blocks):
 
 
 def test_no_soup_of_tags_is_refused(random):
-    parts = "<p> </p> <div> </div> <li> <td> <table> <a href> </a> <nav> <article> <h1> <svg> <!-- < & x . <br> <![ >".split()
+    parts = "<p> </p> <div> </div> <li> <td> <table> <a href> </a> <nav> <article> <h1> <svg> <br>".split()
+    parts += "<!-- < & x . <![ >".split()
     for _ in range(2000):
         assert "\n\n" not in Extractor().main_text(" ".join(random.choices(parts, k=random.randrange(20))))
 
@@ -97,6 +102,14 @@ def test_the_sample_pages_give_their_articles(spark, data_dir):
     assert rows_of(queries.main_texts(spark, data_dir)) == sorted(expected)
 
 
+def test_a_crawl_of_mixed_layouts_is_extracted_without_comments_or_adverts(spark, random):
+    made = [InventedPage(random, style) for style in STYLES for _ in range(100)]
+    pages = spark.createDataFrame([(number, page.style, page.html) for number, page in enumerate(made)], PAGE)
+    found = extract_main_text(pages, fit_extractor(pages, training_pages=100)).collect()
+    right = Counter(row.url for row in found if row.text == made[row.page_id].main_text)
+    assert min(right[style] for style in STYLES) >= 95
+
+
 def test_given_main_texts_teach_the_classifier(spark, random):
     rows = [(f"<div><h1>Title</h1><p>{text}</p></div>", text) for n in range(60) for text in [prose(random, 5 + n)]]
     labelled = spark.createDataFrame([*rows, (None, None), ("", "")], "html string, main string")
