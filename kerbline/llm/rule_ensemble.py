@@ -28,10 +28,16 @@ FEATURES = {
     "word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
     "short_word_share": ("n_short_words", "n_words"),
+    "long_word_share": ("n_long_words", "n_words"),
+    "letterless_word_share": ("n_letterless_words", "n_words"),
+    "echoed_word_share": ("n_echoed_words", "n_words"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
     "top_word_share": ("top_word_count", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "repeat_line_share": ("n_dup_lines", "n_lines"),
+    "closed_line_share": ("n_closed_lines", "n_lines"),
+    "vowel_share": ("n_vowels", "word_chars"),
+    "beyond_ascii_share": ("n_beyond_ascii", "word_chars"),
     "symbol_share": ("n_symbols", "word_chars"),
     "upper_case_share": ("n_upper", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),

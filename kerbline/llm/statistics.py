@@ -10,11 +10,14 @@ from kerbline.llm.blocks import TextBlock, map_texts
 
 REPEAT_WINDOW = 5
 SHORT_WORD_BYTES = 3
+LONG_WORD_BYTES = 25
+SENTENCE_ENDS = b'.!?"'
 
 # The ASCII characters behind each character count.
 CHARACTER_COUNTS = {
     "n_symbols": "#*$%&|<>",
     "n_upper": string.ascii_uppercase,
+    "n_vowels": "aeiouAEIOU",
     "n_digits": string.digits,
     "n_pauses": ".,;:",
     "n_exclamations": "!?",
@@ -23,12 +26,17 @@ CHARACTER_COUNTS = {
 COUNTS = (
     "n_words",
     "word_chars",
+    "n_beyond_ascii",
     "n_short_words",
+    "n_long_words",
+    "n_letterless_words",
+    "n_echoed_words",
     "n_distinct_words",
     "top_word_count",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
+    "n_closed_lines",
     *CHARACTER_COUNTS,
 )
 
@@ -36,10 +44,12 @@ COUNTS = (
 def text_statistics(text: Column | str) -> Column:
     """A struct of exact counts; all are 0 for a null or empty text. Words lie between ASCII white space.
 
-    - `word_chars`: code points in words.
+    - `word_chars`: code points in words; `n_beyond_ascii`: those of them that are not ASCII.
+    - `n_letterless_words`: words of ASCII digits and marks alone; `n_echoed_words`: words that equal the one before.
     - `top_word_count`: uses of the most used word.
     - `n_repeat_words`: words in a five-word window that the text holds twice or more, the first time included.
     - `n_lines`: lines with a word; `n_dup_lines`: those of them that equal an earlier line.
+    - `n_closed_lines`: lines whose last word ends a sentence.
     """
     return map_texts(text, _count, ", ".join(f"{name} bigint" for name in COUNTS))
 
@@ -48,7 +58,8 @@ def _count(block: TextBlock) -> pa.Array:
     starts, ends = block.words()
     n_words = block.count(starts)
     owner = np.repeat(np.arange(len(block)), n_words)
-    word = _number_within(owner, block.distinct(starts, ends)[0])
+    spelling, spellings = block.distinct(starts, ends)
+    word = _number_within(owner, spelling)
     uses = np.bincount(word)[word]
     top_word_count = np.zeros(len(block), np.int64)
     np.maximum.at(top_word_count, owner, uses)
@@ -57,11 +68,15 @@ def _count(block: TextBlock) -> pa.Array:
     counts = {
         "n_words": n_words,
         "word_chars": np.bincount(owner, ends - starts, len(block)).astype(np.int64) - continuation_bytes,
+        "n_beyond_ascii": block.count(np.flatnonzero(block.data >= 0xC0)),
         "n_short_words": block.count(starts[ends - starts <= SHORT_WORD_BYTES]),
+        "n_long_words": block.count(starts[ends - starts >= LONG_WORD_BYTES]),
+        "n_letterless_words": block.count(starts[_is_letterless(spellings)[spelling]]),
+        "n_echoed_words": block.count(starts[1:][word[1:] == word[:-1]]),
         "n_distinct_words": block.count(starts[_is_first_use(word)]),
         "top_word_count": top_word_count,
         "n_repeat_words": block.count(starts[_in_repeated_window(word, owner, uses > 1)]),
-        **_line_counts(block, starts),
+        **_line_counts(block, starts, ends),
         **_character_counts(block),
     }
     return pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS)
@@ -72,6 +87,12 @@ def _number_within(owner: np.ndarray, value: np.ndarray) -> np.ndarray:
     return pa.array(owner << 32 | value).dictionary_encode().indices.to_numpy()
 
 
+def _is_letterless(spellings: pa.Array) -> np.ndarray:
+    words = TextBlock.of(spellings)
+    is_letter = ((words.data | 0x20) - np.uint8(ord("a")) < 26) | (words.data >= 0x80)
+    return words.count(np.flatnonzero(is_letter)) == 0
+
+
 def _is_first_use(numbers: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
@@ -91,13 +112,18 @@ def _in_repeated_window(word: np.ndarray, owner: np.ndarray, reused: np.ndarray)
     return marked
 
 
-def _line_counts(block: TextBlock, word_starts: np.ndarray) -> dict[str, np.ndarray]:
+def _line_counts(block: TextBlock, word_starts: np.ndarray, word_ends: np.ndarray) -> dict[str, np.ndarray]:
     starts, ends = block.runs(block.data != 0x0A)
-    has_word = np.searchsorted(word_starts, starts) < np.searchsorted(word_starts, ends)
-    starts, ends = starts[has_word], ends[has_word]
+    last_word = np.searchsorted(word_starts, ends) - 1
+    has_word = np.searchsorted(word_starts, starts) <= last_word
+    starts, ends, last_byte = starts[has_word], ends[has_word], block.data[word_ends[last_word[has_word]] - 1]
     n_lines = block.count(starts)
     line = _number_within(np.repeat(np.arange(len(block)), n_lines), block.distinct(starts, ends)[0])
-    return {"n_lines": n_lines, "n_dup_lines": block.count(starts[~_is_first_use(line)])}
+    return {
+        "n_lines": n_lines,
+        "n_dup_lines": block.count(starts[~_is_first_use(line)]),
+        "n_closed_lines": block.count(starts[np.isin(last_byte, list(SENTENCE_ENDS))]),
+    }
 
 
 def _character_counts(block: TextBlock) -> dict[str, np.ndarray]:

@@ -19,16 +19,20 @@ def counted_by_hand(text: str | None) -> dict:
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
+        "n_beyond_ascii": sum(not character.isascii() for character in text or ""),
+        "n_letterless_words": sum(word.isascii() and not any(map(str.isalpha, word)) for word in words),
+        "n_echoed_words": sum(map(str.__eq__, words, words[1:])),
         "n_distinct_words": len(set(words)),
         "top_word_count": max(Counter(words).values(), default=0),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
+        "n_closed_lines": sum(words_of(line)[-1].endswith(".") for line in lines),
         "n_repeat_words": len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}),
     }
 
 
 def test_counts_match_brute_force_on_odd_random_and_very_long_texts(spark, random):
-    pieces = ["a ", "a ", "b ", "é", "#", "\n", "\r", "😀\t"]
+    pieces = ["a ", "a ", "b ", "é", "#", ".", "\n", "\r", "😀\t"]
     texts = ODD_TEXTS + ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(400)]
     texts += ["a b c", "d e a b c", "d e", prose(random, 400_000, "ta ki")]
     found = rows_of(documents(spark, texts).select("doc_id", text_statistics("text")))
