@@ -44,11 +44,16 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("draw"), *columns), 11) / float(1 << 53)
 
 
+def enough_draws(wanted: int) -> float:
+    """How many rows to expect from a random draw so that it almost surely yields as many as are wanted."""
+    return wanted + 6 * math.sqrt(wanted) + 10
+
+
 def bounded_sample(rows: DataFrame, limit: int, *by: Column | str) -> DataFrame:
     """The `limit` distinct rows with the lowest hash of `by`, in that order, however the rows are partitioned.
 
     A count sets a cut-off that lets slightly more than `limit` rows pass, so the final sort is small at any scale.
     """
     draw = uniform(*by)
-    cutoff = (limit + 6 * math.sqrt(limit) + 10) / max(rows.select(draw).distinct().count(), 1)
+    cutoff = enough_draws(limit) / max(rows.select(draw).distinct().count(), 1)
     return rows.where(draw < cutoff).distinct().orderBy(draw, *map(named, rows.columns)).limit(limit)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.blocks import TextBlock, map_texts
-from kerbline.llm.frames import named, share, uniform
+from kerbline.llm.frames import enough_draws, named, share, uniform
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.rows import first_per_key
 from kerbline.sources.scratch import materialize
@@ -32,8 +32,9 @@ CALIBRATION_EXCERPTS = 4000
 class LanguageTraining:
     """The size of the model and of its training sample."""
 
-    # The sample holds at most this many passages of `PASSAGE_CHARS` characters for each language.
+    # The sample holds at most this many passages of `PASSAGE_CHARS` characters, for each language and in all.
     max_passages_per_language: int = 1500
+    max_passages: int = 60_000
     buckets: int = 1 << 17
     dimensions: int = 16
     epochs: int = 6
@@ -125,11 +126,14 @@ def fit_language_model(
     Rows with a null label or without a letter are ignored, and repeated passages count once. Without any usable
     row the model knows only `und`.
     """
-    quota = training.max_passages_per_language
     labelled = docs.select(named(text_column).alias("text"), named(label_column).cast("string").alias("language"))
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
     sizes = materialize(labelled.groupBy("language").agg(F.approx_count_distinct("text").alias("texts")), "languages")
-    drawn = lookup_join(labelled, sizes, ["language"], salt_by=["text"]).where(uniform("text") * F.col("texts") < quota)
+    quota = min(training.max_passages_per_language, training.max_passages // max(sizes.count(), 1))
+    if not quota:
+        raise ValueError(f"Column {label_column} holds more languages than the sample may hold passages")
+    drawn = lookup_join(labelled, sizes, ["language"], salt_by=["text"])
+    drawn = drawn.where(uniform("text") * F.col("texts") < enough_draws(quota))
     pieces = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     passages = drawn.select("language", F.explode(pieces).alias("passage")).distinct()
     order = [uniform("passage"), "passage", "language"]

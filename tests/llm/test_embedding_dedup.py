@@ -33,7 +33,9 @@ def test_the_learned_rotation_is_orthogonal_and_lowers_the_quantisation_error():
     assert np.abs(points @ learned).sum() > 1.03 * np.abs(points @ start).sum()
 
 
-@pytest.mark.parametrize("dimensions, shift, population", [(64, 0, 10**4), (64, 0, 10**9), (64, 1, 10**5), (4, 0, 10**3), (300, 0, 10**5)])
+@pytest.mark.parametrize(
+    "dimensions, shift, population", [(64, 0, 10**4), (64, 0, 10**9), (64, 1, 10**5), (4, 0, 10**3), (300, 0, 10**5)]
+)
 def test_codes_are_balanced_and_find_unseen_pairs_at_the_threshold(dimensions, shift, population):
     random = np.random.default_rng(2)
     sample, unseen = (unit_rows(random.normal(shift, size=(1500, dimensions))) for _ in range(2))

@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from kerbline.llm import queries
+from kerbline.llm import language_id, queries
 from kerbline.llm.language_id import LanguageTraining, Subwords, fit_language_model, identify_languages, train
 from tests.building import rows_of
 from tests.llm.inventing import DOCUMENT, block_of, documents, prose, sample_rows, with_clashing_columns
@@ -66,6 +66,15 @@ def test_a_rare_language_is_learned_beside_a_common_one_however_rows_are_split(s
     assert model.predict(block_of([prose(random, 20, SYLLABLES["bb"])]))[0]["language"].as_py() == "bb"
 
 
+def test_the_sample_is_bounded_however_many_languages_there_are(spark, random, monkeypatch):
+    table = spark.createDataFrame([(prose(random, 900), f"l{number % 20}") for number in range(200)], LABELLED)
+    monkeypatch.setattr(language_id, "train", lambda passages, labels, training: labels)
+    labels = fit_language_model(table, LanguageTraining(max_passages=100))
+    assert len(labels) <= 100 and len(set(labels)) == 20
+    with pytest.raises(ValueError, match="more languages"):
+        fit_language_model(table, LanguageTraining(max_passages=19))
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0, True)), ([("ta ki", "aa")], ("aa", 1.0, False))])
 def test_no_language_one_language_and_an_empty_table(spark, rows, expected):
     model = fit_language_model(spark.createDataFrame(rows, LABELLED))
