@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.rows import spread
@@ -20,10 +20,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, decompression: int = DECOMPRESSION) -> bool:
     """Whether the rows stay within the session's broadcast limit even once they are decompressed."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate * DECOMPRESSION <= broadcast_limit(rows.sparkSession)
+    return estimate * decompression <= broadcast_limit(rows.sparkSession)
 
 
 def sized_for_join(stored: DataFrame) -> DataFrame:
@@ -57,6 +57,9 @@ def lookup_join(
         return facts.join(lookup, list(keys), how)
     salted = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(salt_by)}), {salts})"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    if fits_broadcast(salted, decompression=1) or fits_broadcast(copied, decompression=1):
+        # Spark would go by the compressed size. Otherwise it decides after the shuffle, from measured sizes.
+        copied = copied.hint("merge")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

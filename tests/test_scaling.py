@@ -44,6 +44,17 @@ def test_no_step_is_quadratic_serial_or_forced_to_broadcast(spark, small_data_di
         assert "partial_collect_set(_level" in sent_to_one_task
 
 
+@pytest.mark.parametrize("name", ["fastest_lap_trace", "feed_match_rates", "telemetry_location_mismatch"])
+def test_no_feed_is_forced_into_a_hash_table(spark, small_data_dir, plan, name):
+    assert "HashJoin" not in plan(all_queries()[name](spark, small_data_dir))
+
+
+def test_both_feeds_are_cut_to_the_laps_before_they_are_shuffled(spark, small_data_dir, capsys):
+    all_queries()["fastest_lap_trace"](spark, small_data_dir).explain()
+    stages = capsys.readouterr().out.split("Exchange hashpartitioning")[1:]
+    assert len([stage for stage in stages if re.search("BroadcastHashJoin.*FileScan", stage, re.DOTALL)]) == 2
+
+
 def test_all_windows_of_a_trace_share_one_shuffle(spark, small_data_dir, plan):
     above_first_shuffle = plan(all_queries()["fastest_lap_trace"](spark, small_data_dir)).split("Exchange")[0]
     assert all(step in above_first_shuffle for step in ("row_number()", "lag(", "sum(seg_dist", "min_by("))
