@@ -61,6 +61,45 @@ SELECT *, row_number() OVER field AS position,
 FROM crossings WHERE crossed_at IS NOT NULL
 WINDOW field AS (PARTITION BY session_id, lap_number ORDER BY crossed_at, driver_number)"""
 
+PIT_STOPS = f"""
+WITH stops AS (
+    SELECT session_key, driver_number, row_number() OVER car AS stop_number, lap_end AS in_lap,
+           lead(lap_start) OVER car AS out_lap, compound AS compound_before, lead(compound) OVER car AS compound_after
+    FROM {latest("stint")}
+    WHERE session_key IN (SELECT session_key FROM {latest("sessions")} WHERE upper(session_type) IN ('RACE', 'SPRINT'))
+    WINDOW car AS (PARTITION BY session_key, driver_number ORDER BY stint_number)
+    QUALIFY lead(stint_number) OVER car IS NOT NULL),
+timed AS (SELECT session_key, driver_number, lap_number, lap_duration FROM {latest("laps")} WHERE lap_duration > 0),
+normals AS (
+    SELECT session_key, driver_number, median(lap_duration) AS normal
+    FROM timed NATURAL ANTI JOIN (SELECT session_key, driver_number, unnest([in_lap, out_lap]) AS lap_number FROM stops)
+    GROUP BY ALL),
+places AS (SELECT session_id AS session_key, driver_number, lap_number, position FROM ({RACE_LAP_CHART}))
+SELECT session_key AS session_id, driver_number, stop_number, in_lap, out_lap, compound_before, compound_after,
+       if(out_lap = in_lap + 1, round(in_time + out_time - 2 * normal, 3), NULL) AS seconds_lost,
+       position_before, position_after
+FROM (SELECT *, in_lap - 1 AS lap_before FROM stops) NATURAL LEFT JOIN normals
+NATURAL LEFT JOIN timed a(session_key, driver_number, in_lap, in_time)
+NATURAL LEFT JOIN timed b(session_key, driver_number, out_lap, out_time)
+NATURAL LEFT JOIN places c(session_key, driver_number, lap_before, position_before)
+NATURAL LEFT JOIN places d(session_key, driver_number, out_lap, position_after)"""
+
+LAPS_IN_TRAFFIC = f"""
+WITH samples AS MATERIALIZED (
+    SELECT session_key, driver_number, lap_number, date, x, y, epoch_us(date) // 3000000 AS period
+    FROM {latest("laps")} JOIN {latest("car_location")} USING (session_key, driver_number)
+    WHERE lap_duration > 0 AND abs(x) + abs(y) > 0
+      AND date BETWEEN date_start AND {plus_seconds("date_start", "lap_duration")}),
+busy AS (
+    SELECT session_key, driver_number, lap_number, count(*) AS busy_samples
+    FROM samples s SEMI JOIN (SELECT *, unnest([period, period + 1]) AS reached FROM samples) o
+      ON o.session_key = s.session_key AND o.reached = s.period AND o.driver_number != s.driver_number
+     AND epoch_us(s.date) - epoch_us(o.date) BETWEEN 0 AND 3000000 AND (s.x - o.x) ** 2 + (s.y - o.y) ** 2 <= 500 ** 2
+    GROUP BY ALL)
+SELECT session_key AS session_id, driver_number, lap_number, count(*) AS sample_count,
+       coalesce(max(busy_samples), 0) AS traffic_samples, traffic_samples / sample_count AS traffic_share
+FROM samples NATURAL LEFT JOIN busy GROUP BY session_key, driver_number, lap_number"""
+
 LAP_TELEMETRY_STATS = f"""
 SELECT session_key AS session_id, driver_number, lap_number, count(*) AS sample_count, avg(speed) AS mean_speed,
        max(speed) AS max_speed, count(*) FILTER (throttle = 100) / count(*) AS full_throttle_share,

@@ -131,3 +131,20 @@ LEFT JOIN (SELECT * FROM {latest("car_location")} WHERE x IS NOT NULL AND y IS N
 WHERE speed > 0
 QUALIFY row_number() OVER (PARTITION BY c.session_key, c.driver_number, c.date
                            ORDER BY abs(epoch_us(p.date) - epoch_us(c.date)), p.date DESC) = 1"""
+
+DIM_DRIVER_HISTORY = f"""
+WITH entries AS (
+    SELECT {upper("trim(full_name, ' ')")} AS person, {upper("trim(team_name, ' ')")} AS team,
+           driver_number, date_start, session_key
+    FROM {latest("drivers")} JOIN {latest("sessions")} USING (session_key)
+    WHERE date_start IS NOT NULL AND person != '' AND team != ''),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY person ORDER BY date_start, session_key, driver_number) AS place,
+           row_number() OVER (PARTITION BY person, team, driver_number ORDER BY date_start, session_key) AS in_seat
+    FROM entries),
+spells AS (
+    SELECT person, team, driver_number, min(place) AS place, min(date_start) AS valid_from, count(*) AS entry_count
+    FROM numbered GROUP BY person, team, driver_number, place - in_seat)
+SELECT person, row_number() OVER career AS version, team, driver_number, valid_from,
+       lead(valid_from) OVER career AS valid_to, valid_to IS NULL AS is_current, entry_count
+FROM spells WINDOW career AS (PARTITION BY person ORDER BY place)"""

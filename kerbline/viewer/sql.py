@@ -105,6 +105,24 @@ JOIN traces t ON t.session_id = r.session_key AND t.driver_number = r.driver_num
 WHERE kind = 'point' AND o.progress IS NOT NULL AND t.progress IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY abs(t.progress - o.progress), t.sample_idx) = 1"""
 
+SERVE_COMPARISONS = f"""
+WITH traces AS MATERIALIZED (
+    SELECT * FROM ({FASTEST_LAP_TRACE}) WHERE driver_number IN (81, 4)
+    QUALIFY count(DISTINCT driver_number) OVER (PARTITION BY session_id) = 2),
+headlines AS (
+    SELECT session_id, driver_number, lap_duration, compound, tyre_age FROM ({FCT_FASTEST_LAP})
+    QUALIFY row_number() OVER (PARTITION BY session_id, driver_number ORDER BY compound, tyre_age) = 1),
+cursors AS (
+    SELECT request_id, kind, session_key AS session_id, o.progress AS cursor_progress
+    FROM viewer_requests LEFT JOIN traces o
+      ON kind = 'point' AND o.session_id = session_key AND o.driver_number = 81 AND o.sample_idx = point_index)
+SELECT request_id, kind, session_id, driver_number, sample_idx, cursor_progress, progress, sector, x, y,
+       speed, throttle, gear, brake, lap_duration, compound, tyre_age
+FROM cursors JOIN traces USING (session_id) JOIN headlines USING (session_id, driver_number)
+WHERE kind = 'lap' OR progress - cursor_progress IS NOT NULL
+QUALIFY kind = 'lap' OR row_number() OVER (
+    PARTITION BY request_id, driver_number ORDER BY abs(progress - cursor_progress), sample_idx) = 1"""
+
 COMPARISON_READINESS = f"""
 SELECT session_id, driver_number,
        CASE WHEN distance > 0 THEN 'ready' WHEN distance = 0 THEN 'no_distance'
