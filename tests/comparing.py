@@ -19,13 +19,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Names, types and rows must agree, in any row order, doubles to nine digits."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, may_be_empty: bool = False) -> None:
+    """Names, types and rows must agree, in any row order, doubles to nine digits. Two empty results prove nothing."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
     assert actual.num_rows == expected.num_rows
+    assert actual.num_rows or may_be_empty
 
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from kerbline.analysis import queries, sql
-from tests.building import at, control, driver, lap, position, rows_of, session, traced_laps
+from tests.building import RELOADED, at, control, driver, lap, position, result, rows_of, session, stint, traced_laps
 from tests.comparing import run_sql
 
 
@@ -124,3 +124,115 @@ def test_team_mates_are_found_whatever_the_spelling_of_their_team(spark, tables)
     )
     gaps = rows_of(queries.teammate_gaps(spark, folder), "driver_a", "driver_b", "gap_seconds", "quicker_driver")
     assert gaps == [(1, 2, 0.25, 1), (1, 3, 0, None), (2, 3, -0.25, 3)]
+
+
+def test_an_untimed_lap_can_supply_a_sector_of_the_ideal_one(spark, tables):
+    laps = [
+        lap(1, 4, 1, 90.0, sectors=(30.0, 31.0, 29.0)),
+        lap(1, 4, 2, None, sectors=(0.0, 30.25, None)),
+        lap(1, 4, 2, 10.0, time_loaded=None),
+        lap(1, 81, 1, 88.0, sectors=(30.0, -1.0, 29.0)),
+        lap(1, 44, 1, 0.0),
+    ]
+    ideal = rows_of(queries.ideal_laps(spark, tables(laps=laps)))
+    assert ideal == [(1, 4, 90, 30, 30.25, 29, 89.25, 0.75), (1, 81, 88, 30, None, 29, None, None)]
+
+
+def test_ranks_in_practice_and_qualifying_count_only_those_with_both_times(spark, tables):
+    practised = [(1, 80.0), (1, 0.0), (2, 80.0), (2, 85.0), (3, 81.0), (4, 70.0)]
+    qualified = [result(1, car, car, duration_q1=82.0, duration_q3=q3) for car, q3 in ((1, 79.5), (2, None), (3, 78.0))]
+    folder = tables(
+        sessions=[session(1, "qualifying"), session(2, "Sprint Qualifying")],
+        fp3_result=[{"meeting_key": 1, "driver_number": car, "duration": time} for car, time in practised],
+        session_result=[*qualified, result(2, 4, 1, duration_q1=60.0)],
+    )
+    changes = rows_of(queries.practice_to_qualifying(spark, folder))
+    assert changes == [(1, 1, 80, 79.5, 0.5, 1, 2), (1, 2, 80, 82, -2, 1, 3), (1, 3, 81, 78, 3, 3, 1)]
+
+
+def test_a_sample_on_the_line_counts_for_both_laps(spark, tables):
+    controls = [
+        control(1, 4, 0, 999),
+        control(1, 4, 0, 100, time_loaded=RELOADED),
+        control(1, 4, 30, 0),
+        control(1, 4, 60, 200, throttle=104, brake=1),
+        control(1, 4, 125.5, 300, throttle=None, brake=100),
+        control(1, 4, 125.500001, 400),
+    ]
+    laps = [lap(1, 4, 1, 60.0), lap(1, 4, 2, 65.5, start=60), lap(1, 4, 3, 0.0), lap(1, 4, 4, 60.0, start=None)]
+    stats = queries.lap_telemetry_stats(spark, tables(laps=laps, car_telemetry=controls))
+    assert rows_of(stats) == [(1, 4, 1, 2, 150, 200, 0.5, 0.5), (1, 4, 2, 2, 250, 300, 0, 0.5)]
+
+
+def test_a_braking_zone_ends_at_any_other_sample_or_after_three_seconds(spark, tables):
+    samples = [(0, 300, 1), (3, 100, 1), (4, 120, 1), (7.5, 90, 1), (8, 80, None), (9, 70, 1), (10, 0, 1), (11, 60, 100)]
+    folder = tables(car_telemetry=[control(1, 4, second, speed, brake=brake) for second, speed, brake in samples * 2])
+    assert rows_of(queries.braking_zones(spark, folder).drop("session_id", "driver_number")) == [
+        (at(0), at(4), 3, 300, 120, 100),
+        (at(7.5), at(7.5), 1, 90, 90, 90),
+        (at(9), at(9), 1, 70, 70, 70),
+    ]
+
+
+def test_the_speed_map_pools_the_sessions_of_a_circuit(spark, tables):
+    samples = [(1, 0, 100, 1), (1, 249, 200, None), (2, 5, 300, 0), (2, -1, 50, 1), (2, None, 9, 0), (3, 0, 9, 0)]
+    folder = tables(
+        sessions=[session(1), session(2), session(3, circuit_key=None)],
+        car_telemetry=[control(key, 4, n, speed, brake=brake) for n, (key, _, speed, brake) in enumerate(samples)],
+        car_location=[position(key, 4, n, x, 250) for n, (key, x, *_) in enumerate(samples)],
+    )
+    cells = rows_of(queries.track_speed_map(spark, folder))
+    assert cells == [(7, -1, 1, 1, 1, 50, 50, 1), (7, 0, 1, 3, 2, 200, 300, 1 / 3)]
+
+
+def test_a_tie_in_a_mini_sector_goes_to_the_lower_number(spark, tables):
+    paths = {
+        (1, 81): [(0, 0, 100), (4, 0, 200), (10, 0, 300)],
+        (1, 4): [(0, 0, 150), (5, 0, 90), (10, 0, 110)],
+        (1, 44): [(0, 0, 80), (10, 0, 120)],
+        (1, 9): [(0, 0, 999)],
+        (2, 4): [(0, 0, 60), (10, 0, 70)],
+    }
+    assert rows_of(queries.mini_sector_leaders(spark, tables(**traced_laps(paths)), mini_sectors=2)) == [
+        (1, 1, 3, 4, 150, 81, 150),
+        (1, 2, 3, 81, 300, 44, 120),
+        (2, 1, 1, 4, 60, None, None),
+        (2, 2, 1, 4, 70, None, None),
+    ]
+
+
+def test_similar_laps_share_a_circuit_and_have_a_whole_profile(spark, tables):
+    def path(first_speed):
+        return [(x, 0, 200 if x else first_speed) for x in range(10)]
+
+    paths = {(1, 4): path(100), (1, 81): path(103), (2, 4): path(97), (2, 9): path(100)[::2], (3, 4): path(100)}
+    rows = traced_laps(paths) | {"sessions": [session(1), session(2), session(3), session(3, circuit_key=8)]}
+    assert rows_of(queries.similar_laps(spark, tables(**rows))) == [
+        *[(1, 4, 1, 1, 81, 3), (1, 4, 2, 2, 4, 3)],
+        *[(1, 81, 1, 1, 4, 3), (1, 81, 2, 2, 4, 6)],
+        *[(2, 4, 1, 1, 4, 3), (2, 4, 2, 1, 81, 6)],
+    ]
+
+
+def test_a_stop_costs_the_excess_of_its_two_laps_over_the_median_lap(spark, tables):
+    def race(car, times):
+        return [lap(1, car, number + 1, time, start=sum(times[:number])) for number, time in enumerate(times)]
+
+    sets = [(1, 1, 2, "SOFT"), (2, 3, 5, "HARD"), (4, 7, 9, None)]
+    folder = tables(
+        sessions=[session(1, "Race"), session(2)],
+        laps=race(4, [80.0, 85.0, 101.5, 82.0, 99.0]) + race(81, [81.0] * 4),
+        stint=[stint(key, 4, a, b, stint_number=n, compound=tyre) for n, a, b, tyre in sets for key in (1, 2)],
+    )
+    stops = rows_of(queries.pit_stops(spark, folder))
+    assert stops == [(1, 4, 1, 2, 3, "SOFT", "HARD", 24.5, 1, 2), (1, 4, 2, 5, 7, "HARD", None, None, 2, None)]
+
+
+def test_traffic_is_where_another_car_on_a_lap_was_up_to_three_seconds_before(spark, tables):
+    ahead = [(10, 1900, 1900), (20, 5000, 0), (30, 9000, 0), (40, 0, 0), (50, 7000, 7000)]
+    behind = [(13, 2200, 2300), (23.001, 5000, 0), (31, 9501, 0), (41, 1, 1), (50, 7000, 7001), (70, 3000, 3000)]
+    folder = tables(
+        laps=[lap(1, 4, 1, 60.0), lap(1, 81, 1, 100.0)],
+        car_location=[position(1, 4, *place) for place in [*ahead, behind[-1]]] + [position(1, 81, *p) for p in behind],
+    )
+    assert rows_of(queries.laps_in_traffic(spark, folder)) == [(1, 4, 1, 4, 1, 0.25), (1, 81, 1, 6, 2, 1 / 3)]

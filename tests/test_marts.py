@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.plans import queries
 from kerbline.plans.laps import fastest_laps
 from kerbline.plans.models import Models
-from tests.building import RELOADED, at, control, lap, position, rows_of, session, stint
+from kerbline.sources.tables import TableFolder
+from tests.building import RELOADED, at, control, driver, lap, position, rows_of, session, stint
 
 PICK = ("session_id", "driver_number", "lap_number", "tyre_age")
 
@@ -73,3 +75,51 @@ def test_a_rebuild_replaces_the_marts_and_nothing_else(spark, tables, weekend, t
     counts = queries.build_models(spark, tables(sessions=[session(7)]), str(tmp_path))
     assert rows_of(counts) == [("dim_sessions", 7, 1), ("stg_sessions", 7, 1)]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_one_session_of_a_telemetry_mart_lies_in_few_files(spark, tables, tmp_path, nothing_is_small):
+    moments = [(key, 81, 100 * second + key) for second in range(50) for key in range(32)]
+    feeds = {"car_telemetry": [control(*m) for m in moments], "car_location": [position(*m, 1, 2) for m in moments]}
+    Models(spark, tables(**feeds)).write_marts(TableFolder(spark, str(tmp_path)), ["fct_telemetry_81"])
+    held = [set(pq.read_table(path)["session_id"].to_pylist()) for path in tmp_path.rglob("part-*.parquet")]
+    assert len(held) == 8
+    assert {sum(key in sessions for sessions in held) for key in range(32)} <= {1, 2}
+
+
+def test_all_laps_are_ranked_with_ties_by_number_and_untimed_ones_last(spark, tables):
+    times = [(1, None), (2, 80.0), (3, 80.0), (4, 0.0), (None, 80.0)]
+    folder = tables(
+        sessions=[session(1, "practice "), session(2, "Race"), session(3), session(3, time_loaded=RELOADED)],
+        laps=[*(lap(1, 4, *timed) for timed in times), lap(1, None, 9, 99.0), *(lap(key, 4, 7, 70.0) for key in (2, 3))],
+    )
+    assert rows_of(queries.rank_laps(spark, folder).drop("time_start")) == [
+        (1, 4, 1, "PRACTICE ", 4, 0.0),
+        (1, 4, 2, "PRACTICE ", 2, 80.0),
+        (1, 4, 3, "PRACTICE ", 3, 80.0),
+        (1, 4, 4, "PRACTICE ", None, 80.0),
+        (1, 4, 5, "PRACTICE ", 1, None),
+        (1, None, 1, "PRACTICE ", 9, 99.0),
+        (3, 4, 1, "QUALIFYING", 7, 70.0),
+        (3, 4, 2, "QUALIFYING", 7, 70.0),
+    ]
+
+
+def test_a_lap_gets_the_tyres_of_every_stint_that_it_lies_strictly_inside(spark, tables):
+    stints = [stint(1, 4, 1, 4, age=-3), stint(1, 4, 2, 5, None, stint_number=2, compound="hard"), stint(1, 4, None, 9)]
+    folder = tables(laps=[lap(1, car, number, 80.0) for car in (4, None) for number in range(1, 7)], stint=stints)
+    state = rows_of(queries.lap_tyre_state(spark, folder), "lap_number", "stint_number", "compound", "tyre_age")
+    assert state == [(2, 1, "SOFT", -2), (3, 1, "SOFT", -1), (3, 2, "hard", None), (4, 2, "hard", None)]
+
+
+def test_a_new_team_or_number_starts_a_version_and_so_does_a_return(spark, tables):
+    starts = {1: at(0), 2: at(10**6), 3: at(2 * 10**6), 4: at(2 * 10**6), 5: at(3 * 10**6), 6: None}
+    seats = [(1, 4, "Weiß"), (2, 4, " WEISS"), (3, 4, "Apex"), (4, 4, "Weiss"), (5, 1, "Weiss"), (6, 9, "Apex")]
+    entries = [driver(key, car, team_name=team) for key, car, team in seats]
+    entries += [driver(2, 4, team_name="Old", time_loaded=None), driver(1, 7, " "), driver(2, 7, "Bo", team_name=None)]
+    folder = tables(sessions=[session(key, date_start=start) for key, start in starts.items()], drivers=entries)
+    assert rows_of(queries.dim_driver_history(spark, folder)) == [
+        ("ADA APEX", 1, "WEISS", 4, starts[1], starts[3], False, 2),
+        ("ADA APEX", 2, "APEX", 4, starts[3], starts[3], False, 1),
+        ("ADA APEX", 3, "WEISS", 4, starts[3], starts[5], False, 1),
+        ("ADA APEX", 4, "WEISS", 1, starts[5], None, True, 1),
+    ]

@@ -7,7 +7,20 @@ from kerbline.quality import checks, queries, sql
 from kerbline.quality.quarantine import split_samples
 from kerbline.quality.suite import declared_checks
 from kerbline.sources.tables import TableFolder
-from tests.building import RELOADED, at, control, driver, lap, position, result, rows_of, session, stint, traced_laps
+from tests.building import (
+    LOADED,
+    RELOADED,
+    at,
+    control,
+    driver,
+    lap,
+    position,
+    result,
+    rows_of,
+    session,
+    stint,
+    traced_laps,
+)
 from tests.comparing import run_sql
 
 
@@ -94,3 +107,37 @@ def test_distinct_samples_are_estimated_closely(spark, data_dir, tables):
         exact = sorted(tuple(row.values()) for row in run_sql(sql.EXACT_SAMPLE_COUNTS, folder).to_pylist())
         expected = [(*group, pytest.approx(samples, rel=0.05)) for *group, samples in exact]
         assert rows_of(queries.distinct_sample_counts(spark, folder)) == expected
+
+
+def test_match_rates_count_lost_and_multiplied_samples(spark, tables):
+    controls = [*(control(1, 4, second) for second in (0, 0, 1, None)), control(1, 4, 2, 0), control(1, 81, 0, None)]
+    positions = [position(1, 4, 0, 1, 1), position(2, 4, 0, 5, 5), position(1, 4, 1.1, 1, 1), position(1, 4, 2, 1, 1)]
+    folder = tables(car_telemetry=[*controls, control(None, 4, 0)], car_location=positions)
+    assert rows_of(queries.feed_match_rates(spark, folder)) == [(1, 4, 5, 4, 2, 4, 0.5), (1, 81, 1, 0, 0, 0, None)]
+
+
+def test_a_gap_is_more_than_five_seconds_within_one_feed_and_car(spark, tables):
+    controls = [control(1, 4, second) for second in (4000, 0, 5, 5, 10.5, None)] + [control(1, 81, 100)]
+    folder = tables(car_telemetry=controls, car_location=[position(1, 4, second, None, 0) for second in (2, 8)])
+    assert rows_of(queries.feed_gaps(spark, folder)) == [
+        ("car_location", 1, 4, at(2), at(8), 6),
+        ("car_telemetry", 1, 4, at(5), at(10.5), 5.5),
+        ("car_telemetry", 1, 4, at(10.5), at(4000), 3989.5),
+    ]
+
+
+def test_delays_run_from_the_end_of_a_session_to_its_first_load(spark, tables):
+    laps = [lap(1, 4, 1, 80.0, time_loaded=load) for load in (LOADED, LOADED, RELOADED, None)] + [lap(2, 4, 1, 80.0)]
+    assert rows_of(queries.load_delays(spark, tables(sessions=[session(1)], laps=laps))) == [
+        ("laps", 1, 2, LOADED, RELOADED, 2, 1, 164.5),
+        ("laps", 2, 1, LOADED, LOADED, 1, 0, None),
+        ("sessions", 1, 1, LOADED, LOADED, 1, 0, 164.5),
+    ]
+
+
+def test_official_times_match_to_within_half_a_millisecond(spark, tables):
+    results = [result(1, car, car, duration_q1=81.0, duration_q2=80.0, duration_q3=0.0) for car in (1, 2, 3, 4)]
+    laps = [lap(1, car, 1, time, time_loaded=RELOADED) for car, time in enumerate((80.0004, 79.999, 80.001, 0.0), 1)]
+    folder = tables(session_result=[*results, result(1, 5, 5)], laps=[*laps, lap(1, 1, 1, 60.0)])
+    verdicts = rows_of(queries.official_time_check(spark, folder), "driver_number", "official_time", "verdict")
+    assert verdicts == [(1, 80, "match"), (2, 80, "lap_quicker"), (3, 80, "official_quicker"), (4, 80, "no_laps")]

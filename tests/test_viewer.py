@@ -6,7 +6,7 @@ from kerbline.plans.models import Models
 from kerbline.sources.tables import TableFolder
 from kerbline.viewer import queries
 from kerbline.viewer.lookups import LapViewer
-from tests.building import at, control, lap, position, requests, rows_of, session, stint, traced_laps
+from tests.building import RELOADED, at, control, lap, position, requests, rows_of, session, stint, traced_laps
 
 CAR = {"session_key": 101, "driver_number": 81}
 
@@ -115,3 +115,52 @@ def test_single_lookups_read_a_built_warehouse(spark, tables, tmp_path):
         viewer.lap_window(101, 4)
     with pytest.raises(LookupError, match="without a telemetry mart"):
         viewer.trace(101, 44)
+
+
+def test_a_session_is_labelled_by_its_newest_load_even_without_a_name(spark, tables):
+    listed = [
+        *(session(1, circuit_short_name=name) for name in ("Alpha", "Straße ", None)),
+        session(1, circuit_short_name="Zulu", time_loaded=None),
+        session(2),
+        session(2, circuit_short_name=None, time_loaded=RELOADED),
+        session(None),
+    ]
+    assert rows_of(queries.session_labels(spark, tables(sessions=listed))) == [(1, "STRASSE "), (2, None)]
+
+
+def test_the_outline_keeps_repeated_points_and_finds_a_misfiled_position(spark, tables):
+    misfiled = [row | {"session_key": 999} for row in ONE_LAP["car_location"]]
+    outline = queries.track_outline(spark, tables(**ONE_LAP | {"car_location": misfiled})).drop("session_id")
+    assert rows_of(outline) == [(0, 0, 0, 1), (1, 3, 4, 1), (2, 6, 8, 2), (3, 6, 8, 3), (4, 12, 16, 3)]
+
+
+def test_a_time_series_keeps_odd_readings_and_samples_that_share_a_time(spark, tables):
+    controls = [control(101, 81, 1, 150, throttle=None, n_gear=47), control(101, 81, 1, 90)]
+    series = queries.metric_time_series(spark, tables(**ONE_LAP | {"car_telemetry": controls}))
+    assert rows_of(series.select("time").distinct()) == [(at(1),)]
+    assert rows_of(series, "sample_idx", "metric", "value") == [
+        *[(0, "BRAKE", 0), (0, "GEAR", 5), (0, "SPEED", 90), (0, "THROTTLE", 100)],
+        *[(1, "BRAKE", 0), (1, "GEAR", 47), (1, "SPEED", 150), (1, "THROTTLE", None)],
+    ]
+
+
+def test_comparisons_and_clicks_are_served_from_the_marts_alone(spark, tables, tmp_path):
+    even, uneven = [(0, 0, 100), (5, 0, 110), (10, 0, 120)], [(0, 0, 200), (2, 0, 210), (6, 0, 220), (8, 0, 230)]
+    asked = requests(
+        {"kind": "lap", "session_key": 1},
+        *({"kind": "point", "session_key": 1, "driver_number": 44, "point_index": index} for index in (1, 3, None)),
+        *({"kind": "lap", "session_key": key} for key in (2, None)),
+    )
+    folder = tables(**traced_laps({(1, 81): even, (1, 4): uneven, (2, 81): even}), viewer_requests=asked)
+    served = queries.serve_comparisons(spark, folder, str(tmp_path))
+    assert rows_of(served, "request_id", "driver_number", "cursor_progress", "speed") == [
+        *((0, 4, None, speed) for speed in (200, 210, 220, 230)),
+        *((0, 81, None, speed) for speed in (100, 110, 120)),
+        *[(1, 4, 0.5, 210), (1, 81, 0.5, 110)],
+    ]
+
+    viewer = LapViewer(TableFolder(spark, str(tmp_path)))
+    assert [row.speed for row in viewer.comparison(1).collect()] == [200, 210, 220, 230, 100, 110, 120]
+    assert viewer.click(1, 2).select("driver_number", "x", "lap_duration").collect() == [(4, 8, 4.0), (81, 10, 3.0)]
+    outline = queries.track_outline(spark, "no raw tables", warehouse_dir=str(tmp_path), sessions=[2])
+    assert rows_of(outline, "session_id", "x") == [(2, 0), (2, 5), (2, 10)]
