@@ -4,6 +4,7 @@ import math
 from itertools import combinations, groupby
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,7 +147,7 @@ def test_component_names_do_not_depend_on_row_order(spark):
 
 
 @pytest.mark.parametrize("max_points_per_cell", [25, 1000])
-def test_nearest_neighbours_are_exact(spark, random, max_points_per_cell):
+def test_nearest_neighbours_are_exact_without_slack(spark, random, max_points_per_cell):
     vectors = [(hot_key(random), [float(random.randrange(9)), random.gauss(0, 3), 7.0]) for _ in range(250)]
     vectors += [(0, [1.0, 1.0, 1.0])] * 40 + [(8, [0.0, 0.0, 0.0])] + [(9, [0.0, 0.0, 1.0])] * 2
     vectors += [(7, [float(x), float(y), 0.0]) for x in range(7) for y in range(7)] + [(7, [1e6, 0.0, 0.0])]
@@ -159,4 +160,14 @@ def test_nearest_neighbours_are_exact(spark, random, max_points_per_cell):
         for rank, (_, other) in enumerate(others[:3], 1)
     ]
     points = spark.createDataFrame(rows, "id long, group long, vector array<double>")
-    assert rows_of(nearest_neighbours(points, 3, max_points_per_cell), "id", "rank", "neighbour") == expected
+    assert rows_of(nearest_neighbours(points, 3, max_points_per_cell, slack=1), "id", "rank", "neighbour") == expected
+
+
+def test_nine_in_ten_true_neighbours_are_found_even_in_pure_noise(spark):
+    vectors = np.random.default_rng(1).normal(200, 10, (3000, 10))
+    rows = [(number, 0, vector) for number, vector in enumerate(vectors.tolist())]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id long, group long, vector array<double>"), 5)
+    distances = np.array(rows_of(found, "id", "rank", "distance"))[:, 2].reshape(len(vectors), 5)
+    true = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[1:6] for vector in vectors])
+    assert (distances <= true[:, -1:] + 1e-9).mean() > 0.95
+    assert (distances <= 2 * true).all()
