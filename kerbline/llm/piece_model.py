@@ -21,6 +21,7 @@ class PieceModel:
     types: tuple[int, ...]
     is_bpe: bool
     byte_fallback: bool
+    character_map: bytes
     add_dummy_prefix: bool
     remove_extra_spaces: bool
 
@@ -33,7 +34,6 @@ class PieceModel:
         types = tuple(entry.get(3, NORMAL) for entry in entries)
         unsupported = {
             "a word or character model": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
-            "a character map": normaliser.get(2),
             "unescaped or trailing spaces": not normaliser.get(5, True) or trainer.get(24),
             "user-defined or unused pieces": USER_DEFINED in types or UNUSED in types,
         }
@@ -45,6 +45,7 @@ class PieceModel:
             types=types,
             is_bpe=trainer.get(3) == BPE,
             byte_fallback=bool(trainer.get(35)),
+            character_map=normaliser.get(2, b""),
             add_dummy_prefix=bool(normaliser.get(3, True)),
             remove_extra_spaces=bool(normaliser.get(4, True)),
         )

@@ -1,6 +1,6 @@
 """SentencePiece as a cascade of weighted finite-state transducers over the tropical semiring.
 
-A text's ids are the shortest path through  text ∘ normaliser ∘ pieces ∘ merge order ∘ byte fallback.
+A text's ids are the shortest path through  text ∘ character map ∘ normaliser ∘ pieces ∘ merge order ∘ byte fallback.
 
 In a unigram model a piece weighs its negated log probability, and the merge order allows everything. The scores of
 a BPE model are ranks, whose sums mean nothing. But a sequence of pieces is what merging gives exactly if each two
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kerbline.llm.blocks import TextBlock
+from kerbline.llm.character_map import CharacterMap
 from kerbline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from kerbline.llm.tokens import TOKEN, WordwiseEncoder
 
@@ -60,14 +61,15 @@ class MergeOrder(dict):
 class PieceTransducer(WordwiseEncoder):
     """A compiled model. It encodes like the SentencePiece library, without start and end ids.
 
-    Decoding gives the text back if the model has byte fallback and keeps extra spaces, except that the format
-    cannot tell a literal U+2581 from a space. Of unigram paths with equal weight, that with the longer last piece wins.
+    Decoding gives the normalised text back if the model has byte fallback, except that the format cannot tell a
+    literal U+2581 from a space. Of unigram paths with equal weight, that with the longer last piece wins.
     """
 
     def __init__(self, model: PieceModel):
         super().__init__([_surface(piece, kind) for piece, kind in zip(model.pieces, model.types)])
         normal = {piece: number for number, piece in enumerate(model.pieces) if model.types[number] == NORMAL}
         self._unknown, self._word_end = model.types.index(UNKNOWN), len(model.pieces)
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._normaliser = _compile_normaliser(model)
         self._trie_arcs, self._trie_outputs = _compile_pieces(
             {**{piece.encode(): number for piece, number in normal.items()}, bytes([WORD_END]): self._word_end}
@@ -89,6 +91,7 @@ class PieceTransducer(WordwiseEncoder):
         self._is_silent = np.array(model.types) == CONTROL
 
     def encode(self, block: TextBlock) -> pa.ListArray:
+        block = self._character_map.apply(block) if self._character_map else block
         marked = np.insert(block.data, block.offsets[:-1], TEXT_START)
         return super().encode(TextBlock(marked, block.offsets + np.arange(len(block) + 1)))
 

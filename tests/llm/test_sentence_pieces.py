@@ -3,7 +3,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from kerbline.llm import queries
 from kerbline.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
@@ -66,6 +66,18 @@ def test_other_model_types_and_normalisers_match_the_library(tmp_path, random, k
     assert [text.decode() for text in transducer.decode(ids).to_pylist()] == list(map(library.decode, ids.to_pylist()))
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_is_applied_as_by_the_library(tmp_path, random, rules):
+    path = write_model(tmp_path, [(text, -1.0, NORMAL) for text in "▁ a é ▁a fi".split()], UNIGRAM, True, True, True)
+    with open(path, "ab") as model:
+        model.write(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    characters = "aAeé \u0301\u0323\u0302\n\t\x00\x01\u00a0\u3000\u200bﬁ①ＡｶﾞÅ¨㍿ﷺ\u1100\u1161\u11a8中😀"
+    texts = ["".join(random.choices(characters, k=random.randrange(9))) for _ in range(5000)]
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    assert compile_model(path).encode(block_of(texts)).to_pylist() == expected
+    assert compile_model(path).encode(block_of(["", ""])).to_pylist() == [[], []]
+
+
 def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
     with pytest.raises(ValueError, match="user-defined"):
         compile_model(write_model(tmp_path, [("<sep>", 0.0, USER_DEFINED)], BPE, True, True, False))
@@ -73,7 +85,8 @@ def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
 
 def test_the_sample_matches_the_library(spark, library, small_data_dir):
     encoded = [(doc["doc_id"], library.encode(doc["text"])) for doc in sample_rows(small_data_dir, "documents")]
-    assert rows_of(queries.sentence_piece_ids(spark, small_data_dir)) == sorted((*row, len(row[1]), True) for row in encoded)
+    expected = sorted((*row, len(row[1]), True) for row in encoded)
+    assert rows_of(queries.sentence_piece_ids(spark, small_data_dir)) == expected
 
 
 def test_odd_rows_make_a_round_trip(spark, transducer, library, random):
