@@ -8,7 +8,7 @@ from kerbline.llm.embedding_dedup import near_duplicate_vectors
 from kerbline.llm.html_extraction import extract_main_text, fit_extractor
 from kerbline.llm.language_id import fit_language_model, identify_languages
 from kerbline.llm.line_frequency import judge_documents
-from kerbline.llm.packing import cut_pieces, place_pieces, shards_for
+from kerbline.llm.packing import assemble_sequences, cut_pieces, pack_documents, place_pieces, shards_for
 from kerbline.llm.rule_ensemble import RuleEnsemble, fit_quality_model, score_documents
 from kerbline.llm.sentence_pieces import compile_model, encode_documents
 from kerbline.llm.simhash import near_duplicate_groups
@@ -38,6 +38,11 @@ def in_fold(remainder: int, modulus: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder
 
 
+def byte_level_encoder(tokenizer_dir: str | None = None) -> ByteLevelEncoder:
+    """The tokenizer for packing and chats."""
+    return ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_VOCABULARY, tokenizer_dir))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """The quality classifier, fitted without the labels of the held-out fold."""
     return fit_quality_model(docs, labels.where(~in_fold(*QUALITY_FOLD)))
@@ -59,11 +64,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     docs = TableFolder(spark, data_dir).read("documents")
-    pieces = cut_pieces(docs, ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_VOCABULARY, tokenizer_dir)))
+    pieces = cut_pieces(docs, byte_level_encoder(tokenizer_dir))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return place_pieces(digests, shards_for(docs))
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as padded sequences of token ids, each with the pieces that lie in it."""
+    docs = TableFolder(spark, data_dir).read("documents")
+    return assemble_sequences(pack_documents(docs, byte_level_encoder(tokenizer_dir)))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     return near_duplicate_groups(TableFolder(spark, data_dir).read("documents"))
@@ -99,7 +110,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, fit_extractor(pages))
 
 
+def chat_tree_nodes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All conversations as the nodes of prefix trees, with token ids, positions, loss mask and attention intervals."""
+    conversations = TableFolder(spark, data_dir).read("conversations")
+    return build_prefix_trees(conversations, byte_level_encoder(tokenizer_dir)).nodes
+
+
 def formatted_chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as prefix trees, read each back from the tokens, and digest what was read."""
-    encoder = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_VOCABULARY, tokenizer_dir))
+    encoder = byte_level_encoder(tokenizer_dir)
     return digest_conversations(read_turns(build_prefix_trees(conversations, encoder), encoder))

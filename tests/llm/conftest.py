@@ -2,8 +2,7 @@ from random import Random
 
 import pytest
 
-from kerbline.llm.queries import BYTE_LEVEL_VOCABULARY
-from kerbline.llm.tokens import ByteLevelEncoder, tokenizer_file
+from kerbline.llm.queries import byte_level_encoder
 
 
 @pytest.fixture
@@ -13,4 +12,4 @@ def random():
 
 @pytest.fixture
 def encoder():
-    return ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_VOCABULARY))
+    return byte_level_encoder()
