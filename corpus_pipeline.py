@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.line_frequency import apply_quality_rules
 from kerbline.llm.packing import pack_documents
-from kerbline.llm.queries import BYTE_LEVEL_VOCABULARY, quality_model
+from kerbline.llm.queries import byte_level_encoder, quality_model
 from kerbline.llm.rule_ensemble import keep_good_documents
 from kerbline.llm.simhash import drop_near_duplicates
-from kerbline.llm.tokens import ByteLevelEncoder, tokenizer_file
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import TableFolder
 
@@ -46,7 +45,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text gives one piece that holds only the end id. Other columns are left behind.
     """
-    pieces = pack_documents(docs, ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_VOCABULARY)))
+    pieces = pack_documents(docs, byte_level_encoder())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
