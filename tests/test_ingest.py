@@ -230,7 +230,8 @@ def test_another_writers_marked_partition_stays_byte_for_byte_and_loads_once(spa
 
     assert {path: path.read_bytes() for path in folder.iterdir()} == before
     assert rows_of(folders, "state", "completed_at", "loaded_rows") == [("adopted", SUNDAY, 4), ("adopted", MONDAY, 1)]
-    assert rows_of(raw.read("laps").where("driver_number = 81"), "lap_number", "date_start", "lap_duration", "st_speed") == [
+    inherited = raw.read("laps").where("driver_number = 81")
+    assert rows_of(inherited, "lap_number", "date_start", "lap_duration", "st_speed") == [
         (1, START, None, None),
         (4, at(60), 90.0, None),
         *[(None, None, None, None)] * 2,
@@ -238,7 +239,8 @@ def test_another_writers_marked_partition_stays_byte_for_byte_and_loads_once(spa
 
 
 def test_a_rerun_parses_only_the_facts_of_open_partitions_and_still_reports_failures(store, recorded, monkeypatch):
-    answers = recorded(listing(MONDAY), laps_answer(MONDAY, 81, 2), (MONDAY, "laps", 5, 1, "[{"), (MONDAY, "laps", 5, 81, "", 500))
+    failures = (MONDAY, "laps", 5, 1, "[{"), (MONDAY, "laps", 5, 81, "", 500)
+    answers = recorded(listing(MONDAY), laps_answer(MONDAY, 81, 2), *failures)
     ingest(answers, store, LAPS_ONLY)
     stored, validated = [], runs.validated
     monkeypatch.setattr(runs, "validated", lambda *given: stored.append(validated(*given)) or stored[-1])
@@ -261,7 +263,8 @@ def test_only_json_strings_land_in_text_fields(spark, tables):
 def test_units_take_the_calendar_year_and_iso_week_of_the_run_and_are_pending_without_a_marker(spark, tables):
     run = datetime(2024, 12, 30, 6)
     week = "year=2024/ingestion_week=2025-W01/session_key=5/"
-    marked, torn, untouched = (f"endpoint={kind}/{week}{car}" for kind, car in (("laps", "driver_number=1/"), ("laps", "driver_number=81/"), ("sessions", "")))
+    marked, torn = (f"endpoint=laps/{week}driver_number={car}/" for car in (1, 81))
+    untouched = f"endpoint=sessions/{week}"
     names = [f"{marked}_SUCCESS", f"{torn}part-00000.parquet", f"{torn}part-00001.parquet.tmp", f"{torn}x/_SUCCESS"]
     folder = tables(
         api_responses=responses((run, "sessions", None, None, [session(5, date_start=run, date_end=run)] * 2)),

@@ -10,7 +10,8 @@ import pytest
 from kerbline.catalog import all_queries
 from kerbline.streaming import queries
 from kerbline.streaming.controls import TrackRuns
-from tests.building import at, control, rows_of
+from kerbline.streaming.history import within_ranges_of
+from tests.building import LOADED, RELOADED, at, control, lap, position, responses, rows_of, session
 from tests.comparing import assert_matches_sql, sql_for
 
 STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == queries.__name__}
@@ -59,3 +60,76 @@ def test_a_late_sample_joins_two_outings(spark, tables, tmp_path):
     arrive(60)
     runs = rows_of(job.catch_up(), "run_start", "run_end", "sample_count")
     assert runs == [(at(0), at(120), 3), (at(181), at(181), 1)]
+
+
+@pytest.fixture
+def in_batches(spark, tables, tmp_path):
+    """Run a stream after each delivery of rows, given by table, and return its last result."""
+
+    def run(query, *deliveries):
+        for rows in deliveries:
+            folder = tables(**rows)
+            for table in (*FOLLOWED, "sessions"):
+                deliver(pq.read_table(f"{folder}/{table}.parquet"), tmp_path / "inbox", table)
+            stored = query(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+        return stored
+
+    return run
+
+
+def test_a_new_best_lap_moves_the_whole_board_and_equal_times_share_a_position(in_batches):
+    laps = [lap(1, 4, 3, 80.0), lap(1, 81, 1, 80.0), lap(1, 44, 1, 0.0), lap(2, 4, 1, 70.0)]
+    later = [lap(1, 44, 2, 79.5), lap(1, 4, 2, 80.0), lap(1, 81, 1, 95.0, time_loaded=RELOADED)]
+    first = {"sessions": [session(1), session(2, "Race")], "laps": laps}
+    board = in_batches(queries.stream_fastest_laps, first, {"laps": later})
+    assert rows_of(board) == [(1, 4, 2, 80, 2, 0.5), (1, 44, 2, 79.5, 1, 0), (1, 81, 1, 80, 2, 0.5)]
+
+
+def test_feeds_are_matched_whichever_row_comes_first(in_batches):
+    first = {"car_telemetry": [control(1, 4, 0, 100), control(1, 4, 2, 0)], "car_location": [position(2, 4, 9000, 7, 0)]}
+    later = {"car_telemetry": [control(1, 4, 9000, 110)], "car_location": [position(1, 4, s, 5, 0) for s in (0, 0, 2)]}
+    assert rows_of(in_batches(queries.stream_align_feeds, first, later), "speed", "x") == [(100, 5), (100, 5), (110, 7)]
+
+
+def test_an_older_position_replaces_nothing_and_a_batch_writes_only_its_own_rows(in_batches, tmp_path):
+    first = [position(1, 4, second, 1, 1) for second in range(3)]
+    later = [position(1, 4, 0, 9, 9, time_loaded=None), position(1, 4, 1, None, 2, time_loaded=RELOADED)]
+    current = in_batches(queries.stream_current_positions, {"car_location": first}, {"car_location": later * 2})
+    assert rows_of(current, "date", "x", "y") == [(at(0), 1, 1), (at(1), None, 2), (at(2), 1, 1)]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("output/**/part-*.parquet")) == 5
+
+
+def test_a_sample_lies_in_two_windows_which_exclude_their_end(in_batches):
+    first, late = [control(1, 4, 60, 300), control(1, 4, 61, 0)], [control(1, 4, 30, 100, throttle=104)]
+    windows = in_batches(queries.stream_speed_windows, {"car_telemetry": first}, {"car_telemetry": late})
+    assert rows_of(windows.drop("session_id", "driver_number")) == [
+        (at(0), at(60), 1, 100, 100, 0),
+        (at(30), at(90), 2, 200, 300, 1),
+        (at(60), at(120), 1, 300, 300, 1),
+    ]
+
+
+def test_a_late_point_takes_its_place_on_the_path(in_batches):
+    first = [position(1, 4, 0, 0, 0), position(1, 4, 9000, 6, 0), position(1, 81, 0, 5, 5)]
+    late = [position(1, 4, 1, 3, 4), position(1, 4, 2, None, 9), first[0]]
+    totals = in_batches(queries.stream_distance, {"car_location": first}, {"car_location": late})
+    assert rows_of(totals) == [(1, 4, 3, at(0), at(9000), 10), (1, 81, 1, at(0), at(0), 0)]
+
+
+def test_faults_add_up_per_load_and_null_readings_pass(in_batches):
+    first = {"sessions": [session(1)], "car_telemetry": [control(1, 4, 0, -1, throttle=104), control(9, 4, 0, None)]}
+    later = {"car_telemetry": [control(None, 4, 0, n_gear=47), control(1, 4, 0, brake=100, time_loaded=None)]}
+    counts = in_batches(queries.stream_quality_counts, first, later)
+    assert rows_of(counts) == [(LOADED, 3, 1, 1, 1, 1, 0, 1), (None, 1, 1, 0, 0, 0, 1, 0)]
+
+
+def test_the_earliest_good_response_holds_a_partition_even_if_it_arrives_last(in_batches):
+    bodies = ["[]", [lap(5, 4, 1, 80.0)] * 2, [lap(5, 4, 1, 81.0)] * 3]
+    empty, earlier, later = responses(*((LOADED, "laps", 5, 4, body) for body in bodies))
+    held = in_batches(queries.stream_land_responses, {"api_responses": [empty, later]}, {"api_responses": [earlier]})
+    assert rows_of(held) == [("laps", 2025, "2025-W11", 5, 4, 1, 2, LOADED)]
+
+
+def test_one_late_row_does_not_widen_the_history_that_a_batch_reads(spark):
+    batch = spark.createDataFrame([(3,), (9000,), (9002,)], "id long")
+    assert rows_of(spark.range(10_000).where(within_ranges_of(batch, "id"))) == [(3,), (9000,), (9001,), (9002,)]
