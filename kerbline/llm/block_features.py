@@ -148,7 +148,7 @@ def _headline(page: Page, furniture: list[bool]) -> int | None:
 
 
 def _records(page: Page) -> list[bool]:
-    """Which elements lie in a comment, a teaser or the like: one of several like boxes that open with a name or link."""
+    """Which elements lie in a comment or a teaser: one of several like boxes that open with a name or link."""
     first = [len(page.blocks)] * len(page.elements)
     for place in reversed(range(len(page.blocks))):
         first[page.blocks[place].element] = place

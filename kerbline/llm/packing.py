@@ -140,7 +140,8 @@ def pack_documents(
     docs: DataFrame, encoder: WordwiseEncoder, sequence_length: int = SEQUENCE_LENGTH, end_id: int = 0, **columns: str
 ) -> DataFrame:
     """The pieces of `cut_pieces`, each with its place from `place_pieces`."""
-    return place_pieces(cut_pieces(docs, encoder, sequence_length, end_id, **columns), shards_for(docs), sequence_length)
+    pieces = cut_pieces(docs, encoder, sequence_length, end_id, **columns)
+    return place_pieces(pieces, shards_for(docs), sequence_length)
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

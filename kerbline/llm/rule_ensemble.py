@@ -136,7 +136,9 @@ def score_documents(
     return scored.select("doc_id", "score", (F.col("score") >= min_score).cast("int").alias("predicted"), "document")
 
 
-def keep_good_documents(docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE, **columns: str) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE, **columns: str
+) -> DataFrame:
     """The rows that score at least `min_score`, unchanged."""
     return score_documents(docs, model, min_score, **columns).where("predicted = 1").select("document.*")
 

@@ -92,7 +92,9 @@ def drop_near_duplicates(
     return first_per_key(rows, ["key"], [rest]).join(leaders, "key", "left_semi").select("document.*")
 
 
-def close_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash(), column: str = "fingerprint") -> DataFrame:
+def close_fingerprints(
+    fingerprints: DataFrame, settings: SimHash = SimHash(), column: str = "fingerprint"
+) -> DataFrame:
     """Every pair of distinct fingerprints within the distance, once, as `a`, `b` and `distance`; nulls have none."""
 
     def pairs(shard: pa.Table) -> pa.Table:
