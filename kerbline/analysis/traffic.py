@@ -13,7 +13,7 @@ CELL_REACHES = 4
 
 
 def traffic_shares(positions: DataFrame, laps: DataFrame, reach: int, seconds: int) -> DataFrame:
-    """Per timed lap, how many of its samples lie within `reach` of where another car on a lap was up to `seconds` before.
+    """Per timed lap, the samples within `reach` of where another car on a lap was up to `seconds` before.
 
     Both inputs hold current rows. Samples meet only within a cell of a grid over time and the track, so neither a
     long session nor a large field brings many of them together.

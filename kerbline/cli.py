@@ -57,7 +57,8 @@ def _load(options: Namespace) -> int:
 
 def _audit(options: Namespace) -> int:
     """Check the files of every partition in a landing store against its marker."""
-    states = dict(audit(LandingStore(build_session(), options.landing_dir).objects()).groupBy("state").count().collect())
+    store = LandingStore(build_session(), options.landing_dir)
+    states = dict(audit(store.objects()).groupBy("state").count().collect())
     print(", ".join(f"{count} {state}" for state, count in sorted(states.items())) or "The store is empty")
     return 0 if set(states) <= {"complete"} else 1
 

@@ -105,7 +105,11 @@ class LandingStore:
         return _ask(self.files.response_id, prefix, "bigint")
 
     def land(
-        self, partitions: DataFrame, answers: Callable[[str], DataFrame], max_rows_per_file: int, supersede: bool = False
+        self,
+        partitions: DataFrame,
+        answers: Callable[[str], DataFrame],
+        max_rows_per_file: int,
+        supersede: bool = False,
     ) -> None:
         """Write and mark partitions, dimensions before facts. Marked ones stay as they are, unless to `supersede`.
 
@@ -117,7 +121,8 @@ class LandingStore:
         def write(endpoint: str) -> None:
             dated = answers(endpoint).withColumn("completed_at", iso_text(F.col("run_dt")))
             records = typed_records(dated, endpoint, keep=["prefix", "response_id", "completed_at"])
-            records.drop("record_index").mapInArrow(write_all, "prefix string").write.format("noop").mode("append").save()
+            written = records.drop("record_index").mapInArrow(write_all, "prefix string")
+            written.write.format("noop").mode("append").save()
 
         due = {endpoint for (endpoint,) in partitions.select("endpoint").distinct().collect()}
         for endpoints in (DIMENSION_ENDPOINTS, FACT_ENDPOINTS):
@@ -212,7 +217,8 @@ def _read_partitions(
             for key, records in store.records(prefix):
                 origin = {name: batch[name][row] for name in batch.column_names[1:]} | {"object_key": key}
                 columns = {name: read(records) for name, read in readers.items()}
-                yield pa.record_batch(columns | {name: pa.repeat(value, len(records)) for name, value in origin.items()})
+                columns |= {name: pa.repeat(value, len(records)) for name, value in origin.items()}
+                yield pa.record_batch(columns)
 
 
 def _write_partitions(
@@ -224,7 +230,8 @@ def _write_partitions(
         for batch in batches
         for start, end in pairwise([0, *pc.run_end_encode(batch["prefix"]).run_ends.to_pylist()])
     )
-    by_partition = groupby(runs, lambda run: [run[name][0].as_py() for name in ("prefix", "response_id", "completed_at")])
+    heading = ("prefix", "response_id", "completed_at")
+    by_partition = groupby(runs, lambda run: [run[name][0].as_py() for name in heading])
     for (prefix, response_id, completed_at), own in by_partition:
         records = (pa.Table.from_struct_array(run["fields"]) for run in own)
         store.land(prefix, _in_parts(records, max_rows), response_id, completed_at, supersede)

@@ -63,7 +63,9 @@ class StoreFiles:
                 with pq.ParquetFile(self._path(key), filesystem=self.file_system) as data:
                     yield from ((key, batch) for batch in data.iter_batches(use_threads=False))
 
-    def land(self, prefix: str, parts: Iterable[pa.Table], response_id: int, completed_at: str, supersede: bool) -> None:
+    def land(
+        self, prefix: str, parts: Iterable[pa.Table], response_id: int, completed_at: str, supersede: bool
+    ) -> None:
         """Write the data files and then the marker. A retried task leaves the same files.
 
         A marked partition is left alone, unless `supersede` is set and it came from another response.
@@ -76,10 +78,10 @@ class StoreFiles:
         for folder in (prefix, DRAFTS):
             self.file_system.create_dir(self._path(folder))
 
-        rows = {}
+        rows, origin = {}, {"response_id": str(response_id)}
         for part in parts:
             encoded, name = pa.BufferOutputStream(), f"part-{len(rows):05d}.parquet"
-            pq.write_table(part.replace_schema_metadata({"response_id": str(response_id)}), encoded, compression="snappy")
+            pq.write_table(part.replace_schema_metadata(origin), encoded, compression="snappy")
             self.put(prefix + name, encoded.getvalue())
             rows[name] = part.num_rows
         for name in found - {MARKER_NAME, *rows}:

@@ -108,7 +108,7 @@ def unusual_laps(measured: DataFrame, profiles: DataFrame, min_score: float) ->
 
 
 def _by_measure(measured: DataFrame) -> DataFrame:
-    rows = ", ".join(f"'{name}', '{cause}', {least}D, {local}, {name}" for name, (cause, least, local) in MEASURES.items())
+    rows = ", ".join("'{0}', '{1}', {2}D, {3}, {0}".format(name, *measure) for name, measure in MEASURES.items())
     stacked = f"stack({len(MEASURES)}, {rows}) AS (measure, cause, least_spread, by_circuit, value)"
     values = measured.selectExpr(*LAP, "circuit_id", stacked).where("value IS NOT NULL")
     return values.withColumn("profile", F.expr("struct(measure, if(by_circuit, circuit_id, NULL) AS circuit_id)"))

@@ -58,10 +58,12 @@ def load_traces(
 
 def stored_samples(warehouse: TableFolder, drivers: Sequence[int] | None = None) -> DataFrame:
     """Positioned telemetry from the marts that hold the drivers; raises `LookupError` if none was built."""
-    built = {name.removesuffix(".parquet") for name in files.names_in(warehouse.spark, warehouse.root, "fct_telemetry*")}
+    listed = files.names_in(warehouse.spark, warehouse.root, "fct_telemetry*")
+    built = {name.removesuffix(".parquet") for name in listed}
     own = built if drivers is None else set(map(telemetry_mart_name, drivers))
     if "fct_telemetry" in built and (drivers is None or not own <= built):
         own = {"fct_telemetry"}
     if not own or not own <= built:
-        raise LookupError(f"The warehouse was built without a telemetry mart for car {', '.join(map(str, drivers or []))}")
+        cars = "any car" if drivers is None else f"one of cars {list(drivers)}"
+        raise LookupError(f"The warehouse was built without a telemetry mart for {cars}")
     return stack(warehouse.read(name, MART_COLUMNS) for name in sorted(own))

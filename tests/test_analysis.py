@@ -165,7 +165,8 @@ def test_a_sample_on_the_line_counts_for_both_laps(spark, tables):
 
 
 def test_a_braking_zone_ends_at_any_other_sample_or_after_three_seconds(spark, tables):
-    samples = [(0, 300, 1), (3, 100, 1), (4, 120, 1), (7.5, 90, 1), (8, 80, None), (9, 70, 1), (10, 0, 1), (11, 60, 100)]
+    samples = [(0, 300, 1), (3, 100, 1), (4, 120, 1), (7.5, 90, 1), (8, 80, None)]
+    samples += [(9, 70, 1), (10, 0, 1), (11, 60, 100)]
     folder = tables(car_telemetry=[control(1, 4, second, speed, brake=brake) for second, speed, brake in samples * 2])
     assert rows_of(queries.braking_zones(spark, folder).drop("session_id", "driver_number")) == [
         (at(0), at(4), 3, 300, 120, 100),

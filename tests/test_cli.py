@@ -35,7 +35,12 @@ def test_archived_responses_reach_a_checked_warehouse(tables, tmp_path, capsys):
     assert cli.main(["query", "fastest_lap_trace", "--data-dir", raw[1], "--save-to", str(tmp_path / "trace")]) == 0
 
     printed = capsys.readouterr().out.splitlines()
-    assert printed == ["6 partitions landed, 1 still pending", "6 complete", "6 partitions loaded", "164 of 164 checks passed"]
+    assert printed == [
+        "6 partitions landed, 1 still pending",
+        "6 complete",
+        "6 partitions loaded",
+        "164 of 164 checks passed",
+    ]
     assert pq.read_table(tmp_path / "trace")["cum_dist"].to_pylist() == [0, 5]
 
 

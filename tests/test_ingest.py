@@ -135,8 +135,9 @@ def test_files_are_bounded_and_a_repeated_run_touches_none(store, recorded):
     answers = recorded(listing(MONDAY), laps_answer(MONDAY, 81, 7), laps_answer(MONDAY, 81, 2))
     ingest(answers, store, LAPS_ONLY)
     written = files_in(f"{store.root}/{LAPS_OF_81}")
-    assert {path.name: rows for path, rows in written.items()} == {f"part-0000{n}.parquet": (3, 3, 1)[n] for n in range(3)}
-    assert [number for path in written for number in pq.ParquetFile(path).read()["lap_number"].to_pylist()] == [*range(7)]
+    sizes = {"part-00000.parquet": 3, "part-00001.parquet": 3, "part-00002.parquet": 1}
+    assert {path.name: rows for path, rows in written.items()} == sizes
+    assert sum((pq.ParquetFile(path).read()["lap_number"].to_pylist() for path in written), []) == [*range(7)]
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in written} == {"SNAPPY"}
 
     assert ingest(answers, store, LAPS_ONLY).landed.isEmpty()

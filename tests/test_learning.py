@@ -203,4 +203,5 @@ def test_a_lap_whose_feed_vanishes_between_two_good_ones_is_flagged(spark, table
     driven[81, 2][1].clear()
     laps = [lap(1, car, number, 80.0, start=100 * number) for car, number in driven]
     flagged = queries.anomalous_laps(spark, tables(sessions=[session(1)], laps=laps, **feeds_of(driven.values())))
-    assert rows_of(flagged, "driver_number", "lap_number", "cause") == [(4, 2, "feed_outage"), (81, 2, "position_fault")]
+    found = rows_of(flagged, "driver_number", "lap_number", "cause")
+    assert found == [(4, 2, "feed_outage"), (81, 2, "position_fault")]

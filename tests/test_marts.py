@@ -90,7 +90,7 @@ def test_all_laps_are_ranked_with_ties_by_number_and_untimed_ones_last(spark, ta
     times = [(1, None), (2, 80.0), (3, 80.0), (4, 0.0), (None, 80.0)]
     folder = tables(
         sessions=[session(1, "practice "), session(2, "Race"), session(3), session(3, time_loaded=RELOADED)],
-        laps=[*(lap(1, 4, *timed) for timed in times), lap(1, None, 9, 99.0), *(lap(key, 4, 7, 70.0) for key in (2, 3))],
+        laps=[*(lap(1, 4, *timed) for timed in times), lap(1, None, 9, 99.0), lap(2, 4, 7, 70.0), lap(3, 4, 7, 70.0)],
     )
     assert rows_of(queries.rank_laps(spark, folder).drop("time_start")) == [
         (1, 4, 1, "PRACTICE ", 4, 0.0),

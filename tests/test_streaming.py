@@ -86,7 +86,8 @@ def test_a_new_best_lap_moves_the_whole_board_and_equal_times_share_a_position(i
 
 
 def test_feeds_are_matched_whichever_row_comes_first(in_batches):
-    first = {"car_telemetry": [control(1, 4, 0, 100), control(1, 4, 2, 0)], "car_location": [position(2, 4, 9000, 7, 0)]}
+    moving, standing = control(1, 4, 0, 100), control(1, 4, 2, 0)
+    first = {"car_telemetry": [moving, standing], "car_location": [position(2, 4, 9000, 7, 0)]}
     later = {"car_telemetry": [control(1, 4, 9000, 110)], "car_location": [position(1, 4, s, 5, 0) for s in (0, 0, 2)]}
     assert rows_of(in_batches(queries.stream_align_feeds, first, later), "speed", "x") == [(100, 5), (100, 5), (110, 7)]
 
