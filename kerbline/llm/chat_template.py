@@ -1,6 +1,8 @@
 """A chat template, as column expressions, in which no text can pass for a marker."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +34,10 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         """The text without any control string; null becomes empty."""
         openers = (rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in self.control_strings)
-        return F.regexp_replace(F.coalesce(text, F.lit("")), "|".join([r"\\", *openers]), r"$0\\")
+        text, signs = F.coalesce(text, F.lit("")), sorted({"\\", *(control[0] for control in self.control_strings)})
+        # Few texts hold any of the signs, and a search for those is far quicker than the pattern.
+        escaped = F.regexp_replace(text, "|".join([r"\\", *openers]), r"$0\\")
+        return F.when(reduce(operator.or_, map(text.contains, signs)), escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The inverse of `escape`."""
@@ -44,8 +49,8 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> list[Column]:
         """The `role` and `text` of one formatted turn."""
-        pattern = rf"(?s)\A\Q{self.opening}\E(.*?)\Q{self.separator}\E(.*)\Q{self.closing}\E\z"
-        return [
-            self.unescape(F.regexp_extract(formatted, pattern, group)).alias(name)
-            for group, name in enumerate(("role", "text"), 1)
-        ]
+        head = F.substring_index(formatted, self.separator, 1)
+        first = F.length(head) + len(self.separator) + 1
+        role = F.substr(head, F.lit(len(self.opening) + 1))
+        text = F.substr(formatted, first, F.length(formatted) - len(self.closing) - first + 1)
+        return [self.unescape(role).alias("role"), self.unescape(text).alias("text")]

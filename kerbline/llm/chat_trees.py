@@ -2,7 +2,8 @@
 
 A node is a turn together with all turns before it, named by a hash. Each node belongs to the lowest conversation
 that passes through it, which cuts a tree into one branch per conversation. Depth-first order is then an order of
-branches, and window functions lay the tree out without any task holding its tokens.
+branches, and window functions lay the tree out from hashes and lengths. The tokens are stored where they are made, and
+move once, to meet their place.
 """
 
 import hashlib
@@ -26,15 +27,18 @@ from kerbline.sources.scratch import materialize
 CONVERSATIONS_PER_TREE = 64
 TURNS_PER_WINDOW = 1024
 
+# A name has two 64-bit halves, so that none of billions of nodes share one by chance.
+_HALVES = ("high", "low")
+
 
 @dataclass(frozen=True)
 class PrefixTrees:
     """Token sequences, one per `tree_id`, and the way that each conversation takes through them.
 
-    `nodes` has a row per turn of a tree. Its `ids` lie in the sequence from `start` on, with one of `position_ids`
-    and `loss_mask` each. A token attends to the half-open `ancestors` intervals and causally within its own node.
-    `n_conversations` pass through the node, which can weight its loss. `branch_start` is where the unbroken run of
-    ancestors before it begins.
+    `nodes` has a row per turn of a tree, with a unique `node_id`. Its `ids` lie in the sequence from `start` on, with
+    one of `position_ids` and `loss_mask` each. A token attends to the half-open `ancestors` intervals and causally
+    within its own node. `n_conversations` pass through the node, which can weight its loss. `branch_start` is where
+    the unbroken run of ancestors before it begins.
 
     `paths` has a row per conversation, with the `intervals` of its tree that spell it.
     """
@@ -70,45 +74,36 @@ def build_prefix_trees(
         F.coalesce(named(role_column), F.lit("")).alias("role"),
         F.coalesce(named(text_column), F.lit("")).alias("text"),
     )
-    turns = _numbered_turns(given, tokens, template)
+    turns = _tokenized_turns(given, tokens, template)
     slim = _named_nodes(turns)
     placed = lookup_join(slim, _assign_trees(slim, conversations_per_tree), ["conv"], salt_by=["depth"], salts=2)
     layout = materialize(_lay_out(placed), "layout")
 
-    branches = layout.where("conv = owner").withColumnRenamed("start", "branch_start")
-    own = lookup_join(turns, branches, ["conv"], salt_by=["depth"], salts=2).where("position >= first_position")
-    own = own.withColumn("start", F.expr("branch_start + position - first_position"))
-    trained = F.col("role") == template.trained_role
-    nodes = own.select(
-        *("tree_id", "start", "branch_start", "depth", "role"),
-        F.concat("header", "body", "closing").alias("ids"),
+    trained = (F.lit(False), F.col("role") == template.trained_role, F.lit(False))
+    nodes = materialize(_node_places(slim, layout), "places").join(turns, "node_id").select(
+        *("node_id", "tree_id", "start", "branch_start", "depth", "role", "ids"),
         F.expr("sequence(position, position + n_tokens - 1) AS position_ids"),
-        F.concat(
-            F.array_repeat(F.lit(False), F.size("header")),
-            F.array_repeat(trained, F.size("body")),
-            F.array_repeat(F.lit(False), F.size("closing")),
-        ).alias("loss_mask"),
-        F.expr(
-            "transform(filter(intervals, i -> i.start < start), i -> struct(i.start AS start, least(i.end, start) AS end))"
-        ).alias("ancestors"),
-        F.expr("size(filter(ends, end -> end > start)) AS n_conversations"),
+        F.concat(*(F.array_repeat(flag, F.col("sizes")[part]) for part, flag in enumerate(trained))).alias("loss_mask"),
+        *("ancestors", "n_conversations"),
     )
-    return PrefixTrees(nodes, layout.where("first_position = 0").selectExpr("conv.id AS conv_id", "tree_id", "intervals"))
+    paths = layout.where("first_position = 0").selectExpr("conv.id AS conv_id", "tree_id", "intervals")
+    return PrefixTrees(nodes, paths)
 
 
 def read_turns(trees: PrefixTrees, encoder: WordwiseEncoder, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Follow each path through the tokens and decode it: `conv_id`, `depth`, `role`, `text`, the unescaped
-    `loss_text` under the mask, and the turn as it was `formatted`."""
+    """Follow each path through the tokens and decode it.
+
+    A row has `conv_id`, `depth`, `role`, `text`, the unescaped `loss_text` under the mask, and the `formatted` turn.
+    """
     tokens = TokenColumns(trees.nodes.sparkSession, encoder)
-    masked = F.expr("filter(arrays_zip(ids, loss_mask), token -> token.loss_mask).ids")
-    decoded = trees.nodes.select(
-        *("tree_id", "branch_start", "start", "depth"),
+    stretches = trees.paths.selectExpr("conv_id", "tree_id", "inline(intervals) AS (branch_start, end)")
+    visits = trees.nodes.join(stretches, ["tree_id", "branch_start"]).where("start < end").select("conv_id", "node_id")
+    decoded = trees.nodes.join(visits, "node_id").select(
+        *("conv_id", "depth"),
         tokens.decode(F.col("ids")).alias("formatted"),
-        template.unescape(tokens.decode(masked)).alias("loss_text"),
+        template.unescape(tokens.decode(F.col("ids"), F.col("loss_mask"))).alias("loss_text"),
     )
-    stretches = trees.paths.selectExpr("conv_id", "tree_id", "inline(intervals) AS (branch_start, end)")
-    walked = decoded.join(stretches, ["tree_id", "branch_start"]).where("start < end")
-    return walked.select("conv_id", "depth", *template.parse(F.col("formatted")), "loss_text", "formatted")
+    return decoded.select("conv_id", "depth", *template.parse(F.col("formatted")), "loss_text", "formatted")
 
 
 def digest_conversations(turns: DataFrame) -> DataFrame:
@@ -145,26 +140,34 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     return needed.repartition("conv_id").sortWithinPartitions("conv_id", "depth").mapInArrow(digest_partition, schema)
 
 
-def _numbered_turns(given: DataFrame, tokens: TokenColumns, template: ChatTemplate) -> DataFrame:
-    """Tokenize the three parts of each turn, and add its `depth` and the `position` of its first token."""
-    tokenized = given.select(
-        "*",
+def _tokenized_turns(given: DataFrame, tokens: TokenColumns, template: ChatTemplate) -> DataFrame:
+    """Store each turn's `ids` with the `sizes` of its three parts. Its text stays only if it has to break a tie."""
+    slotted = given.withColumn("slot", F.xxhash64("conv", "turn", "role"))
+    tied = materialize(slotted.groupBy("slot").count().where("count > 1"), "ties")
+    parts = template.header(F.col("role")), template.escape(F.col("text")), F.lit(template.closing)
+    tokenized = lookup_join(slotted, tied, ["slot"], salt_by=["text"], how="left", salts=2).select(
+        *("conv", "turn", "role"),
+        F.monotonically_increasing_id().alias("node_id"),
         F.coalesce(F.floor(F.col("turn") / TURNS_PER_WINDOW), F.lit(2**63 - 1)).alias("window"),
-        tokens.encode(template.header(F.col("role"))).alias("header"),
-        tokens.encode(template.escape(F.col("text"))).alias("body"),
-        tokens.encode(F.lit(template.closing)).alias("closing"),
-    ).withColumn("n_tokens", F.expr("bigint(size(header) + size(body) + size(closing))"))
-    amounts = {"depth": F.lit(1), "position": F.col("n_tokens")}
-    carried = ["role", "header", "body", "closing", "n_tokens"]
-    counted = _accumulate(tokenized, carried, amounts, F.sum, add, [F.asc_nulls_last("turn"), "role", "text"])
-    return counted.withColumns({"depth": F.col("depth") - 1, "position": F.col("position") - F.col("n_tokens")})
+        F.expr("if(count > 1, text, NULL) AS text"),
+        F.struct(*(F.xxhash64(F.lit(half), "role", "text").alias(half) for half in _HALVES)).alias("content"),
+        tokens.encode_parts(*parts).alias("tokens"),
+    )
+    return materialize(tokenized.selectExpr("* EXCEPT (tokens)", "tokens.*", "size(tokens.ids) AS n_tokens"), "tokens")
 
 
 def _named_nodes(turns: DataFrame) -> DataFrame:
-    """With the depth inside each turn's hash, the XOR of the hashes so far names the turns in their order."""
-    halves = {half: F.xxhash64(F.lit(half), "depth", "role", "body") for half in ("high", "low")}
-    carried = ["depth", "position", "n_tokens"]
-    hashed = _accumulate(turns, carried, halves, F.bit_xor, lambda a, b: a.bitwiseXOR(b), ["depth"])
+    """Each turn's `depth`, the `position` of its first token, and the name of its `node`.
+
+    With the depth inside each turn's hash, the XOR of the hashes so far names the turns in their order.
+    """
+    amounts, order = {"depth": F.lit(1), "position": F.col("n_tokens")}, [F.asc_nulls_last("turn"), "role", "text"]
+    counted = _accumulate(turns, ["node_id", "n_tokens", "content"], amounts, F.sum, add, order)
+    counted = counted.withColumns({name: F.col(name) - own for name, own in amounts.items()})
+
+    halves = {half: F.xxhash64("depth", f"content.{half}") for half in _HALVES}
+    carried = ["node_id", "depth", "position", "n_tokens"]
+    hashed = _accumulate(counted, carried, halves, F.bit_xor, lambda a, b: a.bitwiseXOR(b), ["depth"])
     return hashed.select("conv", *carried, F.struct(*halves).alias("node"))
 
 
@@ -235,3 +238,15 @@ def _lay_out(nodes: DataFrame) -> DataFrame:
         .withColumn("intervals", F.sort_array(F.collect_list(F.struct("start", "end")).over(of_conversation)))
         .drop("route", "length", "end")
     )
+
+
+def _node_places(nodes: DataFrame, layout: DataFrame) -> DataFrame:
+    """Where each turn of a conversation's own branch starts, what it attends to, and how many pass through it."""
+    branches = layout.where("conv = owner").withColumnRenamed("start", "branch_start")
+    own = lookup_join(nodes, branches, ["conv"], salt_by=["depth"], salts=2).where("position >= first_position")
+    earlier = "filter(intervals, span -> span.start < start)"
+    return own.withColumn("start", F.expr("branch_start + position - first_position")).selectExpr(
+        *("node_id", "tree_id", "start", "branch_start", "depth", "position"),
+        f"transform({earlier}, span -> struct(span.start AS start, least(span.end, start) AS end)) AS ancestors",
+        "size(filter(ends, end -> end > start)) AS n_conversations",
+    )

@@ -11,12 +11,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from kerbline.llm.blocks import TextBlock, map_texts
+from kerbline.llm.blocks import TextBlock, limit_batch_bytes, map_texts
 from kerbline.llm.frames import share
 
 TOKEN = np.dtype("<i4")
 REMEMBERED_BYTES = 3 << 20
-TEXTS_PER_DECODE = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -133,12 +132,22 @@ class TokenColumns:
     """A broadcast encoder as column functions. Null reads as empty, and bytes that are no UTF-8 as U+FFFD."""
 
     def __init__(self, spark: SparkSession, encoder: WordwiseEncoder):
+        limit_batch_bytes(spark)
         self._shared, self._size = share(spark, encoder), len(encoder.spellings)
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a text."""
-        shared = self._shared
-        return map_texts(F.make_valid_utf8(text), lambda block: shared.value.encode(block), "array<int>")
+    def encode_parts(self, *texts: Column) -> Column:
+        """A struct of the `ids` of some texts in a row, each encoded on its own, and the `sizes` of their shares."""
+        shared, count = self._shared, len(texts)
+
+        def encode(parts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(TextBlock.of(parts.flatten()))
+            offsets = ids.offsets.to_numpy()
+            sizes = pa.ListArray.from_arrays(np.arange(0, len(offsets), count, np.int32), np.diff(offsets))
+            joined = pa.ListArray.from_arrays(offsets[::count], ids.values)
+            return pa.StructArray.from_arrays([joined, sizes], ["ids", "sizes"])
+
+        valid = (F.coalesce(F.make_valid_utf8(text), F.lit("")) for text in texts)
+        return F.arrow_udf(encode, "ids array<int>, sizes array<int>").asNondeterministic()(F.array(*valid))
 
     def encode_and_check(self, text: Column) -> Column:
         """A struct of the `ids`, and whether decoding them makes a `round_trip`."""
@@ -151,20 +160,17 @@ class TokenColumns:
 
         return map_texts(F.make_valid_utf8(text), check, "ids array<int>, round_trip boolean")
 
-    def decode(self, ids: Column) -> Column:
-        """The text of some ids; null ones and those outside the vocabulary add nothing."""
+    def decode(self, ids: Column, mask: Column | None = None) -> Column:
+        """The text of some ids, or of those that an equally long `mask` marks. Null and unknown ids add nothing."""
         shared, size = self._shared, self._size
 
-        def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for first in range(0, len(batch), TEXTS_PER_DECODE):
-                    yield shared.value.decode(_known(batch.slice(first, TEXTS_PER_DECODE), size)).cast(pa.binary())
+        def spell(lists: pa.Array, *masks: pa.Array) -> pa.Array:
+            flat, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+            wanted = [flat >= 0, flat < size, *(marks.flatten().to_numpy(zero_copy_only=False) for marks in masks)]
+            kept = np.flatnonzero(np.all(wanted, axis=0))
+            known = pa.ListArray.from_arrays(np.searchsorted(kept, offsets - offsets[0]).astype(np.int32), flat[kept])
+            return shared.value.decode(known).cast(pa.binary())
 
         listed = F.coalesce(ids.try_cast("array<int>"), F.array().cast("array<int>"))
-        return F.make_valid_utf8(F.arrow_udf(spell, "binary")(listed).cast("string"))
-
-
-def _known(ids: pa.ListArray, size: int) -> pa.ListArray:
-    flat, offsets = ids.flatten().fill_null(-1).to_numpy(), ids.offsets.to_numpy()
-    kept = np.flatnonzero((flat >= 0) & (flat < size))
-    return pa.ListArray.from_arrays(np.searchsorted(kept, offsets - offsets[0]).astype(np.int32), flat[kept])
+        spelt = F.arrow_udf(spell, "binary")(listed, *([] if mask is None else [mask]))
+        return F.make_valid_utf8(spelt.cast("string"))
