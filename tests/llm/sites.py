@@ -93,8 +93,8 @@ class InventedPage:
         return self.part("side", f"<h3>{self.words(1, 3)}</h3><p>{self.words(10, 70)}.</p>{self.links()}")
 
     def teasers(self) -> str:
-        items = (f'<div><h3><a href="/">{self.words(3, 8)}</a></h3><p>{self.words(10, 30)}.</p></div>' for _ in range(3))
-        return self.part("teasers", "".join(items))
+        item = '<div><h3><a href="/">{}</a></h3><p>{}.</p></div>'
+        return self.part("teasers", "".join(item.format(self.words(3, 8), self.words(10, 30)) for _ in range(3)))
 
     def comments(self) -> str:
         count = self.random.randint(1, 8)

@@ -89,7 +89,8 @@ def test_odd_conversations_are_read_back_whole(spark, random, nothing_is_small):
         None: [("user", "no id"), ("assistant", "é 😀")],
     }
     digests = queries.formatted_chat_digests(with_clashing_columns(spark.createDataFrame(rows, TURN).coalesce(2)))
-    assert rows_of(digests.drop("formatted_chars")) == [(key, *digests_by_hand(turns)) for key, turns in expected.items()]
+    found = rows_of(digests.drop("formatted_chars"))
+    assert found == [(key, *digests_by_hand(turns)) for key, turns in expected.items()]
 
 
 def test_an_empty_table(spark):

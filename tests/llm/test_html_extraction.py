@@ -119,8 +119,8 @@ def test_given_main_texts_teach_the_classifier(spark, random):
 
 def test_odd_rows_very_long_and_very_deep_pages(spark):
     long_text = "\n".join([FIRST] * 20_000)
-    rows = [(0, None, None), (1, "u", ""), (1, "u", ""), (2, "u", f"<nav>{MENU}</nav>"), (3, "u", f"<p>{FIRST}" * 20_000)]
-    rows += [(4, "u", "<div>" * 20_000 + FIRST), (None, "u", "<p>Olé 😀</p>")]
+    rows = [(0, None, None), (1, "u", ""), (1, "u", ""), (2, "u", f"<nav>{MENU}</nav>")]
+    rows += [(3, "u", f"<p>{FIRST}" * 20_000), (4, "u", "<div>" * 20_000 + FIRST), (None, "u", "<p>Olé 😀</p>")]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGE))
     assert rows_of(extract_main_text(pages, fit_extractor(pages))) == [
         *((key, url, "", 0) for key, url, _ in rows[:4]),

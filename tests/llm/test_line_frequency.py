@@ -27,7 +27,7 @@ def counted_by_hand(text: str | None) -> dict:
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_closed_lines": sum(words_of(line)[-1].endswith(".") for line in lines),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}),
+        "n_repeat_words": len({at + step for at, five in enumerate(windows) if uses[five] > 1 for step in range(5)}),
     }
 
 

@@ -94,7 +94,8 @@ def test_odd_rows_make_a_round_trip(spark, transducer, library, random):
     rows = [*enumerate(texts), (len(texts), "twice"), (len(texts), "twice"), (None, "no id")]
     docs = with_clashing_columns(spark.createDataFrame([(*row, None) for row in rows], DOCUMENT).coalesce(2))
     encoded = encode_documents(docs, transducer)
-    assert rows_of(encoded, "doc_id", "ids", "round_trip") == [(n, library.encode(text or ""), True) for n, text in rows]
+    expected = [(number, library.encode(text or ""), True) for number, text in rows]
+    assert rows_of(encoded, "doc_id", "ids", "round_trip") == expected
     assert rows_of(decode_documents(encoded, transducer)) == [(number, text or "") for number, text in rows]
 
 

@@ -64,7 +64,8 @@ def test_overlapping_shards_lose_no_pair(points, radius):
 
 
 def test_the_pair_search_is_exact(spark, points):
-    table = spark.createDataFrame([(value,) for value in [None, *points.view(np.int64).tolist() * 2]], "fingerprint long")
+    values = [None, *points.view(np.int64).tolist() * 2]
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     pairs = close_fingerprints(table, SimHash(shard_fingerprints=600)).collect()
     assert sorted((a % 2**64, b % 2**64) for a, b, _ in pairs) == sorted(pairs_by_hand(points, 2))
 

@@ -59,7 +59,8 @@ def test_trees_learn_from_shape_and_from_suffix_statistics(spark, random, nothin
 
 
 def test_labels_come_from_block_rules_and_whole_host_words(spark):
-    urls = ["http://x.example.com/de/", "http://big-casino7.test/", "http://roads.test/casino", "http://example.org/", None]
+    urls = ["http://x.example.com/de/", "http://big-casino7.test/", "http://roads.test/casino"]
+    urls += ["http://example.org/", None]
     labels = label_urls(spark.createDataFrame(enumerate(urls), PAGE), queries.URL_RULES).collect()
     assert [row.blocked for row in labels] == [True, True, False, False, False]
 
