@@ -12,6 +12,7 @@ from kerbline.operators.joins import lookup_join
 from kerbline.plans.laps import clocked_laps, session_circuits
 from kerbline.plans.telemetry import LOCATED, samples_by_lap
 from kerbline.quality.suite import READING_CHECKS
+from kerbline.sources.scratch import materialize
 
 PROFILE_STRETCHES = 8
 
@@ -43,8 +44,9 @@ MEASURES = {
 def measure_laps(controls: DataFrame, positions: DataFrame, laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per timed lap of a car that has a feed: its circuit and `MEASURES`. All inputs hold current rows.
 
-    A lap that lacks a feed which its car has elsewhere in the session gets a rate of 0. Speed in each stretch is
-    taken relative to the lap's mean, so a lap that is evenly slow keeps a normal shape.
+    A lap that lacks a feed which its car has on another lap of the session gets a rate of 0; samples outside all laps
+    prove nothing, as they may be filed under the wrong session. Speed in each stretch is taken relative to the lap's
+    mean, so a lap that is evenly slow keeps a normal shape.
     """
     elapsed_share = seconds_between(F.col("time_start"), F.col("time")) / F.col("lap_duration")
     faulty = " OR ".join(f"({check.violated})" for check in READING_CHECKS)
@@ -67,12 +69,11 @@ def measure_laps(controls: DataFrame, positions: DataFrame, laps: DataFrame, ses
     path = samples_by_lap(positions.where(LOCATED).select(*CAR, "time", "x", "y"), laps).withColumn("step", step)
     covered = path.groupBy(*LAP).agg(F.sum("step").alias("path_length"), F.count("*").alias("positions"))
 
-    feeds = {"samples": controls, "positions": positions}
-    cars = [rows.select(*CAR).distinct().withColumn(f"has_{name}", F.lit(True)) for name, rows in feeds.items()]
-    fed = cars[0].join(cars[1], list(CAR), "full")
+    sampled, feeds = materialize(driven.join(covered, list(LAP), "full"), "sampled-laps"), ("samples", "positions")
+    fed = sampled.groupBy(*CAR).agg(*(F.expr(f"count({name}) > 0 AS has_{name}") for name in feeds))
     timed = lookup_join(clocked_laps(laps).select(*LAP, "lap_duration"), fed, CAR, salt_by=["lap_number"])
     rates = {f"{name}_per_second": F.expr(f"if(has_{name}, zeroifnull({name}) / lap_duration, NULL)") for name in feeds}
-    measured = timed.join(driven, list(LAP), "left").join(covered, list(LAP), "left").withColumns(rates)
+    measured = timed.join(sampled, list(LAP), "left").withColumns(rates)
     placed = lookup_join(measured, session_circuits(sessions), ["session_id"], salt_by=["lap_number"], how="left")
     return placed.select(*LAP, "circuit_id", *MEASURES)
 

@@ -196,12 +196,14 @@ def test_faults_are_flagged_however_few_laps_a_circuit_has_but_a_slow_circuit_is
     assert flagged == [car for car in cars if car[2] not in (None, "pace")]
 
 
-def test_a_lap_whose_feed_vanishes_between_two_good_ones_is_flagged(spark, tables):
+def test_a_lap_whose_feed_vanishes_is_flagged_but_a_misfiled_sample_is_no_feed(spark, tables):
     random = Random(4)
     driven = {(car, number): drive(random, 1, car, start=100 * number) for car in (4, 81) for number in (1, 2, 3)}
     driven[4, 2][0].clear()
     driven[81, 2][1].clear()
     laps = [lap(1, car, number, 80.0, start=100 * number) for car, number in driven]
-    flagged = queries.anomalous_laps(spark, tables(sessions=[session(1)], laps=laps, **feeds_of(driven.values())))
+    laps += [lap(1, 44, number, 80.0, start=100 * number) for number in range(9)]
+    feeds = feeds_of([*driven.values(), ([], [position(1, 44, LAST_YEAR, 5, 5)])])
+    flagged = queries.anomalous_laps(spark, tables(sessions=[session(1)], laps=laps, **feeds))
     found = rows_of(flagged, "driver_number", "lap_number", "cause")
     assert found == [(4, 2, "feed_outage"), (81, 2, "position_fault")]
