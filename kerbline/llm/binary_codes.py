@@ -17,6 +17,7 @@ MIN_CORE_SAMPLES = 8
 ROTATION_ROWS = 4096
 ROTATION_STEPS = 20
 PROBES = 4096
+ROWS_PER_STEP = 512
 
 # One more table entry costs about as much as comparing this many sketches.
 SKETCHES_PER_ENTRY = 16
@@ -47,10 +48,14 @@ class HammingIndex:
         """The code of each row. Vectors of another length are padded or folded to that of the index."""
         width = len(self.mean)
         padded = np.pad(units, ((0, 0), (0, -units.shape[1] % width)))
-        return (padded.reshape(len(units), -1, width).sum(axis=1) - self.mean) @ self.projection > 0
+        return (padded.reshape(-1, padded.shape[1] // width, width).sum(axis=1) - self.mean) @ self.projection > 0
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keys (their high bits name the table), sketches, and core numbers with -1 for none."""
+        steps = map(self._encode, np.array_split(units, len(units) // ROWS_PER_STEP + 1))
+        return tuple(map(np.concatenate, zip(*steps)))
+
+    def _encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bits = self.bits(units)
         stretches = bits[:, SKETCH_BITS:].reshape(len(units), self.tables, self.key_bits)
         keys = stretches @ (1 << np.arange(self.key_bits)) | np.arange(self.tables) << MAX_KEY_BITS

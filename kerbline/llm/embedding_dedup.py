@@ -7,10 +7,12 @@ than pairs. Within a dense core no pair is compared at all, so a huge group of n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from kerbline.operators.components import star_edges
 from kerbline.operators.joins import lookup_join
 from kerbline.sources.scratch import materialize
 
+# What the rows of a tile share: the length of their vectors, a bucket, and its two strips that meet.
+_TILE = ("length", "bucket", "low", "high")
+
 
 @dataclass(frozen=True)
 class EmbeddingSearch:
@@ -56,13 +61,14 @@ def near_duplicate_vectors(
     )
     usable = rows.where("digest IS NOT NULL")
     index = fit_vector_index(usable.select("vector"), search)
+    shared = share(vectors.sparkSession, index)
     distinct = usable.groupBy("digest").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first")
     )
-    coded = distinct.select("*", F.monotonically_increasing_id().alias("node"), _code(rows, index).alias("code"))
+    coded = distinct.select("*", F.monotonically_increasing_id().alias("node"), _code(shared).alias("code"))
     classes = materialize(coded.select(*distinct.columns, "node", "code.*"), "codes")
 
-    found = _rerank(_candidates(classes, index.radius, search.strip_vectors), classes, index.radius, search.min_cosine)
+    found = _rerank(_candidates(classes, index.radius, search.strip_vectors), classes, shared, search.min_cosine)
     found = materialize(found.unionByName(_core_links(classes)), "links")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     leaders = group_leaders(classes, found.selectExpr("node AS a", "root AS b"))
@@ -99,9 +105,7 @@ def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
 
 
-def _code(rows: DataFrame, index: HammingIndex) -> Column:
-    shared = share(rows.sparkSession, index)
-
+def _code(shared: Broadcast) -> Column:
     def encode(vectors: pa.Array) -> pa.Array:
         lengths, tables = pc.list_value_length(vectors).to_numpy(), shared.value.tables
         keys, (sketches, cores) = np.empty((len(vectors), tables), np.int64), np.empty((2, len(vectors)), np.int64)
@@ -111,31 +115,24 @@ def _code(rows: DataFrame, index: HammingIndex) -> Column:
         listed = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, np.int32), keys.ravel())
         return pa.StructArray.from_arrays([listed, sketches, cores], ["keys", "sketch", "core"])
 
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            yield from (encode(vectors.slice(first, 1024)) for first in range(0, len(vectors), 1024))
-
-    return F.arrow_udf(encode_batches, "keys array<bigint>, sketch bigint, core bigint")("vector")
+    return F.arrow_udf(encode, "keys array<bigint>, sketch bigint, core bigint")("vector")
 
 
 def _candidates(classes: DataFrame, radius: int, strip_vectors: int) -> DataFrame:
     """The entries that may have a link in their bucket, each with its `strip` and the number of strips to meet.
 
     In a crowded bucket the largest core gets the last strips, which meet only the strips of the other vectors.
+    Near copies collide in most tables, so of uncrowded buckets with the same candidates only the first stays.
     """
     entries = classes.select("node", "sketch", "core", F.explode("keys").alias("bucket"))
-    crowded = (
-        entries.groupBy("bucket", "core")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("sum(count) AS size"), F.expr("max(struct(if(core < 0, 0, count) AS size, core)) AS main"))
-        .where(F.col("size") > strip_vectors)
-        .selectExpr(
-            "bucket",
-            "nullif(main.core, -1) AS main_core",
-            f"ceil(main.size / {strip_vectors}) AS core_strips",
-            f"ceil((size - main.size) / {strip_vectors}) AS other_strips",
-        )
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > strip_vectors)
+    in_cores = entries.where("core >= 0").groupBy("bucket", "core").count()
+    mains = in_cores.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("main"))
+    crowded = sizes.join(mains, "bucket", "left").selectExpr(
+        "bucket",
+        "main.core AS main_core",
+        f"ceil(zeroifnull(main.count) / {strip_vectors}) AS core_strips",
+        f"ceil((size - zeroifnull(main.count)) / {strip_vectors}) AS other_strips",
     )
     sized = lookup_join(entries, materialize(crowded, "crowded"), ["bucket"], salt_by=["node"], how="left")
     dealt = sized.selectExpr(
@@ -147,41 +144,71 @@ def _candidates(classes: DataFrame, radius: int, strip_vectors: int) -> DataFram
         "coalesce(other_strips + if(core = main_core, 0, core_strips), 1) AS strips_to_meet",
     ).where("strips_to_meet > 0")
 
-    strips = dealt.groupBy("bucket", "crowded", "strip", "strips_to_meet").agg(F.collect_list("member").alias("members"))
+    members = F.collect_list("member").alias("members")
+    strips = dealt.groupBy("bucket", "crowded", "strip", "strips_to_meet").agg(members)
     has_partner = f"exists(members, b -> a.node != b.node AND bit_count(a.sketch ^ b.sketch) <= {radius})"
-    hopeful = f"explode(filter(members, a -> crowded OR {has_partner}).node) AS node"
-    return strips.selectExpr("bucket", "strip", "strips_to_meet", hopeful)
+    hopeful = f"sort_array(filter(members, a -> crowded OR {has_partner}).node) AS nodes"
+    sets = strips.selectExpr("*", hopeful, "if(crowded, bucket, NULL) AS crowded_bucket").where("size(nodes) > 0")
+    firsts = sets.groupBy("nodes", "crowded_bucket", "strip", "strips_to_meet").agg(F.min("bucket").alias("bucket"))
+    return firsts.selectExpr("bucket", "strip", "strips_to_meet", "explode(nodes) AS node")
 
 
-def _rerank(candidates: DataFrame, classes: DataFrame, radius: int, min_cosine: float) -> DataFrame:
+def _rerank(candidates: DataFrame, classes: DataFrame, shared: Broadcast, min_cosine: float) -> DataFrame:
     """Per tile and linked `node`: how many rows it `links` to there, and the `root` of its tree of links."""
 
-    def check_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        bucket, low_strip, high_strip, _ = (part.as_py() for part in key)
-        node, copies, sketch, core, strip = (
-            tile[name].to_numpy() for name in ("node", "copies", "sketch", "core", "strip")
-        )
-        left, right, units = np.flatnonzero(strip == low_strip), np.flatnonzero(strip == high_strip), _units(tile["vector"])
-        i, j = np.nonzero(units[left] @ units[right].T >= min_cosine)
-        a, b = left[i], right[j]
-        new = ((a < b) | (low_strip < high_strip)) & ((core[a] != core[b]) | (core[a] < 0))
-        new &= np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64)) <= radius
-        a, b = a[new], b[new]
-        # A pair belongs to the first table in which it collides, so that it is counted once.
-        for earlier in pc.list_flatten(tile["keys"]).to_numpy().reshape(len(node), -1).T[: bucket >> MAX_KEY_BITS]:
-            apart = earlier[a] != earlier[b]
-            a, b = a[apart], b[apart]
-        links = np.bincount(np.append(a, b), np.append(copies[b], copies[a]), len(node)).astype(np.int64)
-        linked, root = star_edges(a, b)
-        return pa.table({"node": node[linked], "links": links[linked], "root": node[root]})
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_check_tiles(tiles, shared.value, min_cosine) for tiles in _whole_tiles(batches))
 
     tiled = (
-        candidates.join(classes.drop("digest", "first"), "node")
+        candidates.join(classes.drop("digest", "first", "keys"), "node")
         .withColumn("other", F.expr("explode(sequence(0L, strips_to_meet - 1))"))
         .selectExpr("*", "least(strip, other) AS low", "greatest(strip, other) AS high", "size(vector) AS length")
+        .drop("strips_to_meet", "other")
     )
-    tiles = tiled.groupBy("bucket", "low", "high", "length")
-    return tiles.applyInArrow(check_tile, "node bigint, links bigint, root bigint")
+    in_order = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "strip")
+    return in_order.mapInArrow(check, "node bigint, links bigint, root bigint")
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of whole tiles with one length of vector. Most tiles are tiny, and a call for each would dominate."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_tile = _run_bounds(rows, *_TILE)[-2]
+        held = [rows[last_tile:]]
+        if last_tile:
+            yield from (rows[first:end] for first, end in pairwise(_run_bounds(rows[:last_tile], "length")))
+    yield from held
+
+
+def _run_bounds(rows: pa.RecordBatch, *names: str) -> list[int]:
+    changes = np.any([np.diff(rows[name].to_numpy()) for name in names], axis=0)
+    return [0, *(np.flatnonzero(changes) + 1).tolist(), len(rows)]
+
+
+def _check_tiles(tiles: pa.RecordBatch, index: HammingIndex, min_cosine: float) -> pa.RecordBatch:
+    node, copies, sketch, core, strip, low, high, bucket = (
+        tiles[name].to_numpy() for name in ("node", "copies", "sketch", "core", "strip", "low", "high", "bucket")
+    )
+    units, pairs = _units(tiles["vector"]), []
+    for first, end in pairwise(_run_bounds(tiles, *_TILE)):
+        left, right = (first + np.flatnonzero(strip[first:end] == side[first]) for side in (low, high))
+        i, j = np.nonzero(units[left] @ units[right].T >= min_cosine)
+        pairs.append((left[i], right[j]))
+    a, b = np.concatenate(pairs, axis=1)
+    new = (a < b) & ((core[a] != core[b]) | (core[a] < 0))
+    new &= np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64)) <= index.radius
+    a, b = a[new], b[new]
+
+    # A pair belongs to the first table in which it collides, so that it is counted once. With many tables the keys
+    # outweigh the vector, so they are worked out again rather than shuffled.
+    keys, own_table = index.encode(units)[0], bucket >> MAX_KEY_BITS
+    for table in range(own_table.max()):
+        is_first = (own_table[a] <= table) | (keys[a, table] != keys[b, table])
+        a, b = a[is_first], b[is_first]
+    links = np.bincount(np.append(a, b), np.append(copies[b], copies[a]), len(node)).astype(np.int64)
+    linked, root = star_edges(a, b)
+    return pa.record_batch({"node": node[linked], "links": links[linked], "root": node[root]})
 
 
 def _core_links(classes: DataFrame) -> DataFrame:

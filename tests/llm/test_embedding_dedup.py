@@ -22,8 +22,8 @@ def turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.
 def groups_by_hand(ids: list[int], vectors: np.ndarray) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
-    leaders = lowest_reachable(ids, linked)
-    return sorted((own, links - 1, leader, own == leader) for own, links, leader in zip(ids, linked.sum(axis=1), leaders))
+    rows = zip(ids, linked.sum(axis=1) - 1, lowest_reachable(ids, linked))
+    return sorted((own, links, leader, own == leader) for own, links, leader in rows)
 
 
 def test_the_learned_rotation_is_orthogonal_and_lowers_the_quantisation_error():
@@ -56,7 +56,14 @@ def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
     assert sum(row[1] for row in found) >= 0.97 * sum(truth[1] for truth in expected)
 
 
-def test_a_hot_group_is_counted_exactly_through_cores_and_tiles(spark, nothing_is_small):
+@pytest.fixture
+def batches_cut_through_tiles(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_hot_group_is_counted_exactly_through_cores_and_tiles(spark, nothing_is_small, batches_cut_through_tiles):
     random = np.random.default_rng(4)
     base = unit_rows(random.normal(size=(300, 32)))
     hot = [turned(base[[0] * count], cosine, random) for count, cosine in ((200, 0.999), (40, 0.98), (10, 0.9))]
