@@ -120,6 +120,8 @@ def _with_leaders(docs: DataFrame, settings: SimHash, id_column: str, text_colum
     classes = materialize(rows.groupBy("node").agg(first, F.count("*").alias("copies")), "classes")
 
     links = _shards(classes.select("node"), settings).groupBy("shard").applyInArrow(spanning_links, "a long, b long")
+    # Stored, or each task would need a second Python worker to join up the links as they are found.
+    links = materialize(links, "links")
     grouped = classes.join(group_leaders(classes, links), "node", "left").where("copies > 1 OR leader IS NOT NULL")
     leaders = grouped.selectExpr("node", "coalesce(leader, first).key AS leader")
     led = lookup_join(rows, leaders, ["node"], salt_by=["key"], how="left", salts=2)
