@@ -130,8 +130,10 @@ def place_pieces(pieces: DataFrame, shards: int, sequence_length: int = SEQUENCE
             yield pa.record_batch({"piece": batch["piece"], "sequence_id": places[0], "offset": places[1]})
 
     dealt = pieces.select(F.struct("*").alias("piece"), "length").withColumn("draw", F.xxhash64("piece"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "draw")
+    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    # Shards go to the tasks in turn. Hashing would give some tasks several times their share.
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", F.desc("length"), "draw")
     schema = StructType([dealt.schema["piece"], *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return ordered.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
