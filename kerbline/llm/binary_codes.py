@@ -19,13 +19,16 @@ ROTATION_STEPS = 20
 PROBES = 4096
 ROWS_PER_STEP = 512
 
+# Keeps rounding from putting a vector in a core, or out of its reach, wrongly.
+MARGIN = 1e-9
+
 # One more table entry costs about as much as comparing this many sketches.
 SKETCHES_PER_ENTRY = 16
 
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Maps a vector to one key per table, a 64-bit sketch, and the dense core that it lies in, if any.
+    """Maps a vector to one key per table and a 64-bit sketch, and knows the dense cores of the data.
 
     Two vectors are candidates if they share a key and their sketches differ in at most `radius` bits. All vectors
     of a core lie within half the link angle of its centre, so any two of them are linked without being compared.
@@ -50,21 +53,28 @@ class HammingIndex:
         padded = np.pad(units, ((0, 0), (0, -units.shape[1] % width)))
         return (padded.reshape(-1, padded.shape[1] // width, width).sum(axis=1) - self.mean) @ self.projection > 0
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys (their high bits name the table), sketches, and core numbers with -1 for none."""
-        steps = map(self._encode, np.array_split(units, len(units) // ROWS_PER_STEP + 1))
-        return tuple(map(np.concatenate, zip(*steps)))
-
-    def _encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bits = self.bits(units)
-        stretches = bits[:, SKETCH_BITS:].reshape(len(units), self.tables, self.key_bits)
-        keys = stretches @ (1 << np.arange(self.key_bits)) | np.arange(self.tables) << MAX_KEY_BITS
-        sketches = np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64).ravel()
-        cores = np.full(len(units), -1)
-        if len(self.core_centres) and units.shape[1] == len(self.mean):
-            closeness = units @ self.core_centres.T
-            cores = np.where(closeness.max(axis=1) >= self.core_cosine, closeness.argmax(axis=1), -1)
-        return keys, sketches, cores
+    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's keys, whose high bits name the table, and its sketch."""
+        keys, sketches = [], []
+        for bits in map(self.bits, np.array_split(units, len(units) // ROWS_PER_STEP + 1)):
+            stretches = bits[:, SKETCH_BITS:].reshape(len(bits), self.tables, self.key_bits)
+            keys.append(stretches @ (1 << np.arange(self.key_bits)) | np.arange(self.tables) << MAX_KEY_BITS)
+            sketches.append(np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64).ravel())
+        return np.concatenate(keys), np.concatenate(sketches)
+
+    def cores(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's core, or -1, and a flag for each core that it has to visit because it may have links there.
+
+        By the triangle inequality, those cores lie within one and a half link angles. Of two cores, the members of
+        the later visit the earlier.
+        """
+        own, numbers = np.full(len(units), -1), np.arange(len(self.core_centres))
+        if not len(numbers) or units.shape[1] != len(self.mean):
+            return own, np.zeros((len(units), len(numbers)), bool)
+        closeness = units @ self.core_centres.T
+        own = np.where(closeness.max(axis=1) >= self.core_cosine, closeness.argmax(axis=1), own)
+        in_reach = closeness >= np.cos(min(3 * np.arccos(self.core_cosine - 2 * MARGIN), np.pi))
+        return own, in_reach & ((own[:, None] < 0) | (numbers < own[:, None]))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -92,7 +102,7 @@ def fit_index(sample: np.ndarray, population: int, min_cosine: float, recall: fl
     more often. Keys get longer with the population, so that chance collisions per entry stay about constant.
     """
     random = np.random.default_rng(seed)
-    core_cosine = float(np.sqrt((1 + min_cosine) / 2) + 1e-9)
+    core_cosine = float(np.sqrt((1 + min_cosine) / 2) + MARGIN)
     core_centres, others = _find_cores(sample, min_cosine, core_cosine)
     # A core counts once, or a large group of copies would unbalance the bits.
     sample = np.concatenate([others, core_centres])

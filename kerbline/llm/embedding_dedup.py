@@ -2,7 +2,8 @@
 
 Exact copies are reduced to one weighted vector first. Table entries hold no vector; only those that meet a close
 sketch fetch theirs. A crowded bucket is cut into tiles, each of which returns counts and a spanning forest rather
-than pairs. Within a dense core no pair is compared at all, so a huge group of near copies costs linear work.
+than pairs. A dense core would fill a bucket in every table, so it gets one of its own, in which its members meet only
+visitors from nearby. A huge group of near copies therefore costs linear work.
 """
 
 from collections.abc import Iterator
@@ -106,51 +107,52 @@ def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _code(shared: Broadcast) -> Column:
+    """A vector's `sketch`, its `core` or -1, and the `buckets` that it enters, which are negative for cores."""
+
+    def encode_alike(index: HammingIndex, units: np.ndarray) -> pa.Array:
+        (keys, sketches), (core, visits) = index.encode(units), index.cores(units)
+        cores = np.broadcast_to(np.arange(visits.shape[1]), visits.shape)
+        enters = np.hstack([np.broadcast_to(core[:, None] < 0, keys.shape), visits | (cores == core[:, None])])
+        offsets = np.append(0, enters.sum(axis=1).cumsum()).astype(np.int32)
+        buckets = pa.ListArray.from_arrays(offsets, np.hstack([keys, ~cores])[enters])
+        return pa.StructArray.from_arrays([sketches, core, buckets], ["sketch", "core", "buckets"])
+
     def encode(vectors: pa.Array) -> pa.Array:
-        lengths, tables = pc.list_value_length(vectors).to_numpy(), shared.value.tables
-        keys, (sketches, cores) = np.empty((len(vectors), tables), np.int64), np.empty((2, len(vectors)), np.int64)
-        for length in np.unique(lengths):
-            alike = lengths == length
-            keys[alike], sketches[alike], cores[alike] = shared.value.encode(_units(vectors.filter(alike)))
-        listed = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, np.int32), keys.ravel())
-        return pa.StructArray.from_arrays([listed, sketches, cores], ["keys", "sketch", "core"])
+        lengths = pc.list_value_length(vectors).to_numpy()
+        parts = [encode_alike(shared.value, _units(vectors.filter(lengths == length))) for length in np.unique(lengths)]
+        return pa.concat_arrays(parts).take(lengths.argsort(kind="stable").argsort())
 
-    return F.arrow_udf(encode, "keys array<bigint>, sketch bigint, core bigint")("vector")
+    return F.arrow_udf(encode, "sketch bigint, core bigint, buckets array<bigint>")("vector")
 
 
 def _candidates(classes: DataFrame, radius: int, strip_vectors: int) -> DataFrame:
-    """The entries that may have a link in their bucket, each with its `strip` and the number of strips to meet.
+    """The entries that may have a link in their bucket, each with its `strip` and the range of strips that it `meets`.
 
-    In a crowded bucket the largest core gets the last strips, which meet only the strips of the other vectors.
-    Near copies collide in most tables, so of uncrowded buckets with the same candidates only the first stays.
+    Near copies collide in most tables, so of undivided buckets with the same candidates only the first stays.
     """
-    entries = classes.select("node", "sketch", "core", F.explode("keys").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > strip_vectors)
-    in_cores = entries.where("core >= 0").groupBy("bucket", "core").count()
-    mains = in_cores.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("main"))
-    crowded = sizes.join(mains, "bucket", "left").selectExpr(
-        "bucket",
-        "main.core AS main_core",
-        f"ceil(zeroifnull(main.count) / {strip_vectors}) AS core_strips",
-        f"ceil((size - zeroifnull(main.count)) / {strip_vectors}) AS other_strips",
+    entries = classes.select("node", "sketch", "core", F.explode("buckets").alias("bucket"))
+    entries = entries.withColumn("at_home", F.expr("bucket < 0 AND bucket = ~core"))
+    divided = entries.groupBy("bucket").agg(
+        F.expr(f"ceil(count_if(NOT at_home) / {strip_vectors}) AS strips"),
+        F.expr(f"ceil(count_if(at_home) / {strip_vectors}) AS home_strips"),
     )
-    sized = lookup_join(entries, materialize(crowded, "crowded"), ["bucket"], salt_by=["node"], how="left")
-    dealt = sized.selectExpr(
+    divided = materialize(divided.where("strips > 1 OR bucket < 0"), "divided")
+    dealt = lookup_join(entries, divided, ["bucket"], salt_by=["node"], how="left").selectExpr(
         "bucket",
         "struct(node, sketch) AS member",
-        "other_strips IS NOT NULL AS crowded",
-        """CASE WHEN core = main_core THEN other_strips + pmod(xxhash64(node), core_strips)
-                ELSE coalesce(pmod(xxhash64(node), other_strips), 0) END AS strip""",
-        "coalesce(other_strips + if(core = main_core, 0, core_strips), 1) AS strips_to_meet",
-    ).where("strips_to_meet > 0")
+        "strips IS NOT NULL AS divided",
+        "if(at_home, strips + pmod(xxhash64(node), home_strips), coalesce(pmod(xxhash64(node), strips), 0)) AS strip",
+        """if(bucket < 0 AND NOT at_home, struct(strips AS first, strips + home_strips - 1 AS last),
+              struct(0L AS first, coalesce(strips - 1, 0) AS last)) AS meets""",
+    )
 
     members = F.collect_list("member").alias("members")
-    strips = dealt.groupBy("bucket", "crowded", "strip", "strips_to_meet").agg(members)
+    strips = dealt.where("meets.first <= meets.last").groupBy("bucket", "divided", "strip", "meets").agg(members)
     has_partner = f"exists(members, b -> a.node != b.node AND bit_count(a.sketch ^ b.sketch) <= {radius})"
-    hopeful = f"sort_array(filter(members, a -> crowded OR {has_partner}).node) AS nodes"
-    sets = strips.selectExpr("*", hopeful, "if(crowded, bucket, NULL) AS crowded_bucket").where("size(nodes) > 0")
-    firsts = sets.groupBy("nodes", "crowded_bucket", "strip", "strips_to_meet").agg(F.min("bucket").alias("bucket"))
-    return firsts.selectExpr("bucket", "strip", "strips_to_meet", "explode(nodes) AS node")
+    hopeful = f"sort_array(filter(members, a -> divided OR {has_partner}).node) AS nodes"
+    sets = strips.selectExpr("*", hopeful, "if(divided, bucket, NULL) AS part_of").where("size(nodes) > 0")
+    firsts = sets.groupBy("nodes", "part_of", "strip", "meets").agg(F.min("bucket").alias("bucket"))
+    return firsts.selectExpr("bucket", "strip", "meets", "explode(nodes) AS node")
 
 
 def _rerank(candidates: DataFrame, classes: DataFrame, shared: Broadcast, min_cosine: float) -> DataFrame:
@@ -160,10 +162,10 @@ def _rerank(candidates: DataFrame, classes: DataFrame, shared: Broadcast, min_co
         return (_check_tiles(tiles, shared.value, min_cosine) for tiles in _whole_tiles(batches))
 
     tiled = (
-        candidates.join(classes.drop("digest", "first", "keys"), "node")
-        .withColumn("other", F.expr("explode(sequence(0L, strips_to_meet - 1))"))
+        candidates.join(classes.select("node", "vector", "copies", "sketch"), "node")
+        .withColumn("other", F.expr("explode(sequence(meets.first, meets.last))"))
         .selectExpr("*", "least(strip, other) AS low", "greatest(strip, other) AS high", "size(vector) AS length")
-        .drop("strips_to_meet", "other")
+        .drop("meets", "other")
     )
     in_order = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "strip")
     return in_order.mapInArrow(check, "node bigint, links bigint, root bigint")
@@ -187,8 +189,8 @@ def _run_bounds(rows: pa.RecordBatch, *names: str) -> list[int]:
 
 
 def _check_tiles(tiles: pa.RecordBatch, index: HammingIndex, min_cosine: float) -> pa.RecordBatch:
-    node, copies, sketch, core, strip, low, high, bucket = (
-        tiles[name].to_numpy() for name in ("node", "copies", "sketch", "core", "strip", "low", "high", "bucket")
+    node, copies, sketch, strip, low, high, bucket = (
+        tiles[name].to_numpy() for name in ("node", "copies", "sketch", "strip", "low", "high", "bucket")
     )
     units, pairs = _units(tiles["vector"]), []
     for first, end in pairwise(_run_bounds(tiles, *_TILE)):
@@ -196,8 +198,7 @@ def _check_tiles(tiles: pa.RecordBatch, index: HammingIndex, min_cosine: float)
         i, j = np.nonzero(units[left] @ units[right].T >= min_cosine)
         pairs.append((left[i], right[j]))
     a, b = np.concatenate(pairs, axis=1)
-    new = (a < b) & ((core[a] != core[b]) | (core[a] < 0))
-    new &= np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64)) <= index.radius
+    new = (a < b) & (np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64)) <= index.radius)
     a, b = a[new], b[new]
 
     # A pair belongs to the first table in which it collides, so that it is counted once. With many tables the keys

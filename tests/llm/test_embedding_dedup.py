@@ -40,7 +40,7 @@ def test_codes_are_balanced_and_find_unseen_pairs_at_the_threshold(dimensions, s
     random = np.random.default_rng(2)
     sample, unseen = (unit_rows(random.normal(shift, size=(1500, dimensions))) for _ in range(2))
     index = fit_index(sample, population, 0.95, 0.99)
-    (keys, sketches, _), (near_keys, near_sketches, _) = map(index.encode, (unseen, turned(unseen, 0.95, random)))
+    (keys, sketches), (near_keys, near_sketches) = map(index.encode, (unseen, turned(unseen, 0.95, random)))
     close = np.bitwise_count((sketches ^ near_sketches).view(np.uint64)) <= index.radius
     assert ((keys == near_keys).any(axis=1) & close).mean() > 0.97
     assert np.abs(index.bits(unseen).mean(axis=0) - 0.5).max() < 0.15
@@ -76,6 +76,20 @@ def test_a_hot_group_is_counted_exactly_through_cores_and_tiles(spark, nothing_i
     assert rows_of(found) == groups_by_hand(list(range(len(vectors))), vectors)
 
 
+def test_links_between_neighbouring_cores_and_their_fringe_count_once(spark):
+    random = np.random.default_rng(5)
+    base = unit_rows(random.normal(size=(100, 32)))
+    centres = [base[[0]], turned(base[[0]], 0.955, random), turned(base[[0]], 0.945, random)]
+    groups = [turned(centre[[0] * 80], 0.993, random) for centre in centres] + [turned(base[[0] * 20], 0.955, random)]
+    vectors = random.permutation(np.concatenate([base, *groups]))
+    core, visits = fit_index(vectors, len(vectors), 0.95, 0.99).cores(vectors)
+    assert visits[core >= 0].any() and visits[core < 0].any()
+
+    table = spark.createDataFrame(enumerate(vectors.tolist()), VECTOR)
+    found = near_duplicate_vectors(table, EmbeddingSearch(recall=0.999999, strip_vectors=32))
+    assert rows_of(found) == groups_by_hand(list(range(len(vectors))), vectors)
+
+
 def test_the_sample_matches_brute_force(spark, small_data_dir):
     rows = sample_rows(small_data_dir, "embeddings")
     expected = groups_by_hand([row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows]))
