@@ -17,9 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected."""
 
-    # A line is removed if more than this many of its host's documents hold it, and more than this share of them.
+    # A line is removed if more than this many of its host's documents hold it, whatever the size of the host.
     max_line_documents: int = 10
-    max_line_share: float = 0.001
     # A document needs this many words, both before and after lines are removed.
     min_words: int = 10
     max_removed_percent: int = 50
@@ -106,11 +105,8 @@ def _removals(rows: DataFrame, limits: QualityLimits) -> DataFrame:
 
 def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """Distinct counts run in two steps, the first keyed by document too, so no host or line meets in one task."""
-    host_sizes = lines.groupBy("host").agg(F.count_distinct("copy").alias("host_documents"))
     line_sizes = lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("documents"))
-    repeated = line_sizes.where(F.col("documents") > limits.max_line_documents)
-    compared = lookup_join(repeated, host_sizes, ["host"], salt_by=["line"])
-    return compared.where(F.col("documents") > limits.max_line_share * F.col("host_documents")).select("line")
+    return line_sizes.where(F.col("documents") > limits.max_line_documents).select("line")
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -25,8 +25,7 @@ WITH docs AS (
     SELECT doc_id, count(*) AS n_removed_lines, sum(n_words)::BIGINT AS n_removed_words
     FROM (
         FROM lines WHERE normalised != ''
-        QUALIFY count(DISTINCT copy) OVER (PARTITION BY source, normalised)
-                > greatest(10, 0.001 * count(DISTINCT copy) OVER (PARTITION BY source))
+        QUALIFY count(DISTINCT copy) OVER (PARTITION BY source, normalised) > 10
     )
     GROUP BY doc_id
 ), counts AS (

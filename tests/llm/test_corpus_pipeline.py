@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from kerbline.sources.scratch import materialize
 from tests.building import rows_of
-from tests.llm.inventing import DOCUMENT, prose, with_clashing_columns
+from tests.llm.inventing import DOCUMENT, documents, prose, with_clashing_columns
 
 LABEL = "doc_id bigint, quality int, toxic int"
 
@@ -36,6 +36,16 @@ def test_each_stage_removes_its_own_kind_and_keeps_clean_documents(spark, tmp_pa
     assert packed.tolist() == [token for text in clean for token in (*encoder.tokenizer.encode(text).ids, 0)]
 
 
+def test_unrelated_documents_do_not_change_what_cleaning_hands_on(spark, tmp_path, random):
+    # The notice and the pages are made up for the test.
+    notice, bodies = prose(random, 30), [prose(random, words) for words in [40] * 40 + [12] * 40]
+    docs = documents(spark, [f"{notice}\n{body}" for body in bodies], "site")
+    unrelated = spark.range(80, 100_000).selectExpr("id", "concat('Page ', id)", "'site'")
+    for source in (docs, docs.union(unrelated)):
+        cleaned = corpus_pipeline.clean(spark, source, str(tmp_path))
+        assert rows_of(cleaned, "doc_id", "text") == list(enumerate(bodies[:40]))
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     for name, schema in (("documents", DOCUMENT), ("labels", LABEL)):
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))

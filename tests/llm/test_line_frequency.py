@@ -65,10 +65,29 @@ def test_depleted_documents_are_rejected_but_exact_copies_are_not(spark, random)
     assert [kept for _, kept in rows_of(judged, "doc_id", "kept")] == [False, False] + [True] * 7
 
 
-def test_the_limit_rises_with_the_size_of_the_host(spark, random):
+def test_a_line_over_the_limit_goes_whether_rare_or_common(spark, random):
     texts = [f"{'rare' if n < 3 else 'common'} line\n{prose(random, 20)}" for n in range(10)]
-    judged = judge_documents(documents(spark, texts), QualityLimits(max_line_documents=2, max_line_share=0.3))
-    assert [lines for _, lines in rows_of(judged, "doc_id", "n_removed_lines")] == [0] * 3 + [1] * 7
+    judged = judge_documents(documents(spark, texts), TWO_AT_MOST)
+    assert [lines for _, lines in rows_of(judged, "doc_id", "n_removed_lines")] == [1] * 10
+
+
+def test_the_same_line_goes_from_a_small_and_a_very_large_host(spark, random, tmp_path):
+    # The notices and the pages are made up for the test.
+    notices = {holders: prose(random, 30) for holders in (10, 11, 80)}
+    rows, expected = [], []
+    for host in ("small", "large"):
+        for holders, notice in notices.items():
+            for number in range(holders):
+                goes, mostly_notice = holders > 10, number % 2 == 0
+                depleted = goes and mostly_notice
+                expected.append((len(rows), int(goes), depleted, not depleted))
+                rows.append((len(rows), f"{notice}\n{prose(random, 12 if mostly_notice else 40)}", host))
+    unrelated = spark.range(len(rows), 100_000).selectExpr("id", "concat('Page ', id)", "'large'")
+    spark.createDataFrame(rows, DOCUMENT).union(unrelated).write.parquet(str(tmp_path / "documents.parquet"))
+
+    judged = queries.quality_rules(spark, str(tmp_path))
+    assert rows_of(judged.where(f"doc_id < {len(rows)}"), "doc_id", "n_removed_lines", "depleted", "kept") == expected
+    assert_matches_sql(judged, sql.QUALITY_RULES, str(tmp_path))
 
 
 def test_nulls_repeated_rows_and_clashing_columns(spark, random):
