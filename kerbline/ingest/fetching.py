@@ -3,7 +3,7 @@
 Answers are stored before anything parses them, so no later step, retry or rerun makes a call again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from kerbline.ingest.settings import DEFAULT_SETTINGS, IngestSettings
 from kerbline.ingest.worklist import lookback_start, worklist
 from kerbline.operators.joins import null_safe_join
 from kerbline.sources.scratch import materialize
-from kerbline.sources.service import ANSWER, CALL, TimingService
+from kerbline.sources.service import ANSWER, CALL, RecordedService, TimingService
 from kerbline.sources.tables import TableFolder
 
 RESPONSE_TABLE = "api_responses"
@@ -66,10 +66,23 @@ def _fetch(calls: DataFrame, service: TimingService, archive: TableFolder) -> Da
     stored = archive.read_or_empty(RESPONSE_TABLE)
     unanswered = null_safe_join(calls, stored.select(*CALL), CALL, "left_anti")
     waves = unanswered.count() // CALLS_PER_WAVE + 1
-    dealt = materialize(unanswered.withColumn("wave", F.pmod(F.xxhash64(*CALL), F.lit(waves))), "calls", ["wave"])
     last_id = stored.agg(F.max("response_id")).first()[0] or 0
-    for wave in range(waves):
-        answers = service.answer(dealt.where(F.col("wave") == wave))
+    for wave, answers in enumerate(_answers_by_wave(unanswered, service, waves)):
         response_id = (F.monotonically_increasing_id() * waves + wave + last_id + 1).alias("response_id")
         archive.append(RESPONSE_TABLE, answers.select(response_id, *CALL, *ANSWER), **BULKY_ROWS)
     return archive.read(RESPONSE_TABLE)
+
+
+def _answers_by_wave(calls: DataFrame, service: TimingService, waves: int) -> Iterator[DataFrame]:
+    """A recording is read whole however few calls it answers, so it is asked once. Others are asked per wave."""
+    if isinstance(service, RecordedService):
+        return _in_waves(service.answer(calls), waves)
+    return map(service.answer, _in_waves(calls, waves))
+
+
+def _in_waves(rows: DataFrame, waves: int) -> Iterator[DataFrame]:
+    """Store calls or their answers so that each wave reads only its own, from at most one file per core."""
+    shares = waves * rows.sparkSession.sparkContext.defaultParallelism
+    share = F.pmod(F.xxhash64(*CALL), F.lit(shares))
+    dealt = materialize(rows.repartition(share).withColumn("wave", share % waves), "waves", ["wave"], **BULKY_ROWS)
+    return (dealt.where(F.col("wave") == wave) for wave in range(waves))

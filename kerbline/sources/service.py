@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import null_safe_join
 from kerbline.operators.rows import first_per_key
 from kerbline.sources.schemas import INPUT_TABLES, ddl
 
@@ -58,8 +57,10 @@ class RecordedService:
 
     def answer(self, calls: DataFrame) -> DataFrame:
         """Give every call the first answer that was recorded for it."""
-        first = first_per_key(self.responses, CALL, ["response_id"])
-        answered = null_safe_join(calls.select(*CALL), first, CALL, "left")
+        # Nulls are equal inside a struct, and with it as their key the choice and the join share one shuffle.
+        call = F.struct(*(F.col(name).cast(INPUT_TABLES["api_responses"][name]).alias(name) for name in CALL))
+        first = first_per_key(self.responses.withColumn("call", call).drop(*CALL), ["call"], ["response_id"])
+        answered = calls.select(*CALL, call.alias("call")).join(first.hint("merge"), "call", "left")
         error = F.expr("if(response_id IS NULL, 'no answer was recorded', error)")
         return answered.withColumn("error", error).select(*CALL, *ANSWER)
 

@@ -21,7 +21,7 @@ from kerbline.ingest.runs import ingest
 from kerbline.ingest.settings import IngestSettings
 from kerbline.ingest.store_files import StoreFiles
 from kerbline.ingest.takeover import take_over
-from kerbline.sources.service import HttpService
+from kerbline.sources.service import HttpService, RecordedService
 from kerbline.sources.tables import TableFolder
 from tests.building import START, at, control, driver, lap, responses, rows_of, session
 
@@ -358,3 +358,29 @@ def test_a_live_run_makes_each_call_once_and_survives_failed_ones(spark, store,
     calls = log.read_text().splitlines()
     assert len(calls) == len(set(calls)) == 6
     assert all(call.endswith("within 60") for call in calls)
+
+
+def test_a_recording_is_read_once_however_many_waves_store_its_answers(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetching, "CALLS_PER_WAVE", 1)
+    entries = MONDAY, "drivers", 5, None, [driver(5, 81)]
+    answers = responses(listing(MONDAY), entries, laps_answer(MONDAY, 81, 2), laps_answer(MONDAY, 81, 3))
+    folder, rows_read = tables(api_responses=answers), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    recording = TableFolder(spark, folder).read("api_responses")
+    service = RecordedService(recording.mapInArrow(counted, recording.schema))
+    settings = IngestSettings(fact_endpoints=("laps",))
+    expected = [("drivers", None, None, 1), ("laps", 1, "no answer was recorded", None), ("laps", 81, None, 2)]
+
+    def fetch():
+        fetched = queries.fetch_responses(spark, folder, str(tmp_path), settings, service)
+        return rows_of(fetched, "endpoint", "driver_number", "error", "record_count")
+
+    assert fetch() == expected
+    assert len(list(tmp_path.glob("api_responses.parquet/addition=*"))) == 4
+    assert rows_read.value == len(answers)
+    assert fetch() == expected
