@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,14 @@ from kerbline.ingest.landing import LandingStore
 from kerbline.ingest.responses import classify
 from kerbline.ingest.settings import DEFAULT_SETTINGS, FACT_ENDPOINTS
 from kerbline.ingest.worklist import PARTITION, with_partition
+from kerbline.operators.joins import sized_for_join
 from kerbline.operators.rows import first_per_key, use_all_cores
+from kerbline.sources.service import CALL
 from kerbline.streaming.job import StreamJob
 
+# A task lands about this much JSON text. The size of a file says little, as such text compresses very well.
+PAYLOAD_BYTES_PER_TASK = 64 * 2**20
+
 
 class ResponseLanding(StreamJob):
     """Keeps the earliest good response of every fact partition in a landing store.
@@ -32,10 +38,11 @@ class ResponseLanding(StreamJob):
         return self.follow("api_responses").where("session_key IS NOT NULL AND driver_number IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = use_all_cores(batch.where(F.col("endpoint").isin(*FACT_ENDPOINTS)), "response_id")
-        with _cached(classify(facts)) as answers, _cached(self._winners(answers.where("outcome = 'ok'"))) as winners:
-            due = winners.join(answers.select("endpoint", "response_id", "records"), ["endpoint", "response_id"])
-            self.store.land(winners, lambda endpoint: due, DEFAULT_SETTINGS.max_rows_per_file, supersede=True)
+        facts = batch.where(F.col("endpoint").isin(*FACT_ENDPOINTS))
+        with _cached(_outcomes(facts)) as outcomes, _cached(self._winners(outcomes.where("outcome = 'ok'"))) as winners:
+            sizes = dict(outcomes.groupBy("endpoint").sum("payload_bytes").collect())
+            due = partial(_with_records, winners, facts, sizes)
+            self.store.land(winners, due, DEFAULT_SETTINGS.max_rows_per_file, supersede=True)
 
     def result(self) -> DataFrame:
         return self._held().select(*PARTITION, "response_id", "record_count", "completed_at")
@@ -50,6 +57,20 @@ class ResponseLanding(StreamJob):
         return contested.where("held IS NULL OR struct(run_dt, response_id) < held").drop("held")
 
 
+def _outcomes(facts: DataFrame) -> DataFrame:
+    """All that the choice of responses needs. Their records are left out, since a backlog's would fill any cache."""
+    sized = use_all_cores(facts, "response_id").withColumn("payload_bytes", F.octet_length("payload"))
+    return classify(sized).select("response_id", *CALL, "outcome", "payload_bytes")
+
+
+def _with_records(winners: DataFrame, facts: DataFrame, sizes: dict[str, int], endpoint: str) -> DataFrame:
+    """Read an endpoint's payloads again, deal them to as many tasks as their size calls for, and split them there."""
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, sizes[endpoint] // PAYLOAD_BYTES_PER_TASK + 1)
+    is_own = F.col("endpoint") == endpoint
+    answers = classify(facts.where(is_own).repartition(tasks, "response_id")).select("response_id", "records")
+    return answers.join(sized_for_join(winners.where(is_own)), "response_id")
+
+
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a batch. A scratch table would be left behind at every trigger."""

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.catalog import all_queries
-from kerbline.streaming import queries
+from kerbline.ingest.landing import LandingStore
+from kerbline.streaming import landing, queries
 from kerbline.streaming.controls import TrackRuns
 from kerbline.streaming.history import within_ranges_of
 from tests.building import LOADED, RELOADED, at, control, lap, position, responses, rows_of, session
@@ -131,6 +132,38 @@ def test_the_earliest_good_response_holds_a_partition_even_if_it_arrives_last(in
     assert rows_of(held) == [("laps", 2025, "2025-W11", 5, 4, 1, 2, LOADED)]
 
 
+def test_landing_keeps_no_records_in_the_cache(spark, in_batches, monkeypatch):
+    def cached_bytes():
+        return sum(rows.memSize() + rows.diskSize() for rows in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    before, during, land = cached_bytes(), [], LandingStore.land
+
+    def measuring(*given, **how):
+        land(*given, **how)
+        during.append(cached_bytes())
+
+    monkeypatch.setattr(LandingStore, "land", measuring)
+    (answer,) = responses((LOADED, "laps", 5, 4, [lap(5, 4, number, 80.0) for number in range(5000)]))
+    assert rows_of(in_batches(queries.stream_land_responses, {"api_responses": [answer]}), "record_count") == [(5000,)]
+    assert max(during) - before < len(answer["payload"]) / 10
+
+
+def test_a_larger_backlog_is_landed_by_more_tasks(spark, in_batches, monkeypatch, nothing_is_small):
+    cars = range(10, 10 + 2 * spark.sparkContext.defaultParallelism)
+    answers = responses(*((LOADED, "laps", 5, car, [lap(5, car, 1, 80.0)]) for car in cars))
+    tasks, land = [], LandingStore.land
+
+    def counting(store, winners, due, *given, **how):
+        tasks.append(due("laps").rdd.getNumPartitions())
+        land(store, winners, due, *given, **how)
+
+    monkeypatch.setattr(LandingStore, "land", counting)
+    monkeypatch.setattr(landing, "PAYLOAD_BYTES_PER_TASK", len(answers[0]["payload"]))
+    held = in_batches(queries.stream_land_responses, {"api_responses": answers})
+    assert rows_of(held, "driver_number", "record_count") == [(car, 1) for car in cars]
+    assert min(tasks) >= len(cars)
+
+
 def test_one_late_row_does_not_widen_the_history_that_a_batch_reads(spark):
     batch = spark.createDataFrame([(3,), (9000,), (9002,)], "id long")
     assert rows_of(spark.range(10_000).where(within_ranges_of(batch, "id"))) == [(3,), (9000,), (9001,), (9002,)]
