@@ -7,6 +7,7 @@ listed, written and read by tasks, so no list of files ever reaches one machine.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +39,7 @@ RECORDS_PER_TASK = 2_000_000
 _OBJECT = {name: kind for name, kind in INPUT_TABLES["landing_objects"].items() if name != "object_key"}
 _LEVEL_TYPES = dict(zip(PARTITION, ("string", "bigint", "string", "bigint", "bigint")))
 _PREFIX = r"^endpoint=(\w+)/year=(\d+)/ingestion_week=([^/]+)/session_key=(-?\d+)/(?:driver_number=(-?\d+)/)?\z"
+_PART_KEY = re.compile(r"response_id=(?P<response_id>-?\d+)/part_number=(?P<part_number>\d+)/part-[^/]*\.parquet")
 _MARKER_BODY = "status string, part_count bigint, record_count bigint, completed_at string"
 
 
@@ -162,26 +164,35 @@ class LandingStore:
 
     def _file_keys(self) -> DataFrame:
         """Walk down to the weeks, deal those out to find their sessions, and deal those out to find the files."""
-        walk = partial(_descend, self.files)
-        top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS object_key")
-        keys = top.mapInArrow(partial(walk, 1 + len(WEEK)), top.schema)
+        keys = _top_keys(self.spark, self.files, 1 + len(WEEK))
         for levels in (1, float("inf")):
-            keys = spread(keys, "object_key").mapInArrow(partial(walk, levels), top.schema)
+            keys = spread(keys, "object_key").mapInArrow(partial(_descend, self.files, levels), keys.schema)
         return keys
 
     def _describe(self, key: Column) -> Column:
         return _ask(self.files.describe, key, ddl(_OBJECT))
 
 
-def write_numbered_parts(responses: DataFrame, endpoint: str, folder: TableFolder, max_rows: int) -> DataFrame:
-    """Store each good response of an endpoint in record order, as one file per `part_number`; read them back."""
-    levels = ["response_id", "part_number"]
+def write_numbered_parts(
+    responses: DataFrame, endpoint: str, folder: TableFolder, max_rows: int, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Store each good response of an endpoint in record order, as one file per `part_number`; read them back.
+
+    Spark would commit and list these many small folders one by one, outside the executors, so tasks write and read
+    the files themselves. Besides `response_id` and `part_number` they read the given `columns`, by default all.
+    """
+    store = LandingStore(folder.spark, folder.path(endpoint)).files
+    is_new = not files.exists(folder.spark, folder.path(endpoint))
     own = use_all_cores(responses.where(F.col("endpoint") == endpoint), "response_id")
-    parts = typed_records(own, endpoint, keep=["response_id"]).selectExpr(
-        "record_index", "fields.*", "response_id", f"record_index DIV {max_rows} AS part_number"
-    )
-    folder.replace_partitions(endpoint, parts.sortWithinPartitions(*levels, "record_index"), levels)
-    return folder.read(endpoint, dict(parts.dtypes))
+    records = typed_records(own, endpoint, keep=["response_id"]).select("response_id", "record_index", "fields.*")
+    written = materialize(records.mapInArrow(partial(_write_parts, store, max_rows), "object_key string"), "written")
+
+    # Only a table that was there before can hold other responses, which a listing has to find.
+    held = written if is_new else _top_keys(folder.spark, store, 1)
+    stored = dict(records.drop("response_id").dtypes)
+    wanted = {name: stored[name] for name in columns or stored}
+    schema = ddl({**wanted, "response_id": "bigint", "part_number": "bigint"})
+    return spread(held, "object_key").mapInArrow(partial(_read_parts, store, list(wanted)), schema)
 
 
 def _levels(endpoint: str) -> list[str]:
@@ -203,6 +214,11 @@ def _ask(question: Callable[[str], object], key: Column, returns: str) -> Column
     return F.arrow_udf(answer, returns).asNondeterministic()(key)
 
 
+def _top_keys(spark: SparkSession, store: StoreFiles, levels: int) -> DataFrame:
+    top = spark.range(0, 1, 1, 1).selectExpr("'' AS object_key")
+    return top.mapInArrow(partial(_descend, store, levels), top.schema)
+
+
 def _descend(store: StoreFiles, levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         below = [found for key in batch["object_key"].to_pylist() for found in store.keys(key, levels)]
@@ -225,19 +241,42 @@ def _write_partitions(
     store: StoreFiles, max_rows: int, supersede: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A partition's records arrive together and in order, so only one file's worth is ever held."""
-    runs = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise([0, *pc.run_end_encode(batch["prefix"]).run_ends.to_pylist()])
-    )
     heading = ("prefix", "response_id", "completed_at")
-    by_partition = groupby(runs, lambda run: [run[name][0].as_py() for name in heading])
+    by_partition = groupby(_runs(batches, "prefix"), lambda run: [run[name][0].as_py() for name in heading])
     for (prefix, response_id, completed_at), own in by_partition:
         records = (pa.Table.from_struct_array(run["fields"]) for run in own)
         store.land(prefix, _in_parts(records, max_rows), response_id, completed_at, supersede)
         yield pa.record_batch({"prefix": [prefix]})
 
 
+def _write_parts(store: StoreFiles, max_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A response's records arrive together and in order. Its files have fixed names, so a retry adds none."""
+    for response_id, own in groupby(_runs(batches, "response_id"), lambda run: run["response_id"][0].as_py()):
+        prefix = f"response_id={response_id}/"
+        parts = enumerate(_in_parts((pa.table(run.drop_columns("response_id")) for run in own), max_rows))
+        store.replace_folder(prefix, ((f"part_number={number}/part-00000.parquet", part) for number, part in parts))
+        yield pa.record_batch({"object_key": [prefix]})
+
+
+def _read_parts(
+    store: StoreFiles, columns: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = (key for prefix in batch["object_key"].to_pylist() for key in store.keys(prefix))
+        for found in filter(None, map(_PART_KEY.fullmatch, keys)):
+            part = store.read(found.string, columns)
+            for level, number in found.groupdict().items():
+                part = part.append_column(level, pa.repeat(pa.scalar(int(number), pa.int64()), len(part)))
+            yield from part.to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the value of a column changes."""
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch[column]).run_ends.to_pylist()]):
+            yield batch[start:end]
+
+
 def _in_parts(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
     held = None
     for table in tables:

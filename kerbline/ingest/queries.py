@@ -166,7 +166,7 @@ def bounded_parts(
     """Store every feed response as numbered files of bounded size, and describe each file written."""
     responses, folder = _responses(spark, data_dir), TableFolder.for_output(spark, output_dir)
     writes = [
-        partial(write_numbered_parts, responses, endpoint, folder, settings.max_rows_per_file)
+        partial(write_numbered_parts, responses, endpoint, folder, settings.max_rows_per_file, ["date"])
         for endpoint in ("car_data", "location")
     ]
     return (

@@ -4,9 +4,10 @@ Spark's writers cannot name a file and its reader cannot mix types, so tasks use
 """
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -63,6 +64,11 @@ class StoreFiles:
                 with pq.ParquetFile(self._path(key), filesystem=self.file_system) as data:
                     yield from ((key, batch) for batch in data.iter_batches(use_threads=False))
 
+    def read(self, key: str, columns: Sequence[str]) -> pa.Table:
+        """Some columns of one data file."""
+        with pq.ParquetFile(self._path(key), filesystem=self.file_system) as data:
+            return data.read(columns, use_threads=False)
+
     def land(
         self, prefix: str, parts: Iterable[pa.Table], response_id: int, completed_at: str, supersede: bool
     ) -> None:
@@ -80,9 +86,8 @@ class StoreFiles:
 
         rows, origin = {}, {"response_id": str(response_id)}
         for part in parts:
-            encoded, name = pa.BufferOutputStream(), f"part-{len(rows):05d}.parquet"
-            pq.write_table(part.replace_schema_metadata(origin), encoded, compression="snappy")
-            self.put(prefix + name, encoded.getvalue())
+            name = f"part-{len(rows):05d}.parquet"
+            self.put(prefix + name, _encoded(part.replace_schema_metadata(origin)))
             rows[name] = part.num_rows
         for name in found - {MARKER_NAME, *rows}:
             self._set_aside(prefix, name)
@@ -90,6 +95,17 @@ class StoreFiles:
         body = {"status": "complete", **counts, "completed_at": completed_at}
         self.put(prefix + MARKER_NAME, json.dumps(body, separators=(",", ":")).encode())
 
+    def replace_folder(self, prefix: str, tables: Iterable[tuple[str, pa.Table]]) -> None:
+        """Write each table under its key within a folder, and set aside whatever else lies below that folder."""
+        leftovers = set(self.keys(prefix))
+        self.file_system.create_dir(self._path(DRAFTS))
+        for key, table in tables:
+            self.file_system.create_dir(self._path(posixpath.dirname(prefix + key)))
+            self.put(prefix + key, _encoded(table))
+            leftovers.discard(prefix + key)
+        for folder, name in map(posixpath.split, leftovers):
+            self._set_aside(f"{folder}/", name)
+
     def put(self, key: str, content: bytes | pa.Buffer) -> None:
         """Store a file so that readers see it whole or not at all."""
         draft = self._path(f"{DRAFTS}/{uuid.uuid4().hex}")
@@ -130,6 +146,12 @@ def as_json(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pa.array([json.dumps(value, default=str) for value in batch[name].to_pylist()], pa.string())
 
 
+def _encoded(table: pa.Table) -> pa.Buffer:
+    encoded = pa.BufferOutputStream()
+    pq.write_table(table, encoded, compression="snappy")
+    return encoded.getvalue()
+
+
 def _family(kind: pa.DataType) -> str:
     if pa.types.is_integer(kind) or pa.types.is_floating(kind):
         return "number"

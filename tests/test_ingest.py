@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 from kerbline.ingest import fetching, queries, runs
 from kerbline.ingest.fetching import run_weekly
 from kerbline.ingest.inventory import audit
-from kerbline.ingest.landing import LandingStore
+from kerbline.ingest.landing import LandingStore, write_numbered_parts
 from kerbline.ingest.raw_load import load_raw_tables
 from kerbline.ingest.runs import ingest
 from kerbline.ingest.settings import IngestSettings
@@ -317,6 +317,28 @@ def test_numbered_parts_keep_record_order_and_can_be_written_again(spark, tables
         assert list(files_in(tmp_path).values()) == [2, 2, 1]
 
 
+def test_tasks_find_the_numbered_parts_which_still_form_a_partitioned_table(spark, recorded, tmp_path):
+    samples = [control(5, 81, second) for second in (9, 8, 7)]
+    answers = recorded(*((run_dt, "car_data", 5, 81, samples) for run_dt in (MONDAY, TUESDAY)))
+    folder = TableFolder(spark, str(tmp_path))
+    first = write_numbered_parts(answers.where("response_id = 0"), "car_data", folder, 2)
+    assert not [path for path in first.inputFiles() if "part_number=" in path]
+    assert rows_of(first, "part_number", "record_index", "date") == [(0, 0, at(9)), (0, 1, at(8)), (1, 2, at(7))]
+
+    both = write_numbered_parts(answers.where("response_id = 1"), "car_data", folder, 2)
+    assert rows_of(both) == rows_of(folder.read("car_data"))
+    assert list(files_in(tmp_path).values()) == [2, 1, 2, 1]
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files_in(tmp_path)} == {"SNAPPY"}
+
+
+def test_writing_again_in_larger_parts_adds_no_rows(spark, recorded, tmp_path):
+    answers = recorded((MONDAY, "car_data", 5, 81, [control(5, 81, second) for second in range(3)]))
+    folder = TableFolder(spark, str(tmp_path))
+    write_numbered_parts(answers, "car_data", folder, 1)
+    for rows in (write_numbered_parts(answers, "car_data", folder, 2), folder.read("car_data")):
+        assert rows_of(rows, "part_number", "record_index") == [(0, 0), (0, 1), (1, 2)]
+
+
 def test_audit_tells_the_four_states_apart(spark, tables):
     bodies = {
         "complete": '{"part_count": 1, "record_count": 4}',
