quality_report: count keys in tasks of bounded size

Symptom: The uniqueness checks kept every key of both feeds in hash tables, once per scan split and again after the shuffle, so they spill as soon as tasks are large.
Evidence: On 0.11 GB the count before the shuffle turned 12.33 million rows into 12.06 million while holding 117 MB in a task, and the count after it held 151 MB.
Fix: Measure each model first, deal the keys of a large one out to one task per 250,000 rows and count them only there; a key with more copies than that is salted over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 845 s, shuffle 3.88 -> 3.71 GB, spill 1.20 -> 0.00 GB, read 4.67 -> 5.31 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 773 -> 235 MB; at 6 GB of input CPU 3168 -> 3128 s, shuffle 24.02 -> 25.22 GB, spill 3.49 -> 0.00 GB, read 28.33 -> 32.13 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 923 -> 860 s, shuffle 4.01 -> 3.83 GB, spill 1.19 -> 0.00 GB, read 4.87 -> 5.53 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 747 -> 235 MB.

@@ -1,5 +1,6 @@
 """The kinds of check, and how each finds what violates it. `models` maps a model's name to its rows."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,12 @@ ModelRows = Mapping[str, DataFrame]
 CHECK_ID = ("model", "check_name", "column_name")
 WHOLE_ROW = "*"
 
+# Counting this many keys takes a task some tens of megabytes.
+KEYS_PER_TASK = 250_000
+
+# How many of a model's most frequent keys are tracked, to find those with too many copies for one task.
+TRACKED_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class Check:
@@ -130,7 +137,8 @@ def run_checks(models: ModelRows, checks: Sequence[Check]) -> DataFrame:
 
 def _count_failures(models: ModelRows, kind: type, checks: Mapping[int, Check]) -> DataFrame:
     """A repeated key is one failure; otherwise every violating row is one."""
-    find = {RowCheck: _violating_rows, KeyCheck: _repeated_keys, ParentCheck: _missing_parents, Assertion: _asserted}
+    repeats = partial(_repeated_keys, measure_first=True)
+    find = {RowCheck: _violating_rows, KeyCheck: repeats, ParentCheck: _missing_parents, Assertion: _asserted}
     failures = F.sum("row_count") if kind is ParentCheck else F.count("*")
     return materialize(find[kind](models, checks).groupBy("_check").agg(failures.alias("failures")), "failures")
 
@@ -149,22 +157,58 @@ def _violating_rows(models: ModelRows, checks: Mapping[int, RowCheck], keep: Seq
     return findings.selectExpr("_check", *keep, "_values[_place] AS value")
 
 
-def _repeated_keys(models: ModelRows, checks: Mapping[int, KeyCheck]) -> DataFrame:
-    """All keys go through one shuffle, so the tasks are even however much the models differ in size."""
+def _repeated_keys(models: ModelRows, checks: Mapping[int, KeyCheck], measure_first: bool = False) -> DataFrame:
+    """All checks end in one shuffle, so the tasks are even however much the models differ in size.
+
+    `measure_first` reads the keys once more, to find the large models and count those in tasks of bounded size.
+    """
+    large = _large_models(models, checks) if measure_first else {}
+
+    def keyed(number: int, check: KeyCheck) -> DataFrame:
+        rows = models[check.model].where(check.where)
+        rows = rows.selectExpr(*check.key, *(f"{column} AS _{column}" for column in check.shown))
+        if number in large:
+            return _possible_repeats(rows, check.key, *large[number])
+        return rows.withColumn("row_count", F.lit(1))
+
     keys = list(dict.fromkeys(column for check in checks.values() for column in check.key))
     shown = list(dict.fromkeys(column for check in checks.values() for column in check.shown))
-    rows = stack(
-        models[check.model]
-        .where(check.where)
-        .selectExpr(f"{number} AS _check", *check.key, *(f"{column} AS _{column}" for column in check.shown))
-        for number, check in checks.items()
-    )
+    rows = stack(keyed(number, check).withColumn("_check", F.lit(number)) for number, check in checks.items())
     examples = (F.min(f"_{column}").alias(f"_{column}") for column in shown)
-    repeated = rows.groupBy("_check", *keys).agg(F.count("*").alias("row_count"), *examples).where("row_count > 1")
+    total = F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")
+    repeated = rows.groupBy("_check", *keys).agg(total, *examples).where("row_count > 1")
     filled = {column: F.coalesce(column, f"_{column}") if column in keys else F.col(f"_{column}") for column in shown}
     return repeated.withColumns(filled).select("_check", *dict.fromkeys(keys + shown), "row_count")
 
 
+def _large_models(models: ModelRows, checks: Mapping[int, KeyCheck]) -> dict[int, tuple[int, list[int]]]:
+    """Per check with too many rows for one task: the tasks it needs, and the hashes of keys that alone fill one."""
+    hashes = stack(
+        models[check.model].where(check.where).select(F.lit(number), F.xxhash64(*check.key)).toDF("_check", "_hash")
+        for number, check in checks.items()
+    )
+    frequent = F.expr(f"approx_top_k(_hash, {TRACKED_KEYS}, {TRACKED_KEYS})")
+    sizes = hashes.groupBy("_check").agg(F.count("*").alias("size"), frequent).where(F.col("size") > KEYS_PER_TASK)
+    return {
+        number: (math.ceil(size / KEYS_PER_TASK), [key for key, copies in top if copies > KEYS_PER_TASK])
+        for number, size, top in sizes.collect()
+    }
+
+
+def _possible_repeats(rows: DataFrame, key: Sequence[str], tasks: int, hot_hashes: list[int]) -> DataFrame:
+    """The keys with their `row_count` and least other values, without those that are known to occur only once.
+
+    Rows are dealt out before they are counted: keys are meant to be unique, so counting where they are read would
+    hold a whole split in memory and save next to nothing. A hot key is counted in parts, which are still to be added.
+    """
+    counts = [F.count("*").alias("row_count"), *(F.min(name).alias(name) for name in rows.columns if name not in key)]
+    if not hot_hashes:
+        return rows.repartition(tasks, *key).groupBy(*key).agg(*counts).where("row_count > 1")
+    salted = rows.withColumn("_salt", F.when(F.xxhash64(*key).isin(hot_hashes), F.spark_partition_id()))
+    parts = salted.repartition(tasks, *key, "_salt").groupBy(*key, "_salt").agg(*counts)
+    return parts.where("row_count > 1 OR _salt IS NOT NULL").drop("_salt")
+
+
 def _missing_parents(models: ModelRows, checks: Mapping[int, ParentCheck]) -> DataFrame:
     """Rows are counted per value before the join, so a value that most rows hold is looked up once."""
 

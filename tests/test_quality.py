@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -79,6 +80,46 @@ def test_a_rule_can_be_limited_to_some_rows(spark, tables):
     assert rows_of(checks.run_checks(Models(spark, tables(laps=laps)), [rule]), "failures") == [(1,)]
 
 
+@pytest.mark.parametrize("hot_key", [(7, 7), (None, None)])
+@pytest.mark.parametrize("copies", [0, 90])
+def test_large_models_have_each_repeated_key_counted_once(spark, monkeypatch, hot_key, copies):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 50)
+    odd = [(None, 1), (1, None), (None, 2), (3, 3), hot_key]
+    keys = [(None, 2), *[hot_key] * copies, *((number, number) for number in range(200)), *odd]
+    rows = spark.createDataFrame(keys, "a long, b long")
+    declared = [
+        checks.unique("large", "a", stands_for=["b"]),
+        *(checks.unique_combination(model, "a", "b") for model in ("large", "small", "empty")),
+    ]
+    models = {"large": rows, "small": rows.where("b < 3"), "empty": rows.limit(0)}
+    assert rows_of(checks.run_checks(models, declared), "model", "column_name", "failures") == [
+        ("empty", "*", 0),
+        ("large", "*", sum(count > 1 for count in Counter(keys).values())),
+        ("large", "a", sum(count > 1 for count in Counter(a for a, _ in keys if a is not None).values())),
+        ("small", "*", 1),
+    ]
+
+
+@pytest.mark.parametrize("size, tasks", [(300_000, 2), (1_100_000, 5)])
+def test_large_models_are_dealt_out_by_size_before_their_keys_are_counted(spark, monkeypatch, capsys, size, tasks):
+    monkeypatch.setattr(checks, "materialize", lambda rows, label: rows)
+    feed = spark.range(size).selectExpr("id * 2 AS sample")
+    checks.run_checks({"feed": feed}, [checks.unique_combination("feed", "sample")]).explain()
+    first_stage = capsys.readouterr().out.split("Exchange")[-1]
+    assert re.match(rf" hashpartitioning\(sample#\d+L, {tasks}\)", first_stage)
+    assert "Aggregate" not in first_stage
+
+
+def test_the_copies_of_a_hot_key_are_counted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 1000)
+    feed = spark.range(0, 20_000, numPartitions=10).selectExpr("if(id % 5 = 0, NULL, id) AS sample")
+    large = checks._large_models({"feed": feed}, {0: checks.unique_combination("feed", "sample")})
+    parts = checks._possible_repeats(feed, ["sample"], *large[0])
+    shares = parts.selectExpr("spark_partition_id() AS task", "row_count").groupBy("task").sum("row_count").collect()
+    assert sum(copies for _, copies in shares) == 4000
+    assert max(copies for _, copies in shares) < 2000
+
+
 def test_checks_that_share_a_name_are_refused():
     with pytest.raises(ValueError, match="same model"):
         checks.run_checks({}, checks.not_null("laps", "lap_number", "lap_number"))
