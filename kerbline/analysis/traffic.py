@@ -1,6 +1,6 @@
 """Find the parts of each lap that a car spent beside or just behind another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.keys import CAR, LAP
@@ -9,42 +9,50 @@ from kerbline.plans.telemetry import LOCATED, samples_by_lap
 from kerbline.sources.scratch import materialize
 
 # A cell of the search grid is this many times the reach, so that most samples lie within reach of few cells.
-CELL_REACHES = 4
+CELL_REACHES = 8
+
+# A period is this many times the delay, so that few samples are also needed in the next one.
+PERIOD_DELAYS = 20
 
 
 def traffic_shares(positions: DataFrame, laps: DataFrame, reach: int, seconds: int) -> DataFrame:
     """Per timed lap, the samples within `reach` of where another car on a lap was up to `seconds` before.
 
-    Both inputs hold current rows. Samples meet only within a cell of a grid over time and the track, so neither a
-    long session nor a large field brings many of them together.
+    Both inputs hold current rows. Samples are shuffled by session and period of time, and only then copied to the
+    cells of the track that they reach. Each meets only the last `seconds` of its own cell, so neither a long session
+    nor a large field brings many of them together.
     """
     located = positions.where(LOCATED).select(*CAR, "time", "x", "y")
-    on_laps = samples_by_lap(located, laps).selectExpr(*LAP, "time", "double(x) AS x", "double(y) AS y")
-    samples = materialize(on_laps, "lap-positions")
-
-    side, period, delay = CELL_REACHES * reach, CELL_REACHES * seconds, seconds_interval(seconds)
-    time, x, y = map(F.col, ("time", "x", "y"))
-    cells = {"period": time_block(time, period), "cell_x": F.floor(x / side), "cell_y": F.floor(y / side)}
-    reached = {
-        "period": F.sequence(cells["period"], time_block(time + delay, period)),
-        "cell_x": F.sequence(F.floor((x - reach) / side), F.floor((x + reach) / side)),
-        "cell_y": F.sequence(F.floor((y - reach) / side), F.floor((y + reach) / side)),
-    }
-    wakes = samples
-    for name, numbers in reached.items():
-        wakes = wakes.withColumn(name, F.explode(numbers))
-    wakes = wakes.drop("lap_number")
-    wakes = wakes.toDF(*(f"other_{name}" for name in wakes.columns))
-
-    is_close = [
-        *(F.col(name) == F.col(f"other_{name}") for name in ("session_id", *cells)),
-        F.col("driver_number") != F.col("other_driver_number"),
-        time.between(F.col("other_time"), F.col("other_time") + delay),
-        (x - F.col("other_x")) ** 2 + (y - F.col("other_y")) ** 2 <= reach**2,
-    ]
-    in_traffic = samples.withColumns(cells).join(wakes.hint("merge"), is_close, "left_semi")
-    flagged = samples.selectExpr(*LAP, "false AS busy").union(in_traffic.selectExpr(*LAP, "true AS busy"))
-    counted = flagged.groupBy(*LAP).agg(
-        F.expr("count_if(NOT busy) AS sample_count"), F.expr("count_if(busy) AS traffic_samples")
+    # The join reads the laps twice.
+    timings = materialize(laps.select(*LAP, "time_start", "lap_duration"), "lap-timings")
+    samples = samples_by_lap(located, timings).selectExpr(*LAP, "time", "double(x) AS x", "double(y) AS y")
+
+    side, period, delay = CELL_REACHES * reach, PERIOD_DELAYS * seconds, seconds_interval(seconds)
+    time, car = F.col("time"), F.col("car")
+    periods = F.sequence(time_block(time, period), time_block(time + delay, period))
+    # The count is explicit, because adaptive execution would merge partitions by their size before the copies.
+    partitions = samples.sparkSession._jconf.numShufflePartitions()
+    wakes = (
+        samples.withColumn("period", F.explode(periods))
+        .repartition(partitions, "session_id", "period")
+        .select("session_id", "lap_number", "time", "period", F.struct("driver_number", "x", "y").alias("car"))
+        .withColumn("cell_x", F.explode(F.sequence(F.floor((car.x - reach) / side), F.floor((car.x + reach) / side))))
+        .withColumn("cell_y", F.explode(F.sequence(F.floor((car.y - reach) / side), F.floor((car.y + reach) / side))))
+    )
+
+    in_cell = "PARTITION BY period, session_id, cell_x, cell_y ORDER BY time"
+    recent = F.expr(f"collect_list(car) OVER ({in_cell} RANGE INTERVAL {seconds} SECOND PRECEDING)")
+    at_home = wakes.withColumn("recent", recent).where(
+        (F.col("period") == time_block(time, period))
+        & (F.col("cell_x") == F.floor(car.x / side))
+        & (F.col("cell_y") == F.floor(car.y / side))
+    )
+
+    def is_close(other: Column) -> Column:
+        within_reach = (car.x - other.x) ** 2 + (car.y - other.y) ** 2 <= reach**2
+        return (other.driver_number != car.driver_number) & within_reach
+
+    counted = at_home.groupBy("session_id", "car.driver_number", "lap_number").agg(
+        F.count("*").alias("sample_count"), F.count_if(F.exists("recent", is_close)).alias("traffic_samples")
     )
     return counted.withColumn("traffic_share", F.expr("traffic_samples / sample_count"))

@@ -237,3 +237,37 @@ def test_traffic_is_where_another_car_on_a_lap_was_up_to_three_seconds_before(sp
         car_location=[position(1, 4, *place) for place in [*ahead, behind[-1]]] + [position(1, 81, *p) for p in behind],
     )
     assert rows_of(queries.laps_in_traffic(spark, folder)) == [(1, 4, 1, 4, 1, 0.25), (1, 81, 1, 6, 2, 1 / 3)]
+
+
+def test_traffic_is_found_across_the_edges_of_cells_periods_and_laps(spark, tables):
+    random = Random(3)
+
+    def near_an_edge():
+        return 4000 * random.randint(-1, 0) + 100 * random.randint(-6, 6)
+
+    seconds = [edge + step / 2 for edge in (-1800, 0, 60, 1800) for step in range(-8, 9)]
+    feed = [(key, car, t, near_an_edge(), near_an_edge()) for key in (1, 2) for car in (1, 4, 81) for t in seconds]
+    spans = {1: (-2000, 0), 2: (0, 2000), 3: (58, 61)}
+    laps = [lap(k, car, n, float(b - a), a) for k in (1, 2) for car in (1, 4, 81) for n, (a, b) in spans.items()]
+    located = [sample for sample in feed if sample[3:] != (0, 0)]
+
+    def counted(key, car, number):
+        first, last = spans[number]
+        others = [(t, place) for k, other, t, *place in located if k == key and other != car]
+        own = [(t, place) for k, other, t, *place in located if (k, other) == (key, car) and first <= t <= last]
+        busy = sum(any(0 <= t - u <= 3 and math.dist(here, there) <= 500 for u, there in others) for t, here in own)
+        return key, car, number, len(own), busy, busy / len(own)
+
+    found = queries.laps_in_traffic(spark, tables(laps=laps, car_location=[position(*sample) for sample in feed]))
+    assert rows_of(found) == [counted(key, car, number) for key in (1, 2) for car in (1, 4, 81) for number in spans]
+
+
+def test_traffic_leaves_out_repeated_replaced_and_incomplete_rows(spark, tables):
+    cars = [(1, 4), (1, 81), (1, None), (None, 4), (None, 81)]
+    laps = [lap(*car, 1, 60.0) for car in cars] + [lap(1, 4, None, 60.0), lap(1, 4, 2, None), lap(1, 4, 3, 60.0, None)]
+    feed = [position(*car, second, 10, 10) for car in cars for second in (10, 20, None)]
+    feed += [position(1, 81, 20, None, 10, time_loaded=RELOADED)]
+    found = queries.laps_in_traffic(spark, tables(laps=laps * 2, car_location=feed * 2))
+    assert rows_of(found) == [(1, 4, 1, 2, 1, 0.5), (1, 81, 1, 1, 1, 1.0)]
+    assert rows_of(queries.laps_in_traffic(spark, tables(car_location=feed))) == []
+    assert rows_of(queries.laps_in_traffic(spark, tables(laps=laps))) == []

@@ -60,6 +60,12 @@ def test_all_windows_of_a_trace_share_one_shuffle(spark, small_data_dir, plan):
     assert all(step in above_first_shuffle for step in ("row_number()", "lag(", "sum(seg_dist", "min_by("))
 
 
+def test_samples_are_copied_to_the_cells_of_the_track_only_after_their_shuffle(spark, small_data_dir, plan):
+    steps = plan(all_queries()["laps_in_traffic"](spark, small_data_dir))
+    assert len(re.findall("Exchange.*period", steps)) == 1
+    assert not re.findall("Exchange.*cell_|Broadcast", steps)
+
+
 def test_one_drivers_mart_filters_both_feeds_at_the_scan(spark, small_data_dir, plan):
     steps = plan(Models(spark, small_data_dir)["fct_telemetry_4"], "formatted")
     assert len(re.findall(r"PushedFilters:.*EqualTo\(driver_number,4\)", steps)) == 2
