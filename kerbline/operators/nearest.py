@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.timestamps import epoch_seconds, seconds_interval
@@ -23,20 +23,30 @@ def nearest_in_time(
     tasks; a candidate near the edge of a block also serves the next one.
     """
     instant, moment, tolerance = [*keys, time], F.col(time), seconds_interval(tolerance_seconds)
-    candidate = F.struct(*(name for name in candidates.columns if name not in keys))
+    carried = {name: f"_candidate_{name}" for name in candidates.columns if name not in instant}
     timeline = probes.withColumn("_is_probe", F.lit(True)).join(
-        candidates.select(*instant, candidate.alias("_candidate")), instant, "full"
+        candidates.withColumnsRenamed(carried).withColumn("_is_candidate", F.lit(True)), instant, "full"
     )
     margin = math.ceil(tolerance_seconds)
     width = max(BLOCK_SECONDS, 2 * margin)
-    blocks = f"explode(sequence((_second - {margin}) DIV {width}, (_second + {margin}) DIV {width})) AS _block"
-    placed = timeline.withColumn("_second", epoch_seconds(moment)).selectExpr("*", blocks)
+
+    def block(shift: int) -> Column:
+        return F.call_function("div", epoch_seconds(moment) + shift, F.lit(width))
+
+    # Rows are shuffled flat, with their time once. They compress best with what consecutive rows share at the ends.
+    blocks = F.explode(F.sequence(block(-margin), block(margin))).alias("_block")
+    readings = [*(name for name in probes.columns if name not in instant), *carried.values()]
+    flat = timeline.select(*keys, blocks, "_is_probe", "_is_candidate", *readings, time)
+    # The count is explicit, because adaptive execution would give a task more rows the better they compress.
+    dealt = flat.repartition(flat.sparkSession._jconf.numShufflePartitions(), "_block", *keys)
+    fields = (F.col(carried.get(name, name)).alias(name) for name in candidates.columns if name not in keys)
+    placed = dealt.withColumn("_candidate", F.when(F.col("_is_candidate"), F.struct(*fields)))
 
     in_block = f"IGNORE NULLS OVER (PARTITION BY _block, {', '.join(keys)} ORDER BY {time})"
     flanked = placed.selectExpr("*", f"lag(_candidate) {in_block} AS _before", f"lead(_candidate) {in_block} AS _after")
     since, until = moment - F.col("_before")[time], F.col("_after")[time] - moment
     nearby = F.when(until <= F.least(since, tolerance), F.col("_after")).when(since <= tolerance, F.col("_before"))
-    at_home = flanked.where(f"_is_probe AND _block = _second DIV {width}")
+    at_home = flanked.where(F.col("_is_probe") & (F.col("_block") == block(0)))
     return at_home.select(*probes.columns, F.coalesce("_candidate", nearby).alias("nearest"))
 
 

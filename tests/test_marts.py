@@ -69,6 +69,18 @@ def test_feeds_match_on_car_number_and_exact_time_in_any_session(spark, tables):
     assert rows_of(queries.align_feeds_nearest(spark, folder), "time", "x") == [(at(0), None), (at(2), 40)]
 
 
+def test_only_current_and_complete_samples_are_aligned(spark, tables):
+    cars = [(1, 4), (1, None), (None, 4)]
+    controls = [control(*car, second) for car in cars for second in (0, 1, 2, None)]
+    positions = [position(*car, second, 10, 0) for car in cars for second in (0, 0.5, 1, None)]
+    folder = tables(
+        car_telemetry=[*controls * 2, control(1, 4, 2, speed=0, time_loaded=RELOADED)],
+        car_location=[*positions * 2, position(1, 4, 1, None, 0, time_loaded=RELOADED)],
+    )
+    aligned = queries.align_feeds_nearest(spark, folder)
+    assert rows_of(aligned) == [(1, 4, at(0), 200, at(0), 10, 0), (1, 4, at(1), 200, at(0.5), 10, 0)]
+
+
 def test_a_rebuild_replaces_the_marts_and_nothing_else(spark, tables, weekend, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     queries.build_models(spark, tables(**weekend), str(tmp_path))

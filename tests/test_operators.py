@@ -88,6 +88,18 @@ def test_nearest_in_time_looks_across_block_edges(spark, random):
     assert same_rows(matched, [(key, at(second), at(nearest(key, second))) for key, second in probes])
 
 
+def test_nearest_in_time_keeps_null_keys_and_null_values(spark):
+    schema = "k long, t timestamp_ntz, v long"
+    probes = spark.createDataFrame([(1, at(0), None), (1, at(5), 1), (None, at(0), 2), (1, None, 3)], schema)
+    candidates = spark.createDataFrame([(1, at(0.25), None), (1, at(0.5), 7), (None, at(0.5), 8), (1, None, 9)], schema)
+    assert same_rows(
+        nearest_in_time(probes, candidates, ["k"], "t", 0.5),
+        [(1, at(0), None, (at(0.25), None)), (1, at(5), 1, None), (None, at(0), 2, (at(0.5), 8))],
+    )
+    assert rows_of(nearest_in_time(probes, candidates.limit(0), ["k"], "t", 0.5), "nearest") == [(None,)] * 3
+    assert rows_of(nearest_in_time(probes.limit(0), candidates, ["k"], "t", 0.5)) == []
+
+
 def test_nearest_by_share_prefers_the_earliest_point(spark, random):
     path = list(enumerate(sorted([0.0, 0.0, 1.0, 1.0, *(random.randrange(32) / 32 for _ in range(20))])))
     shares = [step / 64 for step in range(-4, 70)]

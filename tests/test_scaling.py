@@ -66,6 +66,13 @@ def test_samples_are_copied_to_the_cells_of_the_track_only_after_their_shuffle(s
     assert not re.findall("Exchange.*cell_|Broadcast", steps)
 
 
+def test_the_timeline_of_both_feeds_is_shuffled_flat_and_with_one_time(spark, small_data_dir, plan):
+    steps = plan(all_queries()["align_feeds_nearest"](spark, small_data_dir), "formatted")
+    (shuffled,) = re.findall(r"Exchange\nInput.*: \[(.*)\]\nArguments: hashpartitioning\(_block", steps)
+    columns = set(re.findall(r"(\w+)#", shuffled)) - {"_block", "_is_probe", "_is_candidate"}
+    assert columns == {"session_id", "driver_number", "time", "speed", "_candidate_x", "_candidate_y"}
+
+
 def test_one_drivers_mart_filters_both_feeds_at_the_scan(spark, small_data_dir, plan):
     steps = plan(Models(spark, small_data_dir)["fct_telemetry_4"], "formatted")
     assert len(re.findall(r"PushedFilters:.*EqualTo\(driver_number,4\)", steps)) == 2
