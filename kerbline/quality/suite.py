quality_report: keep the sorts of the position check small

Symptom: The check of the telemetry marts against the position feed sorts millions of rows in a task on large tables, and spills.
Fix: Shuffle the positions into the session's number of partitions explicitly, so that they are not merged; telemetry_location_mismatch shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 845 s, shuffle 3.88 -> 3.71 GB, spill 1.20 -> 0.00 GB, read 4.67 -> 5.31 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 773 -> 235 MB; at 6 GB of input CPU 3168 -> 3128 s, shuffle 24.02 -> 25.22 GB, spill 3.49 -> 0.00 GB, read 28.33 -> 32.13 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 923 -> 860 s, shuffle 4.01 -> 3.83 GB, spill 1.19 -> 0.00 GB, read 4.87 -> 5.53 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 747 -> 235 MB.

@@ -66,7 +66,9 @@ def unbacked_positions(models: ModelRows, drivers: Sequence[int]) -> DataFrame:
     sample = [*CAR, "time", "x", "y"]
     marts = stack(models[telemetry_mart_name(driver)].select(*sample) for driver in drivers)
     positions = models["stg_car_location"].where(F.col("driver_number").isin(*drivers)).select(*sample)
-    return marts.join(positions.hint("merge"), sample, "left_anti")
+    # The count is explicit, because adaptive execution would merge these partitions into sorts of millions of rows.
+    dealt = positions.repartition(positions.sparkSession._jconf.numShufflePartitions(), *sample)
+    return marts.join(dealt.hint("merge"), sample, "left_anti")
 
 
 def _source_checks() -> list[Check]:

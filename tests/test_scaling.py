@@ -73,6 +73,11 @@ def test_the_timeline_of_both_feeds_is_shuffled_flat_and_with_one_time(spark, sm
     assert columns == {"session_id", "driver_number", "time", "speed", "_candidate_x", "_candidate_y"}
 
 
+def test_the_sorts_that_compare_marts_with_positions_are_not_merged_into_larger_ones(spark, small_data_dir):
+    unbacked = all_queries()["telemetry_location_mismatch"](spark, small_data_dir)
+    assert unbacked.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_one_drivers_mart_filters_both_feeds_at_the_scan(spark, small_data_dir, plan):
     steps = plan(Models(spark, small_data_dir)["fct_telemetry_4"], "formatted")
     assert len(re.findall(r"PushedFilters:.*EqualTo\(driver_number,4\)", steps)) == 2
